@@ -72,6 +72,17 @@ def with_previous(
     return linked.unionByName(sliced.withColumn(previous, F.coalesce(in_slice, "_before")).drop(_SLICE, "_before"))
 
 
+def rank_by_count(rows: DataFrame, count: str, rank: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater ``count``, so that ties share a rank.
+
+    Only the distinct counts are sorted, and counts that add up to n take fewer than sqrt(2n) + 1 distinct values.
+    """
+    greater = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    ties = rows.groupBy(count).agg(F.count("*").alias("_ties"))
+    ranks = ties.select(count, (or_zero(F.sum("_ties").over(greater)) + 1).cast("int").alias(rank))
+    return join_summary(rows, ranks, [count])
+
+
 def distinct_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Remove repeated rows and sort, nulls first, in a single shuffle: equal rows fall into the same range."""
     return rows.repartitionByRange(*order).distinct().orderBy(*order)

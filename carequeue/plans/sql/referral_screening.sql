@@ -1,16 +1,12 @@
-SELECT
-    r.referral_id,
-    coalesce(r.entry_date::DATE >= DATE '2024-06-30' - 365, false) AS recent,
-    coalesce(p.pat_living_stat_c <> 2, false) AS living,
-    -- The scheduling statuses of referrals that need no outreach.
-    coalesce(rtrim(s.name, ' ') NOT IN (
-        'All Visits Complete', 'All Visits Scheduled', 'Called 1x', 'Called 2x', 'Called 3x',
-        'Clinical Review Pending', 'Clinical Review Missing', 'Do Not Schedule', 'External - Info relayed',
-        'External - Scheduled', 'Information Needed',
-        'Not currently credentialed with payor - contracting in process', 'Patient Refusal',
-        'Pending Final Scheduling', '1st Txt Msg', '2nd Txt Msg'
-    ), false) AS status_open,
-    recent AND living AND status_open AS eligible
-FROM referral r
-LEFT JOIN patient p ON p.pat_id = r.pat_id
-LEFT JOIN code_name s ON s.code_set = 'sched_status_c' AND s.code = r.sched_status_c
+-- uses: handled_statuses
+SELECT *, recent AND living AND status_open AS eligible
+FROM (
+    SELECT
+        r.referral_id,
+        coalesce(r.entry_date::DATE >= DATE '2024-06-30' - 365, false) AS recent,
+        coalesce(p.pat_living_stat_c <> 2, false) AS living,
+        coalesce(rtrim(s.name, ' ') NOT IN (SELECT status FROM handled_statuses), false) AS status_open
+    FROM referral r
+    LEFT JOIN patient p ON p.pat_id = r.pat_id
+    LEFT JOIN code_name s ON s.code_set = 'sched_status_c' AND s.code = r.sched_status_c
+)

@@ -41,19 +41,22 @@ def to_worklist_layout(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.withColumns(derived).select(*layouts.WORKLIST)
 
 
-def worklist_rows(db: Warehouse, settings: Settings) -> DataFrame:
-    """The worklist's rows in no order, some of them repeated.
+def listed_records(db: Warehouse, settings: Settings) -> DataFrame:
+    """The worklist's rows while they hold only source columns, in no order and some of them repeated.
 
-    The large tables are joined first, while rows hold little but ids and codes, and the wide patient table comes last
-    of them. Names and addresses are looked up afterwards, which takes no shuffle.
+    These are all joins between large tables. The wide patient table comes last, so that the other shuffles carry
+    little but ids and codes.
     """
     rows = with_policies(db, settings, referrals_with_status(db))
     rows = with_undated_appointments(rows, named_appointments(db))
     rows = with_scoped_orders(db, settings, rows)
     rows = with_encounter_diagnoses(db, settings, rows)
-    rows = apply_rules(rows.join(records.patients(db), "patient_id", "left"), referral_rules(settings))
+    return apply_rules(rows.join(records.patients(db), "patient_id", "left"), referral_rules(settings))
+
 
-    rows = describe_patient(db, settings, rows)
+def worklist_rows(db: Warehouse, settings: Settings) -> DataFrame:
+    """``listed_records`` in the worklist's layout. Looking up the names and addresses takes no shuffle."""
+    rows = describe_patient(db, settings, listed_records(db, settings))
     rows = describe_order(db, settings, rows)
     rows = describe_referral(db, rows)
     rows = describe_diagnosis(db, rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import cached_property
@@ -116,10 +117,9 @@ class Warehouse:
 
 
 def _name_in(names: Mapping[int, str], code: str) -> Column:
-    if not names:
-        return F.lit(None).cast("string")
-    entries = (F.lit(item) for entry in sorted(names.items()) for item in entry)
-    return F.create_map(*entries)[F.col(code)]
+    """Look a code up in a constant map. The map is handed over as one text, which Spark parses once, while planning."""
+    entries = json.dumps([{"code": number, "name": name} for number, name in sorted(names.items())])
+    return F.map_from_entries(F.from_json(F.lit(entries), "array<struct<code: int, name: string>>"))[F.col(code)]
 
 
 Source = str | PathLike | Warehouse
