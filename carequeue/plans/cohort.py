@@ -14,7 +14,7 @@ from carequeue.settings import Settings
 from carequeue.sources.warehouse import Warehouse
 
 # Patient columns that reach the worklist unchanged, with their names there.
-_PATIENT_COLUMNS = {
+PATIENT_COLUMNS = {
     "pat_mrn_id": "patient_mrn",
     "pat_first_name": "patient_first_name",
     "pat_last_name": "patient_last_name",
@@ -63,7 +63,7 @@ def describe_patient(db: Warehouse, settings: Settings, rows: DataFrame) -> Data
         patient_language="language_c",
         patient_primary_race="patient_race_c",
     )
-    return rows.withColumn("patient_birth_date", day("birth_date")).withColumnsRenamed(_PATIENT_COLUMNS)
+    return rows.withColumn("patient_birth_date", day("birth_date")).withColumnsRenamed(PATIENT_COLUMNS)
 
 
 def describe_referral(db: Warehouse, rows: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def cohort_rows(db: Warehouse, settings: Settings) -> DataFrame:
         .join(_first_payors(db), "referral_id", "left")
     )
     rows = db.master(rows, "payor_id", primary_payor="name")
-    return describe_referral(db, describe_patient(db, settings, rows)).select(*layouts.REFERRAL_COHORT)
+    return describe_referral(db, describe_patient(db, settings, rows)).selectExpr(*layouts.REFERRAL_COHORT)
 
 
 def _first_payors(db: Warehouse) -> DataFrame:

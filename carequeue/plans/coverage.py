@@ -105,7 +105,7 @@ def coverage_rows(db: Warehouse, settings: Settings, cohort: DataFrame) -> DataF
     """The ranked recent spans, of all members, of the policies whose ``coverage_id`` occurs in ``cohort``."""
     spans = rank_spans(restrict_to(recent_spans(db, settings), cohort, "coverage_id"))
     rows = describe_insurance(db, spans.join(db.table("coverage"), "coverage_id", "left"))
-    return rows.select("*", *named(pat_coverage_id="coverage_id")).select(*layouts.RANKED_COVERAGE)
+    return rows.select("*", *named(pat_coverage_id="coverage_id")).selectExpr(*layouts.RANKED_COVERAGE)
 
 
 def coverage_payor_plan_view(spark: SparkSession, source: Source) -> DataFrame:

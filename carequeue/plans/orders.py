@@ -94,4 +94,4 @@ def order_rows(db: Warehouse, settings: Settings) -> DataFrame:
     if settings.referred_orders_only:
         orders = restrict_to(orders, cohort_order_ids(db, settings), "order_id")
     rows = orders.join(records.encounters(db), "encounter_csn_id", "left")
-    return describe_order(db, settings, rows).select(*layouts.SCOPED_ORDERS)
+    return describe_order(db, settings, rows).selectExpr(*layouts.SCOPED_ORDERS)

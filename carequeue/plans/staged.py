@@ -59,6 +59,11 @@ def assemble(stages: Stages, settings: Settings) -> DataFrame:
     return distinct_sorted(to_worklist_layout(rows, settings), SORT_ORDER)
 
 
+def run_stamp(db: Warehouse, settings: Settings) -> dict[str, str]:
+    """What a stage must have been made for, and from, to be of use to this run."""
+    return {"run_date": str(settings.run_date), "settings": settings.fingerprint(), "sources": db.version}
+
+
 class StagedExtract:
     """One run of the extract in ``folder``. After a stop, make the same object again and call ``finish``.
 
@@ -67,7 +72,7 @@ class StagedExtract:
 
     def __init__(self, db: Warehouse, settings: Settings, folder: str) -> None:
         self._db, self._settings, self._folder = db, settings, folder
-        self._stamp = {"run_date": str(settings.run_date), "settings": settings.fingerprint(), "sources": db.version}
+        self._stamp = run_stamp(db, settings)
         self.stages = StageStore(db.spark, f"{folder}/stages", self._stamp)
         self.worklist = StoredTable(db.spark, f"{folder}/referral_worklist")
 

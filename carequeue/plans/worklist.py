@@ -6,6 +6,8 @@ specialty, primary diagnosis, undated appointment and insurance.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +32,15 @@ SORT_ORDER = ["account_number", "patient_id", "referral_id", "order_id", "appoin
 _SHOWN_AS_DAYS = ("encounter_contact_date", "referral_entry_date", "referral_close_date", "order_entry_date")
 
 
-def to_worklist_layout(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Select the worklist's columns from fully described rows."""
+def to_worklist_layout(rows: DataFrame, settings: Settings, columns: Sequence[str] = layouts.WORKLIST) -> DataFrame:
+    """Select the worklist's columns, or some of them, from described rows."""
     derived = {
         "order_age": order_age(settings),
         "order_procedure": F.col("procedure_code"),
         "insurance_1_member_name": F.col("insurance_1_policy_holder"),
         **{name: day(name) for name in _SHOWN_AS_DAYS},
     }
-    return rows.withColumns(derived).select(*layouts.WORKLIST)
+    return rows.withColumns({name: value for name, value in derived.items() if name in columns}).selectExpr(*columns)
 
 
 def listed_records(db: Warehouse, settings: Settings) -> DataFrame:

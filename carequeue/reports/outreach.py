@@ -19,7 +19,7 @@ from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.warehouse import Source, open_warehouse
 
 
-def _contact_by_channel(settings: Settings) -> dict[str, Column]:
+def contact_by_channel(settings: Settings) -> dict[str, Column]:
     """A patient's number or address on each channel, best channel first; null if it is missing or not allowed."""
     mobile = F.array_min(F.transform(mobile_numbers(settings), unless_blank))
     return {
@@ -40,7 +40,7 @@ def patient_outreach_list(spark: SparkSession, source: Source, settings: Setting
     waiting = unscheduled_pairs(db, settings).groupBy("patient_id").agg(*named(**measures))
     patients = db.decode(waiting.join(records.patients(db), "patient_id", "left"), language="language_c")
 
-    contacts = _contact_by_channel(settings)
+    contacts = contact_by_channel(settings)
     channel = F.coalesce(*(F.when(contact.isNotNull(), name) for name, contact in contacts.items()), F.lit("none"))
     return patients.select(
         "patient_id", *measures, "language", *named(channel=channel, contact=F.coalesce(*contacts.values()))

@@ -10,6 +10,11 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a join's oversized partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows may come any time late, so streams keep their state for good. It belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_DEFAULTS = {

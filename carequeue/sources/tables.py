@@ -10,9 +10,9 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carequeue.functions.columns import ColumnOrName, column
 from carequeue.sources.folders import Folder
 
 _VERSIONS = "_versions"
@@ -39,12 +39,13 @@ class StoredTable:
     def exists(self) -> bool:
         return self._latest()["schema"] is not None
 
-    def read(self) -> DataFrame:
-        """The table as it stands. Later changes don't reach the returned rows."""
+    def read(self, *partitions: object) -> DataFrame:
+        """The table as it stands, or only the given partitions. Later changes don't reach the returned rows."""
         record = self._latest()
         if record["schema"] is None:
             raise FileNotFoundError(f"no table is stored in {self._folder.path}")
-        paths = [self._folder / part for part in record["parts"].values()]
+        wanted = set(map(_partition_name, partitions)) or record["parts"]
+        paths = [self._folder / path for name, path in record["parts"].items() if name in wanted]
         return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(*paths)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
@@ -57,16 +58,21 @@ class StoredTable:
         part = self._write(rows)
         self._publish(rows.schema, {**self._latest()["parts"], part: part}, {**self.notes, **notes})
 
-    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[object]) -> None:
-        """Replace the rows of the given dates, numbers or plain words in ``column``, and leave the others.
+    def replace_partitions(self, rows: DataFrame, by: ColumnOrName, values: Iterable[object], **notes: Any) -> None:
+        """Replace the rows in which ``by`` is one of the given dates, numbers or plain words, and leave the others.
 
         A value for which ``rows`` holds nothing ends up empty.
         """
-        part = self._write(rows.withColumn("partition", F.col(column)), "partition")
-        replaced = {f"partition={value}" for value in values}
+        part = self._write(rows.withColumn("partition", column(by)), "partition")
+        replaced = set(map(_partition_name, values))
         kept = {name: path for name, path in self._latest()["parts"].items() if name not in replaced}
-        written = {name: f"{part}/{name}" for name in self._folder.names(part) if name.startswith("partition=")}
-        self._publish(rows.schema, {**kept, **written}, self.notes)
+        written = {name: f"{part}/{name}" for name in self._folder.names(part) if name.startswith("partition")}
+        self._publish(rows.schema, {**kept, **written}, {**self.notes, **notes})
+
+    def annotate(self, **notes: Any) -> None:
+        """Change notes and nothing else."""
+        record = self._latest()
+        self._publish(StructType.fromJson(record["schema"]), record["parts"], {**record["notes"], **notes})
 
     def drop(self) -> None:
         self._publish(None, {}, {})
@@ -103,6 +109,10 @@ class StoredTable:
         self._folder.write_json(self._record_name(1), _record(schema, parts, notes))
 
 
+def _partition_name(value: object) -> str:
+    return f"partition={value}"
+
+
 def _record(schema: StructType | None, parts: dict[str, str], notes: dict[str, Any]) -> dict[str, Any]:
     return {"parts": parts, "notes": notes, "schema": None if schema is None else schema.jsonValue()}
 
