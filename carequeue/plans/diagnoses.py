@@ -26,9 +26,11 @@ def describe_diagnosis(db: Warehouse, rows: DataFrame) -> DataFrame:
 
 def with_encounter_diagnoses(db: Warehouse, settings: Settings, orders: DataFrame) -> DataFrame:
     """Add each order's encounter, with a row per primary diagnosis. An encounter that isn't on record has none."""
-    diagnoses = flagged_primary(db, settings).distinct()
-    encounters = records.encounters(db).join(diagnoses, "encounter_csn_id", "left")
-    return join_summary(orders, encounters, ["encounter_csn_id"], "left")
+    encounters = records.encounters(db).withColumn("is_on_record", F.lit(True))
+    diagnoses = flagged_primary(db, settings).distinct().withColumnRenamed("encounter_csn_id", "diagnosed_csn_id")
+    applies = (F.col("encounter_csn_id") == F.col("diagnosed_csn_id")) & F.col("is_on_record")
+    rows = orders.join(encounters, "encounter_csn_id", "left").join(diagnoses, applies, "left")
+    return rows.drop("is_on_record", "diagnosed_csn_id")
 
 
 def diagnosis_rows(db: Warehouse, settings: Settings, orders: DataFrame) -> DataFrame:

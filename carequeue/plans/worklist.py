@@ -56,9 +56,9 @@ def listed_records(db: Warehouse, settings: Settings) -> DataFrame:
     return apply_rules(rows.join(records.patients(db), "patient_id", "left"), referral_rules(settings))
 
 
-def worklist_rows(db: Warehouse, settings: Settings) -> DataFrame:
-    """``listed_records`` in the worklist's layout. Looking up the names and addresses takes no shuffle."""
-    rows = describe_patient(db, settings, listed_records(db, settings))
+def describe_records(db: Warehouse, settings: Settings, rows: DataFrame) -> DataFrame:
+    """Put ``listed_records`` into the worklist's layout. Looking up the names and addresses takes no shuffle."""
+    rows = describe_patient(db, settings, rows)
     rows = describe_order(db, settings, rows)
     rows = describe_referral(db, rows)
     rows = describe_diagnosis(db, rows)
@@ -68,5 +68,11 @@ def worklist_rows(db: Warehouse, settings: Settings) -> DataFrame:
 
 
 def referral_worklist(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the referred orders that await scheduling, with contact, clinical, insurance and site details."""
-    return distinct_sorted(worklist_rows(open_warehouse(spark, source), settings), SORT_ORDER)
+    """List the referred orders that await scheduling, with contact, clinical, insurance and site details.
+
+    Rows go to their place in the sort before they are described. Equal rows land together there, so neither removing
+    repeats nor sorting has to shuffle all 105 columns.
+    """
+    db = open_warehouse(spark, source)
+    placed = listed_records(db, settings).repartitionByRange(*SORT_ORDER)
+    return describe_records(db, settings, placed).distinct().orderBy(*SORT_ORDER)
