@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import holds, named, or_zero
@@ -16,14 +16,14 @@ from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 _CODED_TABLES = ("patient", "referral", "order_proc", "pat_enc", "sched_appt")
 _WITHOUT_CODE_SET = {"pat_living_stat_c"}
 
-# The foreign keys that the extract follows: by table, each column with the table it points at.
+# The foreign keys that the extract follows, by the table that they point at.
 FOREIGN_KEYS = {
-    "referral": {"pat_id": "patient"},
-    "referral_link": {"referral_id": "referral", "order_id": "order_proc", "cvg_id": "coverage"},
-    "order_proc": {"pat_id": "patient", "pat_enc_csn_id": "pat_enc", "proc_id": "master_file"},
-    "pat_enc_dx": {"pat_enc_csn_id": "pat_enc", "dx_id": "master_file"},
-    "sched_appt": {"referral_id": "referral"},
-    "coverage_member": {"pat_id": "patient", "coverage_id": "coverage"},
+    "patient": ("referral.pat_id", "order_proc.pat_id", "coverage_member.pat_id"),
+    "referral": ("referral_link.referral_id", "sched_appt.referral_id"),
+    "order_proc": ("referral_link.order_id",),
+    "pat_enc": ("order_proc.pat_enc_csn_id", "pat_enc_dx.pat_enc_csn_id"),
+    "coverage": ("referral_link.cvg_id", "coverage_member.coverage_id"),
+    "master_file": ("order_proc.proc_id", "pat_enc_dx.dx_id"),
 }
 
 # Foreign keys that only one kind of link fills.
@@ -44,40 +44,38 @@ def code_usage_inventory(spark: SparkSession, source: Source) -> DataFrame:
     return usage.select("code_set", "code", "name", *named(known=holds("known"), row_count="count"))
 
 
-def _foreign_key_values(db: Warehouse, table: str) -> DataFrame:
-    """One row for each row of a table and each foreign key that applies to it, from a single scan."""
-    lines = []
-    for name, target in FOREIGN_KEYS[table].items():
-        kind = _LINK_KINDS.get(f"{table}.{name}")
-        applies = F.col("kind") == kind if kind else F.lit(True)
-        lines.append({"source_column": F.lit(f"{table}.{name}"), "target": F.lit(target), "id": name, "applies": applies})
-    return db.table(table).select(as_rows(*lines)).filter("applies")
+def _ids_in(db: Warehouse, qualified_column: str, side: int) -> DataFrame:
+    table, name = qualified_column.split(".")
+    rows = db.table(table)
+    if qualified_column in _LINK_KINDS:
+        rows = rows.filter(F.col("kind") == _LINK_KINDS[qualified_column])
+    return rows.select(*named(id=name, side=F.lit(side)))
+
+
+def _orphans_of(db: Warehouse, target: str) -> DataFrame:
+    """Audit all foreign keys to one table. Grouping their ids together with the table's own takes the place of joins."""
+    columns = (f"{target}.{key_column(target)}", *FOREIGN_KEYS[target])
+    ids = reduce(DataFrame.unionByName, (_ids_in(db, name, side) for side, name in enumerate(columns)))
+    uses = ids.groupBy("id").agg(*(F.count_if(F.col("side") == side).alias(f"uses_{side}") for side in range(len(columns))))
+    is_orphan = F.col("id").isNotNull() & (F.col("uses_0") == 0)
+
+    def line(side: int) -> dict[str, Column]:
+        rows = F.col(f"uses_{side}")
+        return {
+            "source_column": F.lit(columns[side]),
+            "row_count": or_zero(F.sum(rows)),
+            "null_rows": or_zero(F.sum(F.when(F.col("id").isNull(), rows))),
+            "orphan_rows": or_zero(F.sum(F.when(is_orphan, rows))),
+            "orphan_values": F.count_if(is_orphan & (rows > 0)),
+        }
+
+    return uses.select(as_rows(*map(line, range(1, len(columns)))))
 
 
 def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count, for each foreign key that the extract follows, the rows in which it is null or points at nothing."""
     db = open_warehouse(spark, source)
-    values = reduce(DataFrame.unionByName, (_foreign_key_values(db, table) for table in FOREIGN_KEYS))
-    targets = sorted({target for columns in FOREIGN_KEYS.values() for target in columns.values()})
-    keys = (db.table(name).select(*named(target=F.lit(name), id=key_column(name), found=F.lit(True))) for name in targets)
-
-    uses, is_orphan = F.col("count"), F.col("id").isNotNull() & F.col("found").isNull()
-    measures = {
-        "row_count": F.sum(uses),
-        "null_rows": F.sum(F.when(F.col("id").isNull(), uses)),
-        "orphan_rows": F.sum(F.when(is_orphan, uses)),
-        "orphan_values": F.count_if(is_orphan),
-    }
-    counted = (
-        values.groupBy("source_column", "target", "id")
-        .count()
-        .join(reduce(DataFrame.unionByName, keys), ["target", "id"], "left")
-        .groupBy("source_column")
-        .agg(*named(**measures))
-    )
-    names = [f"{table}.{name}" for table, columns in FOREIGN_KEYS.items() for name in columns]
-    report = spark.tvf.explode(F.lit(names)).toDF("source_column").join(counted, "source_column", "left")
-    return report.select("source_column", *(or_zero(name).alias(name) for name in measures))
+    return reduce(DataFrame.unionByName, (_orphans_of(db, target) for target in FOREIGN_KEYS))
 
 
 def linked_patient_mismatches(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from carequeue.operators.filters import all_of, switch_off
 from carequeue.operators.summaries import as_rows
 from carequeue.plans import records
 from carequeue.plans.appointments import awaiting_scheduling, booking_summary
-from carequeue.plans.diagnoses import describe_diagnosis, with_encounter_diagnoses
+from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
 from carequeue.plans.screening import (
     order_rules,
     orders_in_scope,
@@ -113,5 +113,5 @@ def order_type_name_filter(spark: SparkSession, source: Source, settings: Settin
 def case_blind_worklist(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the listed pairs and their diagnoses as they would be if every text filter ignored letter case."""
     db, settings = open_warehouse(spark, source), replace(settings, ignore_case=True)
-    rows = describe_diagnosis(db, with_encounter_diagnoses(db, settings, unscheduled_pairs(db, settings)))
-    return rows.select(*PAIR, "scheduling_status", "dx_code", "dx_description").distinct()
+    rows = with_encounter_diagnoses(db, unscheduled_pairs(db, settings), flagged_primary(db, settings))
+    return describe_diagnosis(db, rows).select(*PAIR, "scheduling_status", "dx_code", "dx_description").distinct()

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named, or_zero
@@ -16,6 +16,8 @@ from carequeue.sources.scratch import materialize, materialize_measured
 
 # Following parents doubles the distance covered in each step, so this many steps exhaust any chain without a loop.
 _MOST_DOUBLINGS = 48
+# Under one ranking, any star of nodes merges into a single node in two steps, however large it is.
+_STEPS_PER_RANKING = 2
 
 
 def edges_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
@@ -28,9 +30,10 @@ def edges_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge ``a``, ``b`` connects to another, a ``component``: one node that stands for all.
 
-    In each step every node merges into whichever of itself and its neighbours has the lowest hash. That shrinks any
-    graph, long paths included, by a constant factor on average (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020), so the steps are logarithmic in number and ever cheaper.
+    In each step every node merges into whichever of itself and its neighbours ranks lowest. The first ranking is by id,
+    which settles the usual small clusters at once. Later ones are by hash, which shrinks any graph, long paths
+    included, by a constant factor on average (Boegeholz, Brand and Todor, "In-database connected component analysis",
+    2020), so the steps are logarithmic in number and ever cheaper.
     """
     merges: list[DataFrame] = []
     for step in count():
@@ -38,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, measured = materialize_measured(edges.distinct(), "edges", edges=F.count("*"))
         if not measured["edges"]:
             break
-        merge = materialize(_merge_targets(edges, step), "merges")
+        merge = materialize(_merge_targets(edges, step // _STEPS_PER_RANKING), "merges")
         merges.append(merge)
         for end in ("a", "b"):
             edges = edges.join(merge.toDF(end, "_into"), end).withColumn(end, F.col("_into")).drop("_into")
@@ -50,10 +53,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components, "components")
 
 
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    a_wins = F.xxhash64(F.lit(step), "a") < F.xxhash64(F.lit(step), "b")
-    ends = edges.select(*named(node=F.explode(F.array("a", "b")), _winner=F.when(a_wins, F.col("a")).otherwise(F.col("b"))))
-    return ends.groupBy("node").agg(F.min_by("_winner", F.xxhash64(F.lit(step), "_winner")).alias("component"))
+def _merge_targets(edges: DataFrame, ranking: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(ranking), node) if ranking else F.col(node)
+
+    lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(*named(node=F.explode(F.array("a", "b")), _lower=lower))
+    return ends.groupBy("node").agg(F.min_by("_lower", rank("_lower")).alias("component"))
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:

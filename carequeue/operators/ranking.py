@@ -35,7 +35,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], position: str) -> DataFrame:
-    """Number all rows of each group from 1, as a bigint. Null is a key like any other."""
+    """Number all rows of each group from 1, as a bigint. Null is a key like any other.
+
+    ``rows`` is read more than once, so it should be a table or a stored result.
+    """
     ordinary, sliced = _slice_large_groups(rows, keys, order)
     numbered = ordinary.withColumn(
         position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
@@ -56,7 +59,7 @@ def with_previous(
 ) -> DataFrame:
     """Add a struct of the ``order`` and ``carried`` columns of the row before, or null for a group's first row.
 
-    ``order`` is ascending and must leave no ties within a group.
+    ``order`` is ascending and must leave no ties within a group. ``rows`` is read more than once.
     """
     content = F.struct(*order, *carried)
     ordinary, sliced = _slice_large_groups(rows, keys, order)

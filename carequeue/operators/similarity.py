@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
@@ -12,65 +14,56 @@ from carequeue.sources.scratch import materialize, materialize_measured
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
 
+# A segment's number and how far it lies from its place. Only edits in the segments before it can have moved it.
+_IN_PLACE = [[segment, 0] for segment in range(_SEGMENTS)]
+_MOVED = [[segment, shift] for segment in range(_SEGMENTS) for shift in range(-segment, segment + 1)]
+
 
 def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     """Each pair of different texts of one block within ``MAX_EDITS``, once: ``text_a`` < ``text_b`` and ``distance``.
 
-    Two edits leave one of a text's three segments intact, so only texts that share a segment are compared (Li, Deng,
-    Wang and Feng, "Pass-Join", 2011). Where many share one, as with a common first name, they are matched by what is
-    left after deleting up to two characters, which costs more per text but brings only near texts together.
+    Two edits leave one of a text's three segments intact. So every text is indexed by its segments, and probes for the
+    segments that a partner of its own length or less could have (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+
+    Where many texts share a segment, as with a common first name, they are not compared yet. The segment is cut out,
+    and since what remains of two partners is still within two edits, the same is done again to the remainders.
     """
     texts = materialize(rows.select(block, F.col(text).alias("_text")).distinct(), "texts")
-    index = _keyed_by_segment(texts, block, [(0, segment, 0) for segment in range(_SEGMENTS)])
-    probes = _keyed_by_segment(texts, block, _placements())
-
-    sizes = index.groupBy("_key").count()
-    crowded = sizes.filter(F.col("count") > DIRECT_PARTNERS.of(rows.sparkSession)).select("_key")
-    crowded, measured = materialize_measured(crowded, "crowded-segments", keys=F.count("*"))
-    if not measured["keys"]:
-        return _near_pairs(index, probes, block).distinct()
-
-    in_crowds = materialize(probes.join(crowded, "_key", "left_semi").drop("_key").distinct(), "crowded-texts")
-    remainders = _keyed_by_remainder(in_crowds, block)
-    uncrowded = _near_pairs(index.join(crowded, "_key", "left_anti"), probes, block)
-    return uncrowded.unionByName(_near_pairs(remainders, remainders, block)).distinct()
-
-
-def _placements() -> list[tuple[int, int, int]]:
-    """How much shorter a partner can be, which of its segments can be the intact one, and how far that has moved."""
-    return [
-        (shorter, segment, shift)
-        for shorter in range(MAX_EDITS + 1)
-        for segment in range(_SEGMENTS)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= MAX_EDITS - segment
-    ]
-
-
-def _keyed_by_segment(texts: DataFrame, block: str, placements: list[tuple[int, int, int]]) -> DataFrame:
-    placed = texts.withColumn("_placement", F.explode(F.lit([list(placement) for placement in placements])))
-    shorter, segment, shift = (F.col("_placement")[position] for position in range(3))
-    length = F.length("_text") - shorter
-    start, end = ((length * boundary / _SEGMENTS).cast("int") for boundary in (segment, segment + 1))
-    piece = F.substring("_text", start + shift + 1, end - start)
-    return placed.select(block, "_text", F.xxhash64(block, length, segment, piece).alias("_key"))
-
-
-def _keyed_by_remainder(texts: DataFrame, block: str) -> DataFrame:
-    """Key each text by every text that up to ``MAX_EDITS`` deletions leave. Deleting at position 0 deletes nothing."""
-    rows = texts.select(block, "_text", *named(_rest="_text", _at=F.length("_text") + 1))
-    for _ in range(MAX_EDITS):
-        earlier_positions = F.sequence(F.lit(0), F.greatest(F.col("_at") - 1, F.lit(0)))
-        rows = rows.withColumn("_at", F.explode(earlier_positions)).withColumn("_rest", _without("_rest", F.col("_at")))
-    return rows.select(block, "_text", F.xxhash64(block, "_rest").alias("_key")).distinct()
-
-
-def _without(text: str, position: Column) -> Column:
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-
-
-def _near_pairs(left: DataFrame, right: DataFrame, block: str) -> DataFrame:
-    candidates = left.join(right.withColumnRenamed("_text", "_other"), ["_key", block])
+    index = texts.select("*", *named(_rest="_text", _key=F.xxhash64(block), _surplus=F.lit(0)))
+    probes = index.withColumn("_surplus", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
+    found = []
+    while True:
+        index, probes = _cut_segment(index, _IN_PLACE), _cut_segment(probes, _MOVED)
+        sizes = index.filter(F.length("_rest") > MAX_EDITS).groupBy("_key").count()
+        crowded = sizes.filter(F.col("count") > DIRECT_PARTNERS.of(rows.sparkSession)).select("_key")
+        crowded, measured = materialize_measured(crowded, "crowded-segments", keys=F.count("*"))
+        found.append(_near_pairs(index.join(crowded, "_key", "left_anti"), probes, block))
+        if not measured["keys"]:
+            return reduce(DataFrame.unionByName, found).distinct()
+        index, probes = (
+            materialize(side.join(crowded, "_key", "left_semi").distinct(), "crowded-texts") for side in (index, probes)
+        )
+
+
+def _cut_segment(rows: DataFrame, placements: list[list[int]]) -> DataFrame:
+    """Move a segment from ``_rest`` into ``_key``, in each possible placement.
+
+    The segments are those of a text that is ``_surplus`` characters shorter than ``_rest``.
+    """
+    segment, shift = F.col("_placement")[0], F.col("_placement")[1]
+    length = F.length("_rest") - F.col("_surplus")
+    start, end = ((length * boundary / _SEGMENTS).cast("int") + shift for boundary in (segment, segment + 1))
+    edits_suffice = F.abs(F.col("_surplus") - shift) <= MAX_EDITS - segment
+    cut = {
+        "_key": F.xxhash64("_key", length, segment, F.substring("_rest", start + 1, end - start)),
+        "_rest": F.concat(F.left("_rest", start), F.substr("_rest", end + 1)),
+    }
+    placed = rows.withColumn("_placement", F.explode(F.lit(placements)))
+    return placed.filter(edits_suffice & (length >= 0) & (start >= 0)).withColumns(cut).drop("_placement")
+
+
+def _near_pairs(index: DataFrame, probes: DataFrame, block: str) -> DataFrame:
+    candidates = index.join(probes.select("_key", block, F.col("_text").alias("_other")), ["_key", block])
     pairs = candidates.filter(F.col("_text") != F.col("_other")).select(
         block,
         *named(

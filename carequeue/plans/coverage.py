@@ -11,6 +11,7 @@ from carequeue.operators.joins import join_summary, restrict_to, span_contains
 from carequeue.operators.ranking import first_per_key, number_rows
 from carequeue.plans import layouts, records
 from carequeue.settings import Settings
+from carequeue.sources.scratch import materialize
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
 MEMBERSHIP = ["patient_id", "coverage_id"]
@@ -103,8 +104,8 @@ def insurance_on_order_date(db: Warehouse, rows: DataFrame) -> DataFrame:
 
 def coverage_rows(db: Warehouse, settings: Settings, cohort: DataFrame) -> DataFrame:
     """The ranked recent spans, of all members, of the policies whose ``coverage_id`` occurs in ``cohort``."""
-    spans = rank_spans(restrict_to(recent_spans(db, settings), cohort, "coverage_id"))
-    rows = describe_insurance(db, spans.join(db.table("coverage"), "coverage_id", "left"))
+    spans = materialize(restrict_to(recent_spans(db, settings), cohort, "coverage_id"), "cohort-spans")
+    rows = describe_insurance(db, rank_spans(spans).join(db.table("coverage"), "coverage_id", "left"))
     return rows.select("*", *named(pat_coverage_id="coverage_id")).selectExpr(*layouts.RANKED_COVERAGE)
 
 

@@ -24,10 +24,10 @@ def describe_diagnosis(db: Warehouse, rows: DataFrame) -> DataFrame:
     return db.master(rows, "dx_id", dx_code=codes, dx_description="name")
 
 
-def with_encounter_diagnoses(db: Warehouse, settings: Settings, orders: DataFrame) -> DataFrame:
-    """Add each order's encounter, with a row per primary diagnosis. An encounter that isn't on record has none."""
+def with_encounter_diagnoses(db: Warehouse, orders: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Add each order's encounter, with a row for each of its distinct ``diagnoses``. An unknown encounter has none."""
     encounters = records.encounters(db).withColumn("is_on_record", F.lit(True))
-    diagnoses = flagged_primary(db, settings).distinct().withColumnRenamed("encounter_csn_id", "diagnosed_csn_id")
+    diagnoses = diagnoses.distinct().withColumnRenamed("encounter_csn_id", "diagnosed_csn_id")
     applies = (F.col("encounter_csn_id") == F.col("diagnosed_csn_id")) & F.col("is_on_record")
     rows = orders.join(encounters, "encounter_csn_id", "left").join(diagnoses, applies, "left")
     return rows.drop("is_on_record", "diagnosed_csn_id")

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.dates import day
 from carequeue.operators.filters import apply_rules
-from carequeue.operators.ranking import distinct_sorted
 from carequeue.plans import layouts, records
 from carequeue.plans.appointments import named_appointments, with_undated_appointments
 from carequeue.plans.cohort import describe_patient, describe_referral
 from carequeue.plans.coverage import insurance_on_order_date, with_policies
-from carequeue.plans.diagnoses import describe_diagnosis, with_encounter_diagnoses
+from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
 from carequeue.plans.orders import describe_order
 from carequeue.plans.procedures import newest_codes
 from carequeue.plans.screening import referral_rules, referrals_with_status
@@ -52,7 +51,7 @@ def listed_records(db: Warehouse, settings: Settings) -> DataFrame:
     rows = with_policies(db, settings, referrals_with_status(db))
     rows = with_undated_appointments(rows, named_appointments(db))
     rows = with_scoped_orders(db, settings, rows)
-    rows = with_encounter_diagnoses(db, settings, rows)
+    rows = with_encounter_diagnoses(db, rows, flagged_primary(db, settings))
     return apply_rules(rows.join(records.patients(db), "patient_id", "left"), referral_rules(settings))
 
 

@@ -14,7 +14,7 @@ from carequeue.operators.summaries import as_rows, rollup_levels
 from carequeue.plans import records
 from carequeue.plans.appointments import referrals_with_bookings
 from carequeue.plans.coverage import insurance_on_order_date, with_policies
-from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary
+from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
 from carequeue.plans.orders import with_ordering_site
 from carequeue.plans.unscheduled import unscheduled_pairs, unscheduled_referrals, with_scoped_orders
 from carequeue.settings import DEFAULTS, Settings
@@ -62,13 +62,11 @@ def backlog_facility_rollup(spark: SparkSession, source: Source, settings: Setti
 def backlog_by_diagnosis_code(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Count waiting orders and patients under each single primary diagnosis code, or under null if they have none."""
     db = open_warehouse(spark, source)
-    diagnoses = flagged_primary(db, settings).join(records.encounters(db), "encounter_csn_id", "left_semi")
-    codes = describe_diagnosis(db, diagnoses).select(
+    codes = describe_diagnosis(db, flagged_primary(db, settings)).select(
         "encounter_csn_id", F.explode(split_codes("dx_code")).alias("diagnosis_code")
     )
     return (
-        unscheduled_pairs(db, settings)
-        .join(codes.distinct(), "encounter_csn_id", "left")
+        with_encounter_diagnoses(db, unscheduled_pairs(db, settings), codes)
         .groupBy("diagnosis_code")
         .agg(
             *named(

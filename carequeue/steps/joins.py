@@ -11,7 +11,7 @@ from carequeue.plans import records
 from carequeue.plans.appointments import current_versions, named_appointments, with_undated_appointments
 from carequeue.plans.cohort import cohort_order_ids, mobile_numbers, primary_race_codes
 from carequeue.plans.coverage import MEMBERSHIP, first_spans
-from carequeue.plans.diagnoses import describe_diagnosis, with_encounter_diagnoses
+from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
 from carequeue.plans.orders import with_ordering_site
 from carequeue.plans.procedures import newest_codes
 from carequeue.plans.screening import orders_in_scope
@@ -115,9 +115,9 @@ def orders_of_the_cohort(spark: SparkSession, source: Source, settings: Settings
 def orders_with_clinical_codes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each order in scope its billing code, of which it has one at most, and a row per primary diagnosis."""
     db = open_warehouse(spark, source)
-    orders = describe_diagnosis(db, with_encounter_diagnoses(db, settings, orders_in_scope(db, settings)))
+    orders = with_encounter_diagnoses(db, orders_in_scope(db, settings), flagged_primary(db, settings))
     orders = orders.join(db.broadcast_if_small("proc_history", newest_codes(db)), "procedure_id", "left")
-    return orders.select("order_id", "dx_id", "dx_code", "cpt_code")
+    return describe_diagnosis(db, orders).select("order_id", "dx_id", "dx_code", "cpt_code")
 
 
 def referrals_awaiting_scheduling(spark: SparkSession, source: Source) -> DataFrame:
