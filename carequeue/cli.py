@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carequeue.jobs import all_jobs, parameters
 from carequeue.session import build_session
@@ -58,6 +58,14 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return _SOURCE_KINDS[options.source_kind](spark, options.source)
 
 
+def _deliver(name: str, result: DataFrame, options: argparse.Namespace) -> None:
+    if options.export:
+        export(result, options.export, options.format)
+        print(f"{name}: written to {options.export}")
+    else:
+        print(f"{name}: {result.count()} rows")
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
@@ -70,11 +78,7 @@ def _run(options: argparse.Namespace) -> None:
     offered = {"settings": _settings(options), "output": options.store}
     spark = build_session(options.master)
     result = job(spark, _warehouse(spark, options), **{name: offered[name] for name in offered.keys() & parameters(job)})
-    if options.export:
-        export(result, options.export, options.format)
-        print(f"{options.job}: written to {options.export}")
-    else:
-        print(f"{options.job}: {result.count()} rows")
+    _deliver(options.job, result, options)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -83,7 +87,10 @@ def _stream(options: argparse.Namespace) -> None:
     inputs = {name: read_feed(spark, table, f"{options.feeds}/{table}") for name, table in _FEEDS.items() if name in wanted}
     if "db" in wanted:
         inputs.update(db=_warehouse(spark, options), settings=_settings(options))
-    live_table(**inputs, folder=options.store).start(options.every).awaitTermination()
+    table = live_table(**inputs, folder=options.store)
+    _deliver(options.table, table.catch_up(), options)
+    if options.every:
+        table.start(options.every).awaitTermination()
 
 
 def _load_csv(options: argparse.Namespace) -> None:
@@ -98,29 +105,29 @@ def _snapshot(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--source", help="the folder or catalog database that holds the source tables")
-    inputs.add_argument("--source-kind", choices=_SOURCE_KINDS, default="parquet")
-    inputs.add_argument("--settings", help="a TOML file of site settings")
-    inputs.add_argument("--run-date", type=date.fromisoformat, help="the day to report on; today if not given")
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--source", help="the folder or catalog database that holds the source tables")
+    shared.add_argument("--source-kind", choices=_SOURCE_KINDS, default="parquet")
+    shared.add_argument("--settings", help="a TOML file of site settings")
+    shared.add_argument("--run-date", type=date.fromisoformat, help="the day to report on; today if not given")
+    shared.add_argument("--export", help="a new folder for the result; without it, the rows are only counted")
+    shared.add_argument("--format", choices=FORMATS, default="parquet")
 
     parser = argparse.ArgumentParser(prog="carequeue", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not set by spark-submit")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="show all batch jobs").set_defaults(action=_list)
 
-    run = commands.add_parser("run", parents=[inputs], help="run a batch job")
+    run = commands.add_parser("run", parents=[shared], help="run a batch job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--store", help="the folder for the job's stages, lasting table or model")
-    run.add_argument("--export", help="a new folder for the result; without it, the rows are only counted")
-    run.add_argument("--format", choices=FORMATS, default="parquet")
     run.set_defaults(action=_run)
 
-    stream = commands.add_parser("stream", parents=[inputs], help="bring a live table up to date")
+    stream = commands.add_parser("stream", parents=[shared], help="bring a live table up to date")
     stream.add_argument("table", choices=_LIVE_TABLES)
     stream.add_argument("--feeds", required=True, help="the folder with a subfolder of arriving files per source table")
     stream.add_argument("--store", required=True, help="the folder for the table and the stream's progress")
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--every", help="then keep running at this interval, such as '5 minutes'")
     stream.set_defaults(action=_stream)
 
     load = commands.add_parser("load-csv", help="load a source table from a CSV dump")

@@ -15,6 +15,7 @@ from carequeue.models import training
 from carequeue.plans import records
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.scratch import materialize_measured
+from carequeue.sources.tables import no_rows
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The model holds a weight for each slot and department, so these two bound it at 256 MB.
@@ -71,7 +72,7 @@ def referral_destination_model(
         raise ValueError(f"one model cannot choose among about {measured['departments']} departments")
     if not measured["departments"]:
         columns = "referral_id bigint, choice int, suggested_department_id bigint, actual_department_id bigint"
-        return spark.createDataFrame([], columns)
+        return no_rows(spark, columns)
 
     stages = [
         StringIndexer(inputCol="department_id", outputCol="label"),

@@ -34,7 +34,7 @@ def join_summary(
     """
     copies = {key: f"_summary_{key}" for key in keys}
     summary = summary.select(
-        *(F.when(F.col(key).isNotNull(), F.col(key)).alias(copy) for key, copy in copies.items()),
+        *(F.greatest(key, key).alias(copy) for key, copy in copies.items()),
         *(name for name in summary.columns if name not in copies),
     )
     equal = Column.eqNullSafe if match_nulls else Column.__eq__

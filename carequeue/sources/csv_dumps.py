@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +17,14 @@ from carequeue.functions.columns import named
 from carequeue.operators.filters import all_of
 from carequeue.sources.export import csv_reader
 from carequeue.sources.flat import declared_columns, list_fields
-from carequeue.sources.schemas import SCHEMAS, TEXT, missing_columns, raise_on
+from carequeue.sources.folders import Folder
+from carequeue.sources.schemas import SCHEMAS, TEXT, SourceError, missing_columns, raise_on
 from carequeue.sources.tables import StoredTable
 from carequeue.sources.warehouse import Warehouse
 
+_LONGEST_HEADER = 64 * 1024
+_HEADERS_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Load:
@@ -25,36 +34,57 @@ class Load:
     rejected: DataFrame
 
 
-def _file_schema(table: str, header: list[str]) -> StructType:
+@dataclass(frozen=True)
+class _Header:
+    columns: tuple[str, ...]
+    line_end: str
+
+
+def _files_by_header(spark: SparkSession, table: str, dump: str) -> dict[_Header, list[str]]:
+    """Read the first line of every file, and fail if any lacks a column, before a single record is parsed."""
+    folder, files = Folder(spark, dump), spark.read.text(dump).inputFiles()
+    if not files:
+        raise SourceError(f"there are no files in {dump}")
+
+    def header(file: str) -> _Header:
+        line = folder.beginning(file, _LONGEST_HEADER).partition(b"\n")[0].decode("utf-8-sig", errors="replace")
+        return _Header(tuple(next(csv.reader([line]))), "\r\n" if line.endswith("\r") else "\n")
+
+    grouped = defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, found in zip(files, pool.map(header, files)):
+            grouped[found].append(unquote(file))
+    for found, (example, *_) in grouped.items():
+        raise_on([f"{complaint} in {example}" for complaint in missing_columns(table, found.columns)])
+    return grouped
+
+
+def _read_records(spark: SparkSession, table: str, header: _Header, files: list[str]) -> DataFrame:
+    """The declared columns of every record, with ``source_file`` and ``raw_record`` filled if it doesn't fit them."""
     lists = list_fields(SCHEMAS[table])
     types = {field.name: field.dataType for field in SCHEMAS[table] if field not in lists}
-    return StructType([StructField(name, types.get(name.lower(), TEXT)) for name in [*header, "raw_record"]])
+    schema = StructType([StructField(name, types.get(name.lower(), TEXT)) for name in [*header.columns, "raw_record"]])
+    options = {"lineSep": header.line_end, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record"}
+    records = csv_reader(spark).schema(schema).options(**options).load(files)
+
+    lists_fit = all_of(F.isnull(field.name) | F.from_json(field.name, field.dataType).isNotNull() for field in lists)
+    raw_record = F.coalesce("raw_record", F.when(~lists_fit, F.to_csv(F.struct(*SCHEMAS[table].names))))
+    evidence = named(source_file=F.when(raw_record.isNotNull(), F.input_file_name()), raw_record=raw_record)
+    return records.select(*declared_columns(table, "PERMISSIVE"), *evidence)
 
 
 def load_csv_dump(spark: SparkSession, table: str, dump: str, output: str) -> Load:
     """Load the files at ``dump`` into the stored table at ``output``, replacing an earlier load.
 
-    Columns may come in any order and further ones are skipped, but all files must have the same header. A record with
-    a field that doesn't fit its type is set aside whole. The files are parsed once, and loaded and rejected records are
-    published together, so they always add up to the dump. Records may hold line breaks, which makes each file one
-    task: a large dump should come as many files.
+    Each file may have its own order of columns, and further ones are skipped. A record with a field that doesn't fit
+    its type is set aside whole. The files are parsed once, and loaded and rejected records are published together, so
+    they always add up to the dump. Records may hold line breaks, which makes each file one task: a large dump should
+    come as many files.
     """
-    header = csv_reader(spark).load(dump).columns
-    raise_on(missing_columns(table, header))
-    reader = csv_reader(spark).schema(_file_schema(table, header))
-    records = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_record").load(dump)
-
-    lists_fit = all_of(
-        F.col(field.name).isNull() | F.from_json(field.name, field.dataType).isNotNull()
-        for field in list_fields(SCHEMAS[table])
-    )
-    raw_record = F.coalesce("raw_record", F.when(~lists_fit, F.to_csv(F.struct(*SCHEMAS[table].names))))
-    source_file = F.when(raw_record.isNotNull(), F.input_file_name())
-    rows = records.select(*declared_columns(table, "PERMISSIVE"), *named(source_file=source_file, raw_record=raw_record))
-
-    stored = StoredTable(spark, output)
+    layouts = _files_by_header(spark, table, dump).items()
+    rows = reduce(DataFrame.unionByName, (_read_records(spark, table, header, files) for header, files in layouts))
     outcome = F.when(F.col("raw_record").isNull(), "loaded").otherwise("rejected")
-    stored.replace_partitions(rows, outcome, ["loaded", "rejected"])
+    StoredTable(spark, output).replace_partitions(rows, outcome, ["loaded", "rejected"])
     return read_load(spark, output)
 
 

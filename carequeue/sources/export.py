@@ -38,7 +38,7 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader for the CSV dialect that ``export`` writes."""
     # Spark reads any field that equals nullValue as null, even a quoted one. A marker that no file holds leaves only
     # unquoted empty fields to become null.
-    return spark.read.format("csv").options(**_CSV, multiLine=True, enforceSchema=False, nullValue=uuid4().hex)
+    return spark.read.format("csv").options(**_CSV, multiLine=True, nullValue=uuid4().hex)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:

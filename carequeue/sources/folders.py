@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from contextlib import closing
+from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,7 +17,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
@@ -41,6 +44,18 @@ class Folder:
         with closing(self._files.open(self._hadoop_path(self / name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
+    def beginning(self, file: str, size: int) -> bytes:
+        """The first bytes of the file with the given URI, after any decompression that its name calls for."""
+        path = self._hadoop_path(unquote(file))
+        codec = self._codecs.getCodec(path)
+        stream = self._files.open(path)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(size))
+
+    @cached_property
+    def _codecs(self) -> Any:
+        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._files.getConf())
+
     def write_json(self, name: str, content: Any) -> None:
         """Add a file that readers see whole or not at all. An existing file is never replaced."""
         draft = self._hadoop_path(self / f"{name}.{uuid4().hex}.draft")

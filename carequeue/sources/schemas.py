@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -151,7 +153,7 @@ def key_column(table: str) -> str:
     return SCHEMAS[table].names[0]
 
 
-def missing_columns(table: str, columns: list[str]) -> list[str]:
+def missing_columns(table: str, columns: Iterable[str]) -> list[str]:
     """A complaint for each declared column that is not among ``columns``. Letter case doesn't matter."""
     present = {name.lower() for name in columns}
     return [f"{table}.{name} is missing" for name in SCHEMAS[table].names if name not in present]

@@ -131,7 +131,7 @@ class MergedTable:
         self._combine = combine
         self._max_parts = max_parts
 
-    def merge(self, batch: DataFrame, **notes: Any) -> None:
+    def merge(self, batch: DataFrame, /, **notes: Any) -> None:
         """Merge a batch that holds at most one row per key."""
         if self.stored.part_count < self._max_parts:
             self.stored.append(batch, **notes)
@@ -149,3 +149,8 @@ class MergedTable:
 def store(rows: DataFrame, path: str, **notes: Any) -> DataFrame:
     """Make ``rows`` the table at ``path``, in place of an earlier one, and return them as stored."""
     return StoredTable(rows.sparkSession, path).replace(rows, **notes)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table with the given columns."""
+    return spark.read.schema(schema).parquet()

@@ -26,7 +26,8 @@ def statement(name: str) -> str:
 def self_contained(text: str) -> str:
     """A statement with all those that it uses put before it."""
     used = ",\n".join(f"{name} AS (\n{_text(name)})" for name in dict.fromkeys(_used_by(text)))
-    return f"WITH {used}\nSELECT * FROM (\n{text})" if used else text
+    whole = f"WITH {used}\nSELECT * FROM (\n{text})" if used else text
+    return "\n".join(line for line in whole.splitlines() if not line.startswith(_USES))
 
 
 def _text(name: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carequeue.operators.ranking import first_per_key
 from carequeue.session import apply_defaults
 from carequeue.sources.schemas import SCHEMAS
-from carequeue.sources.tables import MergedTable, StoredTable
+from carequeue.sources.tables import MergedTable, StoredTable, no_rows
 
 BEFORE_FIRST_BATCH = -1
 
@@ -89,7 +89,12 @@ class LiveTable:
     def catch_up(self) -> DataFrame:
         """Take in all rows that have arrived, and return the table."""
         self.start().awaitTermination()
-        return self.read()
+        try:
+            return self.read()
+        except FileNotFoundError:
+            # Nothing has arrived yet. An empty batch gives the table its columns.
+            self.apply(no_rows(self.changes.sparkSession, self.changes.schema), BEFORE_FIRST_BATCH)
+            return self.read()
 
     def _apply_computed(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves a stream's state only as a batch is computed in full, whether or not the table needs the batch.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from functools import cache
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from carequeue.sources.schemas import SCHEMAS
+from carequeue.sql_text import self_contained
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -26,7 +26,6 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-@cache
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
@@ -35,6 +34,11 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, sql: str) -> list[tuple]:
+    connection = database(folder)
+    return connection.sql(self_contained(sql)).fetchall()
+
+
 def bag(rows) -> Counter:
     """The rows with their frequencies, fractions being cut to nine significant digits."""
     return Counter(tuple(f"{value:.9g}" if isinstance(value, float) else value for value in row) for row in rows)
@@ -48,7 +52,8 @@ def assert_same_rows(found, expected) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     """Check names, types and rows, and return the number of rows."""
-    expected = database(folder).sql(sql)
+    connection = database(folder)
+    expected = connection.sql(sql)
     types = [_SPARK_TYPES.get(str(data_type), str(data_type)) for data_type in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), set(result.dtypes) ^ set(zip(expected.columns, types))
     rows = result.collect()
