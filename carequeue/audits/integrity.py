@@ -53,10 +53,11 @@ def _ids_in(db: Warehouse, qualified_column: str, side: int) -> DataFrame:
 
 
 def _orphans_of(db: Warehouse, target: str) -> DataFrame:
-    """Audit all foreign keys to one table. Grouping their ids together with the table's own takes the place of joins."""
+    """Audit all foreign keys to one table. Grouping their ids with the table's own takes the place of joins."""
     columns = (f"{target}.{key_column(target)}", *FOREIGN_KEYS[target])
     ids = reduce(DataFrame.unionByName, (_ids_in(db, name, side) for side, name in enumerate(columns)))
-    uses = ids.groupBy("id").agg(*(F.count_if(F.col("side") == side).alias(f"uses_{side}") for side in range(len(columns))))
+    counts = (F.count_if(F.col("side") == side).alias(f"uses_{side}") for side in range(len(columns)))
+    uses = ids.groupBy("id").agg(*counts)
     is_orphan = F.col("id").isNotNull() & (F.col("uses_0") == 0)
 
     def line(side: int) -> dict[str, Column]:

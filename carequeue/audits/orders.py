@@ -68,4 +68,5 @@ def procedure_code_at_order_date(spark: SparkSession, source: Source) -> DataFra
     periods = db.broadcast_if_small("proc_history", periods)
     orders = attach_effective(orders, periods, ["procedure_id"], "order_date", "first_day", "last_day")
     differs = ~F.col("cpt_code").eqNullSafe(F.col("latest_cpt_code"))
-    return orders.select("order_id", "procedure_id", "version_date", "cpt_code", "latest_cpt_code", differs.alias("differs"))
+    codes = orders.select("order_id", "procedure_id", "version_date", "cpt_code", "latest_cpt_code")
+    return codes.withColumn("differs", differs)

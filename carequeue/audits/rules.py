@@ -35,9 +35,10 @@ def _totals(referrals: DataFrame, cases: list[str]) -> DataFrame:
         *(F.sum(case).alias(f"{case}_amount") for case in cases),
         *(F.count_if(F.col(case) > 0).alias(f"{case}_referrals") for case in cases),
     )
+    is_known = F.col("patient_id").isNotNull()
     return patients.agg(
         *(or_zero(F.sum(name)).alias(name) for name in patients.columns[1:]),
-        *(F.count(F.when(F.col(f"{case}_amount") > 0, F.col("patient_id"))).alias(f"{case}_patients") for case in cases),
+        *(F.count_if(is_known & (F.col(f"{case}_amount") > 0)).alias(f"{case}_patients") for case in cases),
     )
 
 

@@ -23,7 +23,8 @@ WITH
     audited AS (
         SELECT unnest([
             'referral.pat_id', 'order_proc.pat_id', 'coverage_member.pat_id', 'referral_link.referral_id',
-            'sched_appt.referral_id', 'referral_link.order_id', 'order_proc.pat_enc_csn_id', 'pat_enc_dx.pat_enc_csn_id',
+            'sched_appt.referral_id', 'referral_link.order_id',
+            'order_proc.pat_enc_csn_id', 'pat_enc_dx.pat_enc_csn_id',
             'referral_link.cvg_id', 'coverage_member.coverage_id', 'order_proc.proc_id', 'pat_enc_dx.dx_id'
         ]) AS source_column
     )

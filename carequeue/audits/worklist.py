@@ -1,4 +1,4 @@
-"""Places where the worklist can mislead its reader: blank insurance, repeated orders and mixed-up sites."""
+"""Places where the worklist can mislead its reader: blank insurance, repeated orders, mixed-up sites, omissions."""
 
 from __future__ import annotations
 
@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
-from carequeue.functions.dates import day, shift_days
+from carequeue.functions.dates import day, days_between, shift_days
+from carequeue.functions.text import text_in
+from carequeue.operators.filters import apply_rules
 from carequeue.operators.intervals import merge_spans
 from carequeue.operators.joins import join_summary, key_set, span_contains
 from carequeue.plans import layouts, records
+from carequeue.plans.appointments import standing_appointments
 from carequeue.plans.cohort import describe_patient
 from carequeue.plans.coverage import MEMBERSHIP, first_spans, insurance_on_order_date, is_recent_span
 from carequeue.plans.diagnoses import describe_diagnosis
 from carequeue.plans.orders import with_ordering_provider
-from carequeue.plans.screening import orders_in_scope
+from carequeue.plans.screening import orders_in_scope, referral_rules, screenable_referrals
 from carequeue.plans.unscheduled import PAIR, unscheduled_pairs
 from carequeue.plans.worklist import listed_records
 from carequeue.settings import DEFAULTS, Settings
@@ -26,6 +29,9 @@ from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 # What one coverage of a referral can mean for an order's insurance, from the best case to the worst.
 _FINDINGS = ["shown", "lower_rank", "ended_long_ago", "outside_spans", "not_a_member"]
 
+# The scheduling statuses which say that a referral has appointments within the system.
+_BOOKED_STATUSES = ("All Visits Complete", "All Visits Scheduled")
+
 # The attributes that give a pair more than one row, with the worklist columns that make up each.
 _MULTIPLIERS = {
     "phones": ["patient_mobile_phone"],
@@ -72,7 +78,8 @@ def missed_coverage_audit(spark: SparkSession, source: Source, settings: Setting
         .distinct()
         .join(key_set(records.first_coverage_links(db), "referral_id", "coverage_id"), "referral_id")
         .join(_membership_findings(db, settings), MEMBERSHIP, "left")
-        .select("referral_id", "first_day", "last_day", F.coalesce("finding", _finding("not_a_member")).alias("finding"))
+        .withColumn("finding", F.coalesce("finding", _finding("not_a_member")))
+        .select("referral_id", "first_day", "last_day", "finding")
         .distinct()
     )
     applies = F.col("first_day").isNull() | span_contains("first_day", "last_day", "order_date")
@@ -106,8 +113,22 @@ def referring_site_conflicts(spark: SparkSession, source: Source, settings: Sett
     orders = orders_in_scope(db, settings).join(records.encounters(db), "encounter_csn_id")
     orders = db.master(orders, "encounter_department_id", name_location_id="rev_loc_id")
     orders = db.master(orders, "pat_loc_id", address_location_id="rev_loc_id")
-    measures = {"order_count": F.count("*"), "first_order_day": F.min("order_date"), "last_order_day": F.max("order_date")}
+    measures = dict(order_count=F.count("*"), first_order_day=F.min("order_date"), last_order_day=F.max("order_date"))
     conflicts = orders.filter(F.col(sites[0]) != F.col(sites[1])).groupBy(*sites).agg(*named(**measures))
     conflicts = db.master(conflicts, "name_location_id", name_location="name")
     conflicts = db.master(conflicts, "address_location_id", address_location="name")
     return conflicts.select(*sites, "name_location", "address_location", *measures)
+
+
+def stale_scheduling_statuses(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find referrals that are kept off the worklist by a status saying they are booked, although they aren't.
+
+    Such a referral is recent and its patient alive, but none of its appointments stands or has been completed.
+    """
+    db = open_warehouse(spark, source)
+    claims_booking = text_in("scheduling_status", _BOOKED_STATUSES, settings.ignore_case)
+    rules = referral_rules(settings)
+    hidden = apply_rules(screenable_referrals(db), {**rules, "status_open": claims_booking & ~rules["status_open"]})
+    unbooked = hidden.join(key_set(standing_appointments(db), "referral_id"), "referral_id", "left_anti")
+    age = days_between("entry_date", settings.run_date).alias("days_since_entry")
+    return unbooked.select("referral_id", "patient_id", "department_id", "scheduling_status", age)

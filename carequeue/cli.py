@@ -77,14 +77,16 @@ def _run(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.job} keeps nothing between runs; use --export for its result")
     offered = {"settings": _settings(options), "output": options.store}
     spark = build_session(options.master)
-    result = job(spark, _warehouse(spark, options), **{name: offered[name] for name in offered.keys() & parameters(job)})
+    accepted = {name: value for name, value in offered.items() if name in parameters(job)}
+    result = job(spark, _warehouse(spark, options), **accepted)
     _deliver(options.job, result, options)
 
 
 def _stream(options: argparse.Namespace) -> None:
     spark, live_table = build_session(options.master), _LIVE_TABLES[options.table]
     wanted = parameters(live_table)
-    inputs = {name: read_feed(spark, table, f"{options.feeds}/{table}") for name, table in _FEEDS.items() if name in wanted}
+    fed = {name: table for name, table in _FEEDS.items() if name in wanted}
+    inputs = {name: read_feed(spark, table, f"{options.feeds}/{table}") for name, table in fed.items()}
     if "db" in wanted:
         inputs.update(db=_warehouse(spark, options), settings=_settings(options))
     table = live_table(**inputs, folder=options.store)

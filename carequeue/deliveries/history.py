@@ -44,7 +44,8 @@ def _is_listed(settings: Settings, run_date: Day) -> Column:
 def lists_as_of(db: Warehouse, settings: Settings, run_dates: Sequence[date]) -> DataFrame:
     """The listed pairs of each ``run_date``, from one pass over the sources. Statuses count as they stand today."""
     dated = _candidates(db, settings, min(run_dates)).withColumn("run_date", F.explode(F.lit(sorted(set(run_dates)))))
-    return dated.filter(_is_listed(settings, "run_date")).withColumn("order_age", days_between("order_date", "run_date"))
+    listed = dated.filter(_is_listed(settings, "run_date"))
+    return listed.withColumn("order_age", days_between("order_date", "run_date"))
 
 
 def worklist_backfill(
@@ -85,4 +86,5 @@ def worklist_changes(
         .otherwise("scheduled")
     )
     changed = _candidates(open_warehouse(spark, source), settings, since).filter(was_listed != is_listed)
-    return store(changed.select(*PAIR, "patient_id", kind.alias("change_kind")), output or scratch_path(spark, "changes"))
+    changes = changed.select(*PAIR, "patient_id", kind.alias("change_kind"))
+    return store(changes, output or scratch_path(spark, "changes"))

@@ -1,6 +1,8 @@
 -- uses: referral_screening, order_screening, linked_pairs
 WITH
-    runs AS (SELECT last_day(range::DATE) AS run_date FROM range(DATE '2023-07-01', DATE '2024-07-01', INTERVAL 1 MONTH)),
+    runs AS (
+        SELECT last_day(range::DATE) AS run_date FROM range(DATE '2023-07-01', DATE '2024-07-01', INTERVAL 1 MONTH)
+    ),
     known AS (
         SELECT run_date, referral_id, bool_and(contact_date IS NOT NULL) AS all_dated
         FROM runs

@@ -13,6 +13,7 @@ from carequeue.operators.graphs import connected_components, edges_by_shared_key
 from carequeue.operators.joins import join_summary, key_set
 from carequeue.operators.similarity import near_texts
 from carequeue.plans.coverage import recent_spans
+from carequeue.plans.unscheduled import PAIR, unscheduled_pairs
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.scratch import materialize
 from carequeue.sources.warehouse import Source, open_warehouse
@@ -54,6 +55,14 @@ def patient_identity_clusters(spark: SparkSession, source: Source, settings: Set
     return join_summary(members, people, ["component"]).select("pat_id", *measures)
 
 
+def listed_duplicate_patients(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find listed orders whose patient has further records, and warn if one of those says that the patient has died."""
+    db = open_warehouse(spark, source)
+    people = patient_identity_clusters(spark, db, settings).withColumnRenamed("pat_id", "patient_id")
+    pairs = unscheduled_pairs(db, settings).join(people.filter(F.col("record_count") > 1), "patient_id")
+    return pairs.select(*PAIR, *people.columns)
+
+
 def coverage_households(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Group patients who are connected, over any number of steps, by open or recently ended shared policies."""
     db = open_warehouse(spark, source)

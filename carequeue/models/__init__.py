@@ -1 +1 @@
-"""Predictions that help to order the outreach. Each model learns from an earlier period and is tested on a later one."""
+"""Predictions that help to order the outreach. Each model learns from one period and is tested on a later one."""

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import named
 from carequeue.functions.dates import day, days_between
 from carequeue.models import features, training
 from carequeue.operators.joins import join_summary

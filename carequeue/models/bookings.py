@@ -39,7 +39,7 @@ def booking_propensity_model(
 ) -> DataFrame:
     """Score the last six months' referrals by their chance of being booked within 30 days of entry.
 
-    Training ends a month before those, so that its outcomes were known by then. Referrals that haven't had their 30 days
+    Training ends a month before those, so that its outcomes were known by then. Referrals that haven't had 30 days yet
     are scored but not counted in the quality report.
     """
     examples = materialize(booking_examples(open_warehouse(spark, source)), "booking-examples")

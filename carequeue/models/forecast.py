@@ -69,6 +69,7 @@ def referral_volume_forecast(
     compared = forecast_days(daily, start, weeks).join(daily, entries.columns, "left")
     compared = materialize(compared.select(*entries.columns, or_zero("actual").alias("actual"), "forecast"), "forecast")
     error = F.sqrt(F.avg(F.pow(F.col("forecast") - F.col("actual"), 2)))
-    quality = compared.agg(*named(held_out_rows=F.count("*"), root_mean_squared_error=error, mean_actual=F.avg("actual")))
+    measures = named(held_out_rows=F.count("*"), root_mean_squared_error=error, mean_actual=F.avg("actual"))
+    quality = compared.agg(*measures)
     training.ModelStore(spark, output).publish(quality)
     return compared

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 _PREFIX = "feature_"
 # Features are hashed into this many slots, which fixes the model's size however many categories there are.
 _SLOTS = 2**14
-# The ridge penalty in rows' worth of evidence: a category seen a few times stays near the average, a common one is free.
+# The ridge penalty, in rows' worth of evidence: a rare category stays near the average, and a common one is free.
 _PENALTY = 5.0
 
 
@@ -93,10 +93,7 @@ class ModelStore:
         self._saved: str | None = None
 
     def save(self, model: PipelineModel) -> PipelineModel:
-        """Store a model and read it back, so that the model which gets tested is the one that later runs will load.
-
-        That also sheds the training summary, which holds the session and so cannot always be sent to executors.
-        """
+        """Store a model and read it back, so that the model which gets tested is the one that later runs will load."""
         self._saved = f"{self._folder.make_subfolder('model')}/pipeline"
         model.save(self._folder / self._saved)
         return PipelineModel.load(self._folder / self._saved)

@@ -21,7 +21,7 @@ _STEPS_PER_RANKING = 2
 
 
 def edges_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all nodes sharing a non-null key: each to the key's smallest, not to each other."""
+    """Edges ``a``, ``b`` that connect all nodes sharing a non-null key, by linking each to the smallest of them."""
     rows = rows.filter(F.col(key).isNotNull())
     hubs = rows.groupBy(key).agg(*named(a=F.min(node), _greatest=F.max(node))).filter(F.col("a") < F.col("_greatest"))
     return join_summary(rows, hubs, [key]).select("a", F.col(node).alias("b"))
@@ -91,7 +91,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """Score each ``node`` of the edges ``source``, ``target``, ``weight``, and sum its ``sent`` and ``received`` weight.
+    """Score each ``node`` of the edges ``source``, ``target``, ``weight``, and sum what it ``sent`` and ``received``.
 
     Scores add up to 1, and those of nodes without outgoing edges are spread evenly. Iteration ends once no score moves
     by more than ``tolerance`` times what every node gets from random jumps, which puts each score within that

@@ -30,6 +30,14 @@ def is_dated() -> Column:
     return F.col("contact_date").isNotNull()
 
 
+def is_standing() -> Column:
+    return is_dated() & F.col("appt_status_c").isin(SCHEDULED, COMPLETED)
+
+
+def fell_through() -> Column:
+    return is_dated() & F.col("appt_status_c").isin(CANCELLED, NO_SHOW)
+
+
 def booked_at() -> Column:
     """When a row was booked, or null if it is undated."""
     return F.when(is_dated(), F.col("appt_made_dttm"))
@@ -40,6 +48,11 @@ def current_versions(appointments: DataFrame) -> DataFrame:
     return first_per_key(appointments, ["pat_enc_csn_id"], [F.desc_nulls_last(name) for name in VERSION_ORDER])
 
 
+def standing_appointments(db: Warehouse) -> DataFrame:
+    """The appointments whose current version is dated and either scheduled or completed."""
+    return current_versions(db.table("sched_appt")).filter(is_standing())
+
+
 def booking_summary(appointments: DataFrame) -> DataFrame:
     """What the rows of all versions say of each referral that has any.
 
@@ -73,13 +86,12 @@ def referrals_with_bookings(db: Warehouse) -> DataFrame:
 
 
 def referral_waits(db: Warehouse) -> DataFrame:
-    """The referrals that have a standing or completed appointment on or after entry, with ``wait_days`` to the first."""
-    kept = current_versions(db.table("sched_appt")).filter(F.col("appt_status_c").isin(SCHEDULED, COMPLETED))
-    visit_days = key_set(kept.withColumn("visit_day", day("contact_date")), "referral_id", "visit_day")
+    """The referrals that have a standing appointment on or after their entry, with ``wait_days`` to the first."""
+    visits = standing_appointments(db).withColumn("visit_day", day("contact_date"))
     referrals = records.referrals(db)
     wait = days_between("entry_date", "visit_day")
     return (
-        referrals.join(visit_days, "referral_id")
+        referrals.join(key_set(visits, "referral_id", "visit_day"), "referral_id")
         .filter(wait >= 0)
         .groupBy("referral_id")
         .agg(*(F.any_value(name).alias(name) for name in referrals.columns[1:]), F.min(wait).alias("wait_days"))

@@ -23,7 +23,7 @@ def referrals(db: Warehouse) -> DataFrame:
 
 
 def orders(db: Warehouse) -> DataFrame:
-    """Orders; ``order_date`` is the day of ordering, and ``order_patient_id`` may differ from the referral's patient."""
+    """Orders; ``order_date`` is the day of ordering, and ``order_patient_id`` need not be the referral's patient."""
     names = {
         "order_proc_id": "order_id",
         "pat_enc_csn_id": "encounter_csn_id",

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
-from carequeue.functions.dates import day
+from carequeue.functions.dates import day, days_between
 from carequeue.functions.text import split_codes
+from carequeue.operators.joins import key_set
 from carequeue.operators.summaries import as_rows, rollup_levels
 from carequeue.plans import records
 from carequeue.plans.appointments import referrals_with_bookings
@@ -124,3 +125,27 @@ def daily_backlog_history(spark: SparkSession, source: Source, settings: Setting
     waiting = F.sum(F.col("started") - F.col("ended")).over(Window.partitionBy("department_id").orderBy("backlog_day"))
     days = days.select("department_id", "backlog_day", waiting.alias("waiting"), "started", "ended")
     return days.filter(F.col("backlog_day") >= first_day)
+
+
+def backlog_in_weeks_of_work(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, weeks: int = 13
+) -> DataFrame:
+    """Set each department's listed referrals against its recent pace of new referrals and of bookings.
+
+    ``weeks_of_work`` is how long it would take to book them all at that pace, and null if nothing was booked.
+    """
+    db = open_warehouse(spark, source)
+
+    def weekly(moment: str) -> Column:
+        return F.count_if(days_between(moment, settings.run_date).between(0, 7 * weeks - 1)) / weeks
+
+    pace = {"weekly_entries": weekly("entry_date"), "weekly_bookings": weekly("first_booked_at")}
+    listed = key_set(unscheduled_pairs(db, settings), "referral_id").withColumn("is_listed", F.lit(True))
+    departments = (
+        referrals_with_bookings(db)
+        .join(listed, "referral_id", "left")
+        .groupBy("department_id")
+        .agg(*named(listed=F.count("is_listed"), **pace))
+    )
+    weeks_of_work = F.try_divide("listed", "weekly_bookings")
+    return departments.filter(F.col("listed") > 0).withColumn("weeks_of_work", weeks_of_work)

@@ -14,7 +14,14 @@ from carequeue.functions.dates import day, days_between, month_ends
 from carequeue.operators.joins import key_set
 from carequeue.operators.summaries import distribution
 from carequeue.plans import records
-from carequeue.plans.appointments import booked_at, referral_waits, referrals_with_bookings
+from carequeue.plans.appointments import (
+    booked_at,
+    current_versions,
+    fell_through,
+    is_standing,
+    referral_waits,
+    referrals_with_bookings,
+)
 from carequeue.plans.cohort import primary_race_codes
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.warehouse import Source, open_warehouse
@@ -116,3 +123,24 @@ def booking_rate_by_demographics(spark: SparkSession, source: Source) -> DataFra
     rate = F.col("with_appointment") / F.col("referrals")
     overall_rate = F.sum("with_appointment").over(everyone) / F.sum("referrals").over(everyone)
     return groups.select("*", *named(booking_rate=rate, rate_ratio=F.try_divide(rate, overall_rate)))
+
+
+def rebooking_after_missed_visits(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure, by department, how many referrals got a standing appointment after their first cancelled or missed one.
+
+    The worklist never shows these referrals again, so this tells which departments follow them up on their own.
+    """
+    db = open_warehouse(spark, source)
+    made = F.col("appt_made_dttm")
+    bookings = (
+        current_versions(db.table("sched_appt"))
+        .groupBy("referral_id")
+        .agg(
+            F.min(F.when(fell_through(), made)).alias("first_in_vain"),
+            F.max(F.when(is_standing(), made)).alias("last_standing"),
+        )
+        .dropna(subset="first_in_vain")
+    )
+    rebooked = F.count_if(F.col("last_standing") > F.col("first_in_vain"))
+    departments = records.referrals(db).join(bookings, "referral_id").groupBy("department_id")
+    return departments.agg(*named(referrals=F.count("*"), rebooked=rebooked, rebooking_rate=rebooked / F.count("*")))

@@ -12,6 +12,7 @@ from carequeue.functions.dates import day, days_between
 from carequeue.operators.intervals import aggregate_in_force, length_in_days, merge_spans, overlaps, periods_by_start
 from carequeue.operators.joins import join_summary, span_contains
 from carequeue.plans import records
+from carequeue.plans.appointments import standing_appointments
 from carequeue.plans.coverage import MEMBERSHIP
 from carequeue.session import DIRECT_PARTNERS
 from carequeue.settings import DEFAULTS, Settings
@@ -29,7 +30,7 @@ def insured_days(db: Warehouse, until: date = date.max) -> DataFrame:
 
 
 def continuous_coverage_periods(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge each patient's spans into unbroken insured periods up to the run date, and measure the gaps between them."""
+    """Merge each patient's spans into unbroken insured periods up to the run date, and measure the gaps between."""
     spans = insured_days(open_warehouse(spark, source), settings.run_date)
     period_of_start = periods_by_start(spans, _PATIENT).drop("last_day")
     periods = (
@@ -78,8 +79,8 @@ def with_coverage_in_force(db: Warehouse, rows: DataFrame, on_day: str) -> DataF
     spans = spans.join(db.table("coverage").select("coverage_id", "payor_id"), "coverage_id", "left")
     spans = spans.select(*MEMBERSHIP, "first_day", "last_day", _billing_choice().alias("choice"))
     if measured["patients"]:
-        few = _from_span_lists(rows.join(busy, _PATIENT, "left_anti"), spans.join(busy, _PATIENT, "left_anti"), on_day)
-        many = _from_daily_answers(rows.join(busy, _PATIENT, "left_semi"), spans.join(busy, _PATIENT, "left_semi"), on_day)
+        few = _from_span_lists(*(side.join(busy, _PATIENT, "left_anti") for side in (rows, spans)), on_day)
+        many = _from_daily_answers(*(side.join(busy, _PATIENT, "left_semi") for side in (rows, spans)), on_day)
         answered = few.unionByName(many)
     else:
         answered = _from_span_lists(rows, spans, on_day)
@@ -108,3 +109,13 @@ def primary_coverage_on_order_date(spark: SparkSession, source: Source) -> DataF
     db = open_warehouse(spark, source)
     orders = records.orders(db).select("order_id", "order_date", F.col("order_patient_id").alias("patient_id"))
     return with_coverage_in_force(db, orders, "order_date").drop("order_date", "patient_id")
+
+
+def uninsured_upcoming_appointments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find appointments after the run date on whose day no policy insures the patient, while there is time to ask."""
+    db = open_warehouse(spark, source)
+    upcoming = standing_appointments(db).filter(day("contact_date") > settings.run_date)
+    columns = named(appointment_id="pat_enc_csn_id", patient_id="pat_id", appointment_day=day("contact_date"))
+    upcoming = upcoming.select(*columns, "referral_id", "department_id")
+    insured = with_coverage_in_force(db, upcoming, "appointment_day")
+    return insured.filter(F.col("active_coverages") == 0).select(*upcoming.columns)

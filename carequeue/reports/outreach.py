@@ -11,7 +11,7 @@ from carequeue.functions.text import is_yes, unless_blank
 from carequeue.operators.ranking import top_per_key
 from carequeue.operators.sampling import stratified_sample
 from carequeue.plans import records
-from carequeue.plans.appointments import CANCELLED, NO_SHOW, current_versions, is_dated
+from carequeue.plans.appointments import CANCELLED, NO_SHOW, current_versions, fell_through
 from carequeue.plans.cohort import mobile_numbers
 from carequeue.plans.screening import eligible_referrals
 from carequeue.plans.unscheduled import PAIR, unscheduled_pairs
@@ -88,14 +88,14 @@ def cancelled_only_referrals(spark: SparkSession, source: Source, settings: Sett
         "no_shows": F.count_if(status == NO_SHOW),
         "last_appointment_day": F.max(day("contact_date")),
     }
-    fell_through = (
+    in_vain = (
         current_versions(db.table("sched_appt"))
         .groupBy("referral_id")
-        .agg(*named(all_fell_through=F.bool_and(holds(is_dated() & status.isin(CANCELLED, NO_SHOW))), **measures))
+        .agg(*named(all_fell_through=F.bool_and(holds(fell_through())), **measures))
         .filter("all_fell_through")
     )
     days_since = days_between("last_appointment_day", settings.run_date)
-    referrals = eligible_referrals(db, settings).join(fell_through, "referral_id")
+    referrals = eligible_referrals(db, settings).join(in_vain, "referral_id")
     return referrals.select("referral_id", "patient_id", *measures, days_since.alias("days_since"))
 
 

@@ -17,7 +17,8 @@ WITH
             pat_id,
             language_c,
             if(rtrim(send_sms_yn, ' ') = 'Y', number, NULL) AS by_sms,
-            if(rtrim(notif_pat_email_yn, ' ') = 'Y' AND trim(email_address, ' ') <> '', email_address, NULL) AS by_email,
+            if(rtrim(notif_pat_email_yn, ' ') = 'Y' AND trim(email_address, ' ') <> '', email_address, NULL)
+                AS by_email,
             CASE
                 WHEN number IS NOT NULL THEN number
                 WHEN trim(home_phone, ' ') <> '' THEN home_phone

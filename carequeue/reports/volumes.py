@@ -41,7 +41,7 @@ def combine_patient_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def approx_referred_patients(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Estimate distinct referred patients, storing small summaries that combine into any longer period or wider group."""
+    """Estimate distinct referred patients, storing small summaries that combine into longer periods or wider groups."""
     summaries = patient_summaries(records.referrals(open_warehouse(spark, source)))
     return combine_patient_summaries(store(summaries, output or scratch_path(spark, "patient-summaries")))
 

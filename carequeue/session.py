@@ -19,7 +19,9 @@ RUNTIME_DEFAULTS = {
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression doubles the time it takes to build a wide plan.
+    # The worklist alone has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from carequeue.functions.columns import named
 from carequeue.sources.folders import Folder
@@ -47,8 +47,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, and take aggregate measures of the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**measures)), label)
-    return stored, observation.get
+def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, Row]:
+    """Like ``materialize``, and return aggregate measures of the stored rows, by which the next step is chosen."""
+    stored = materialize(rows, label)
+    return stored, stored.agg(*named(**measures)).first()

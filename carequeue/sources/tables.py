@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carequeue.functions.columns import ColumnOrName, column
@@ -33,8 +34,9 @@ class StoredTable:
         return self._latest()["notes"]
 
     @property
-    def part_count(self) -> int:
-        return len(self._latest()["parts"])
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that hold rows."""
+        return list(self._latest()["parts"])
 
     def exists(self) -> bool:
         return self._latest()["schema"] is not None
@@ -44,36 +46,27 @@ class StoredTable:
         record = self._latest()
         if record["schema"] is None:
             raise FileNotFoundError(f"no table is stored in {self._folder.path}")
-        wanted = set(map(_partition_name, partitions)) or record["parts"]
+        wanted = set(map(str, partitions)) or record["parts"]
         paths = [self._folder / path for name, path in record["parts"].items() if name in wanted]
         return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(*paths)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         part = self._write(rows)
-        self._publish(rows.schema, {part: part}, notes)
+        self._publish(rows.schema, {"all": part}, notes)
         return self.read()
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        part = self._write(rows)
-        self._publish(rows.schema, {**self._latest()["parts"], part: part}, {**self.notes, **notes})
-
     def replace_partitions(self, rows: DataFrame, by: ColumnOrName, values: Iterable[object], **notes: Any) -> None:
         """Replace the rows in which ``by`` is one of the given dates, numbers or plain words, and leave the others.
 
         A value for which ``rows`` holds nothing ends up empty.
         """
         part = self._write(rows.withColumn("partition", column(by)), "partition")
-        replaced = set(map(_partition_name, values))
-        kept = {name: path for name, path in self._latest()["parts"].items() if name not in replaced}
-        written = {name: f"{part}/{name}" for name in self._folder.names(part) if name.startswith("partition")}
+        replaced, prefix = set(map(str, values)), "partition="
+        kept = {value: path for value, path in self._latest()["parts"].items() if value not in replaced}
+        written = {name.removeprefix(prefix): f"{part}/{name}" for name in self._folder.names(part) if prefix in name}
         self._publish(rows.schema, {**kept, **written}, {**self.notes, **notes})
 
-    def annotate(self, **notes: Any) -> None:
-        """Change notes and nothing else."""
-        record = self._latest()
-        self._publish(StructType.fromJson(record["schema"]), record["parts"], {**record["notes"], **notes})
-
     def drop(self) -> None:
         self._publish(None, {}, {})
         self.tidy()
@@ -109,36 +102,35 @@ class StoredTable:
         self._folder.write_json(self._record_name(1), _record(schema, parts, notes))
 
 
-def _partition_name(value: object) -> str:
-    return f"partition={value}"
-
-
 def _record(schema: StructType | None, parts: dict[str, str], notes: dict[str, Any]) -> dict[str, Any]:
     return {"parts": parts, "notes": notes, "schema": None if schema is None else schema.jsonValue()}
 
 
 class MergedTable:
-    """A table with one row per key, into which batches are merged at the cost of the batch alone.
+    """A table with one row per key, into which a batch is merged without rewriting the whole.
 
     ``combine`` reduces rows to one per key and must give the same result however the rows are batched. A batch is
-    stored beside the earlier ones and combined with them on reading, until ``max_parts`` of them are rewritten as one.
+    stored beside the earlier ones and combined with them on reading. To keep reading cheap, every ``fan_in`` batches
+    are rewritten as one, every ``fan_in`` of those again, and so on, so a row is only ever rewritten a few times.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 16
+        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8
     ) -> None:
         self.stored = StoredTable(spark, path)
         self._combine = combine
-        self._max_parts = max_parts
+        self._fan_in = fan_in
 
     def merge(self, batch: DataFrame, /, **notes: Any) -> None:
         """Merge a batch that holds at most one row per key."""
-        if self.stored.part_count < self._max_parts:
-            self.stored.append(batch, **notes)
-            return
-        # Tidying before the rewrite, not after it, lets readers of the present version finish.
-        self.stored.tidy()
-        self.stored.replace(self._combine(self.stored.read().unionByName(batch)), **{**self.stored.notes, **notes})
+        number, reach = self.stored.notes.get("merges", 0) + 1, 1
+        while number % (reach * self._fan_in) == 0:
+            reach *= self._fan_in
+        if absorbed := [earlier for earlier in self.stored.partitions if int(earlier) > number - reach]:
+            # Tidying before a rewrite, not after it, lets readers of the present version finish.
+            self.stored.tidy()
+            batch = self._combine(self.stored.read(*absorbed).unionByName(batch))
+        self.stored.replace_partitions(batch, F.lit(number), absorbed, merges=number, **notes)
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table, or the keys that ``only`` picks from it before any rows are combined."""

@@ -95,7 +95,8 @@ def policies_with_plan_contact(spark: SparkSession, source: Source) -> DataFrame
     db = open_warehouse(spark, source)
     plans = db.table("master_file").select("payor_id", "city", "phone", *named(benefit_plan_id="record_id"))
     plans = db.broadcast_if_small("master_file", plans)
-    return db.table("coverage").join(plans, ["payor_id", "benefit_plan_id"], "left").select("coverage_id", "city", "phone")
+    policies = db.table("coverage").join(plans, ["payor_id", "benefit_plan_id"], "left")
+    return policies.select("coverage_id", "city", "phone")
 
 
 def encounters_with_orders_in_scope(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

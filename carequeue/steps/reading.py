@@ -45,7 +45,8 @@ def refresh_orders_in_scope(
     """Give the stage ``orders_in_scope``, replacing the stored one if its settings or sources were different."""
     db = open_warehouse(spark, source)
     stages = StageStore(spark, output, run_stamp(db, settings))
-    return stages.ensure("orders_in_scope", lambda: orders_in_scope(db, settings).select("order_id", "standing_exp_date"))
+    orders = orders_in_scope(db, settings).select("order_id", "standing_exp_date")
+    return stages.ensure("orders_in_scope", lambda: orders)
 
 
 def patient_details(spark: SparkSession, source: Source) -> DataFrame:

@@ -18,7 +18,8 @@ from carequeue.sources.warehouse import Source, open_warehouse
 def referral_days(spark: SparkSession, source: Source) -> DataFrame:
     """Show the days on which every referral was entered and closed, without the time of day."""
     referrals = records.referrals(open_warehouse(spark, source))
-    return referrals.select("referral_id", "entry_date", *named(entry_day=day("entry_date"), close_day=day("close_date")))
+    days = named(entry_day=day("entry_date"), close_day=day("close_date"))
+    return referrals.select("referral_id", "entry_date", *days)
 
 
 def referrals_against_run_date(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,7 +30,7 @@ def referrals_against_run_date(spark: SparkSession, source: Source, settings: Se
 
 
 def referral_lookback_ends(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the last run date on which every referral counts as recent. The period is in days, whatever the leap years."""
+    """Show the last run date on which every referral counts as recent. The period is in days, not calendar years."""
     last_day = shift_days("entry_date", settings.referral_lookback_days).alias("last_recent_day")
     return records.referrals(open_warehouse(spark, source)).select("referral_id", "entry_date", last_day)
 

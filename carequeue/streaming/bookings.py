@@ -33,9 +33,9 @@ def live_bookings(
     entries = referrals.select("referral_id", "entry_date", *named(patient_id="pat_id", lane=every_lane))
 
     in_time = F.col("booked_at").between(F.col("entry_date"), F.col("entry_date") + hours(within_hours))
-    minutes = whole_units_between("entry_date", "booked_at", timedelta(minutes=1))
+    minutes = whole_units_between("entry_date", "booked_at", timedelta(minutes=1)).alias("minutes_to_book")
     matches = bookings.join(entries, ["referral_id", "lane"]).filter(in_time)
-    matches = matches.select("referral_id", "appointment_id", "booked_at", "patient_id", minutes.alias("minutes_to_book"))
+    matches = matches.select("referral_id", "appointment_id", "booked_at", "patient_id", minutes)
     sink = AppendSink(referrals.sparkSession, folder)
     return LiveTable(matches, "append", sink.append, sink.read, folder)
 
@@ -54,7 +54,7 @@ def live_overdue_referrals(
     row arriving, and a timely booking withdraws it however late that booking is delivered.
     """
     deadline = F.col("entry_date") + hours(within_hours)
-    facts = {"patient_id": "pat_id", "department_id": "refd_to_dept_id", "deadline": deadline, "closed_at": "close_date"}
+    facts = dict(patient_id="pat_id", department_id="refd_to_dept_id", deadline=deadline, closed_at="close_date")
     rows = referrals.select("referral_id", *named(**facts))
     rows = rows.unionByName(_bookings(appointments).drop("appointment_id"), allowMissingColumns=True)
     known = rows.groupBy("referral_id").agg(

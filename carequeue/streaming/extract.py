@@ -42,7 +42,7 @@ def live_cohort(referrals: DataFrame, db: Warehouse, settings: Settings, folder:
 def live_unscheduled_orders(appointments: DataFrame, db: Warehouse, settings: Settings, folder: str) -> LiveTable:
     """The list of unscheduled orders, as appointment rows arrive.
 
-    It starts with every eligible, in-scope pair. A dated row takes a referral's pairs off, unless it has an undated one,
+    It starts with every eligible, in-scope pair. A dated row takes a referral's pairs off unless it has an undated one,
     and an undated row brings them back. The stream's state is one flag per referral.
     """
     sink, candidates = UpsertSink(db.spark, folder, PAIR), StoredTable(db.spark, f"{folder}/candidates")

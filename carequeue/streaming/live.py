@@ -32,14 +32,14 @@ class AppendSink:
     """A stored table to which each batch is added once."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = StoredTable(spark, f"{folder}/table")
+        self._table = MergedTable(spark, f"{folder}/table", combine=lambda rows: rows)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        if _is_new(self._table, batch_id):
-            self._table.append(rows, batch_id=batch_id)
+        if _is_new(self._table.stored, batch_id):
+            self._table.merge(rows, batch_id=batch_id)
 
 
 class UpsertSink:

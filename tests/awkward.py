@@ -41,7 +41,7 @@ _TIMES = [timedelta(0), timedelta(0), timedelta(hours=2, minutes=30), timedelta(
 
 _FLAGS = ["Y", "Y", "Y ", "y", " Y", "N", ""]
 _TEXTS = ["", " ", "a", "A", "a ", "b", "Ørn", "NULL", 'say "hi", \\ then\r\n\tgo', "😀", "\uffee"]
-_STATUSES = ["Ready", "", "Called 1x  ", "CALLED 2X", " Called 3x", "1st Txt Msg", None, "Appointment Canceled"]
+_STATUSES = ["Ready", "", "Called 1x  ", "CALLED 2X", " Called 3x", "1st Txt Msg", None, "All Visits Scheduled"]
 _CODE_LISTS = ["A1", "a1, B2 ,A1", "", ",", " c3", None, None]
 _CHOICES = {
     "kind": ["order", "coverage"],
@@ -55,7 +55,7 @@ _CHOICES = {
     "order_type_c": [1, 1, 2, 4, 5, 5, 8, 9, 9, 7],
     "order_class_c": ["5", "5", "5", "01", "", "EXT", " 1", "7", "1 "],
     "proc_cat_id": ["1", "1", "2", "3", "093", "", " 93", "93 "],
-    "ssn": ["000-00-0000", "", "unknown", "12345678", *(f"900{gap}00{gap}00{n}" for n in range(10, 40) for gap in "- ")],
+    "ssn": ["000-00-0000", "", "unknown", "12345678", *(f"900{c}00{c}00{n}" for n in range(10, 40) for c in "- ")],
     "pat_first_name": ["Ann", " ANN ", "Anne", "Änn", "Jo", ""],
     "pat_last_name": ["Lee", "Lea", "Le", "Øy", " "],
     "zip": ["01234", "01234-5", "012", ""],

@@ -26,7 +26,8 @@ def test_a_job_is_exported_for_the_given_day(spark, awkward, tmp_path):
 def test_a_settings_file_and_a_store_reach_the_job(spark, awkward, tmp_path, capsys):
     settings = tmp_path / "site.toml"
     settings.write_text('switched_off = ["recent", "living", "status_open"]\n')
-    main(["run", "store_eligible_referrals", "--source", awkward, "--settings", str(settings), "--store", str(tmp_path)])
+    options = ["--source", awkward, "--settings", str(settings), "--store", str(tmp_path)]
+    main(["run", "store_eligible_referrals", *options])
     referrals = len(awkward_tables()["referral"])
     assert capsys.readouterr().out == f"store_eligible_referrals: {referrals} rows\n"
     assert StoredTable(spark, f"{tmp_path}/eligible_referrals").read().count() == referrals

@@ -34,7 +34,8 @@ def test_a_stopped_extract_finishes_like_an_unbroken_one_despite_stale_stages(sp
 
     names = [*STAGE_NAMES, "referral_worklist"]
     assert_same_rows(report, [(name, JUNE, len(query(awkward, statement(name)))) for name in names])
-    assert_matches_sql(StoredTable(spark, f"{folder}/referral_worklist").read(), statement("referral_worklist"), awkward)
+    worklist = StoredTable(spark, f"{folder}/referral_worklist").read()
+    assert_matches_sql(worklist, statement("referral_worklist"), awkward)
     assert set(tmp_path.glob("stages/referral_cohort/rows-*")) == cohorts
     assert len(list(tmp_path.glob("stages/referral_cohort/_versions/*.json"))) == len(["stale", "resumed", "dropped"])
     for name in STAGE_NAMES:
@@ -86,7 +87,8 @@ def test_a_delivery_that_fails_can_be_merged_again(spark, tmp_path):
         table.merge(may.withColumn("order_age", F.raise_error("stop").cast("int")), MAY)
     assert_same_rows(table.read().collect(), before)
     table.merge(may, MAY)
-    assert_same_rows(table.read().select("referral_id", "times_seen", "active").collect(), [(1, 1, False), (2, 2, True)])
+    tracked = table.read().select("referral_id", "times_seen", "active")
+    assert_same_rows(tracked.collect(), [(1, 1, False), (2, 2, True)])
 
 
 def test_current_appointments_ignore_how_versions_were_delivered(spark, awkward, tmp_path):

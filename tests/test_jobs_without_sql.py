@@ -59,7 +59,9 @@ def test_patient_estimates_are_close_and_come_from_stored_summaries(spark, folde
     exact = """
         SELECT ['month', 'department', '', 'total'][grouping(department, month) + 1], department, month, count(*),
             count(DISTINCT pat_id)
-        FROM (SELECT pat_id, refd_to_dept_id AS department, date_trunc('month', entry_date)::DATE AS month FROM referral)
+        FROM (
+            SELECT pat_id, refd_to_dept_id AS department, date_trunc('month', entry_date)::DATE AS month FROM referral
+        )
         GROUP BY ROLLUP (department, month)"""
     estimates = approx_referred_patients(spark, folder, str(tmp_path)).collect()
     expected = {row[:4]: row[4] for row in query(folder, exact)}
@@ -68,14 +70,16 @@ def test_patient_estimates_are_close_and_come_from_stored_summaries(spark, folde
 
 
 def test_a_patient_summary_stays_small(spark):
-    referrals = spark.range(2_000_000).selectExpr("id AS patient_id", "1 AS department_id", "DATE '2024-01-05' AS entry_date")
+    columns = ["id AS patient_id", "1 AS department_id", "DATE '2024-01-05' AS entry_date"]
+    referrals = spark.range(2_000_000).selectExpr(*columns)
     summaries = patient_summaries(referrals)
     assert len(summaries.first().sketch) < 17_000
     assert combine_patient_summaries(summaries).first().patients == pytest.approx(2_000_000, rel=0.03)
 
 
 def test_review_sample_draws_one_in_twenty_listed_pairs_per_department(spark, folder):
-    pairs = set(query(folder, "-- uses: unscheduled_orders\nSELECT department_id, referral_id, order_id FROM unscheduled_orders"))
+    listed = "-- uses: unscheduled_orders\nSELECT department_id, referral_id, order_id FROM unscheduled_orders"
+    pairs = set(query(folder, listed))
     sizes = Counter(department for department, *_ in pairs)
     drawn = worklist_review_sample(spark, folder).collect()
     assert len({(row.department_id, row.referral_id, row.order_id) for row in drawn} & pairs) == len(drawn)

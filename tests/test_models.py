@@ -51,7 +51,8 @@ def test_booking_scores_rank_well_and_come_from_the_stored_model(spark, folder,
     store = ModelStore(spark, str(tmp_path))
     assert store.quality()["area_under_roc"] == pytest.approx(area_under_roc(decided), abs=0.002)
     later = with_score(store.model(), booking_examples(Warehouse.from_folder(spark, folder)))
-    assert_same_rows(later.filter("entry_day >= '2024-01-01'").select("referral_id", "booked_30", "score").collect(), rows)
+    later = later.filter("entry_day >= '2024-01-01'").select("referral_id", "booked_30", "score")
+    assert_same_rows(later.collect(), rows)
 
 
 def test_no_show_scores_rank_well(spark, folder):
@@ -73,7 +74,8 @@ def test_later_outcomes_never_reach_the_no_show_features(spark, awkward):
 
 
 def test_predicted_waits_beat_the_median_wait(spark, folder):
-    waits = "-- uses: referral_waits\nSELECT referral_id, wait_days FROM referral_waits WHERE entry_date {} '2024-01-01'"
+    waits = """-- uses: referral_waits
+        SELECT referral_id, wait_days FROM referral_waits WHERE entry_date {} '2024-01-01'"""
     usual = median(wait for _, wait in query(folder, waits.format("<")))
     rows = appointment_wait_model(spark, folder).collect()
     assert_same_rows([row[:2] for row in rows], query(folder, waits.format(">=")))
@@ -82,7 +84,8 @@ def test_predicted_waits_beat_the_median_wait(spark, folder):
 
 
 def test_the_forecast_beats_repeating_the_last_week_and_ignores_later_referrals(spark, folder):
-    counts = "SELECT refd_to_loc_pos_id, entry_date::DATE, count(*) FROM referral WHERE entry_date NOT NULL GROUP BY ALL"
+    counts = """
+        SELECT refd_to_loc_pos_id, entry_date::DATE, count(*) FROM referral WHERE entry_date NOT NULL GROUP BY ALL"""
     actual = defaultdict(int, {(site, day): count for site, day, count in query(folder, counts)})
     sites = {site for site, day in actual if site is not None and day < date(2024, 6, 3)}
     days = [date(2024, 6, 3) + timedelta(n) for n in range(28)]
@@ -94,18 +97,19 @@ def test_the_forecast_beats_repeating_the_last_week_and_ignores_later_referrals(
     assert math.dist([row.forecast for row in rows], truth) <= 0.95 * math.dist(last_week, truth)
 
     db = Warehouse.from_folder(spark, folder)
-    blind = referral_volume_forecast(spark, db.replacing(referral=db.table("referral").filter("entry_date < '2024-06-03'")))
+    earlier = db.table("referral").filter("entry_date < '2024-06-03'")
+    blind = referral_volume_forecast(spark, db.replacing(referral=earlier))
     assert {row[:2]: row.forecast for row in blind.collect()} == pytest.approx({row[:2]: row.forecast for row in rows})
 
 
 def test_suggested_departments_often_hold_the_real_one(spark, folder):
     later = query(folder, "SELECT referral_id, refd_to_dept_id FROM referral WHERE entry_date >= '2024-01-01'")
-    known = query(folder, "SELECT refd_to_dept_id FROM referral WHERE entry_date < '2024-01-01' AND refd_to_dept_id NOT NULL")
+    known = set(query(folder, "SELECT refd_to_dept_id FROM referral WHERE entry_date < '2024-01-01'")) - {(None,)}
     rows = referral_destination_model(spark, folder).collect()
     expected = [(referral, choice, department) for referral, department in later for choice in (1, 2, 3)]
     assert_same_rows([(row.referral_id, row.choice, row.actual_department_id) for row in rows], expected)
     suggested = {(row.referral_id, row.suggested_department_id) for row in rows}
-    assert len(suggested) == len(rows) and {(department,) for _, department in suggested} <= set(known)
+    assert len(suggested) == len(rows) and {(department,) for _, department in suggested} <= known
     assert mean(pair in suggested for pair in later if pair[1] is not None) >= 0.45
 
 
@@ -132,7 +136,8 @@ def test_outreach_finds_whom_each_channel_helps(spark, tmp_path):
     rows = outreach_gain_model(spark, write_tables(tmp_path, tables)).orderBy("gain_rank").collect()
     assert [row.gain_rank for row in rows] == list(range(1, 701))
     assert [row.gain for row in rows] == sorted((row.gain for row in rows), reverse=True)
-    assert {(row.patient_id, row.channel, row.sms_gain is None) for row in rows} == {(0, "call", True), (1, "sms", False)}
+    advice = {(row.patient_id, row.channel, row.sms_gain is None) for row in rows}
+    assert advice == {(0, "call", True), (1, "sms", False)}
     assert all(abs(row.gain - 0.4) < 0.08 and abs(row.chance_without_contact - 0.3) < 0.05 for row in rows)
 
 

@@ -29,6 +29,10 @@ def chance() -> random.Random:
     return random.Random(7)
 
 
+def descending_nulls_last(value: int | None) -> float:
+    return math.inf if value is None else -value
+
+
 def test_number_rows_with_null_keys_and_a_run_of_copies(either, chance):
     rows = [(chance.choice([None, 1, 1, 2]), chance.choice([None, *range(9)])) for _ in range(150)] + [(1, 4)] * 80
     rows += [(3, 1), (3, 2)]
@@ -36,7 +40,7 @@ def test_number_rows_with_null_keys_and_a_run_of_copies(either, chance):
     expected = [
         (key, value, number)
         for key in {key for key, _ in rows}
-        for number, value in enumerate(sorted((v for k, v in rows if k == key), key=lambda v: 1 if v is None else -v), 1)
+        for number, value in enumerate(sorted((v for k, v in rows if k == key), key=descending_nulls_last), start=1)
     ]
     assert_same_rows(numbered.collect(), expected)
 
@@ -64,7 +68,8 @@ def test_restriction_neither_multiplies_nor_matches_nulls(spark):
 
 def test_unmatched_or_null_is_not_an_anti_join(spark):
     rows = frame(spark, "k int", [(1,), (2,), (3,), (None,)])
-    others = frame(spark, "k int, id int, probe int", [(2, 20, 0), (3, 30, 0), (3, 31, None), (3, 31, None), (None, 9, 0)])
+    matches = [(2, 20, 0), (3, 30, 0), (3, 31, None), (3, 31, None), (None, 9, 0)]
+    others = frame(spark, "k int, id int, probe int", matches)
     kept = unmatched_or_null(rows, others, "k", "probe")
     assert_same_rows(kept.collect(), [(1, None, None), (3, 31, None), (None, None, None)])
 
@@ -89,7 +94,8 @@ def test_rollup_tells_null_groups_from_totals(spark):
     rows = frame(spark, "a string, b string, v int", [("x", "p", 1), ("x", None, 2), (None, None, 4)])
     levels = rollup_levels(rows, {"upper": "a", "lower": "b"}, v=F.sum("v"))
     lower = [("lower", "x", "p", 1), ("lower", "x", None, 2), ("lower", None, None, 4)]
-    assert_same_rows(levels.collect(), [*lower, ("upper", "x", None, 3), ("upper", None, None, 4), ("total", None, None, 7)])
+    upper = [("upper", "x", None, 3), ("upper", None, None, 4)]
+    assert_same_rows(levels.collect(), [*lower, *upper, ("total", None, None, 7)])
 
 
 def test_quantiles_are_exact(spark, chance):
@@ -122,7 +128,8 @@ def test_sample_favours_no_position(spark):
 
 def random_spans(chance: random.Random) -> list[tuple]:
     starts = (date(2023, 11, 1) + timedelta(chance.randrange(200)) for _ in range(90))
-    return [(chance.randrange(3), chance.randrange(5), day, day + timedelta(chance.choice([0, 1, 5, 45]))) for day in starts]
+    spans = ((day, day + timedelta(chance.choice([0, 1, 5, 45]))) for day in starts)
+    return [(chance.randrange(3), chance.randrange(5), *span) for span in spans]
 
 
 def days_of(first: date, last: date) -> set[date]:
@@ -155,7 +162,7 @@ def test_aggregates_over_the_spans_in_force(spark, chance):
         "day",
         amount=F.sum,
     )
-    in_force = {(key, day): [n for k, n, first, last in spans if k == key and first <= day <= last] for key, day in days}
+    in_force = {(key, on): [n for k, n, first, last in spans if k == key and first <= on <= last] for key, on in days}
     assert_same_rows(found.collect(), [(*point, sum(amounts)) for point, amounts in in_force.items() if amounts])
 
 
@@ -188,5 +195,5 @@ def test_roots_of_a_deep_chain(spark):
 
 def test_page_rank_with_sinks_and_unreached_nodes(spark, chance):
     edges = {(chance.randrange(25), chance.randrange(5, 40)): chance.choice([1, 1, 50]) for _ in range(90)}
-    rows = frame(spark, "source bigint, target bigint, weight bigint", [(*edge, weight) for edge, weight in edges.items()])
+    rows = frame(spark, "source bigint, target bigint, weight bigint", [(*edge, edges[edge]) for edge in edges])
     assert {row.node: row.score for row in page_rank(rows).collect()} == pytest.approx(exact_page_rank(edges), rel=1e-3)

@@ -47,7 +47,8 @@ def test_the_worklist_shuffles_nothing_after_rows_are_described(worklist):
 def test_rules_and_column_choices_reach_the_files(large):
     lines = dict(scans(plan(large, "unscheduled_orders")))
     assert "GreaterThanOrEqual(entry_date,2023-07-01" in lines["referral"]
-    assert "Not(In(order_type_c" in lines["order_proc"] and "GreaterThanOrEqual(standing_exp_date" in lines["order_proc"]
+    assert "Not(In(order_type_c" in lines["order_proc"]
+    assert "GreaterThanOrEqual(standing_exp_date" in lines["order_proc"]
     assert "description" not in lines["order_proc"]
     assert "Not(EqualTo(pat_living_stat_c,2))" in lines["patient"]
     assert lines["patient"].endswith("struct<pat_id:bigint,pat_living_stat_c:int>")

@@ -43,7 +43,8 @@ def test_impossible_settings_are_refused(change):
 
 
 def test_fingerprint_follows_the_settings():
-    assert replace(DEFAULTS).fingerprint() == DEFAULTS.fingerprint() != replace(DEFAULTS, ignore_case=True).fingerprint()
+    assert replace(DEFAULTS).fingerprint() == DEFAULTS.fingerprint()
+    assert replace(DEFAULTS, ignore_case=True).fingerprint() != DEFAULTS.fingerprint()
 
 
 def test_month_ends_include_the_day_itself_only_at_the_end_of_its_month():

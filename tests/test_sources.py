@@ -26,7 +26,8 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 SCREENING_TABLES = ("patient", "referral", "code_name")
 
 # Made-up texts that careless CSV handling loses or confuses.
-HARD_TEXTS = [None, "", " ", "NULL", "null", "\\N", '"', '""', '\\"', "a\\", " a ", "a,b", "#a", "a\nb", "a\rb", "a\r\nb"]
+HARD_TEXTS = [None, "", " ", "NULL", "null", "\\N", '"', '""', '\\"', "a\\", " a ", "a,b", "#a"]
+HARD_TEXTS += ["a\nb", "a\rb", "a\r\nb"]
 HARD_TEXTS += ["a\r", "\n", "\ta", "Ørn 😀", "\ufeffa", "01", 'long, "quoted"\n' * 2000]
 
 

@@ -21,14 +21,13 @@ def ids(rows) -> list[int]:
 
 
 def failing_halfway(spark):
-    return spark.range(100, numPartitions=4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('stop')) AS id")
 
 
-@pytest.mark.parametrize("change", [StoredTable.replace, StoredTable.append])
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, change):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(3), made="first")
     with pytest.raises(Exception, match="stop"):
-        change(StoredTable(spark, str(tmp_path)), failing_halfway(spark), made="second")
+        StoredTable(spark, str(tmp_path)).replace(failing_halfway(spark), made="second")
     table = StoredTable(spark, str(tmp_path))
     assert (ids(table.read()), table.notes, len(table.leftovers())) == ([0, 1, 2], {"made": "first"}, 1)
 
@@ -67,13 +66,12 @@ def test_a_record_is_never_written_over(spark, tmp_path):
     assert folder.read_json("record.json") == {"by": "fïrst"}
 
 
-def test_merged_batches_are_rewritten_as_one_without_changing_the_content(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), max_parts=2)
-    for batch in range(6):
+def test_merged_batches_are_rewritten_in_tiers_without_changing_the_content(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), fan_in=2)
+    for batch in range(7):
         table.merge(frame(spark, "k int, v int", [(-1, batch % 4), (batch, 0)]), batch=batch)
-        assert table.stored.part_count <= 2
-    assert_same_rows(table.read().collect(), [(-1, 3), *((batch, 0) for batch in range(6))])
-    assert table.stored.notes == {"batch": 5}
+    assert_same_rows(table.read().collect(), [(-1, 3), *((batch, 0) for batch in range(7))])
+    assert (table.stored.partitions, table.stored.notes["batch"]) == (["4", "6", "7"], 6)
 
 
 def test_a_stage_is_taken_over_only_under_the_same_stamp(spark, tmp_path):

@@ -28,7 +28,8 @@ FED = ("referral", "sched_appt", "order_proc")
 
 def booking_times(referral: dict) -> set[tuple]:
     own = (row for row in TABLES["sched_appt"] if row["referral_id"] == referral["referral_id"])
-    return {(row["pat_enc_csn_id"], row["appt_made_dttm"]) for row in own if row["contact_date"] and row["appt_made_dttm"]}
+    dated = (row for row in own if row["contact_date"] and row["appt_made_dttm"])
+    return {(row["pat_enc_csn_id"], row["appt_made_dttm"]) for row in dated}
 
 
 def entered_referrals() -> list[dict]:
@@ -86,8 +87,14 @@ LIVE_TABLES = {
         lambda feed, db, folder: live_unscheduled_orders(feed["sched_appt"], db, DEFAULTS, folder),
         lambda folder: query(folder, statement("unscheduled_orders")),
     ),
-    "order volume": (lambda feed, db, folder: live_order_volume(feed["order_proc"], db, DEFAULTS, folder), expected_volume),
-    "bookings": (lambda feed, _, folder: live_bookings(feed["referral"], feed["sched_appt"], folder), expected_bookings),
+    "order volume": (
+        lambda feed, db, folder: live_order_volume(feed["order_proc"], db, DEFAULTS, folder),
+        expected_volume,
+    ),
+    "bookings": (
+        lambda feed, _, folder: live_bookings(feed["referral"], feed["sched_appt"], folder),
+        expected_bookings,
+    ),
     "alerts": (
         lambda feed, _, folder: live_overdue_referrals(feed["referral"], feed["sched_appt"], folder, clock=lambda: NOW),
         expected_alerts,

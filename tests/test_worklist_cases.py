@@ -60,7 +60,7 @@ PLAIN = {
     "plan": dict(record_id=PLAN, kind="plan", name="Gold", payor_id=PAYOR, city="Claimton"),
     "ward": dict(record_id=WARD, kind="department", rev_loc_id=MAIN_SITE),
     "clinic": dict(record_id=CLINIC, kind="department", rev_loc_id=ANNEX),
-    "main_site": dict(record_id=MAIN_SITE, kind="location", name="Main", city="Mainton", rpt_grp_six=1, rpt_grp_seven=1),
+    "site": dict(record_id=MAIN_SITE, kind="location", name="Main", city="Mainton", rpt_grp_six=1, rpt_grp_seven=1),
     "annex": dict(record_id=ANNEX, kind="location", name="Annex", city="Annexton"),
 }
 TABLE_OF = {
@@ -76,8 +76,9 @@ TABLE_OF = {
     "span": "coverage_member",
     "version": "proc_history",
 }
+STATUSES = ["Ready", "Called 1x", "Appointment Canceled", "Called 1x  ", "CALLED 1X", None]
 CODE_NAMES = {
-    "sched_status_c": {1: "Ready", 2: "Called 1x", 3: "Appointment Canceled", 4: "Called 1x  ", 5: "CALLED 1X", 6: None},
+    "sched_status_c": dict(enumerate(STATUSES, start=1)),
     "order_type_c": {5: "Imaging", 8: "Audiology"},
     "appt_status_c": {3: "Cancelled"},
     "patient_race_c": {1: "First", 2: "Second"},
@@ -181,7 +182,7 @@ CASES = {
         ),
         [dict(insurance_1_code=None, patient_primary_race=None, ordering_provider_specialty=None)],
     ),
-    "phone of second priority": (dict(patient=dict(contacts=[phone(2, "555-0102")])), [dict(patient_mobile_phone=None)]),
+    "second-choice phone": (dict(patient=dict(contacts=[phone(2, "555-0102")])), [dict(patient_mobile_phone=None)]),
     "two phones": (
         dict(patient=dict(contacts=[phone(1, "555-0101"), phone(1, "555-0102")])),
         [dict(patient_mobile_phone="555-0101"), dict(patient_mobile_phone="555-0102")],
@@ -189,7 +190,10 @@ CASES = {
     "insured for the order's midnight only": (dict(span=span("2024-06-10", "2024-06-10")), INSURED),
     "insured from that morning": (dict(span=span("2024-06-10 08:00", None)), UNINSURED),
     "span without a start": (dict(span=span(None, None)), UNINSURED),
-    "earlier span ranks first": (dict(span=[span("2023-01-01", "2023-12-31"), span("2024-01-01", "2024-12-31")]), UNINSURED),
+    "earlier span ranks first": (
+        dict(span=[span("2023-01-01", "2023-12-31"), span("2024-01-01", "2024-12-31")]),
+        UNINSURED,
+    ),
     "open span ranks first": (dict(span=[span("2024-01-01", "2024-06-15"), span("2024-06-16", None)]), UNINSURED),
     "old span isn't ranked": (dict(span=[span("2022-01-01", "2022-12-31"), span("2024-01-01", "2024-12-31")]), INSURED),
     "policy of another patient": (dict(span=dict(pat_id=2)), UNINSURED),
@@ -208,7 +212,8 @@ CASES = {
 def stored(table: str, row: dict, first_id: int) -> dict:
     convert = {ID: lambda number: first_id + number, MOMENT: at}
     filled = {name: value for name, value in row.items() if value is not None}
-    return {name: convert.get(SCHEMAS[table][name].dataType, lambda same: same)(value) for name, value in filled.items()}
+    types = {field.name: field.dataType for field in SCHEMAS[table]}
+    return {name: convert[types[name]](value) if types[name] in convert else value for name, value in filled.items()}
 
 
 @pytest.fixture(scope="module")
@@ -283,5 +288,5 @@ def test_settings_change_what_is_shown(spark, db):
     settings = replace(DEFAULTS, campus_group="rpt_grp_six", mobile_contact_priority=2, coverage_lookback_days=100)
     rows = {case_of(row): row for row in referral_worklist(spark, db, settings).collect()}
     assert rows["plain"].campus == "North"
-    assert rows["phone of second priority"].patient_mobile_phone == "555-0102"
+    assert rows["second-choice phone"].patient_mobile_phone == "555-0102"
     assert rows["earlier span ranks first"].insurance_1_payor_name == "Mutual"
