@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.columns import holds, named, or_zero
 from carequeue.operators.filters import all_of, switch_off
+from carequeue.operators.joins import join_summary
 from carequeue.operators.summaries import as_rows
 from carequeue.plans import records
 from carequeue.plans.appointments import awaiting_scheduling, booking_summary
@@ -81,8 +82,9 @@ def filter_switch_impact(spark: SparkSession, source: Source, settings: Settings
     db = open_warehouse(spark, source)
     of_referrals, of_orders = referral_rules(settings), order_rules(settings)
     referrals = screenable_referrals(db).select("referral_id", "patient_id", *named(**of_referrals))
-    orders = screenable_orders(db).select("order_id", *named(**of_orders))
-    pairs = awaiting_scheduling(db, referrals).join(records.linked_pairs(db), "referral_id").join(orders, "order_id")
+    orders = screenable_orders(db, settings).select("order_id", *named(**of_orders))
+    pairs = join_summary(records.linked_pairs(db), awaiting_scheduling(db, referrals), ["referral_id"])
+    pairs = pairs.join(orders, "order_id")
 
     flags = {rule: F.col(rule) for rule in (*of_referrals, *of_orders)}
     switches = {"none": [], **{rule: [rule] for rule in flags}, "all": list(flags)}
@@ -108,7 +110,9 @@ def order_type_name_filter(spark: SparkSession, source: Source, settings: Settin
     The names are the setting ``excluded_order_type_names``; without settings they are the usual optional ones.
     """
     settings = settings or replace(DEFAULTS, excluded_order_type_names=OPTIONAL_ORDER_TYPE_NAMES)
-    return orders_in_scope(open_warehouse(spark, source), settings).select("order_id", "order_type_c", "order_type")
+    db = open_warehouse(spark, source)
+    orders = db.decode(orders_in_scope(db, settings), order_type="order_type_c")
+    return orders.select("order_id", "order_type_c", "order_type")
 
 
 def case_blind_worklist(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.columns import holds, named
 from carequeue.functions.dates import Day, day, days_between, month_ends
+from carequeue.operators.joins import join_summary
 from carequeue.plans.appointments import is_dated
 from carequeue.plans.screening import eligible_referrals, order_rules, referral_rules
 from carequeue.plans.unscheduled import PAIR, with_scoped_orders
@@ -30,7 +31,8 @@ def _candidates(db: Warehouse, settings: Settings, earliest: date) -> DataFrame:
     known_since = F.coalesce(day("appt_made_dttm"), F.lit(earliest))
     arrivals = db.table("sched_appt").groupBy("referral_id")
     arrivals = arrivals.agg(*named(any_since=F.min(known_since), undated_since=F.min(F.when(~is_dated(), known_since))))
-    return with_scoped_orders(db, settings, eligible_referrals(db, settings).join(arrivals, "referral_id", "left"))
+    pairs = with_scoped_orders(db, settings, eligible_referrals(db, settings))
+    return join_summary(pairs, arrivals, ["referral_id"], "left")
 
 
 def _is_listed(settings: Settings, run_date: Day) -> Column:

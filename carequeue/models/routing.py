@@ -1,28 +1,27 @@
-"""Suggesting where to send a referral."""
+"""Suggesting where to send a referral, by naive Bayes. The model is a table of weights, of any size."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
 from carequeue.functions.dates import day
 from carequeue.models import training
+from carequeue.operators.joins import join_summary
+from carequeue.operators.ranking import top_per_key
 from carequeue.plans import records
 from carequeue.settings import DEFAULTS, Settings
-from carequeue.sources.scratch import materialize_measured
-from carequeue.sources.tables import no_rows
+from carequeue.sources.scratch import materialize, materialize_measured
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
-# The model holds a weight for each slot and department, so these two bound it at 256 MB.
-_SLOTS = 2**13
-_MOST_DEPARTMENTS = 2**12
-# The number of different clues, and so the most that one referral can collect from its orders.
-_CLUES = 2**16
+CHOICES = 3
+# Clues are hashed to this many numbers, which is also the most that one referral can collect from its orders.
+_CLUES = 2**18
+# A clue that every referral has. It brings in the commonest departments, so that each referral gets its choices.
+_ANY_REFERRAL = -1
+# A clue says as much about the destination as the departments' overall shares do once it has been seen this often.
+_SMOOTHING = 10
 
 
 def _clue(name: str) -> Column:
@@ -38,50 +37,52 @@ def routing_examples(db: Warehouse) -> DataFrame:
         .agg(F.collect_set("clue").alias("clues"))
     )
     own = F.array(_clue("rfl_type_c"))
-    clues = F.array_compact(F.coalesce(F.concat(own, "clues"), own))
+    clues = F.sort_array(F.coalesce(F.concat(own, "clues"), own))
     referrals = records.referrals(db).join(from_orders, "referral_id", "left")
     return referrals.select("referral_id", "department_id", *named(entry_day=day("entry_date"), clues=clues))
 
 
-def suggest_departments(model: PipelineModel, examples: DataFrame, choices: int = 3) -> DataFrame:
-    """The likeliest departments for each of the ``routing_examples``, best first."""
-    indexer, hasher, classifier = model.stages
-    departments = F.split(F.lit(",".join(indexer.labels)), ",").cast("array<bigint>")
-    likelihoods = vector_to_array(F.col("rawPrediction"))
-    ranked = F.sort_array(F.arrays_zip(likelihoods, departments.alias("id")), asc=False)
-    suggestions = classifier.transform(hasher.transform(examples)).select(
-        "referral_id", "department_id", F.posexplode(F.slice(ranked, 1, choices))
-    )
-    return suggestions.select(
-        "referral_id",
-        *named(choice=F.col("pos") + 1, suggested_department_id="col.id", actual_department_id="department_id"),
-    )
+def learn_weights(examples: DataFrame) -> DataFrame:
+    """For each ``clue`` and department seen together, the department's ``base`` score and the clue's ``boost`` to it.
+
+    A department that no clue of a referral boosts can be among its best only by being among the commonest. So pairs
+    that were never seen need no row, and the best departments are still found exactly.
+    """
+    routed = examples.dropna(subset="department_id")
+    departments, measured = materialize_measured(routed.groupBy("department_id").count(), "shares", all=F.sum("count"))
+    shares = departments.select("department_id", (F.col("count") / measured["all"]).alias("share"))
+    commonest = shares.orderBy(F.desc("share"), "department_id").limit(CHOICES)
+
+    seen = routed.select("department_id", F.explode("clues").alias("clue")).groupBy("department_id", "clue").count()
+    pairs = seen.join(shares, "department_id")
+    pairs = pairs.unionByName(commonest.withColumns({"clue": F.lit(_ANY_REFERRAL), "count": F.lit(0)}))
+    boost = F.log1p(F.col("count") / (_SMOOTHING * F.col("share")))
+    return pairs.select("clue", "department_id", *named(base=F.log("share"), boost=boost))
+
+
+def suggest_departments(weights: DataFrame, examples: DataFrame) -> DataFrame:
+    """The likeliest departments for each of the ``routing_examples``. Referrals with the same clues are scored once."""
+    examples = examples.withColumn("profile", F.xxhash64("clues"))
+    clues = examples.select("profile", F.explode(F.array_append("clues", _ANY_REFERRAL)).alias("clue")).distinct()
+    # Sums are cut to six decimals, so that the order in which boosts are added never decides between two departments.
+    score = (F.max("base") + F.sum("boost")).cast("decimal(18, 6)").alias("score")
+    scores = clues.repartition("profile").join(weights, "clue").groupBy("profile", "department_id").agg(score)
+    best = top_per_key(scores, ["profile"], [F.desc("score"), "department_id"], CHOICES, "choice")
+
+    suggested = join_summary(examples, best.withColumnRenamed("department_id", "suggested_department_id"), ["profile"])
+    actual = F.col("department_id").alias("actual_department_id")
+    return suggested.select("referral_id", "choice", "suggested_department_id", actual)
 
 
 def referral_destination_model(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Suggest three departments for each of the last six months' referrals, by naive Bayes over the earlier ones."""
+    """Suggest three departments for each of the last six months' referrals, going by where the earlier ones went."""
+    examples = materialize(routing_examples(open_warehouse(spark, source)), "routing-examples")
     is_earlier = F.col("entry_day") < training.held_out_from(settings)
-    examples, measured = materialize_measured(
-        routing_examples(open_warehouse(spark, source)),
-        "routing-examples",
-        departments=F.approx_count_distinct(F.when(is_earlier, F.col("department_id"))),
-    )
-    if measured["departments"] > _MOST_DEPARTMENTS:
-        raise ValueError(f"one model cannot choose among about {measured['departments']} departments")
-    if not measured["departments"]:
-        columns = "referral_id bigint, choice int, suggested_department_id bigint, actual_department_id bigint"
-        return no_rows(spark, columns)
-
-    stages = [
-        StringIndexer(inputCol="department_id", outputCol="label"),
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=_SLOTS, binary=True),
-        NaiveBayes(smoothing=0.03, probabilityCol="", predictionCol=""),
-    ]
     store = training.ModelStore(spark, output)
-    model = store.save(Pipeline(stages=stages).fit(examples.filter(is_earlier).dropna(subset="department_id")))
-    suggestions = suggest_departments(model, examples.filter(~is_earlier))
+    weights = store.save_weights(learn_weights(examples.filter(is_earlier)))
+    suggestions = materialize(suggest_departments(weights, examples.filter(~is_earlier)), "suggestions")
 
     routed = F.count_if(F.col("choice") == 1)
     hits = F.count_if(F.col("suggested_department_id") == F.col("actual_department_id"))

@@ -21,7 +21,7 @@ from carequeue.models.features import Features
 from carequeue.settings import Settings
 from carequeue.sources.folders import Folder
 from carequeue.sources.scratch import materialize_measured, scratch_path
-from carequeue.sources.tables import StoredTable
+from carequeue.sources.tables import StoredTable, store
 
 log = logging.getLogger(__name__)
 
@@ -94,9 +94,13 @@ class ModelStore:
 
     def save(self, model: PipelineModel) -> PipelineModel:
         """Store a model and read it back, so that the model which gets tested is the one that later runs will load."""
-        self._saved = f"{self._folder.make_subfolder('model')}/pipeline"
-        model.save(self._folder / self._saved)
-        return PipelineModel.load(self._folder / self._saved)
+        path = self._new_path()
+        model.save(path)
+        return PipelineModel.load(path)
+
+    def save_weights(self, weights: DataFrame) -> DataFrame:
+        """Like ``save``, for a model that is a table."""
+        return store(weights, self._new_path())
 
     def publish(self, quality: DataFrame) -> None:
         """Store and log a one-row quality report, and make the model that was just saved the current one."""
@@ -106,5 +110,12 @@ class ModelStore:
     def model(self) -> PipelineModel:
         return PipelineModel.load(self._folder / self._report.notes["model"])
 
+    def weights(self) -> DataFrame:
+        return StoredTable(self._report.spark, self._folder / self._report.notes["model"]).read()
+
     def quality(self) -> Mapping[str, float]:
         return self._report.read().first().asDict()
+
+    def _new_path(self) -> str:
+        self._saved = f"{self._folder.make_subfolder('model')}/fitted"
+        return self._folder / self._saved

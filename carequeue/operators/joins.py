@@ -26,17 +26,14 @@ def join_summary(
     where: Column | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join rows to a summary that was just grouped or ranked by the same keys, keeping frequent keys splittable.
+    """Join rows to a summary that was just grouped, ranked or joined by the same keys, keeping them splittable.
 
     Spark would run such a join inside the summary's last stage, where adaptive execution cannot split an oversized
     partition, so all rows of a frequent key would meet in one task. Joining on computed copies of the keys gives the
     summary a shuffle of its own, after which it can.
     """
     copies = {key: f"_summary_{key}" for key in keys}
-    summary = summary.select(
-        *(F.greatest(key, key).alias(copy) for key, copy in copies.items()),
-        *(name for name in summary.columns if name not in copies),
-    )
+    summary = summary.withColumns({copy: F.greatest(key, key) for key, copy in copies.items()}).drop(*keys)
     equal = Column.eqNullSafe if match_nulls else Column.__eq__
     condition = all_of(equal(F.col(key), F.col(copy)) for key, copy in copies.items())
     return rows.join(summary, condition if where is None else condition & where, how).drop(*copies.values())
@@ -52,16 +49,24 @@ def restrict_to(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return join_summary(rows, key_set(others, *keys), keys, "left_semi")
 
 
+def with_blank_children(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The children, and a row of nulls for each of the parents that has none.
+
+    An inner join with the result equals a left join with the children. Unlike that, it can be split among tasks where
+    one parent has very many children.
+    """
+    childless = parents.select(key).join(key_set(children, key), key, "left_anti")
+    return children.unionByName(childless, allowMissingColumns=True)
+
+
 def unmatched_or_null(rows: DataFrame, others: DataFrame, key: str, probe: str) -> DataFrame:
     """Keep a row once if it has no match, and once for each distinct match whose ``probe`` is null.
 
-    This is not an anti join: a match with a null keeps the row even beside matches with a value. All of a key's
-    matches with a value are reduced to a single marker before the join.
+    This is more than an anti join: a match with a null keeps the row even beside matches with a value.
     """
-    is_null = F.col(probe).isNull()
-    details = (F.when(is_null, F.col(name)).alias(name) for name in others.columns if name != key)
-    matches = others.filter(F.col(key).isNotNull()).select(key, is_null.alias("_keep"), *details).distinct()
-    return rows.join(matches, key, "left").filter(F.coalesce("_keep", F.lit(True))).drop("_keep")
+    unmatched = join_summary(rows, key_set(others, key), [key], "left_anti")
+    with_null = rows.join(others.filter(F.col(probe).isNull()).distinct(), key)
+    return with_null.unionByName(unmatched, allowMissingColumns=True)
 
 
 def span_contains(start: ColumnOrName, end: ColumnOrName, moment: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from carequeue.functions.dates import day
 from carequeue.functions.lists import first_line, values_where
 from carequeue.operators.joins import restrict_to
 from carequeue.plans import layouts, records
-from carequeue.plans.screening import eligible_referrals
+from carequeue.plans.screening import eligible_referrals, open_referrals, with_living_patient
 from carequeue.settings import Settings
 from carequeue.sources.warehouse import Warehouse
 
@@ -111,15 +111,7 @@ def cohort_coverage_ids(db: Warehouse, settings: Settings) -> DataFrame:
 
 def cohort_rows(db: Warehouse, settings: Settings) -> DataFrame:
     """One row for each order link and first coverage of an eligible referral, with the patient's details."""
-    rows = (
-        eligible_referrals(db, settings)
-        .join(records.order_links(db), "referral_id")
-        .join(_first_payors(db), "referral_id", "left")
-    )
-    rows = db.master(rows, "payor_id", primary_payor="name")
+    rows = open_referrals(db, settings).join(records.first_coverages(db), "referral_id")
+    rows = rows.join(db.table("coverage"), "coverage_id", "left").join(records.order_links(db), "referral_id")
+    rows = db.master(with_living_patient(db, settings, rows), "payor_id", primary_payor="name")
     return describe_referral(db, describe_patient(db, settings, rows)).selectExpr(*layouts.REFERRAL_COHORT)
-
-
-def _first_payors(db: Warehouse) -> DataFrame:
-    payors = db.table("coverage").select("coverage_id", "payor_id")
-    return records.first_coverage_links(db).join(payors, "coverage_id", "left")

@@ -10,6 +10,7 @@ from carequeue.operators.filters import open_or_recent
 from carequeue.operators.joins import join_summary, restrict_to, span_contains
 from carequeue.operators.ranking import first_per_key, number_rows
 from carequeue.plans import layouts, records
+from carequeue.plans.screening import open_referrals
 from carequeue.settings import Settings
 from carequeue.sources.scratch import materialize
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
@@ -83,20 +84,20 @@ def describe_insurance(db: Warehouse, rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(names)
 
 
-def with_policies(db: Warehouse, settings: Settings, referrals: DataFrame) -> DataFrame:
-    """Give each referral a row for each first coverage that its patient is on, with the span and the policy.
+def referral_policies(db: Warehouse, settings: Settings) -> DataFrame:
+    """The span and policy of each first coverage that the patient of an open referral is on, by ``referral_id``.
 
-    All coverages without such a span share one row of nulls, so they cannot multiply the referral's orders.
+    All of a referral's coverages without such a span share one row of nulls, so they cannot multiply its orders.
     """
-    linked = referrals.join(records.first_coverage_links(db), "referral_id", "left")
-    spans = first_spans(db, settings).drop("filing_order").withColumn("is_member", F.lit(True))
-    rows = join_summary(linked, spans, MEMBERSHIP, "left")
-    rows = rows.withColumn("coverage_id", F.when(F.col("is_member"), F.col("coverage_id"))).drop("is_member")
-    return rows.distinct().join(db.table("coverage"), "coverage_id", "left")
+    linked = open_referrals(db, settings).join(records.first_coverage_links(db), "referral_id")
+    spans = first_spans(db, settings).withColumn("spanned_coverage_id", F.col("coverage_id"))
+    found = join_summary(linked, spans, MEMBERSHIP, "left")
+    found = found.select("referral_id", "span_start", "span_end", *named(coverage_id="spanned_coverage_id"))
+    return found.distinct().join(db.table("coverage"), "coverage_id", "left")
 
 
 def insurance_on_order_date(db: Warehouse, rows: DataFrame) -> DataFrame:
-    """Describe the policies that ``with_policies`` added, blanking those that weren't in force on ``order_date``."""
+    """Describe joined ``referral_policies``, blanking those that weren't in force on ``order_date``."""
     in_force = span_contains("span_start", "span_end", "order_date")
     policy_columns = ("payor_id", "benefit_plan_id", *_POLICY_COLUMNS)
     return describe_insurance(db, rows.withColumns({name: F.when(in_force, F.col(name)) for name in policy_columns}))

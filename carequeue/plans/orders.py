@@ -74,6 +74,7 @@ def describe_order(db: Warehouse, settings: Settings, rows: DataFrame) -> DataFr
     )
     rows = db.decode(
         with_encounter_site(db, with_ordering_site(db, settings, rows)),
+        order_type="order_type_c",
         order_status="order_status_c",
         order_result_status="order_result_status_c",
         financial_class="fin_class_c",

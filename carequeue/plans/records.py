@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
 from carequeue.functions.dates import day
-from carequeue.operators.joins import key_set
+from carequeue.operators.joins import key_set, with_blank_children
 from carequeue.sources.warehouse import Warehouse
 
 ORDER_LINK, COVERAGE_LINK = "order", "coverage"
@@ -72,3 +72,8 @@ def first_coverage_links(db: Warehouse) -> DataFrame:
     """The coverages on line 1 of each referral. There may be none or several, and line 2 never stands in."""
     links = db.table("referral_link").filter((F.col("kind") == COVERAGE_LINK) & (F.col("line") == 1))
     return links.select("referral_id", F.col("cvg_id").alias("coverage_id"))
+
+
+def first_coverages(db: Warehouse) -> DataFrame:
+    """``first_coverage_links``, with a null ``coverage_id`` for each referral that has none."""
+    return with_blank_children(first_coverage_links(db), referrals(db), "referral_id")

@@ -56,18 +56,31 @@ def screenable_referrals(db: Warehouse) -> DataFrame:
     return referrals_with_status(db).join(records.patients(db), "patient_id", "left")
 
 
-def screenable_orders(db: Warehouse) -> DataFrame:
+def screenable_orders(db: Warehouse, settings: Settings) -> DataFrame:
     """Every order with all that ``order_rules`` tests."""
     orders = db.master(records.orders(db), "procedure_id", procedure_category="proc_cat_id")
-    return db.decode(orders, order_type="order_type_c")
+    return db.decode(orders, order_type="order_type_c") if settings.excluded_order_type_names else orders
+
+
+def open_referrals(db: Warehouse, settings: Settings) -> DataFrame:
+    """The referrals that are eligible if their patient is alive."""
+    rules = referral_rules(settings)
+    return referrals_with_status(db).filter(rules["recent"] & rules["status_open"])
+
+
+def with_living_patient(db: Warehouse, settings: Settings, rows: DataFrame) -> DataFrame:
+    """Add the patient's columns, and keep the rows that pass the rule ``living``."""
+    return rows.join(records.patients(db), "patient_id", "left").filter(referral_rules(settings)["living"])
 
 
 def eligible_referrals(db: Warehouse, settings: Settings) -> DataFrame:
-    return apply_rules(screenable_referrals(db), referral_rules(settings))
+    """The referrals that pass all ``referral_rules``, with their patients."""
+    return with_living_patient(db, settings, open_referrals(db, settings))
 
 
 def orders_in_scope(db: Warehouse, settings: Settings) -> DataFrame:
-    return apply_rules(screenable_orders(db), order_rules(settings))
+    """The orders that pass all ``order_rules``."""
+    return apply_rules(screenable_orders(db, settings), order_rules(settings))
 
 
 def referral_screening(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,5 +91,5 @@ def referral_screening(spark: SparkSession, source: Source, settings: Settings =
 
 def order_screening(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for every order which rules it passes, to answer why it is or isn't in scope."""
-    orders = screenable_orders(open_warehouse(spark, source))
+    orders = screenable_orders(open_warehouse(spark, source), settings)
     return orders.select("order_id", *rule_flags(order_rules(settings), overall="in_scope"))

@@ -46,7 +46,7 @@ STAGE_NAMES = tuple(stage.name for stage in fields(Stages))
 
 def assemble(stages: Stages, settings: Settings) -> DataFrame:
     """Join the stages into the worklist. Their repeats are removed first, so that they don't multiply each other."""
-    rows = with_undated_appointments(stages.referral_cohort.distinct(), stages.referral_appointments)
+    rows = with_undated_appointments(stages.referral_cohort, stages.referral_appointments).distinct()
     rows = (
         rows.join(stages.scoped_orders, "order_id")
         .join(stages.primary_diagnoses.distinct(), "encounter_csn_id", "left")

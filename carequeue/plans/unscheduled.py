@@ -26,13 +26,9 @@ def with_scoped_orders(db: Warehouse, settings: Settings, referrals: DataFrame)
     return pairs.withColumn("order_age", order_age(settings))
 
 
-def unscheduled_referrals(db: Warehouse, settings: Settings) -> DataFrame:
-    return awaiting_scheduling(db, eligible_referrals(db, settings))
-
-
 def unscheduled_pairs(db: Warehouse, settings: Settings) -> DataFrame:
     """Each listed pair once, with all columns of referral, patient and order. Spark reads only those that are used."""
-    return with_scoped_orders(db, settings, unscheduled_referrals(db, settings))
+    return with_scoped_orders(db, settings, awaiting_scheduling(db, eligible_referrals(db, settings)))
 
 
 def unscheduled_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.dates import day
-from carequeue.operators.filters import apply_rules
+from carequeue.operators.joins import join_summary
 from carequeue.plans import layouts, records
 from carequeue.plans.appointments import named_appointments, with_undated_appointments
 from carequeue.plans.cohort import describe_patient, describe_referral
-from carequeue.plans.coverage import insurance_on_order_date, with_policies
+from carequeue.plans.coverage import insurance_on_order_date, referral_policies
 from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
 from carequeue.plans.orders import describe_order
 from carequeue.plans.procedures import newest_codes
-from carequeue.plans.screening import referral_rules, referrals_with_status
-from carequeue.plans.unscheduled import order_age, with_scoped_orders
+from carequeue.plans.screening import open_referrals, orders_in_scope, with_living_patient
+from carequeue.plans.unscheduled import order_age
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -48,11 +48,14 @@ def listed_records(db: Warehouse, settings: Settings) -> DataFrame:
     These are all joins between large tables. The wide patient table comes last, so that the other shuffles carry
     little but ids and codes.
     """
-    rows = with_policies(db, settings, referrals_with_status(db))
-    rows = with_undated_appointments(rows, named_appointments(db))
-    rows = with_scoped_orders(db, settings, rows)
+    rows = with_undated_appointments(open_referrals(db, settings), named_appointments(db))
+    rows = (
+        join_summary(records.linked_pairs(db), rows, ["referral_id"])
+        .join(referral_policies(db, settings), "referral_id", "left")
+        .join(orders_in_scope(db, settings), "order_id")
+    )
     rows = with_encounter_diagnoses(db, rows, flagged_primary(db, settings))
-    return apply_rules(rows.join(records.patients(db), "patient_id", "left"), referral_rules(settings))
+    return with_living_patient(db, settings, rows)
 
 
 def describe_records(db: Warehouse, settings: Settings, rows: DataFrame) -> DataFrame:

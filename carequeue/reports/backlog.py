@@ -14,10 +14,10 @@ from carequeue.operators.joins import key_set
 from carequeue.operators.summaries import as_rows, rollup_levels
 from carequeue.plans import records
 from carequeue.plans.appointments import referrals_with_bookings
-from carequeue.plans.coverage import insurance_on_order_date, with_policies
+from carequeue.plans.coverage import insurance_on_order_date, referral_policies
 from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
 from carequeue.plans.orders import with_ordering_site
-from carequeue.plans.unscheduled import unscheduled_pairs, unscheduled_referrals, with_scoped_orders
+from carequeue.plans.unscheduled import unscheduled_pairs
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.scratch import materialize
 from carequeue.sources.warehouse import Source, open_warehouse
@@ -85,8 +85,8 @@ def backlog_by_payor(spark: SparkSession, source: Source, settings: Settings = D
     An order that is shown with two insurers counts under each, so the shares can add up to more than 1.
     """
     db = open_warehouse(spark, source)
-    referrals = with_policies(db, settings, unscheduled_referrals(db, settings).select("referral_id", "patient_id"))
-    rows = insurance_on_order_date(db, with_scoped_orders(db, settings, referrals))
+    rows = unscheduled_pairs(db, settings).join(referral_policies(db, settings), "referral_id", "left")
+    rows = insurance_on_order_date(db, rows)
     rows = db.decode(rows, financial_class="fin_class_c").withColumnRenamed("insurance_1_payor_name", "payor_name")
 
     group = ["financial_class", "payor_name"]

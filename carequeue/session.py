@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a join's oversized partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are narrow and those of one key compress well, so a partition is oversized long before Spark thinks so.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2.0",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Rows may come any time late, so streams keep their state for good. It belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -99,7 +99,7 @@ class Warehouse:
             else:
                 names = self.table("code_name").filter(F.col("code_set") == code_set)
                 names = names.select(*named(**{code: "code", output: "name"}))
-                rows = rows.join(self.broadcast_if_small("code_name", names), code, "left")
+                rows = rows.drop(output).join(self.broadcast_if_small("code_name", names), code, "left")
         return rows.withColumns(inline)
 
     @cached_property

@@ -52,7 +52,7 @@ def orders_of_included_classes(spark: SparkSession, source: Source, settings: Se
 
 def orders_of_included_categories(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the orders whose procedure is on record with a category, and one that isn't excluded."""
-    orders = screenable_orders(open_warehouse(spark, source)).filter(order_rules(settings)["category_ok"])
+    orders = screenable_orders(open_warehouse(spark, source), settings).filter(order_rules(settings)["category_ok"])
     return orders.select("order_id", "procedure_id", "procedure_category")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
-from carequeue.operators.joins import attach_effective, restrict_to
+from carequeue.operators.joins import attach_effective, join_summary, restrict_to
 from carequeue.plans import records
 from carequeue.plans.appointments import current_versions, named_appointments, with_undated_appointments
 from carequeue.plans.cohort import cohort_order_ids, mobile_numbers, primary_race_codes
@@ -59,7 +59,7 @@ def referrals_with_first_lines(spark: SparkSession, source: Source) -> DataFrame
     """Give each referral the coverages and its patient's races that are on line 1, or null even if line 2 is filled."""
     db = open_warehouse(spark, source)
     races = records.patients(db).select("patient_id", F.explode(primary_race_codes()).alias("patient_race_c"))
-    referrals = records.referrals(db).join(records.first_coverage_links(db), "referral_id", "left")
+    referrals = records.referrals(db).join(records.first_coverages(db), "referral_id")
     return referrals.join(races, "patient_id", "left").select("referral_id", "coverage_id", "patient_race_c")
 
 
@@ -132,6 +132,6 @@ def orders_with_effective_span(spark: SparkSession, source: Source, settings: Se
     """Give each referred order and first coverage the patient's first span on it, if that contains the order date."""
     db = open_warehouse(spark, source)
     referrals = records.referrals(db).join(records.first_coverage_links(db).distinct(), "referral_id")
-    orders = referrals.join(records.linked_orders(db), "referral_id")
+    orders = join_summary(records.linked_orders(db), referrals, ["referral_id"])
     orders = attach_effective(orders, first_spans(db, settings), MEMBERSHIP, "order_date", "span_start", "span_end")
     return orders.select(*PAIR, "coverage_id", "order_date", "span_start", "span_end")

@@ -26,13 +26,17 @@ def live_cohort(referrals: DataFrame, db: Warehouse, settings: Settings, folder:
     """
     sink = AppendSink(db.spark, folder)
 
+    def concerning(table: str, rows: DataFrame, key: str) -> DataFrame:
+        # After a rebalance Spark knows how little is left, and can broadcast it or split its joins.
+        return restrict_to(db.table(table), rows, key).hint("rebalance")
+
     def add(batch: DataFrame, batch_id: int) -> None:
-        links = db.table("referral_link").join(batch, "referral_id", "left_semi")
+        links = concerning("referral_link", batch, "referral_id")
         concerned = db.replacing(
             referral=batch,
             referral_link=links,
-            patient=restrict_to(db.table("patient"), batch, "pat_id"),
-            coverage=restrict_to(db.table("coverage"), links.select(*named(coverage_id="cvg_id")), "coverage_id"),
+            patient=concerning("patient", batch, "pat_id"),
+            coverage=concerning("coverage", links.withColumnRenamed("cvg_id", "coverage_id"), "coverage_id"),
         )
         sink.append(cohort_rows(concerned, settings), batch_id)
 
@@ -61,7 +65,7 @@ def live_unscheduled_orders(appointments: DataFrame, db: Warehouse, settings: Se
 def live_order_volume(orders: DataFrame, db: Warehouse, settings: Settings, folder: str) -> LiveTable:
     """The number of orders, and of those in scope, for each ordering department and day of entry."""
     counts = (
-        screenable_orders(db.replacing(order_proc=orders))
+        screenable_orders(db.replacing(order_proc=orders), settings)
         .filter(F.col("order_inst").isNotNull())
         .groupBy(*named(order_day=day("order_inst"), department_id="authrzing_dept_id"))
         .agg(

@@ -17,7 +17,7 @@ from carequeue.sources.csv_dumps import load_csv_dump, open_loads, read_load
 from carequeue.sources.export import FORMATS, export, read_export
 from carequeue.sources.flat import flatten
 from carequeue.sources.schemas import SourceError
-from carequeue.sources.validation import check_layout
+from carequeue.sources.validation import check_layout, source_validation
 from carequeue.sql_text import statement
 from carequeue.steps.reading import appointments_with_status
 from tests.building import at, frame, write_tables
@@ -47,11 +47,11 @@ def test_tables_can_lie_in_the_catalog_with_capital_and_extra_columns(spark, awk
     assert_matches_sql(screened, statement("referral_screening"), awkward)
 
 
-def test_further_appointment_columns_are_passed_on(spark, awkward):
+def test_further_appointment_columns_are_passed_on_and_profiled(spark, awkward):
     db = Warehouse.from_folder(spark, awkward)
     wider = db.replacing(sched_appt=db.table("sched_appt").withColumn("room no.", F.lit(12)))
     assert appointments_with_status(spark, wider).columns[-2:] == ["room no.", "appointment_status"]
-    check_layout(wider)
+    assert source_validation(spark, wider).filter("column_name = 'room no.'").first().null_count == 0
 
 
 def test_a_job_fails_at_once_on_a_missing_column(spark, awkward):
