@@ -88,8 +88,8 @@ def missed_coverage_audit(spark: SparkSession, source: Source, settings: Setting
         .when(F.col("order_date").isNull(), "no_order_date")
         .otherwise(F.lit(_FINDINGS)[F.min("finding")])
     )
-    judged = join_summary(pairs, findings, ["referral_id"], "left", where=applies)
-    return judged.groupBy(*PAIR, "order_date").agg(verdict.alias("verdict")).drop("order_date")
+    matched = join_summary(pairs, findings, ["referral_id"], "left", where=applies)
+    return matched.groupBy(*PAIR, "order_date").agg(verdict.alias("verdict")).drop("order_date")
 
 
 def worklist_fanout_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

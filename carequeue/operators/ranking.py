@@ -15,7 +15,9 @@ from carequeue.sources.scratch import materialize, materialize_measured
 
 _SLICE = "_slice"
 # How many rows of a group at the size limit the estimate of group sizes gets to see.
-_ROWS_SEEN_AT_LIMIT = 200
+_ROWS_SEEN_AT_LIMIT = 100
+# Slices are hashed to tasks, and a few for each task are enough to even those out.
+_SLICES_PER_TASK = 4
 
 
 def top_per_key(
@@ -111,6 +113,8 @@ def _slice_large_groups(
     large = large.drop("_size")
     members = join_summary(rows, large, keys, "left_semi", match_nulls=True)
     members = materialize(members.withColumn("_serial", F.monotonically_increasing_id()), "large-group-rows")
-    ranges = members.repartitionByRange(math.ceil(2 * measured["size"] / limit), *keys, *order, "_serial")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(math.ceil(2 * measured["size"] / limit), _SLICES_PER_TASK * tasks)
+    ranges = members.repartitionByRange(slices, *keys, *order, "_serial")
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()).drop("_serial"), "large-group-slices")
     return join_summary(rows, large, keys, "left_anti", match_nulls=True), sliced

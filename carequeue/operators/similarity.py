@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
@@ -28,7 +28,8 @@ def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     Where many texts share a segment, as with a common first name, they are not compared yet. The segment is cut out,
     and since what remains of two partners is still within two edits, the same is done again to the remainders.
     """
-    texts = materialize(rows.select(block, F.col(text).alias("_text")).distinct(), "texts")
+    texts = rows.select(block, F.col(text).alias("_text")).distinct()
+    texts = materialize(texts.withColumn("_letters", _letter_bits("_text")), "texts")
     index = texts.select("*", *named(_rest="_text", _key=F.xxhash64(block), _surplus=F.lit(0)))
     probes = index.withColumn("_surplus", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
     found = []
@@ -62,9 +63,26 @@ def _cut_segment(rows: DataFrame, placements: list[list[int]]) -> DataFrame:
     return placed.filter(edits_suffice & (length >= 0) & (start >= 0)).withColumns(cut).drop("_placement")
 
 
+def _letter_bits(text: str) -> Column:
+    """A number with a bit set for each character of a text. One edit clears at most one bit and sets at most one."""
+
+    def with_letter(bits: Column, letter: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), with_letter)
+
+
 def _near_pairs(index: DataFrame, probes: DataFrame, block: str) -> DataFrame:
-    candidates = index.join(probes.select("_key", block, F.col("_text").alias("_other")), ["_key", block])
-    pairs = candidates.filter(F.col("_text") != F.col("_other")).select(
+    """Measure the distance of texts that share a key. That is slow, so their letters are compared first."""
+
+    def few_only_in(letters: str, others: str) -> Column:
+        return F.bit_count(F.col(letters).bitwiseAND(F.bitwise_not(others))) <= MAX_EDITS
+
+    others = probes.select("_key", block, *named(_other="_text", _other_letters="_letters", _longer_by="_surplus"))
+    one_way = (F.col("_longer_by") > 0) | (F.col("_text") < F.col("_other"))
+    alike = few_only_in("_letters", "_other_letters") & few_only_in("_other_letters", "_letters")
+    candidates = index.join(others, ["_key", block]).filter(alike & one_way)
+    pairs = candidates.select(
         block,
         *named(
             text_a=F.least("_text", "_other"),

@@ -45,8 +45,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.carequeue.broadcastBytes", 32 * 1024 * 1024)
 # The most rows of a code table whose names are still written into the plan.
 INLINE_CODES = Limit("spark.carequeue.inlineCodes", 5_000)
-# About the most rows of one group that a single task sorts.
-GROUP_ROWS = Limit("spark.carequeue.groupRows", 1_000_000)
+# About the most rows of a group that is still sorted whole, in one task.
+GROUP_ROWS = Limit("spark.carequeue.groupRows", 100_000)
 # The most rows that one row is compared with directly. Larger groups go through an index.
 DIRECT_PARTNERS = Limit("spark.carequeue.directPartners", 64)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carequeue.sources.scratch import scratch_path
 from carequeue.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 class StageStore:
     """The stages of one run. Each is a stored table and a temporary view of the same name.
@@ -40,14 +43,12 @@ class StageStore:
         return self.put(name, build())
 
     def drop_all(self) -> None:
-        """Drop every stage that this run has used."""
+        """Drop every stage that this run has used, and log any files that stopped runs have left beside them."""
         for name, table in self._tables.items():
             self.spark.catalog.dropTempView(name)
             table.drop()
-
-    def leftovers(self) -> list[str]:
-        """Folders that stopped runs left behind and that no stage uses any more."""
-        return [path for table in self._tables.values() for path in table.leftovers()]
+            for path in table.leftovers():
+                log.warning("%s was left by a stopped run and can be removed", path)
 
 
 def _as_view(name: str, rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, query
 APRIL, MAY, JUNE = date(2024, 4, 30), date(2024, 5, 31), date(2024, 6, 30)
 
 
-def test_a_stopped_extract_finishes_like_an_unbroken_one_despite_stale_stages(spark, awkward, tmp_path):
+def test_a_stopped_extract_finishes_like_an_unbroken_one_despite_stale_stages(spark, awkward, tmp_path, caplog):
     db, folder = Warehouse.from_folder(spark, awkward), str(tmp_path)
     StagedExtract(db, replace(DEFAULTS, run_date=date(2023, 12, 31)), folder).all_stages()
     StagedExtract(db, DEFAULTS, folder).cohort()
@@ -37,6 +37,7 @@ def test_a_stopped_extract_finishes_like_an_unbroken_one_despite_stale_stages(sp
     worklist = StoredTable(spark, f"{folder}/referral_worklist").read()
     assert_matches_sql(worklist, statement("referral_worklist"), awkward)
     assert set(tmp_path.glob("stages/referral_cohort/rows-*")) == cohorts
+    assert all(str(path) in caplog.text for path in cohorts)
     assert len(list(tmp_path.glob("stages/referral_cohort/_versions/*.json"))) == len(["stale", "resumed", "dropped"])
     for name in STAGE_NAMES:
         assert not StoredTable(spark, f"{folder}/stages/{name}").exists() and not spark.catalog.tableExists(name)
