@@ -1,7 +1,8 @@
 """Parquet tables that stay readable when a job stops halfway through changing them.
 
 Spark's own overwrite removes the old files before the new ones are complete. Here, rows are always written to a
-new subfolder, and a small numbered record then says which subfolders make up the table. One job writes at a time.
+new subfolder, and a small numbered record then says which subfolders make up the table. If two jobs change a table
+at the same time, the one that finishes second fails.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from carequeue.sources.folders import Folder
 
 _VERSIONS = "_versions"
 
+Record = dict[str, Any]
+
 
 class StoredTable:
     """A table that changes all at once, together with the ``notes`` that its writer keeps about it."""
@@ -26,8 +29,8 @@ class StoredTable:
         self.spark = spark
         self._folder = Folder(spark, path)
         records = (name.removesuffix(".json") for name in self._folder.names(_VERSIONS) if name.endswith(".json"))
-        self._version = max(map(int, records), default=0)
-        self._record = self._folder.read_json(self._record_name(0)) if self._version else _record(None, {}, {})
+        version = max(map(int, records), default=0)
+        self._record = self._folder.read_json(_record_name(version)) if version else _record(0, None, {}, {})
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -52,8 +55,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        part = self._write(rows)
-        self._publish(rows.schema, {"all": part}, notes)
+        before = self._latest()
+        self._publish(before, rows.schema, {"all": self._write(rows)}, notes)
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, by: ColumnOrName, values: Iterable[object], **notes: Any) -> None:
@@ -61,14 +64,15 @@ class StoredTable:
 
         A value for which ``rows`` holds nothing ends up empty.
         """
+        before = self._latest()
         part = self._write(rows.withColumn("partition", column(by)), "partition")
         replaced, prefix = set(map(str, values)), "partition="
-        kept = {value: path for value, path in self._latest()["parts"].items() if value not in replaced}
+        kept = {value: path for value, path in before["parts"].items() if value not in replaced}
         written = {name.removeprefix(prefix): f"{part}/{name}" for name in self._folder.names(part) if prefix in name}
-        self._publish(rows.schema, {**kept, **written}, {**self.notes, **notes})
+        self._publish(before, rows.schema, {**kept, **written}, {**before["notes"], **notes})
 
     def drop(self) -> None:
-        self._publish(None, {}, {})
+        self._publish(self._latest(), None, {}, {})
         self.tidy()
 
     def tidy(self) -> None:
@@ -88,22 +92,22 @@ class StoredTable:
         rows.write.mode("append").partitionBy(*partition_by).parquet(self._folder / part)
         return part
 
-    def _record_name(self, ahead: int) -> str:
-        return f"{_VERSIONS}/{self._version + ahead:010d}.json"
-
-    def _latest(self) -> dict[str, Any]:
-        while self._folder.exists(self._record_name(1)):
-            self._record = self._folder.read_json(self._record_name(1))
-            self._version += 1
+    def _latest(self) -> Record:
+        while self._folder.exists(following := _record_name(self._record["version"] + 1)):
+            self._record = self._folder.read_json(following)
         return self._record
 
-    def _publish(self, schema: StructType | None, parts: dict[str, str], notes: dict[str, Any]) -> None:
-        self._latest()
-        self._folder.write_json(self._record_name(1), _record(schema, parts, notes))
+    def _publish(self, before: Record, schema: StructType | None, parts: dict[str, str], notes: Record) -> None:
+        version = before["version"] + 1
+        self._folder.write_json(_record_name(version), _record(version, schema, parts, notes))
+
+
+def _record_name(version: int) -> str:
+    return f"{_VERSIONS}/{version:010d}.json"
 
 
-def _record(schema: StructType | None, parts: dict[str, str], notes: dict[str, Any]) -> dict[str, Any]:
-    return {"parts": parts, "notes": notes, "schema": None if schema is None else schema.jsonValue()}
+def _record(version: int, schema: StructType | None, parts: dict[str, str], notes: Record) -> Record:
+    return {"version": version, "parts": parts, "notes": notes, "schema": schema and schema.jsonValue()}
 
 
 class MergedTable:

@@ -10,6 +10,7 @@ from functools import cached_property
 from os import PathLike
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from carequeue.functions.columns import ColumnOrName, named
 from carequeue.operators.joins import fits_broadcast
 from carequeue.session import INLINE_CODES, apply_defaults
 from carequeue.sources.folders import Folder
-from carequeue.sources.schemas import SCHEMAS, missing_columns, raise_on
+from carequeue.sources.schemas import SCHEMAS, SourceError, missing_columns, raise_on
 
 # Spark searches a map entry by entry, so a join is faster for a code set that is longer than this.
 _LONGEST_INLINE_SET = 64
@@ -62,7 +63,10 @@ class Warehouse:
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns it has, unchecked."""
         if name not in self._tables:
-            self._tables[name] = self._load(name)
+            try:
+                self._tables[name] = self._load(name)
+            except (AnalysisException, FileNotFoundError) as error:
+                raise SourceError(f"table {name} is missing") from error
         return self._tables[name]
 
     def table(self, name: str, extra_columns: bool = False) -> DataFrame:

@@ -19,13 +19,17 @@ BEFORE_FIRST_BATCH = -1
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a source table, under its declared schema, as Parquet files arrive in a folder or its subfolders."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    # Without an age limit of its own, Spark would skip a late file that is dated over a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def _is_new(table: StoredTable, batch_id: int) -> bool:
     """Spark repeats the batch during which it was stopped, so a table keeps the number of its latest one."""
-    return not table.exists() or batch_id > table.notes["batch_id"]
+    latest = table.notes.get("batch_id", BEFORE_FIRST_BATCH)
+    if batch_id not in (latest, latest + 1):
+        raise RuntimeError(f"the stream is at batch {batch_id} but its table at {latest}; start over in a new folder")
+    return batch_id > latest or not table.exists()
 
 
 class AppendSink:

@@ -39,6 +39,18 @@ def test_rows_that_were_read_outlast_a_replacement(spark, tmp_path):
     assert (ids(earlier), ids(reader.read())) == ([0, 1], [5, 6])
 
 
+def test_the_second_of_two_simultaneous_writers_fails(spark, tmp_path, monkeypatch):
+    def let_another_writer_finish_first(folder: Folder, label: str) -> str:
+        monkeypatch.undo()
+        StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+        return folder.make_subfolder(label)
+
+    monkeypatch.setattr(Folder, "make_subfolder", let_another_writer_finish_first)
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(5))
+    assert ids(StoredTable(spark, str(tmp_path)).read()) == [0]
+
+
 def test_partitions_are_replaced_even_by_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace_partitions(spark.range(9), F.col("id") % 3, [0, 1, 2])

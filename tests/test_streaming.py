@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
@@ -16,7 +18,7 @@ from carequeue.sql_text import statement
 from carequeue.streaming.bookings import live_bookings, live_overdue_referrals
 from carequeue.streaming.bundles import live_bundles
 from carequeue.streaming.extract import live_cohort, live_order_volume, live_unscheduled_orders
-from carequeue.streaming.live import LiveTable, read_feed
+from carequeue.streaming.live import AppendSink, LiveTable, read_feed
 from tests.awkward import awkward_tables
 from tests.building import at, write_rows
 from tests.comparing import assert_same_rows, query
@@ -177,3 +179,20 @@ def test_a_late_referral_unites_two_bundles(feeds, tmp_path):
 
     assert len(bundles_after(1, 7)) == 2
     assert bundles_after(4) == [(1, at("2024-06-01"), at("2024-06-07"), 3, 1)]
+
+
+def test_a_file_with_an_old_date_is_still_taken_in(feeds, tmp_path):
+    for patient, age_in_days in enumerate([0, 90]):
+        file = tmp_path / "referral" / f"{patient}.parquet"
+        write_rows(file, "referral", [dict(referral_id=patient, pat_id=patient, entry_date=NOW)])
+        os.utime(file, (time.time(), time.time() - age_in_days * 86_400))
+        assert live_bundles(feeds["referral"], f"{tmp_path}/live").catch_up().count() == patient + 1
+
+
+def test_a_table_refuses_a_stream_that_has_lost_its_progress(session, tmp_path):
+    sink = AppendSink(session, str(tmp_path))
+    for batch_id in (0, 1, 1):
+        sink.append(session.range(1), batch_id)
+    assert sink.read().count() == 2
+    with pytest.raises(RuntimeError, match="start over"):
+        sink.append(session.range(1), 0)
