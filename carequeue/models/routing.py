@@ -11,6 +11,7 @@ from carequeue.models import training
 from carequeue.operators.joins import join_summary
 from carequeue.operators.ranking import top_per_key
 from carequeue.plans import records
+from carequeue.session import shuffle_partitions
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.scratch import materialize, materialize_measured
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
@@ -64,9 +65,11 @@ def suggest_departments(weights: DataFrame, examples: DataFrame) -> DataFrame:
     """The likeliest departments for each of the ``routing_examples``. Referrals with the same clues are scored once."""
     examples = examples.withColumn("profile", F.xxhash64("clues"))
     clues = examples.select("profile", F.explode(F.array_append("clues", _ANY_REFERRAL)).alias("clue")).distinct()
+    # Each clue meets many departments, so Spark must not judge by the clues' small size how many tasks to use.
+    clues = clues.repartition(shuffle_partitions(examples.sparkSession), "profile")
     # Sums are cut to six decimals, so that the order in which boosts are added never decides between two departments.
     score = (F.max("base") + F.sum("boost")).cast("decimal(18, 6)").alias("score")
-    scores = clues.repartition("profile").join(weights, "clue").groupBy("profile", "department_id").agg(score)
+    scores = clues.join(weights, "clue").groupBy("profile", "department_id").agg(score)
     best = top_per_key(scores, ["profile"], [F.desc("score"), "department_id"], CHOICES, "choice")
 
     suggested = join_summary(examples, best.withColumnRenamed("department_id", "suggested_department_id"), ["profile"])

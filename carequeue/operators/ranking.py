@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.columns import ColumnOrName, or_zero
 from carequeue.operators.joins import join_summary
-from carequeue.session import GROUP_ROWS
+from carequeue.session import GROUP_ROWS, shuffle_partitions
 from carequeue.sources.scratch import materialize, materialize_measured
 
 _SLICE = "_slice"
@@ -113,8 +113,7 @@ def _slice_large_groups(
     large = large.drop("_size")
     members = join_summary(rows, large, keys, "left_semi", match_nulls=True)
     members = materialize(members.withColumn("_serial", F.monotonically_increasing_id()), "large-group-rows")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(math.ceil(2 * measured["size"] / limit), _SLICES_PER_TASK * tasks)
+    slices = min(math.ceil(2 * measured["size"] / limit), _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
     ranges = members.repartitionByRange(slices, *keys, *order, "_serial")
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()).drop("_serial"), "large-group-slices")
     return join_summary(rows, large, keys, "left_anti", match_nulls=True), sliced

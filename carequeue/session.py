@@ -51,6 +51,10 @@ GROUP_ROWS = Limit("spark.carequeue.groupRows", 100_000)
 DIRECT_PARTNERS = Limit("spark.carequeue.directPartners", 64)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Give the session those of ``RUNTIME_DEFAULTS`` that its owner has left unset."""
     for key, value in RUNTIME_DEFAULTS.items():
