@@ -73,23 +73,19 @@ def missed_coverage_audit(spark: SparkSession, source: Source, settings: Setting
     """
     db = open_warehouse(spark, source)
     pairs = materialize(unscheduled_pairs(db, settings).select(*PAIR, "patient_id", "order_date"), "pairs")
-    findings = (
-        pairs.select("referral_id", "patient_id")
-        .distinct()
-        .join(key_set(records.first_coverage_links(db), "referral_id", "coverage_id"), "referral_id")
-        .join(_membership_findings(db, settings), MEMBERSHIP, "left")
-        .withColumn("finding", F.coalesce("finding", _finding("not_a_member")))
-        .select("referral_id", "first_day", "last_day", "finding")
-        .distinct()
-    )
+    question = ["referral_id", "order_date"]
+    coverages = key_set(records.first_coverage_links(db), "referral_id", "coverage_id")
+    asked = pairs.select(*question, "patient_id").distinct().join(coverages, "referral_id")
+
     applies = F.col("first_day").isNull() | span_contains("first_day", "last_day", "order_date")
+    found = join_summary(asked, _membership_findings(db, settings), MEMBERSHIP, "left", where=applies)
+    best = found.groupBy(*question).agg(F.coalesce(F.min("finding"), _finding("not_a_member")).alias("finding"))
     verdict = (
-        F.when(F.min("finding").isNull(), "no_coverage_link")
+        F.when(F.col("finding").isNull(), "no_coverage_link")
         .when(F.col("order_date").isNull(), "no_order_date")
-        .otherwise(F.lit(_FINDINGS)[F.min("finding")])
+        .otherwise(F.lit(_FINDINGS)[F.col("finding")])
     )
-    matched = join_summary(pairs, findings, ["referral_id"], "left", where=applies)
-    return matched.groupBy(*PAIR, "order_date").agg(verdict.alias("verdict")).drop("order_date")
+    return join_summary(pairs, best, question, "left", match_nulls=True).select(*PAIR, verdict.alias("verdict"))
 
 
 def worklist_fanout_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -37,7 +37,7 @@ def routing_examples(db: Warehouse) -> DataFrame:
         .groupBy("referral_id")
         .agg(F.collect_set("clue").alias("clues"))
     )
-    own = F.array(_clue("rfl_type_c"))
+    own = F.array_compact(F.array(_clue("rfl_type_c")))
     clues = F.sort_array(F.coalesce(F.concat(own, "clues"), own))
     referrals = records.referrals(db).join(from_orders, "referral_id", "left")
     return referrals.select("referral_id", "department_id", *named(entry_day=day("entry_date"), clues=clues))

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -51,3 +54,11 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module")
+def pool() -> Iterator[ThreadPoolExecutor]:
+    """For running several small jobs at a time, since each mostly waits for Spark to plan it."""
+    executor = ThreadPoolExecutor(6)
+    yield executor
+    executor.shutdown(cancel_futures=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
@@ -15,8 +15,8 @@ CASES = ["sample", "awkward", "awkward in cramped session", "empty"]
 
 
 @pytest.fixture(scope="module", params=CASES)
-def comparisons(request, spark, cramped, awkward, empty) -> tuple[str, dict[str, Future]]:
-    """The selected comparisons of one case. They mostly wait for Spark to plan, so several run at a time."""
+def comparisons(request, pool, spark, cramped, awkward, empty) -> tuple[str, dict[str, Future]]:
+    """The selected comparisons of one case, all started at once."""
     session = cramped if "cramped" in request.param else spark
     folder = {"sample": data_folder("sf0.01"), "empty": empty}.get(request.param, awkward)
     selected = {item.callspec.params.get("job") for item in request.session.items if hasattr(item, "callspec")}
@@ -24,8 +24,7 @@ def comparisons(request, spark, cramped, awkward, empty) -> tuple[str, dict[str,
     def compare(job: str) -> int:
         return assert_matches_sql(all_jobs()[job](session, folder), statement(job), folder)
 
-    with ThreadPoolExecutor(4) as pool:
-        yield request.param, {job: pool.submit(compare, job) for job in WITH_SQL if job in selected}
+    return request.param, {job: pool.submit(compare, job) for job in WITH_SQL if job in selected}
 
 
 @pytest.mark.parametrize("job", WITH_SQL)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from datetime import date, timedelta
+from itertools import product
 from statistics import mean, median
 
 import pytest
@@ -15,7 +17,7 @@ from carequeue.models.attendance import attendance_examples, no_show_model
 from carequeue.models.bookings import appointment_wait_model, booking_examples, booking_propensity_model
 from carequeue.models.forecast import referral_volume_forecast
 from carequeue.models.outreach import outreach_gain_model
-from carequeue.models.routing import referral_destination_model
+from carequeue.models.routing import referral_destination_model, routing_examples, suggest_departments
 from carequeue.models.training import ModelStore, with_score
 from tests.brute_force import area_under_roc
 from tests.building import at, write_tables
@@ -36,6 +38,17 @@ def folder() -> str:
     return data_folder("sf0.1")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def predictions(pool, spark, folder, awkward, empty) -> Callable[[Callable, str], list]:
+    """The rows of any model on any of the tables. All are fitted side by side."""
+
+    def predict(model: Callable, tables: str) -> list:
+        return model(spark, tables).collect()
+
+    runs = {run: pool.submit(predict, *run) for run in product(MODELS, (folder, awkward, empty))}
+    return lambda model, tables: runs[model, tables].result()
+
+
 def test_booking_scores_rank_well_and_come_from_the_stored_model(spark, folder, tmp_path):
     labels = """-- uses: referrals_with_bookings
         SELECT referral_id, coalesce(first_booked_at::DATE <= entry_date::DATE + 30, false), entry_date < '2024-06-01'
@@ -55,11 +68,11 @@ def test_booking_scores_rank_well_and_come_from_the_stored_model(spark, folder,
     assert_same_rows(later.collect(), rows)
 
 
-def test_no_show_scores_rank_well(spark, folder):
+def test_no_show_scores_rank_well(predictions, folder):
     labels = """-- uses: current_versions
         SELECT pat_enc_csn_id, appt_status_c = 4
         FROM current_versions WHERE appt_status_c IN (2, 4) AND contact_date >= '2024-01-01'"""
-    rows = no_show_model(spark, folder).collect()
+    rows = predictions(no_show_model, folder)
     assert_same_rows([row[:2] for row in rows], query(folder, labels))
     assert area_under_roc([row[1:] for row in rows]) >= 0.67
     assert abs(mean(row.score - row.no_show for row in rows)) <= 0.05
@@ -73,24 +86,24 @@ def test_later_outcomes_never_reach_the_no_show_features(spark, awkward):
     assert_same_rows(*(side.drop("no_show").collect() for side in features))
 
 
-def test_predicted_waits_beat_the_median_wait(spark, folder):
+def test_predicted_waits_beat_the_median_wait(predictions, folder):
     waits = """-- uses: referral_waits
         SELECT referral_id, wait_days FROM referral_waits WHERE entry_date {} '2024-01-01'"""
     usual = median(wait for _, wait in query(folder, waits.format("<")))
-    rows = appointment_wait_model(spark, folder).collect()
+    rows = predictions(appointment_wait_model, folder)
     assert_same_rows([row[:2] for row in rows], query(folder, waits.format(">=")))
     errors = [(abs(row.wait_days - row.predicted_days), abs(row.wait_days - usual)) for row in rows]
     assert sum(error for error, _ in errors) <= 0.85 * sum(error for _, error in errors)
 
 
-def test_the_forecast_beats_repeating_the_last_week_and_ignores_later_referrals(spark, folder):
+def test_the_forecast_beats_repeating_the_last_week_and_ignores_later_referrals(spark, predictions, folder):
     counts = """
         SELECT refd_to_loc_pos_id, entry_date::DATE, count(*) FROM referral WHERE entry_date NOT NULL GROUP BY ALL"""
     actual = defaultdict(int, {(site, day): count for site, day, count in query(folder, counts)})
     sites = {site for site, day in actual if site is not None and day < date(2024, 6, 3)}
     days = [date(2024, 6, 3) + timedelta(n) for n in range(28)]
 
-    rows = referral_volume_forecast(spark, folder).collect()
+    rows = predictions(referral_volume_forecast, folder)
     assert_same_rows([row[:3] for row in rows], [(site, day, actual[site, day]) for site in sites for day in days])
     last_week = [actual[row.location_id, date(2024, 5, 27) + timedelta(row.forecast_day.weekday())] for row in rows]
     truth = [row.actual for row in rows]
@@ -102,10 +115,10 @@ def test_the_forecast_beats_repeating_the_last_week_and_ignores_later_referrals(
     assert {row[:2]: row.forecast for row in blind.collect()} == pytest.approx({row[:2]: row.forecast for row in rows})
 
 
-def test_suggested_departments_often_hold_the_real_one(spark, folder):
+def test_suggested_departments_often_hold_the_real_one(predictions, folder):
     later = query(folder, "SELECT referral_id, refd_to_dept_id FROM referral WHERE entry_date >= '2024-01-01'")
     known = set(query(folder, "SELECT refd_to_dept_id FROM referral WHERE entry_date < '2024-01-01'")) - {(None,)}
-    rows = referral_destination_model(spark, folder).collect()
+    rows = predictions(referral_destination_model, folder)
     expected = [(referral, choice, department) for referral, department in later for choice in (1, 2, 3)]
     assert_same_rows([(row.referral_id, row.choice, row.actual_department_id) for row in rows], expected)
     suggested = {(row.referral_id, row.suggested_department_id) for row in rows}
@@ -113,6 +126,31 @@ def test_suggested_departments_often_hold_the_real_one(spark, folder):
     assert mean(pair in suggested for pair in later if pair[1] is not None) >= 0.45
 
 
+def test_suggestions_equal_those_from_scoring_every_department_with_the_stored_weights(spark, awkward, tmp_path):
+    referral_destination_model(spark, awkward, output=str(tmp_path))
+    weights = ModelStore(spark, str(tmp_path)).weights()
+    examples = routing_examples(Warehouse.from_folder(spark, awkward))
+    boosts = {(row.clue, row.department_id): row.boost for row in weights.collect()}
+    shares = """
+        SELECT refd_to_dept_id, count(*) / sum(count(*)) OVER ()
+        FROM referral WHERE entry_date < '2024-01-01' AND refd_to_dept_id NOT NULL GROUP BY 1"""
+    departments = dict(query(awkward, shares))
+
+    def best(clues: list[int]) -> list[int]:
+        def score(department: int) -> float:
+            return math.log(departments[department]) + sum(boosts.get((clue, department), 0) for clue in clues)
+
+        return sorted(departments, key=lambda department: (-float(f"{score(department):.6f}"), department))[:3]
+
+    expected = [(row.referral_id, *choice) for row in examples.collect() for choice in enumerate(best(row.clues), 1)]
+    assert_same_rows([row[:3] for row in suggest_departments(weights, examples).collect()], expected)
+
+
+def test_outreach_ranks_every_listed_referral_once(predictions, folder):
+    listed = query(folder, "-- uses: unscheduled_orders\nSELECT DISTINCT referral_id FROM unscheduled_orders")
+    assert_same_rows([row[:1] for row in predictions(outreach_gain_model, folder)], listed)
+
+
 def test_outreach_finds_whom_each_channel_helps(spark, tmp_path):
     # Made-up history in which 3 in 10 referrals get booked, but 7 in 10 if a patient who allows texts gets a text
     # or any other patient gets a call.
@@ -142,13 +180,13 @@ def test_outreach_finds_whom_each_channel_helps(spark, tmp_path):
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_null_and_unseen_inputs_still_give_predictions(spark, awkward, model):
+def test_null_and_unseen_inputs_still_give_predictions(predictions, awkward, model):
     bounds = {"score": 1, "gain": 1, "predicted_days": 1e6, "forecast": 1e6, "suggested_department_id": 1e6}
-    rows = model(spark, awkward).collect()
+    rows = predictions(model, awkward)
     [prediction] = bounds.keys() & rows[0].asDict().keys()
     assert all(0 <= row[prediction] <= bounds[prediction] for row in rows)
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_empty_tables_give_no_predictions(spark, empty, model):
-    assert model(spark, empty).collect() == []
+def test_empty_tables_give_no_predictions(predictions, empty, model):
+    assert predictions(model, empty) == []
