@@ -18,26 +18,35 @@ def _bookings(appointments: DataFrame) -> DataFrame:
     return appointments.select("referral_id", *named(appointment_id="pat_enc_csn_id", booked_at=booked_at())).dropna()
 
 
-def live_bookings(
-    referrals: DataFrame, appointments: DataFrame, folder: str, within_hours: int = 720, lanes: int = 4
-) -> LiveTable:
+def _timely_bookings(entries: DataFrame, bookings: DataFrame, within_hours: int) -> DataFrame:
+    """Match the referrals among some arrivals to the bookings among others."""
+    entries = entries.select("referral_id", "patient_id", "entry_date")
+    bookings = bookings.select("referral_id", "appointment_id", "booked_at")
+    in_time = F.col("booked_at").between(F.col("entry_date"), F.col("entry_date") + hours(within_hours))
+    minutes = whole_units_between("entry_date", "booked_at", timedelta(minutes=1)).alias("minutes_to_book")
+    return entries.join(bookings, "referral_id").filter(in_time).select(*bookings.columns, "patient_id", minutes)
+
+
+def live_bookings(referrals: DataFrame, appointments: DataFrame, folder: str, within_hours: int = 720) -> LiveTable:
     """Each booking made soon after its referral's entry, announced once, whichever of the two arrives first.
 
-    A join of streams cannot be rebalanced while it runs. So a referral is copied to several ``lanes`` and each of its
-    bookings takes one, which spreads a referral with very many bookings over that many tasks. The number of lanes must
-    stay the same for the life of ``folder``.
+    The stream's state lets each booking through once. Arrivals are then kept in a narrow table, and a batch is joined
+    to that: its bookings to all referrals, and its referrals to the earlier bookings. That costs a scan per batch, but
+    a join of the two streams themselves would tie all bookings of a referral to one task for good.
     """
-    bookings = _bookings(appointments).dropDuplicates()
-    bookings = bookings.withColumn("lane", F.pmod(F.hash("appointment_id", "booked_at"), F.lit(lanes)))
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    entries = referrals.select("referral_id", "entry_date", *named(patient_id="pat_id", lane=every_lane))
+    spark = referrals.sparkSession
+    arrivals, announced = AppendSink(spark, f"{folder}/arrivals"), AppendSink(spark, folder)
 
-    in_time = F.col("booked_at").between(F.col("entry_date"), F.col("entry_date") + hours(within_hours))
-    minutes = whole_units_between("entry_date", "booked_at", timedelta(minutes=1)).alias("minutes_to_book")
-    matches = bookings.join(entries, ["referral_id", "lane"]).filter(in_time)
-    matches = matches.select("referral_id", "appointment_id", "booked_at", "patient_id", minutes)
-    sink = AppendSink(referrals.sparkSession, folder)
-    return LiveTable(matches, "append", sink.append, sink.read, folder)
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        arrivals.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        known = arrivals.read()
+        of_new_bookings = _timely_bookings(known, batch, within_hours)
+        of_new_referrals = _timely_bookings(batch, known.filter(F.col("batch_id") < batch_id), within_hours)
+        announced.append(of_new_bookings.unionByName(of_new_referrals), batch_id)
+
+    entries = referrals.select("referral_id", "entry_date", *named(patient_id="pat_id"))
+    changes = entries.unionByName(_bookings(appointments).dropDuplicates(), allowMissingColumns=True)
+    return LiveTable(changes, "append", announce, announced.read, folder)
 
 
 def live_overdue_referrals(
