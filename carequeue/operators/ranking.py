@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import ColumnOrName, or_zero
 from carequeue.operators.joins import join_summary
 from carequeue.session import GROUP_ROWS, shuffle_partitions
-from carequeue.sources.scratch import materialize, materialize_measured
+from carequeue.sources.scratch import materialize
 
 _SLICE = "_slice"
 # How many rows of a group at the size limit the estimate of group sizes gets to see.
@@ -104,16 +104,17 @@ def _slice_large_groups(
     limit = GROUP_ROWS.of(rows.sparkSession)
     share = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
-    large, measured = materialize_measured(sizes.filter(F.col("_size") > limit), "large-groups", size=F.sum("_size"))
-    if not measured["size"]:
+    large = sizes.filter(F.col("_size") > limit)
+    rows_in_large_groups = large.agg(F.sum("_size")).first()[0]
+    if not rows_in_large_groups:
         return rows, None
 
     # A serial number lets even a run of equal rows be cut. Serial and slice numbers are both stored before they are
     # used, because a retried task would not hand out the same ones again.
-    large = large.drop("_size")
+    large = materialize(large.drop("_size"), "large-groups")
     members = join_summary(rows, large, keys, "left_semi", match_nulls=True)
     members = materialize(members.withColumn("_serial", F.monotonically_increasing_id()), "large-group-rows")
-    slices = min(math.ceil(2 * measured["size"] / limit), _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    slices = min(math.ceil(2 * rows_in_large_groups / limit), _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
     ranges = members.repartitionByRange(slices, *keys, *order, "_serial")
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()).drop("_serial"), "large-group-slices")
     return join_summary(rows, large, keys, "left_anti", match_nulls=True), sliced

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
-from carequeue.operators.joins import attach_effective
+from carequeue.operators.joins import attach_effective, join_summary, key_set
 from carequeue.operators.ranking import distinct_sorted
+from carequeue.plans import layouts
 from carequeue.plans.appointments import appointment_rows, with_undated_appointments
 from carequeue.plans.cohort import cohort_coverage_ids, cohort_referral_ids, cohort_rows
 from carequeue.plans.coverage import MEMBERSHIP, coverage_rows
@@ -45,17 +46,20 @@ STAGE_NAMES = tuple(stage.name for stage in fields(Stages))
 
 
 def assemble(stages: Stages, settings: Settings) -> DataFrame:
-    """Join the stages into the worklist. Their repeats are removed first, so that they don't multiply each other."""
-    rows = with_undated_appointments(stages.referral_cohort, stages.referral_appointments).distinct()
+    """Join the stages into the worklist.
+
+    A pair's rows are reduced to those that the worklist can tell apart before its appointments and diagnoses multiply
+    them. Above all, its coverages without a span in force become one row.
+    """
+    cohort, spans = stages.referral_cohort, stages.ranked_coverage.filter(F.col("rn") == 1)
+    in_force = ("order_date", "insurance_1_effective_date", "insurance_1_expiration_date")
+    pairs = attach_effective(cohort.join(stages.scoped_orders, "order_id"), spans, MEMBERSHIP, *in_force)
+    waiting = with_undated_appointments(key_set(cohort, "referral_id"), stages.referral_appointments)
     rows = (
-        rows.join(stages.scoped_orders, "order_id")
+        join_summary(pairs.drop(*set(pairs.columns) - set(layouts.WORKLIST)).distinct(), waiting, ["referral_id"])
         .join(stages.primary_diagnoses.distinct(), "encounter_csn_id", "left")
         .join(stages.latest_procedure_codes, "procedure_id", "left")
     )
-    spans = stages.ranked_coverage.filter(F.col("rn") == 1)
-    rows = attach_effective(
-        rows, spans, MEMBERSHIP, "order_date", "insurance_1_effective_date", "insurance_1_expiration_date"
-    )
     return distinct_sorted(to_worklist_layout(rows, settings), SORT_ORDER)
 
 

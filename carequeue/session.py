@@ -14,6 +14,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2.0",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
+STREAM_DEFAULTS = {
+    **RUNTIME_DEFAULTS,
     # Rows may come any time late, so streams keep their state for good. It belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,9 +60,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Give the session those of ``RUNTIME_DEFAULTS`` that its owner has left unset."""
-    for key, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
+    """Give the session those of the defaults that its owner has left unset."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

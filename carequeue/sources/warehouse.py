@@ -25,7 +25,11 @@ _LONGEST_INLINE_SET = 64
 
 
 class Warehouse:
-    """The twelve source tables, wherever they lie. Each is opened, and checked for its columns, on first use."""
+    """The twelve source tables, wherever they lie. Each is opened, and checked for its columns, on first use.
+
+    ``load`` opens a table by name. ``state`` describes the tables' present content, for ``version``; by default no two
+    warehouses are taken to hold the same.
+    """
 
     def __init__(
         self, spark: SparkSession, load: Callable[[str], DataFrame], state: Callable[[], object] = uuid4

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carequeue.operators.ranking import first_per_key
-from carequeue.session import apply_defaults
+from carequeue.session import STREAM_DEFAULTS, apply_defaults
 from carequeue.sources.schemas import SCHEMAS
 from carequeue.sources.tables import MergedTable, StoredTable, no_rows
 
@@ -81,7 +81,7 @@ class LiveTable:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in new rows at an interval such as ``"5 minutes"``; without one, take in what is there and stop."""
-        apply_defaults(self.changes.sparkSession)
+        apply_defaults(self.changes.sparkSession, STREAM_DEFAULTS)
         return (
             self.changes.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")

@@ -290,3 +290,16 @@ def test_settings_change_what_is_shown(spark, db):
     assert rows["plain"].campus == "North"
     assert rows["second-choice phone"].patient_mobile_phone == "555-0102"
     assert rows["earlier span ranks first"].insurance_1_payor_name == "Mutual"
+
+
+def test_many_coverages_and_appointments_of_one_referral_do_not_multiply(spark, db, tmp_path):
+    many = spark.range(10**6, 10**6 + 20_000)
+    extra = {
+        "referral_link": many.selectExpr("1L AS referral_id", "'coverage' AS kind", "1 AS line", "id AS cvg_id"),
+        "sched_appt": many.selectExpr("id AS pat_enc_csn_id", "1L AS referral_id"),
+    }
+    grown = {table: db.table(table).unionByName(rows, allowMissingColumns=True) for table, rows in extra.items()}
+    run = StagedExtract(db.replacing(**grown), DEFAULTS, str(tmp_path))
+    run.finish()
+    for worklist in (referral_worklist(spark, db.replacing(**grown)), run.worklist.read()):
+        assert worklist.filter("referral_id = 1").count() == 2 * 20_000
