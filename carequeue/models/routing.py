@@ -65,7 +65,7 @@ def suggest_departments(weights: DataFrame, examples: DataFrame) -> DataFrame:
     """The likeliest departments for each of the ``routing_examples``. Referrals with the same clues are scored once."""
     examples = examples.withColumn("profile", F.xxhash64("clues"))
     clues = examples.select("profile", F.explode(F.array_append("clues", _ANY_REFERRAL)).alias("clue")).distinct()
-    # Each clue meets many departments, so Spark must not judge by the clues' small size how many tasks to use.
+    # Each clue meets many departments, so the number of tasks must not follow from the clues' small size.
     clues = clues.repartition(shuffle_partitions(examples.sparkSession), "profile")
     # Sums are cut to six decimals, so that the order in which boosts are added never decides between two departments.
     score = (F.max("base") + F.sum("boost")).cast("decimal(18, 6)").alias("score")
