@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import named, or_zero
+from carequeue.functions.columns import or_zero
 from carequeue.llm.learning import Adam, logistic
 from carequeue.llm.rows import sample_ids, texts_of_sample
 from carequeue.llm.tasks import map_texts, offsets_of, sorted_distinct, starts_run, with_text_measure
@@ -31,10 +31,11 @@ from carequeue.llm.words import split_words
 # A word is followed by a blank and gives a cue of each of these lengths, so the longest is mostly the word itself.
 _CUE_LENGTHS = (3, 4, 5, 6, 7, 32)
 _PASSAGE_WORDS = 256
-# A cue is weighed if the prior makes this share of its texts toxic, and if its likelihood-ratio statistic is one that
-# chance reaches about once in 100,000 times.
-_LEAST_PRECISION, _LEAST_EVIDENCE = 0.5, 18.0
-_STEPS, _LEARNING_RATE, _PENALTY = 400, 0.1, 2e-5
+# A cue is weighed if the prior puts this share of its uses in toxic texts, and if its likelihood-ratio statistic is one
+# that chance reaches about once in a thousand times.
+_LEAST_PRECISION, _LEAST_EVIDENCE = 0.7, 10.0
+_STEPS, _LEARNING_RATE, _PENALTY = 400, 0.1, 5e-6
+_COUNTS = ("toxic_texts", "unlabelled_texts", "toxic_words", "unlabelled_words")
 
 
 class _Hits(NamedTuple):
@@ -121,45 +122,52 @@ def _cue_forms(words: pa.Array) -> Iterator[pa.Array]:
 
 
 def _count_cues(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """In how many confirmed and unlabelled texts each possible cue occurs."""
+    """For each possible cue, the confirmed and unlabelled texts that have it, and their distinct words that do."""
     words = split_words(batch["text"])
     forms = pa.concat_arrays(list(_cue_forms(words.distinct))).dictionary_encode()
     codes, rows = np.divmod(sorted_distinct(words.codes.astype(np.int64) * len(batch) + words.rows), len(batch))
     cues = forms.indices.to_numpy().reshape(len(_CUE_LENGTHS), -1)[:, codes].astype(np.int64)
-    cues, rows = np.divmod(sorted_distinct((cues * len(batch) + rows).ravel()), len(batch))
-    confirmed = batch["label"].to_numpy(zero_copy_only=False)[rows]
-    toxic, unlabelled = (np.bincount(cues[side], minlength=len(forms.dictionary)) for side in (confirmed, ~confirmed))
-    return pa.record_batch({"cue": forms.dictionary, "toxic": toxic, "unlabelled": unlabelled})
+    pairs = np.sort((cues * len(batch) + rows).ravel())
+    cues, rows = np.divmod(pairs, len(batch))
+    confirmed, once = batch["label"].to_numpy(zero_copy_only=False)[rows], starts_run(pairs)
+    counted = (confirmed & once, ~confirmed & once, confirmed, ~confirmed)
+    counts = [np.bincount(cues[chosen], minlength=len(forms.dictionary)) for chosen in counted]
+    return pa.record_batch([forms.dictionary, *counts], ["cue", *_COUNTS])
 
 
 def _choose_cues(sample: DataFrame, prior: float, most_cues: int) -> pa.Array:
     n_toxic, n_unlabelled = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     if not (n_toxic and n_unlabelled):
         return pa.array([], pa.string())
-    counts = map_texts(sample, _count_cues, "cue string, toxic long, unlabelled long")
-    counts = counts.groupBy("cue").agg(*named(toxic=F.sum("toxic"), unlabelled=F.sum("unlabelled")))
-    toxic, unlabelled = F.col("toxic"), F.col("unlabelled")
+    counts = map_texts(sample, _count_cues, ", ".join(["cue string", *(f"{name} long" for name in _COUNTS)]))
+    counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    toxic, unlabelled, toxic_words, unlabelled_words = map(F.col, _COUNTS)
     overall = (toxic + unlabelled) / (n_toxic + n_unlabelled)
 
     def surprise(seen: Column, texts: int) -> Column:
         return or_zero(2 * seen * F.log(seen / (texts * overall)))
 
     evidence = surprise(toxic, n_toxic) + surprise(unlabelled, n_unlabelled)
-    telling = prior * toxic / n_toxic >= _LEAST_PRECISION * unlabelled / n_unlabelled
+    telling = prior * toxic_words / n_toxic >= _LEAST_PRECISION * unlabelled_words / n_unlabelled
     chosen = counts.filter(telling & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "cue").limit(most_cues)
     return chosen.toArrow()["cue"].combine_chunks()
 
 
 def _find_cues(texts: pa.Array, cues: pa.Array) -> _Hits:
+    """A hit for each cue of each distinct word of a passage, so that merely repeating a word adds nothing."""
     words = split_words(texts)
     found = np.array([pc.index_in(forms, cues).fill_null(-1).to_numpy() for forms in _cue_forms(words.distinct)])
+    found[1:][found[1:] == found[:-1]] = -1
     places = np.flatnonzero((found >= 0).any(axis=0)[words.codes])
-    rows, found = words.rows[places], found[:, words.codes[places]]
+    rows = words.rows[places]
 
     counts = np.maximum(1, -(-words.counts // _PASSAGE_WORDS))
     offsets = offsets_of(counts)
     passages = offsets[rows] + (places - offsets_of(words.counts)[rows]) * counts[rows] // words.counts[rows]
-    return _Hits(*np.divmod(sorted_distinct((passages * len(cues) + found)[found >= 0]), len(cues)), offsets)
+    pairs = sorted_distinct(passages * len(words.distinct) + words.codes[places])
+    passages, codes = np.divmod(pairs, len(words.distinct))
+    pairs, forms = np.nonzero(found.T[codes] >= 0)
+    return _Hits(passages[pairs], found[forms, codes[pairs]], offsets)
 
 
 def _describe(batch: pa.RecordBatch, cues: pa.Array) -> pa.RecordBatch:
