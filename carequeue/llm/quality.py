@@ -3,6 +3,9 @@
 Zstandard dictionaries are built from passages of good and of bad texts. A document's *advantage* is the bytes that the
 good dictionaries save over the bad ones, per byte of text. A logistic curve, fitted on labelled texts that no
 dictionary has seen, turns it into the chance that the document is good.
+
+All passages of a document are compressed, but each on its own. A long text would otherwise soon be its own best
+dictionary, and its advantage would fade with its length.
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ from carequeue.llm.rows import sample_ids, texts_of_sample
 from carequeue.llm.tasks import with_text_measure
 
 _LEVEL = 3
-_PASSAGE_CHARACTERS = 1024
+_PASSAGE_LENGTH = 1024
 # A dictionary is chosen from passages of about this many times its size.
-_PASSAGES_PER_KILOBYTE = 16
+_PASSAGES_PER_KILOBYTE = 8
 # Texts count as this much longer than they are, because a byte more or less says little about a very short one.
 _SMOOTHING_BYTES = 64
 
@@ -37,8 +40,11 @@ class Dictionaries:
 
     def advantages(self, texts: pa.Array) -> np.ndarray:
         encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-        saved = _mean_sizes(encoded, self.bad) - _mean_sizes(encoded, self.good)
-        return saved / (np.fromiter(map(len, encoded), float, len(encoded)) + _SMOOTHING_BYTES)
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        passages = [text[at : at + _PASSAGE_LENGTH] for text in encoded for at in range(0, len(text), _PASSAGE_LENGTH)]
+        saved = _mean_sizes(passages, self.bad) - _mean_sizes(passages, self.good)
+        rows = np.repeat(np.arange(len(encoded)), -(-lengths // _PASSAGE_LENGTH))
+        return np.bincount(rows, saved, len(encoded)) / (lengths + _SMOOTHING_BYTES)
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ def train_quality_model(
     labels: DataFrame,
     sample_per_label: int = 6000,
     dictionaries: int = 3,
-    dictionary_kilobytes: int = 64,
+    dictionary_kilobytes: int = 128,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
@@ -99,17 +105,17 @@ def _terms(advantage: str, text: str) -> list[Column]:
     return [F.lit(1.0), F.col(advantage), _SMOOTHING_BYTES / (or_zero(F.octet_length(text)) + float(_SMOOTHING_BYTES))]
 
 
-def _mean_sizes(texts: list[bytes], dictionaries: tuple[bytes, ...]) -> np.ndarray:
-    sizes = np.zeros(len(texts))
+def _mean_sizes(passages: list[bytes], dictionaries: tuple[bytes, ...]) -> np.ndarray:
+    sizes = np.zeros(len(passages))
     for dictionary in map(zstandard.ZstdCompressionDict, dictionaries):
         compressor = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False)
-        sizes += [len(compressor.compress(text)) for text in texts]
+        sizes += [len(compressor.compress(passage)) for passage in passages]
     return sizes / len(dictionaries)
 
 
 def _passages(texts: DataFrame, count: int) -> list[bytes]:
     """Up to ``count`` passages, drawn from anywhere in the texts."""
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}"), 0)
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_LENGTH}}}"), 0)
     drawn = texts.select(F.explode(cut).alias("passage")).orderBy(F.xxhash64(F.lit(1), "passage")).limit(count)
     return [row.passage.encode() for row in drawn.collect()]
 
@@ -119,7 +125,7 @@ def _build(sides: list[list[bytes]], count: int, size: int) -> Dictionaries:
     shares = [[passages[start::count] for start in range(count)] for passages in sides]
 
     def trained(passages: list[bytes]) -> bytes:
-        return zstandard.train_dictionary(size, passages, k=64, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, passages, k=256, d=6, level=_LEVEL).as_bytes()
 
     try:
         return Dictionaries(*(tuple(map(trained, side)) for side in shares))
