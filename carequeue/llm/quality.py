@@ -11,6 +11,7 @@ dictionary, and its advantage would fade with its length.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ _LEVEL = 3
 _PASSAGE_LENGTH = 1024
 # A dictionary is chosen from passages of about this many times its size.
 _PASSAGES_PER_KILOBYTE = 8
+# Zstandard refuses to train on very few passages, so those are repeated up to this number.
+_LEAST_PASSAGES = 12
 # Texts count as this much longer than they are, because a byte more or less says little about a very short one.
 _SMOOTHING_BYTES = 64
 
@@ -121,16 +124,17 @@ def _passages(texts: DataFrame, count: int) -> list[bytes]:
 
 
 def _build(sides: list[list[bytes]], count: int, size: int) -> Dictionaries:
-    """Train the dictionaries. If a side has too little text for that, all are plain passages, to stay comparable."""
-    shares = [[passages[start::count] for start in range(count)] for passages in sides]
+    """Train the dictionaries. If a side has next to no text, all are blank, and no text has any advantage."""
 
-    def trained(passages: list[bytes]) -> bytes:
-        return zstandard.train_dictionary(size, passages, k=256, d=6, level=_LEVEL).as_bytes()
+    def trained(passages: list[bytes]) -> tuple[bytes, ...]:
+        enough = list(islice(cycle(passages), max(len(passages), count * _LEAST_PASSAGES)))
+        shares = (enough[start::count] for start in range(count))
+        return tuple(zstandard.train_dictionary(size, share, k=256, d=6, level=_LEVEL).as_bytes() for share in shares)
 
     try:
-        return Dictionaries(*(tuple(map(trained, side)) for side in shares))
+        return Dictionaries(*map(trained, sides))
     except zstandard.ZstdError:
-        return Dictionaries(*(tuple(b"".join(passages)[:size] for passages in side) for side in shares))
+        return Dictionaries((b"",), (b"",))
 
 
 def _calibrate(terms: np.ndarray, labels: np.ndarray, totals: np.ndarray) -> tuple[float, float, float]:
