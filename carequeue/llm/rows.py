@@ -43,7 +43,9 @@ def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
 def sample_ids(rows: DataFrame, id_column: str, size: int, seed: int = 0) -> DataFrame:
     """Up to ``size`` distinct ids, drawn by their hash so that neither row order nor retries matter."""
     ids = rows.select(id_column).dropna().distinct()
-    return ids.orderBy(F.xxhash64(F.lit(seed), id_column), id_column).limit(size)
+    # Only lots low enough to have a real chance go to the one task that picks the lowest, however many ids there are.
+    lot, with_a_chance = F.xxhash64(F.lit(seed), id_column), (2 * size + 100) / max(1, ids.count())
+    return ids.filter(lot / 2.0**64 + 0.5 <= with_a_chance).orderBy(lot, id_column).limit(size)
 
 
 def texts_of_sample(documents: DataFrame, sample: DataFrame, id_column: str, text_column: str) -> DataFrame:
