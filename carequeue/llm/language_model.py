@@ -8,6 +8,12 @@ is
 
 where the last factor is the word's add-one share of the corpus counts of its symbol. Those counts are a table that
 grows with the corpus. Only a head of bounded size is broadcast, and the other words get their counts by a join.
+
+Texts are encoded once, and both training and scoring read that form::
+
+    vocabulary = count_vocabulary(documents)
+    encoded = vocabulary.encode(documents)
+    scores = train_language_model(vocabulary, encoded).score(encoded)
 """
 
 from __future__ import annotations
@@ -15,8 +21,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +34,11 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import named, or_zero
 from carequeue.llm.recurrent import END, Architecture, Network
 from carequeue.llm.rows import store
-from carequeue.llm.tasks import map_texts, offsets_of
-from carequeue.llm.words import Words, hash_strings, split_words
+from carequeue.llm.tasks import map_texts, offsets_of, with_text_measure
+from carequeue.llm.words import Words, as_bytes, hash_strings, split_words
 
 _SYMBOL = np.dtype("<u2")
+_ENCODED = "symbols binary, n_tokens long, n_known long, log_counts double, log_shares double, tail array<string>"
 _LETTERS_OF_GROUP = 3
 _LONGEST_HEAD_WORD_BYTES = 64
 # Where the training phases begin and end, as shares of the documents. The weights are averaged after each. Early ones
@@ -72,9 +79,13 @@ class Lexicon:
     def smoothed_frequencies(self) -> np.ndarray:
         return np.maximum(self.frequencies + 1, self.shared_totals)
 
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        return {word: rank for rank, word in enumerate(as_bytes(self.head))}
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each word, and its count if it belongs to the head."""
-        ranks = pc.index_in(words, self.head).fill_null(len(self.head)).to_numpy()
+        ranks = np.fromiter(map(self._ranks.get, as_bytes(words), repeat(len(self.head))), np.int64, len(words))
         symbols = self.group_symbols[_groups(words, len(self.group_symbols))]
         own = ranks < len(self.word_symbols)
         symbols[own] = self.word_symbols[ranks[own]]
@@ -82,81 +93,89 @@ class Lexicon:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A trained network, with the ``word`` and ``count`` of the whole training vocabulary."""
+class Vocabulary:
+    """The ``word`` and ``count`` of all training words, and the part of that which every task gets."""
 
-    vocabulary: DataFrame
+    counts: DataFrame
     lexicon: Broadcast[Lexicon]
+    architecture: Architecture
+
+    def encode(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """Store every row's whole text, under its ``doc_id``, in the form that training and scoring read.
+
+        A null or empty text is just its end. Repeated rows and rows without an id are encoded like any other, and
+        further columns are ignored.
+        """
+        lexicon, lot = self.lexicon, F.pmod(F.xxhash64(id_column, text_column), F.lit(_LOTS))
+        texts = documents.select(*named(doc_id=id_column, lot=lot, text=text_column))
+        schema = f"doc_id {texts.dtypes[0][1]}, lot long, {_ENCODED}"
+        encoded = map_texts(texts, lambda batch: _encode(batch, lexicon.value), schema)
+        return store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    vocabulary: Vocabulary
     network: Network
 
-    def score(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Score every row's whole text, however long it is.
+    def score(self, encoded: DataFrame) -> DataFrame:
+        """Score every encoded text, however long it is.
 
-        Returns the id, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (the log10
-        probability under add-one word counts alone) and ``score`` (that under the model). A null or empty text is just
-        its end. Repeated rows and rows without an id are scored like any other, and further columns are ignored.
+        Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (the
+        log10 probability under add-one word counts alone) and ``score`` (that under the model).
         """
-        lexicon, network = self.lexicon, self.network
-        id_type = documents.schema[id_column].dataType.simpleString()
-        scored = map_texts(
-            documents.select(*named(id=id_column, text=text_column)),
-            lambda batch: _score_by_head(batch, lexicon.value, network),
-            f"id {id_type}, n_tokens long, n_known long, log_counts double, score double, tail array<string>",
-        )
-        scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "head-scores")
+        lexicon = self.vocabulary.lexicon.value
         tails = (
-            scored.select("row", F.explode("tail").alias("word"))
-            .join(self.vocabulary, "word")
+            encoded.select("row", F.explode("tail").alias("word"))
+            .join(self.vocabulary.counts, "word")
             .groupBy("row")
             .agg(*named(tail_known=F.count("*"), tail_logs=F.sum(F.log10(F.col("count") + 1))))
         )
-        tokens = lexicon.value.tokens
-        log_total = math.log10(tokens + lexicon.value.distinct_tokens + 1)
+        scored = with_text_measure(encoded, "of_symbols", "symbols", partial(_score_symbols, network=self.network))
+        log_total = math.log10(lexicon.tokens + lexicon.distinct_tokens + 1)
         return scored.join(tails, "row", "left").select(
-            F.col("id").alias(id_column),
+            "doc_id",
             "n_tokens",
             (F.col("n_known") + or_zero("tail_known")).alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
+            F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
             (F.col("log_counts") + or_zero("tail_logs") - F.col("n_tokens") * log_total).alias("base_score"),
-            (F.col("score") + or_zero("tail_logs")).alias("score"),
+            (F.col("of_symbols") + F.col("log_shares") + or_zero("tail_logs")).alias("score"),
         )
 
 
-def train_language_model(
+def count_vocabulary(
     documents: DataFrame,
     architecture: Architecture = Architecture(),
-    learning_rate: float = 0.02,
     head_words: int = 1 << 18,
-    shard_tokens: int = 1 << 21,
-    id_column: str = "doc_id",
     text_column: str = "text",
-) -> LanguageModel:
-    """Count every token of every document, and train the network on each of them once.
-
-    The documents are dealt by a hash into shards of about ``shard_tokens``, each of which trains a copy of the network,
-    and the copies are averaged. The model thus depends neither on the layout of the input nor on retries.
-    ``head_words`` bounds how many counts are broadcast. A null text is empty, a repeated row counts each time, and a
-    model of no documents finds all symbols equally likely.
-    """
+) -> Vocabulary:
+    """Count every token of every row, a null text being empty. ``head_words`` bounds how many counts are broadcast."""
     if not 2 <= architecture.symbols <= 1 << 16:
         raise ValueError("a network has from 2 to 65,536 symbols")
-    texts = documents.select(*named(lot=F.pmod(F.xxhash64(id_column, text_column), F.lit(_LOTS)), text=text_column))
-    groups = architecture.symbols // 2
-    counts = map_texts(texts.select("text"), partial(_count_words, groups=groups), "word string, group int, count long")
-    vocabulary = store(counts.groupBy("word", "group").agg(F.sum("count").alias("count")), "vocabulary")
-    lexicon = documents.sparkSession.sparkContext.broadcast(
-        _lexicon(vocabulary, texts.count(), architecture.symbols, groups, head_words)
-    )
-    encoded = map_texts(texts, lambda batch: _encode(batch, lexicon.value), "lot long, symbols binary")
-    encoded = store(encoded, "symbols")
+    texts, groups = documents.select(*named(text=text_column)), architecture.symbols // 2
+    counts = map_texts(texts, partial(_count_words, groups=groups), "word string, group int, count long")
+    counts = store(counts.groupBy("word", "group").agg(F.sum("count").alias("count")), "vocabulary")
+    lexicon = _lexicon(counts, texts.count(), architecture.symbols, groups, head_words)
+    return Vocabulary(counts.drop("group"), documents.sparkSession.sparkContext.broadcast(lexicon), architecture)
 
-    network = Network.untrained(architecture, lexicon.value.smoothed_frequencies)
-    for phase, (start, end) in enumerate(pairwise(_PHASES)):
-        part = encoded.filter((F.col("lot") >= int(start * _LOTS)) & (F.col("lot") < int(end * _LOTS)))
-        tokens = max(1.0, lexicon.value.tokens * (end - start))
-        rate = learning_rate * (1 - phase / (len(_PHASES) - 1))
-        network = _train_and_average(network, part, tokens, math.ceil(tokens / shard_tokens), rate)
-    return LanguageModel(vocabulary.select("word", "count"), lexicon, network)
+
+def train_language_model(
+    vocabulary: Vocabulary, encoded: DataFrame, learning_rate: float = 0.02, shard_tokens: int = 1 << 21
+) -> LanguageModel:
+    """Train the network once on every token of the encoded texts.
+
+    They are dealt by a hash into shards of about ``shard_tokens``, each of which trains a copy of the network, and the
+    copies are averaged. The model thus depends neither on the layout of the input nor on retries. A repeated row counts
+    each time, and a model of no texts finds all symbols equally likely.
+    """
+    network = Network.untrained(vocabulary.architecture, vocabulary.lexicon.value.smoothed_frequencies)
+    phases = [F.col("lot").between(int(start * _LOTS), int(end * _LOTS) - 1) for start, end in pairwise(_PHASES)]
+    sizes = encoded.agg(*(F.sum(F.when(phase, F.col("n_tokens"))) for phase in phases)).first()
+    for number, (phase, tokens) in enumerate(zip(phases, sizes)):
+        if tokens:
+            rate, shards = learning_rate * (1 - number / len(phases)), math.ceil(tokens / shard_tokens)
+            network = _train_and_average(network, encoded.filter(phase).select("lot", "symbols"), tokens, shards, rate)
+    return LanguageModel(vocabulary, network)
 
 
 def _groups(words: pa.Array, groups: int) -> np.ndarray:
@@ -170,9 +189,22 @@ def _count_words(batch: pa.RecordBatch, groups: int) -> pa.RecordBatch:
     return pa.record_batch({"word": words.distinct, "group": _groups(words.distinct, groups), "count": counts})
 
 
+def _head(counts: DataFrame, size: int) -> pa.Table:
+    """The words that reach the lowest count which at most ``size`` of them reach, in descending order.
+
+    The limit is read from a histogram, so that no task has to merge the leading words of all the others. Counts that
+    add up to n take fewer than sqrt(2n) + 1 distinct values.
+    """
+    short = counts.filter(F.octet_length("word") <= _LONGEST_HEAD_WORD_BYTES)
+    histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size)
+    so_far = accumulate(row.words for row in histogram)
+    reached = [count for (count, _), words in zip(histogram, so_far) if words <= size]
+    head = short.filter(F.col("count") >= F.lit(min(reached, default=None)))
+    return head.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _lexicon(vocabulary: DataFrame, documents: int, symbols: int, groups: int, head_words: int) -> Lexicon:
-    short = vocabulary.filter(F.octet_length("word") <= _LONGEST_HEAD_WORD_BYTES)
-    head = short.orderBy(F.desc("count"), "word").limit(head_words).toArrow()
+    head = _head(vocabulary, head_words)
     own = head.slice(0, symbols - groups - 1)
     own_counts, own_groups = own["count"].to_numpy(), own["group"].to_numpy()
 
@@ -201,13 +233,6 @@ def _sequence(words: Words, symbols: np.ndarray) -> np.ndarray:
     return sequence
 
 
-def _encode(batch: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
-    words = split_words(batch["text"])
-    sequence = _sequence(words, lexicon.look_up(words.distinct)[0])
-    encoded = [sequence[start:end].tobytes() for start, end in pairwise(offsets_of(words.counts + 1))]
-    return pa.record_batch({"lot": batch["lot"], "symbols": pa.array(encoded, pa.binary())})
-
-
 def _train_and_average(network: Network, encoded: DataFrame, tokens: float, shards: int, rate: float) -> Network:
     """Train a copy on each shard, and average the copies by their shares of about ``tokens`` tokens."""
 
@@ -225,25 +250,32 @@ def _train_and_average(network: Network, encoded: DataFrame, tokens: float, shar
     return Network(network.architecture, (sums[:-1] / sums[-1]).astype(np.float32)) if len(sums) else network
 
 
-def _score_by_head(batch: pa.RecordBatch, lexicon: Lexicon, network: Network) -> pa.RecordBatch:
-    """Score texts as if all words outside the head were unseen, and list those words as each text's ``tail``."""
+def _score_symbols(encoded: pa.Array, network: Network) -> np.ndarray:
+    return network.log_likelihoods(np.frombuffer(b"".join(encoded.to_pylist()), _SYMBOL))
+
+
+def _encode(batch: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
+    """Each text's symbols, and sums over its words as if those outside the head, its ``tail``, were all unseen."""
     words = split_words(batch["text"])
     symbols, counts = lexicon.look_up(words.distinct)
     log_counts, totals, ends = np.log10(counts + 1), lexicon.shared_totals[symbols], lexicon.frequencies[END]
     log_shares = np.where(totals > 0, log_counts - np.log10(np.maximum(totals, 1)), 0)
     in_tail = (counts == 0)[words.codes]
     tail_sizes = np.bincount(words.rows[in_tail], minlength=len(batch))
+    sequence, bounds = _sequence(words, symbols), pairwise(offsets_of(words.counts + 1))
 
     def summed(of_words: np.ndarray) -> np.ndarray:
         return np.bincount(words.rows, of_words[words.codes], len(batch))
 
     return pa.record_batch(
         {
-            "id": batch["id"],
+            "doc_id": batch["doc_id"],
+            "lot": batch["lot"],
+            "symbols": pa.array([sequence[start:end].tobytes() for start, end in bounds], pa.binary()),
             "n_tokens": words.counts + 1,
             "n_known": words.counts - tail_sizes + (ends > 0),
             "log_counts": summed(log_counts) + np.log10(ends + 1),
-            "score": summed(log_shares) + network.log_likelihoods(_sequence(words, symbols)),
+            "log_shares": summed(log_shares),
             "tail": pa.ListArray.from_arrays(offsets_of(tail_sizes), words.distinct.take(words.codes[in_tail])),
         }
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import named, or_zero
 from carequeue.llm.chat import format_reply_trees, masked_texts, parse_turns
 from carequeue.llm.jaccard import JaccardRule, jaccard_components
-from carequeue.llm.language_model import train_language_model
+from carequeue.llm.language_model import count_vocabulary, train_language_model
 from carequeue.llm.license_templates import BASE_TEMPLATES
 from carequeue.llm.licenses import scan_licenses
 from carequeue.llm.mixing import draw_copies, fit_rates, tempered_weights, train_domain_classifier
@@ -42,7 +42,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a recurrent model of six sevenths of them."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
-    scores = train_language_model(documents.filter(~held_out)).score(documents)
+    vocabulary = count_vocabulary(documents.filter(~held_out))
+    encoded = vocabulary.encode(documents)
+    scores = train_language_model(vocabulary, encoded.filter(~held_out)).score(encoded)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

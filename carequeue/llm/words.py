@@ -36,7 +36,10 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), rows, np.bincount(rows, minlength=len(texts)))
 
 
+def as_bytes(strings: pa.Array) -> np.ndarray:
+    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
