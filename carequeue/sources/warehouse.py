@@ -93,11 +93,17 @@ class Warehouse:
         records = self.table("master_file").select(*named(**{key: "record_id"}, **columns))
         return rows.join(self.broadcast_if_small("master_file", records), key, "left")
 
+    def code_names(self) -> DataFrame:
+        """One ``name`` for each ``code_set`` and ``code``: the least, should a source list a code under several."""
+        codes = self.table("code_name").dropna()
+        return codes.groupBy("code_set", "code").agg(F.min("name").alias("name"))
+
     def decode(self, rows: DataFrame, **codes: str | tuple[str, str]) -> DataFrame:
         """Add the names of codes, or null for a null or unknown code.
 
         Each keyword is a new column's name. Its value is the column that holds the code, or that column and the code
-        set if their names differ. Short code sets become map lookups in the plan; the others are joined.
+        set if their names differ. Short code sets become map lookups in the plan; the others are joined. Both read
+        ``code_names``, so neither ever multiplies a row.
         """
         inline = {}
         for output, source in codes.items():
@@ -105,7 +111,7 @@ class Warehouse:
             if self._code_sets is not None and len(self._code_sets[code_set]) <= _LONGEST_INLINE_SET:
                 inline[output] = _name_in(self._code_sets[code_set], code)
             else:
-                names = self.table("code_name").filter(F.col("code_set") == code_set)
+                names = self.code_names().filter(F.col("code_set") == code_set)
                 names = names.select(*named(**{code: "code", output: "name"}))
                 rows = rows.drop(output).join(self.broadcast_if_small("code_name", names), code, "left")
         return rows.withColumns(inline)
@@ -114,13 +120,12 @@ class Warehouse:
     def _code_sets(self) -> Mapping[str, dict[int, str]] | None:
         """The names by code set and code, or None if the code table is too large to hold here."""
         most = INLINE_CODES.of(self.spark)
-        entries = self.table("code_name").take(most + 1)
+        entries = self.code_names().take(most + 1)
         if len(entries) > most:
             return None
         code_sets = defaultdict(dict)
         for code_set, code, name in entries:
-            if name is not None:
-                code_sets[code_set][code] = name
+            code_sets[code_set][code] = name
         return code_sets
 
 
