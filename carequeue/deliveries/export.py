@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carequeue.plans.worklist import referral_worklist
 from carequeue.settings import DEFAULTS, Settings
-from carequeue.sources.export import export, read_export
+from carequeue.sources.export import deliver, read_export
 from carequeue.sources.scratch import scratch_path
 from carequeue.sources.warehouse import Source
 
@@ -18,8 +18,7 @@ def export_worklist(
     output: str | None = None,
     file_format: str = "csv",
 ) -> DataFrame:
-    """Write the sorted worklist to the new folder ``output``, and return it as its consumer will read it."""
+    """Deliver the sorted worklist to the place ``output``, and return it as its consumer will read it."""
     worklist = referral_worklist(spark, source, settings)
-    output = output or f"{scratch_path(spark, 'export')}/worklist"
-    export(worklist, output, file_format)
-    return read_export(spark, output, worklist.schema, file_format)
+    delivered = deliver(worklist, output or scratch_path(spark, "export"), file_format)
+    return read_export(spark, delivered, worklist.schema, file_format)

@@ -54,6 +54,8 @@ INLINE_CODES = Limit("spark.carequeue.inlineCodes", 5_000)
 GROUP_ROWS = Limit("spark.carequeue.groupRows", 100_000)
 # The most rows that one row is compared with directly. Larger groups go through an index.
 DIRECT_PARTNERS = Limit("spark.carequeue.directPartners", 64)
+# About the most rows of one key, from either side, that one task pairs up.
+TILE_ROWS = Limit("spark.carequeue.tileRows", 512)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

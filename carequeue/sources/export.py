@@ -7,6 +7,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from carequeue.sources.folders import Folder, Versions
+
 FORMATS = ("parquet", "orc", "json", "csv")
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -34,6 +36,28 @@ def export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(path)
 
 
+def deliver(rows: DataFrame, place: str, file_format: str = "parquet") -> str:
+    """Export rows as the next delivery at a fixed place, and return the folder that holds them.
+
+    The delivery becomes the current one only once it is complete, so a failed one can simply be repeated. Its consumer
+    finds the ``subfolder`` in the last file of ``<place>/_versions``.
+    """
+    folder = Folder(rows.sparkSession, place)
+    versions, subfolder = Versions(folder), f"delivery-{uuid4().hex}"
+    before = versions.latest()
+    export(rows, folder / subfolder, file_format)
+    versions.publish(before, subfolder=subfolder, format=file_format)
+    return folder / subfolder
+
+
+def current_delivery(spark: SparkSession, place: str) -> str:
+    """The folder of the latest complete delivery at a place."""
+    folder = Folder(spark, place)
+    if subfolder := Versions(folder).latest().get("subfolder"):
+        return folder / subfolder
+    raise FileNotFoundError(f"nothing has been delivered to {place}")
+
+
 def csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader for the CSV dialect that ``export`` writes."""
     # Spark reads any field that equals nullValue as null, even a quoted one. A marker that no file holds leaves only

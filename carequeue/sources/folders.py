@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from contextlib import closing
-from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The subfolders that this process has made, by the folder that holds them.
+_made_by_process: dict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
-    """A folder for Spark's data and small JSON records. It removes only subfolders that this very object made."""
+    """A folder for Spark's data and small JSON records. It removes only subfolders that this very process made."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -34,8 +36,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self / name)))
 
-    def state(self, name: str) -> tuple[int, int, int]:
-        """The bytes, number of files and time of last change of a file or subfolder."""
+    def state(self, name: str) -> tuple[int, int, int] | None:
+        """The bytes, number of files and time of last change of a file or subfolder, if it exists."""
+        if not self.exists(name):
+            return None
         path = self._hadoop_path(self / name)
         content = self._files.getContentSummary(path)
         return content.getLength(), content.getFileCount(), self._files.getFileStatus(path).getModificationTime()
@@ -44,18 +48,6 @@ class Folder:
         with closing(self._files.open(self._hadoop_path(self / name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
-    def beginning(self, file: str, size: int) -> bytes:
-        """The first bytes of the file with the given URI, after any decompression that its name calls for."""
-        path = self._hadoop_path(unquote(file))
-        codec = self._codecs.getCodec(path)
-        stream = self._files.open(path)
-        with closing(codec.createInputStream(stream) if codec else stream) as content:
-            return bytes(content.readNBytes(size))
-
-    @cached_property
-    def _codecs(self) -> Any:
-        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._files.getConf())
-
     def write_json(self, name: str, content: Any) -> None:
         """Add a file that readers see whole or not at all. An existing file is never replaced."""
         draft = self._hadoop_path(self / f"{name}.{uuid4().hex}.draft")
@@ -70,12 +62,41 @@ class Folder:
         path = self._hadoop_path(self / name)
         self._files.mkdirs(path)
         self._made.add(name)
+        _made_by_process[self.path].add(name)
         if until_exit:
             self._files.deleteOnExit(path)
         return name
 
-    def remove_own(self, keep: frozenset[str] = frozenset()) -> None:
-        """Remove the subfolders that ``make_subfolder`` made, except those to ``keep``."""
-        for name in self._made - keep:
+    def remove_own(self, keep: frozenset[str] = frozenset(), of_any_object: bool = False) -> None:
+        """Remove the subfolders that ``make_subfolder`` of this object made, except those to ``keep``.
+
+        With ``of_any_object``, so are those that other objects of this process made in the same folder.
+        """
+        for name in (_made_by_process[self.path] if of_any_object else self._made) - keep:
             self._files.delete(self._hadoop_path(self / name), True)
+            _made_by_process[self.path].discard(name)
         self._made &= keep
+
+
+class Versions:
+    """Numbered records in a folder, of which the latest counts. Of two writers of one number, the second fails."""
+
+    _SUBFOLDER = "_versions"
+
+    def __init__(self, folder: Folder, **blank: Any) -> None:
+        self._folder = folder
+        records = (name.removesuffix(".json") for name in folder.names(self._SUBFOLDER) if name.endswith(".json"))
+        version = max(map(int, records), default=0)
+        self._record = folder.read_json(self._name(version)) if version else {"version": 0, **blank}
+
+    def latest(self) -> dict[str, Any]:
+        while self._folder.exists(following := self._name(self._record["version"] + 1)):
+            self._record = self._folder.read_json(following)
+        return self._record
+
+    def publish(self, before: dict[str, Any], /, **content: Any) -> None:
+        version = before["version"] + 1
+        self._folder.write_json(self._name(version), {"version": version, **content})
+
+    def _name(self, version: int) -> str:
+        return f"{self._SUBFOLDER}/{version:010d}.json"

@@ -18,6 +18,9 @@ class StageStore:
 
     Every stage carries the ``stamp`` of the run that made it. A run that is started again with the same folder and
     stamp takes over its finished stages; a stage with any other stamp is stale, and a half-written one is never seen.
+
+    The data of a replaced or dropped stage is removed if this process wrote it, in whichever attempt. What another
+    process wrote is never removed, but is logged for the site's retention job.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, stamp: Mapping[str, str] | None = None) -> None:
@@ -33,7 +36,9 @@ class StageStore:
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows under a name, replacing whatever had that name, and return them as stored."""
-        return _as_view(name, self.table(name).replace(rows, **self._stamp))
+        stored = _as_view(name, self.table(name).replace(rows, **self._stamp))
+        self._free(name)
+        return stored
 
     def ensure(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage of this run, which is built and stored unless the run has already finished it."""
@@ -43,12 +48,16 @@ class StageStore:
         return self.put(name, build())
 
     def drop_all(self) -> None:
-        """Drop every stage that this run has used, and log any files that stopped runs have left beside them."""
+        """Drop every stage that this run has used."""
         for name, table in self._tables.items():
             self.spark.catalog.dropTempView(name)
             table.drop()
-            for path in table.leftovers():
-                log.warning("%s was left by a stopped run and can be removed", path)
+            self._free(name)
+
+    def _free(self, name: str) -> None:
+        self.table(name).tidy(of_any_object=True)
+        for path in self.table(name).leftovers():
+            log.warning("%s was left by another process and can be removed", path)
 
 
 def _as_view(name: str, rows: DataFrame) -> DataFrame:

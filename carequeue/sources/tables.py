@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carequeue.functions.columns import ColumnOrName, column
-from carequeue.sources.folders import Folder
-
-_VERSIONS = "_versions"
+from carequeue.operators.key_ranges import in_key_order
+from carequeue.sources.folders import Folder, Versions
 
 Record = dict[str, Any]
 
@@ -28,25 +27,23 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        records = (name.removesuffix(".json") for name in self._folder.names(_VERSIONS) if name.endswith(".json"))
-        version = max(map(int, records), default=0)
-        self._record = self._folder.read_json(_record_name(version)) if version else _record(0, None, {}, {})
+        self._versions = Versions(self._folder, parts={}, notes={}, schema=None)
 
     @property
     def notes(self) -> dict[str, Any]:
-        return self._latest()["notes"]
+        return self._versions.latest()["notes"]
 
     @property
     def partitions(self) -> list[str]:
         """The values, as text, of the partitions that hold rows."""
-        return list(self._latest()["parts"])
+        return list(self._versions.latest()["parts"])
 
     def exists(self) -> bool:
-        return self._latest()["schema"] is not None
+        return self._versions.latest()["schema"] is not None
 
     def read(self, *partitions: object) -> DataFrame:
         """The table as it stands, or only the given partitions. Later changes don't reach the returned rows."""
-        record = self._latest()
+        record = self._versions.latest()
         if record["schema"] is None:
             raise FileNotFoundError(f"no table is stored in {self._folder.path}")
         wanted = set(map(str, partitions)) or record["parts"]
@@ -55,7 +52,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        before = self._latest()
+        before = self._versions.latest()
         self._publish(before, rows.schema, {"all": self._write(rows)}, notes)
         return self.read()
 
@@ -64,50 +61,43 @@ class StoredTable:
 
         A value for which ``rows`` holds nothing ends up empty.
         """
-        before = self._latest()
+        before = self._versions.latest()
         part = self._write(rows.withColumn("partition", column(by)), "partition")
         replaced, prefix = set(map(str, values)), "partition="
         kept = {value: path for value, path in before["parts"].items() if value not in replaced}
         written = {name.removeprefix(prefix): f"{part}/{name}" for name in self._folder.names(part) if prefix in name}
         self._publish(before, rows.schema, {**kept, **written}, {**before["notes"], **notes})
 
+    def replace_with_partition(self, rows: DataFrame, value: object, replaced: Iterable[str], **notes: Any) -> None:
+        """Store rows, in their order, as the partition ``value``, which takes the place of the ``replaced`` ones."""
+        before = self._versions.latest()
+        kept = {name: path for name, path in before["parts"].items() if name not in set(replaced)}
+        self._publish(before, rows.schema, {**kept, str(value): self._write(rows)}, {**before["notes"], **notes})
+
     def drop(self) -> None:
-        self._publish(self._latest(), None, {}, {})
-        self.tidy()
+        """End the table, and remove all of its files that this process wrote."""
+        self._publish(self._versions.latest(), None, {}, {})
+        self.tidy(of_any_object=True)
 
-    def tidy(self) -> None:
-        """Remove the files that this object wrote and that the table no longer uses."""
-        self._folder.remove_own(keep=self._subfolders_in_use())
+    def tidy(self, of_any_object: bool = False) -> None:
+        """Remove the files that this object, or any object of this process, wrote and that the table no longer uses."""
+        self._folder.remove_own(self._subfolders_in_use(), of_any_object)
 
     def leftovers(self) -> list[str]:
-        """Folders that the table no longer uses. Those of earlier runs are left to the site's retention job."""
+        """Folders that the table no longer uses. Those of other processes are left to the site's retention job."""
         unused = set(self._folder.names()) - self._subfolders_in_use()
         return [self._folder / name for name in sorted(unused) if name.startswith("rows-")]
 
     def _subfolders_in_use(self) -> frozenset[str]:
-        return frozenset(path.partition("/")[0] for path in self._latest()["parts"].values())
+        return frozenset(path.partition("/")[0] for path in self._versions.latest()["parts"].values())
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         part = self._folder.make_subfolder("rows")
         rows.write.mode("append").partitionBy(*partition_by).parquet(self._folder / part)
         return part
 
-    def _latest(self) -> Record:
-        while self._folder.exists(following := _record_name(self._record["version"] + 1)):
-            self._record = self._folder.read_json(following)
-        return self._record
-
     def _publish(self, before: Record, schema: StructType | None, parts: dict[str, str], notes: Record) -> None:
-        version = before["version"] + 1
-        self._folder.write_json(_record_name(version), _record(version, schema, parts, notes))
-
-
-def _record_name(version: int) -> str:
-    return f"{_VERSIONS}/{version:010d}.json"
-
-
-def _record(version: int, schema: StructType | None, parts: dict[str, str], notes: Record) -> Record:
-    return {"version": version, "parts": parts, "notes": notes, "schema": schema and schema.jsonValue()}
+        self._versions.publish(before, parts=parts, notes=notes, schema=schema and schema.jsonValue())
 
 
 class MergedTable:
@@ -116,14 +106,21 @@ class MergedTable:
     ``combine`` reduces rows to one per key and must give the same result however the rows are batched. A batch is
     stored beside the earlier ones and combined with them on reading. To keep reading cheap, every ``fan_in`` batches
     are rewritten as one, every ``fan_in`` of those again, and so on, so a row is only ever rewritten a few times.
+    With ``ordered_by``, rows are stored in the order of that key, so that a few of its values can be read cheaply.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
+        ordered_by: str | None = None,
     ) -> None:
         self.stored = StoredTable(spark, path)
         self._combine = combine
         self._fan_in = fan_in
+        self._ordered_by = ordered_by
 
     def merge(self, batch: DataFrame, /, **notes: Any) -> None:
         """Merge a batch that holds at most one row per key."""
@@ -134,7 +131,15 @@ class MergedTable:
             # Tidying before a rewrite, not after it, lets readers of the present version finish.
             self.stored.tidy()
             batch = self._combine(self.stored.read(*absorbed).unionByName(batch))
-        self.stored.replace_partitions(batch, F.lit(number), absorbed, merges=number, **notes)
+        self._write(batch, number, absorbed, notes)
+
+    def start_afresh(self, rows: DataFrame, /, **notes: Any) -> None:
+        """Make ``rows`` all that the table holds."""
+        self._write(rows, 0, self.stored.partitions, notes)
+
+    def _write(self, rows: DataFrame, number: int, replaced: list[str], notes: Record) -> None:
+        rows = in_key_order(rows, self._ordered_by) if self._ordered_by else rows
+        self.stored.replace_with_partition(rows, number, replaced, merges=number, **notes)
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table, or the keys that ``only`` picks from it before any rows are combined."""

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from carequeue import build_session
-from carequeue.session import BROADCAST_BYTES, DIRECT_PARTNERS, GROUP_ROWS, INLINE_CODES
+from carequeue.session import BROADCAST_BYTES, DIRECT_PARTNERS, GROUP_ROWS, INLINE_CODES, TILE_ROWS
+from carequeue.sources import folders
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
@@ -35,7 +37,8 @@ def spark(tmp_path_factory) -> SparkSession:
 def cramped(spark) -> SparkSession:
     """A session whose limits are so low that small tables take the plans meant for huge and skewed ones."""
     session = spark.newSession()
-    for limit, value in {BROADCAST_BYTES: 0, INLINE_CODES: 0, GROUP_ROWS: 12, DIRECT_PARTNERS: 4}.items():
+    limits = {BROADCAST_BYTES: 0, INLINE_CODES: 0, GROUP_ROWS: 12, DIRECT_PARTNERS: 4, TILE_ROWS: 2}
+    for limit, value in limits.items():
         session.conf.set(limit.key, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
@@ -56,6 +59,12 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def as_new_process(monkeypatch) -> Callable[[], None]:
+    """Call it to make the library forget which folders it has made, as a restart would."""
+    return lambda: monkeypatch.setattr(folders, "_made_by_process", defaultdict(set))
+
+
 @pytest.fixture(scope="module")
 def pool() -> Iterator[ThreadPoolExecutor]:
     """For running several small jobs at a time, since each mostly waits for Spark to plan it."""

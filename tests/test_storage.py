@@ -58,9 +58,11 @@ def test_partitions_are_replaced_even_by_nothing(spark, tmp_path):
     assert (ids(table.read()), ids(table.read(1)), ids(table.read(2))) == ([0, 3, 6, 10], [10], [])
 
 
-def test_dropping_removes_only_what_the_same_object_wrote(spark, tmp_path):
+def test_dropping_removes_only_what_the_same_process_wrote(spark, tmp_path, as_new_process):
     (tmp_path / "notes.txt").write_text("not the table's")
     earlier = StoredTable(spark, str(tmp_path)).replace(spark.range(2))
+    as_new_process()
+    StoredTable(spark, str(tmp_path)).replace(spark.range(4))
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(3))
     table.drop()
@@ -95,6 +97,7 @@ def test_a_stage_is_taken_over_only_under_the_same_stamp(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         stage("Tuesday", failing_halfway(spark))
     assert stage("Tuesday", spark.range(3)) == ids(spark.table("numbers")) == [0, 1, 2]
+    assert len({file.parent for file in tmp_path.glob("numbers/rows-*/*.parquet")}) == 1
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
