@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from carequeue.functions.columns import named
+from carequeue.functions.columns import holds, named
 from carequeue.operators.filters import all_of
 from carequeue.sources.export import csv_reader
 from carequeue.sources.flat import declared_columns, list_fields
-from carequeue.sources.folders import Folder
 from carequeue.sources.schemas import SCHEMAS, TEXT, SourceError, missing_columns, raise_on
 from carequeue.sources.tables import StoredTable
 from carequeue.sources.warehouse import Warehouse
 
 _LONGEST_HEADER = 64 * 1024
-_HEADERS_AT_ONCE = 16
+_FILES_NAMED = 5
+
+# How a line that begins with a record can end: between fields, or within a quoted one.
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_FIELD = f'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
+_ENDS_OUTSIDE, _ENDS_INSIDE = (rf"\A(?:{_FIELD},)*+{last}\z" for last in (rf"{_FIELD}\r?", _OPEN_FIELD))
 
 
 @dataclass(frozen=True)
@@ -40,25 +42,46 @@ class _Header:
     line_end: str
 
 
-def _files_by_header(spark: SparkSession, table: str, dump: str) -> dict[_Header, list[str]]:
-    """Read the first line of every file, and fail if any lacks a column, before a single record is parsed."""
-    folder, files = Folder(spark, dump), spark.read.text(dump).inputFiles()
-    if not files:
-        raise SourceError(f"there are no files in {dump}")
+def _lines(spark: SparkSession, dump: str) -> DataFrame:
+    """Every ``line`` of every ``file``. They are in order by ``block`` and ``number``."""
+    place = named(file="_metadata.file_path", block="_metadata.file_block_start", line="value")
+    return spark.read.text(dump, lineSep="\n").select(*place, F.monotonically_increasing_id().alias("number"))
 
-    def header(file: str) -> _Header:
-        line = folder.beginning(file, _LONGEST_HEADER).partition(b"\n")[0].decode("utf-8-sig", errors="replace")
-        return _Header(tuple(next(csv.reader([line]))), "\r\n" if line.endswith("\r") else "\n")
 
-    grouped = defaultdict(list)
-    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        for file, found in zip(files, pool.map(header, files)):
-            grouped[found].append(unquote(file))
-    for found, (example, *_) in grouped.items():
-        raise_on([f"{complaint} in {example}" for complaint in missing_columns(table, found.columns)])
+def _files_by_header(lines: DataFrame, table: str) -> dict[_Header, list[str]]:
+    """Group the files by their first lines, and fail if any lacks a column, before a single record is parsed."""
+    line = F.when(F.octet_length("line") <= _LONGEST_HEADER, F.col("line"))
+    firsts = lines.filter(F.col("block") == 0).groupBy("file").agg(F.min_by(line, "number").alias("first"))
+    grouped: dict[_Header, list[str]] = {}
+    for first, files in firsts.groupBy("first").agg(F.sort_array(F.collect_list("file"))).collect():
+        if first is None:
+            raise SourceError(f"the header of {unquote(files[0])} is longer than {_LONGEST_HEADER} bytes")
+        header = _Header(tuple(next(csv.reader([first]))), "\r\n" if first.endswith("\r") else "\n")
+        raise_on([f"{complaint} in {unquote(files[0])}" for complaint in missing_columns(table, header.columns)])
+        grouped.setdefault(header, []).extend(map(unquote, files))
     return grouped
 
 
+def _check_quoting(lines: DataFrame) -> None:
+    """Fail if a quoted field is never closed, or is closed in mid-field. It would swallow the records that follow."""
+
+    def ends_inside(line: Column) -> Column:
+        return F.when(line.rlike(_ENDS_OUTSIDE), False).when(line.rlike(_ENDS_INSIDE), True)
+
+    # Whether a line enters or leaves a quoted field if it begins outside or inside one; null if it cannot begin there.
+    enters, leaves = ends_inside(F.col("line")), ~ends_inside(F.concat(F.lit('"'), "line"))
+    # An odd number of quotes suggests a turn. Where each line begins follows from that, and must then bear it out.
+    is_odd = F.regexp_count("line", F.lit('"')) % 2 == 1
+    turns = named(enters=enters, leaves=leaves, turned=F.when(leaves.isNull(), enters).otherwise(is_odd))
+    quoted = lines.filter(F.col("line").contains('"')).select("file", "block", "number", *turns)
+    earlier = Window.partitionBy("file").orderBy("block", "number").rowsBetween(Window.unboundedPreceding, -1)
+    turned = F.col("turned")
+    really_turned = F.when(F.count_if(turned).over(earlier) % 2 == 1, F.col("leaves")).otherwise(F.col("enters"))
+    files = quoted.withColumn("fits", holds(really_turned == turned)).groupBy("file")
+    broken = files.agg((F.bool_and("fits") & (F.count_if(turned) % 2 == 0)).alias("sound")).filter(~F.col("sound"))
+    raise_on([f"{unquote(row.file)} has a stray quote" for row in broken.orderBy("file").take(_FILES_NAMED)])
+
+
 def _read_records(spark: SparkSession, table: str, header: _Header, files: list[str]) -> DataFrame:
     """The declared columns of every record, with ``source_file`` and ``raw_record`` filled if it doesn't fit them."""
     lists = list_fields(SCHEMAS[table])
@@ -77,11 +100,15 @@ def load_csv_dump(spark: SparkSession, table: str, dump: str, output: str) -> Lo
     """Load the files at ``dump`` into the stored table at ``output``, replacing an earlier load.
 
     Each file may have its own order of columns, and further ones are skipped. A record with a field that doesn't fit
-    its type is set aside whole. The files are parsed once, and loaded and rejected records are published together, so
-    they always add up to the dump. Records may hold line breaks, which makes each file one task: a large dump should
-    come as many files.
+    its type is set aside whole. Loaded and rejected records are published together, and add up to the dump. A file with
+    a stray quote stops the load instead, because nobody can tell where its records end. Records may hold line breaks,
+    which makes each file one task: a large dump should come as many files.
     """
-    layouts = _files_by_header(spark, table, dump).items()
+    lines = _lines(spark, dump)
+    layouts = _files_by_header(lines, table).items()
+    if not layouts:
+        raise SourceError(f"there are no files with a header in {dump}")
+    _check_quoting(lines)
     rows = reduce(DataFrame.unionByName, (_read_records(spark, table, header, files) for header, files in layouts))
     outcome = F.when(F.col("raw_record").isNull(), "loaded").otherwise("rejected")
     StoredTable(spark, output).replace_partitions(rows, outcome, ["loaded", "rejected"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -14,7 +15,7 @@ from carequeue.deliveries.export import export_worklist
 from carequeue.plans import layouts
 from carequeue.plans.screening import referral_screening
 from carequeue.sources.csv_dumps import load_csv_dump, open_loads, read_load
-from carequeue.sources.export import FORMATS, export, read_export
+from carequeue.sources.export import FORMATS, current_delivery, deliver, export, read_export
 from carequeue.sources.flat import flatten
 from carequeue.sources.schemas import SourceError
 from carequeue.sources.validation import check_layout, source_validation
@@ -54,6 +55,15 @@ def test_further_appointment_columns_are_passed_on_and_profiled(spark, awkward):
     assert source_validation(spark, wider).filter("column_name = 'room no.'").first().null_count == 0
 
 
+@pytest.mark.parametrize("further_codes", [0, 100, 6000])
+def test_a_repeated_code_has_one_name_however_large_the_code_table(either, tmp_path, further_codes):
+    names = [(1, "Open"), (1, "Closed"), (1, None), (1, "Closed"), *((code + 2, "x") for code in range(further_codes))]
+    tables = {"code_name": [dict(code_set="status", code=code, name=name) for code, name in [*names, (None, "y")]]}
+    db = Warehouse.from_folder(either, write_tables(tmp_path, tables))
+    decoded = db.decode(frame(either, "status int", [(1,), (None,)]), name="status")
+    assert_same_rows(decoded.collect(), [(1, "Closed"), (None, None)])
+
+
 def test_a_job_fails_at_once_on_a_missing_column(spark, awkward):
     db = Warehouse.from_folder(spark, awkward)
     with pytest.raises(SourceError, match="referral.close_date is missing"):
@@ -102,10 +112,21 @@ def test_an_export_loses_nothing_and_is_not_written_over(spark, tmp_path, file_f
         export(written, f"{tmp_path}/out", file_format)
 
 
+def test_a_delivery_becomes_the_current_one_only_when_it_is_complete(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        current_delivery(spark, str(tmp_path))
+    first = deliver(spark.range(1), str(tmp_path))
+    with pytest.raises(Exception, match="stop"):
+        deliver(spark.range(1).select(F.raise_error("stop").cast("long")), str(tmp_path))
+    assert current_delivery(spark, str(tmp_path)) == first
+    deliver(spark.range(2), str(tmp_path))
+    assert [spark.read.parquet(path).count() for path in (first, current_delivery(spark, str(tmp_path)))] == [1, 2]
+
+
 def test_other_programs_can_read_the_worklist_in_its_order(spark, awkward, tmp_path):
     count = export_worklist(spark, awkward, output=f"{tmp_path}/out").count()
     rows = []
-    for path in sorted(tmp_path.glob("out/*.csv")):
+    for path in sorted(Path(current_delivery(spark, f"{tmp_path}/out")).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     accounts = [int(row["account_number"] or -1) for row in rows]
@@ -138,6 +159,32 @@ def test_unreadable_records_are_set_aside_with_their_text(spark, tmp_path, line_
     assert all(row.source_file.endswith("only.csv") for row in rejected)
 
 
+@pytest.mark.parametrize("later", ["Y", '""', '"a, b"', '"urgent'])
+def test_a_stray_quote_stops_the_load_and_names_its_file(spark, tmp_path, later):
+    # The second record is corrupted on purpose. A later quote must not hide that.
+    flags = {1: '"urgent', 50: later}
+    lines = ["pat_enc_csn_id,dx_id,primary_dx_yn", *(f"{number},1,{flags.get(number, 'Y')}" for number in range(100))]
+    folder = dump(tmp_path / "dump", sound="\n".join(lines[:2]), stray="\n".join(lines))
+    with pytest.raises(SourceError, match="^[^;]*stray.csv has a stray quote$"):
+        load_csv_dump(spark, "pat_enc_dx", folder, f"{tmp_path}/out")
+
+
+def test_sound_quoting_passes_even_where_files_are_checked_in_several_blocks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    rows = [(number, 1, text) for number, text in enumerate([*HARD_TEXTS, '\n"\n', ',"\n",', '"\n""\n"'])]
+    export(frame(session, "pat_enc_csn_id long, dx_id long, primary_dx_yn string", rows), f"{tmp_path}/dump", "csv")
+    (tmp_path / "dump/inches.csv").write_text('pat_enc_csn_id,dx_id,primary_dx_yn\n98,1,5" needle\n99,1,"a"\n')
+    load = load_csv_dump(session, "pat_enc_dx", f"{tmp_path}/dump", f"{tmp_path}/out")
+    assert_same_rows(load.loaded.collect(), [*rows, (98, 1, '5" needle'), (99, 1, "a")])
+
+
+def test_an_overlong_header_is_reported(spark, tmp_path):
+    folder = dump(tmp_path / "dump", wide=f"pat_enc_csn_id,dx_id,primary_dx_yn,{'x' * 70_000}\n")
+    with pytest.raises(SourceError, match="header of .*wide.csv is longer"):
+        load_csv_dump(spark, "pat_enc_dx", folder, f"{tmp_path}/out")
+
+
 def test_files_may_differ_in_column_order_line_ends_and_compression(spark, tmp_path):
     windows = '\ufeffdx_id,pat_enc_csn_id,"primary_dx_yn"\r\n2,1,"a\r\nb\nc\rd"\r\n'
     folder = dump(tmp_path / "a dump", windows=windows)
