@@ -12,6 +12,7 @@ from carequeue.operators.filters import all_of
 from carequeue.operators.graphs import connected_components, edges_by_shared_key, with_component
 from carequeue.operators.joins import join_summary, key_set
 from carequeue.operators.similarity import near_texts
+from carequeue.operators.tiles import join_in_tiles
 from carequeue.plans.coverage import recent_spans
 from carequeue.plans.unscheduled import PAIR, unscheduled_pairs
 from carequeue.settings import DEFAULTS, Settings
@@ -92,10 +93,13 @@ def similar_patient_records(spark: SparkSession, source: Source) -> DataFrame:
 
     repeated = people.groupBy("birth_day", "name").count().filter(F.col("count") > 1)
     same_names = repeated.select("birth_day", *named(text_a="name", text_b="name", distance=F.lit(0)))
-    pairs = near_texts(people, "birth_day", "name").unionByName(same_names)
-    for side in ("a", "b"):
-        names = {"pat_id": f"id_{side}", "name": f"text_{side}", "zip": f"zip_{side}"}
-        pairs = pairs.join(people.withColumnsRenamed(names), ["birth_day", f"text_{side}"])
+    names = near_texts(people, "birth_day", "name").unionByName(same_names)
+    ones, others = (
+        people.withColumnsRenamed({"pat_id": f"id_{side}", "name": f"text_{side}", "zip": f"zip_{side}"})
+        for side in ("a", "b")
+    )
+    seeking = materialize(names.join(ones, ["birth_day", "text_a"]), "patients-with-near-names")
+    pairs = join_in_tiles(seeking, others, ["birth_day", "text_b"])
     return pairs.filter((F.col("distance") > 0) | (F.col("id_a") < F.col("id_b"))).select(
         *named(
             pat_id_a=F.least("id_a", "id_b"),

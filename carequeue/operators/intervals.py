@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import named
 from carequeue.functions.dates import days_between
 from carequeue.operators.joins import join_summary, key_set, span_contains
+from carequeue.operators.tiles import join_in_tiles
+from carequeue.sources.scratch import materialize
 
 
 def length_in_days() -> Column:
@@ -52,10 +54,10 @@ def overlaps(spans: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """
     starts = spans.select(*keys, *named(_start="first_day", _end="last_day", _label=label))
     contained = span_contains("first_day", "last_day", "_start")
-    stops = join_summary(spans, key_set(starts, *keys, "_start"), keys, where=contained)
+    stops = materialize(join_summary(spans, key_set(starts, *keys, "_start"), keys, where=contained), "span-stops")
     found_once = (F.col("first_day") < F.col("_start")) | (F.col(label) < F.col("_label"))
     return (
-        stops.join(starts, [*keys, "_start"])
+        join_in_tiles(stops, starts, [*keys, "_start"])
         .filter(found_once)
         .select(
             *keys,

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import ColumnOrName, column
+from carequeue.session import TILE_ROWS, shuffle_partitions
+from carequeue.sources.scratch import materialize
 
 TILE_PAIR = ("low_tile", "high_tile")
 
@@ -25,3 +29,27 @@ def in_tile_pairs(rows: DataFrame, tile: str, tiles: str, leading: str | None =
     paired = rows.withColumn("_partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     low, high = TILE_PAIR
     return paired.withColumns({low: F.least(tile, "_partner"), high: F.greatest(tile, "_partner")}).drop("_partner")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice, so they should be stored.
+
+    Adaptive execution splits a join by the size of its inputs, and so misses a few thousand rows that make millions of
+    pairs. Here the rows of such a key are cut into tiles, and each tile of one side meets each of the other on its own.
+    """
+    sides, size = {"_left": left, "_right": right}, TILE_ROWS.of(left.sparkSession)
+    tagged = DataFrame.unionByName(*(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()))
+    tiles = {f"{side}_tiles": F.ceil(F.count_if(F.col("_side") == side) / size) for side in sides}
+    counted = tagged.groupBy(*keys).agg(*(count.alias(name) for name, count in tiles.items()))
+    crowded = materialize(counted.filter(F.col("_left_tiles") * F.col("_right_tiles") > 1), "crowded-keys")
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+
+    def spread(own: str, other: str) -> DataFrame:
+        rows = sides[own].join(crowded, list(keys), "left").fillna(1, list(tiles))
+        own_tile = tile_of(F.struct(*sides[own].columns), f"{own}_tiles").alias(own)
+        other_tiles = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(other)
+        placed = rows.select(*sides[own].columns, own_tile, other_tiles)
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *keys, *sides)
+
+    return spread("_left", "_right").join(spread("_right", "_left"), [*keys, *sides]).drop(*sides)

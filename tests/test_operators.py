@@ -12,15 +12,18 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from carequeue.linkage.patients import similar_patient_records
 from carequeue.operators.graphs import connected_components, page_rank, trace_roots
 from carequeue.operators.intervals import aggregate_in_force, merge_spans, overlaps
 from carequeue.operators.joins import join_summary, restrict_to, unmatched_or_null
+from carequeue.operators.key_ranges import key_ranges, rows_of_keys
 from carequeue.operators.ranking import number_rows, rank_by_count, with_previous
 from carequeue.operators.sampling import stratified_sample
 from carequeue.operators.similarity import near_texts
 from carequeue.operators.summaries import distribution, rollup_levels
+from carequeue.operators.tiles import join_in_tiles
 from tests.brute_force import edit_distance, exact_page_rank
-from tests.building import frame
+from tests.building import at, frame, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -197,3 +200,31 @@ def test_page_rank_with_sinks_and_unreached_nodes(spark, chance):
     edges = {(chance.randrange(25), chance.randrange(5, 40)): chance.choice([1, 1, 50]) for _ in range(90)}
     rows = frame(spark, "source bigint, target bigint, weight bigint", [(*edge, edges[edge]) for edge in edges])
     assert {row.node: row.score for row in page_rank(rows).collect()} == pytest.approx(exact_page_rank(edges), rel=1e-3)
+
+
+def test_key_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark, chance):
+    keys = [-(2**63), 2**63 - 1, None, *(chance.randrange(-(2**62), 2**62) for _ in range(300))]
+    ranges = key_ranges(frame(spark, "k long", zip(keys)), "k")
+    assert len(ranges) == 64 and ranges[0] == (keys[0], keys[0]) and ranges[-1] == (keys[1], keys[1])
+    stored = frame(spark, "k long", zip([*keys, 5]))
+    assert_same_rows(rows_of_keys(stored, frame(spark, "k long", zip(keys)), "k").collect(), zip(set(keys) - {None}))
+    assert rows_of_keys(stored, frame(spark, "k long", [(None,)]), "k").collect() == []
+
+
+def test_a_join_in_tiles_is_a_plain_join(either, chance):
+    left, right = ([(chance.choice([None, 1, 1, 1, 2, n]), n % 9) for n in range(size)] for size in (40, 25))
+    joined = join_in_tiles(frame(either, "k int, a int", left), frame(either, "k int, b int", right), ["k"])
+    assert_same_rows(joined.collect(), [(k, a, b) for k, a in left for key, b in right if k == key is not None])
+
+
+def test_the_pairs_of_one_large_group_are_all_made_and_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    # A made-up placeholder for unidentified people.
+    unknown = dict(pat_first_name="Jane", pat_last_name="Doe", birth_date=at("1900-01-01"))
+    tables = write_tables(tmp_path, {"patient": [dict(pat_id=number, **unknown) for number in range(2000)]})
+    policies = [(1, number, date(2024, 1, 1), date(2024, 2, 1)) for number in range(2000)]
+    spans = frame(session, "k int, label int, first_day date, last_day date", policies)
+    for pairs in (similar_patient_records(session, tables), overlaps(spans, ["k"], "label")):
+        by_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(by_task) == 1_999_000 and len(by_task) > 4 and max(by_task) < 800_000
