@@ -44,9 +44,13 @@ def key_set(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*keys).filter(all_of(F.col(key).isNotNull() for key in keys)).distinct()
 
 
-def restrict_to(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """Keep the rows whose key occurs in ``others``, however often it occurs there."""
-    return join_summary(rows, key_set(others, *keys), keys, "left_semi")
+def restrict_to(rows: DataFrame, others: DataFrame, *keys: str, unique: bool = False) -> DataFrame:
+    """Keep the rows whose key occurs in ``others``, however often it occurs there.
+
+    If the key is ``unique`` in ``rows``, no partition can need splitting, which saves a shuffle.
+    """
+    wanted = key_set(others, *keys)
+    return rows.join(wanted, list(keys), "left_semi") if unique else join_summary(rows, wanted, keys, "left_semi")
 
 
 def with_blank_children(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

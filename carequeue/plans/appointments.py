@@ -99,9 +99,10 @@ def referral_waits(db: Warehouse) -> DataFrame:
 
 
 def awaiting_scheduling(db: Warehouse, referrals: DataFrame) -> DataFrame:
-    """Keep the referrals that have no appointment row or an undated one. A row's status doesn't matter."""
-    settled = booking_summary(db.table("sched_appt")).filter("all_dated")
-    return referrals.join(settled, "referral_id", "left_anti")
+    """Keep the referrals that have no appointment row, or ``has_undated`` one. A row's status doesn't matter."""
+    summary = booking_summary(db.table("sched_appt")).select("referral_id", "all_dated")
+    waiting = referrals.join(summary, "referral_id", "left").filter(~holds("all_dated"))
+    return waiting.withColumn("has_undated", F.col("all_dated").isNotNull()).drop("all_dated")
 
 
 def named_appointments(db: Warehouse) -> DataFrame:
@@ -112,12 +113,25 @@ def named_appointments(db: Warehouse) -> DataFrame:
     )
 
 
-def with_undated_appointments(rows: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Keep the rows whose referral awaits scheduling, once for each of its undated ``named_appointments`` if any."""
-    shown = appointments.select(
+def _as_shown(appointments: DataFrame) -> DataFrame:
+    return appointments.select(
         "referral_id", "appointment_status", *named(appointment_id="pat_enc_csn_id", appointment_date="contact_date")
     )
-    return unmatched_or_null(rows, shown, "referral_id", "appointment_date")
+
+
+def with_undated_appointments(rows: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Keep the rows whose referral awaits scheduling, once for each of its undated ``named_appointments`` if any."""
+    return unmatched_or_null(rows, _as_shown(appointments), "referral_id", "appointment_date")
+
+
+def with_requests(db: Warehouse, waiting: DataFrame) -> DataFrame:
+    """Stored referrals that are ``awaiting_scheduling``, once for each of their distinct undated appointments if any.
+
+    Unlike a left join, this can be split among tasks where one referral has very many of them.
+    """
+    requests = _as_shown(named_appointments(db).filter(F.col("contact_date").isNull())).distinct()
+    requested = waiting.filter("has_undated").join(requests, "referral_id")
+    return requested.unionByName(waiting.filter(~F.col("has_undated")), allowMissingColumns=True)
 
 
 def appointment_rows(db: Warehouse, cohort: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ def describe_referral(db: Warehouse, rows: DataFrame) -> DataFrame:
 
 def cohort_referral_ids(db: Warehouse, settings: Settings) -> DataFrame:
     """The referrals of the cohort, each once: the eligible ones that have an order link."""
-    return restrict_to(eligible_referrals(db, settings).select("referral_id"), records.order_links(db), "referral_id")
+    eligible = eligible_referrals(db, settings).select("referral_id")
+    return restrict_to(eligible, records.order_links(db), "referral_id", unique=True)
 
 
 def cohort_order_ids(db: Warehouse, settings: Settings) -> DataFrame:
@@ -111,7 +112,7 @@ def cohort_coverage_ids(db: Warehouse, settings: Settings) -> DataFrame:
 
 def cohort_rows(db: Warehouse, settings: Settings) -> DataFrame:
     """One row for each order link and first coverage of an eligible referral, with the patient's details."""
-    rows = open_referrals(db, settings).join(records.first_coverages(db), "referral_id")
+    rows = records.with_first_coverages(db, open_referrals(db, settings))
     rows = rows.join(db.table("coverage"), "coverage_id", "left").join(records.order_links(db), "referral_id")
     rows = db.master(with_living_patient(db, settings, rows), "payor_id", primary_payor="name")
     return describe_referral(db, describe_patient(db, settings, rows)).selectExpr(*layouts.REFERRAL_COHORT)

@@ -10,7 +10,6 @@ from carequeue.operators.filters import open_or_recent
 from carequeue.operators.joins import join_summary, restrict_to, span_contains
 from carequeue.operators.ranking import first_per_key, number_rows
 from carequeue.plans import layouts, records
-from carequeue.plans.screening import open_referrals
 from carequeue.settings import Settings
 from carequeue.sources.scratch import materialize
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
@@ -84,12 +83,12 @@ def describe_insurance(db: Warehouse, rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(names)
 
 
-def referral_policies(db: Warehouse, settings: Settings) -> DataFrame:
-    """The span and policy of each first coverage that the patient of an open referral is on, by ``referral_id``.
+def referral_policies(db: Warehouse, settings: Settings, referrals: DataFrame) -> DataFrame:
+    """The span and policy of each first coverage that the patient of one of the referrals is on, by ``referral_id``.
 
     All of a referral's coverages without such a span share one row of nulls, so they cannot multiply its orders.
     """
-    linked = open_referrals(db, settings).join(records.first_coverage_links(db), "referral_id")
+    linked = referrals.join(records.first_coverage_links(db), "referral_id")
     spans = first_spans(db, settings).withColumn("spanned_coverage_id", F.col("coverage_id"))
     found = join_summary(linked, spans, MEMBERSHIP, "left")
     found = found.select("referral_id", "span_start", "span_end", *named(coverage_id="spanned_coverage_id"))

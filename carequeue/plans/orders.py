@@ -93,6 +93,6 @@ def order_rows(db: Warehouse, settings: Settings) -> DataFrame:
     """The orders in scope with all their details; only the cohort's if the settings say so."""
     orders = orders_in_scope(db, settings)
     if settings.referred_orders_only:
-        orders = restrict_to(orders, cohort_order_ids(db, settings), "order_id")
+        orders = restrict_to(orders, cohort_order_ids(db, settings), "order_id", unique=True)
     rows = orders.join(records.encounters(db), "encounter_csn_id", "left")
     return describe_order(db, settings, rows).selectExpr(*layouts.SCOPED_ORDERS)

@@ -33,4 +33,4 @@ def newest_codes(db: Warehouse) -> DataFrame:
 
 def procedure_code_rows(db: Warehouse, orders: DataFrame) -> DataFrame:
     """The newest version of each procedure whose ``procedure_id`` occurs in ``orders``."""
-    return restrict_to(newest_codes(db), orders, "procedure_id")
+    return restrict_to(newest_codes(db), orders, "procedure_id", unique=True)

@@ -74,6 +74,6 @@ def first_coverage_links(db: Warehouse) -> DataFrame:
     return links.select("referral_id", F.col("cvg_id").alias("coverage_id"))
 
 
-def first_coverages(db: Warehouse) -> DataFrame:
-    """``first_coverage_links``, with a null ``coverage_id`` for each referral that has none."""
-    return with_blank_children(first_coverage_links(db), referrals(db), "referral_id")
+def with_first_coverages(db: Warehouse, chosen: DataFrame) -> DataFrame:
+    """The chosen referrals, once for each of their ``first_coverage_links`` or else with a null ``coverage_id``."""
+    return chosen.join(with_blank_children(first_coverage_links(db), chosen, "referral_id"), "referral_id")

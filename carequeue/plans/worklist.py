@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.dates import day
-from carequeue.operators.joins import join_summary
 from carequeue.plans import layouts, records
-from carequeue.plans.appointments import named_appointments, with_undated_appointments
+from carequeue.plans.appointments import awaiting_scheduling, with_requests
 from carequeue.plans.cohort import describe_patient, describe_referral
 from carequeue.plans.coverage import insurance_on_order_date, referral_policies
 from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
@@ -23,6 +22,7 @@ from carequeue.plans.procedures import newest_codes
 from carequeue.plans.screening import open_referrals, orders_in_scope, with_living_patient
 from carequeue.plans.unscheduled import order_age
 from carequeue.settings import DEFAULTS, Settings
+from carequeue.sources.scratch import materialize
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
 # Consumers expect the first two. The others let the sort divide the rows of a single account or patient among tasks.
@@ -45,13 +45,14 @@ def to_worklist_layout(rows: DataFrame, settings: Settings, columns: Sequence[st
 def listed_records(db: Warehouse, settings: Settings) -> DataFrame:
     """The worklist's rows while they hold only source columns, in no order and some of them repeated.
 
-    These are all joins between large tables. The wide patient table comes last, so that the other shuffles carry
-    little but ids and codes.
+    The referrals that await scheduling are found first and stored, so that orders and insurance are looked up for those
+    alone. The wide patient table comes last, so that the other shuffles carry little but ids and codes.
     """
-    rows = with_undated_appointments(open_referrals(db, settings), named_appointments(db))
+    waiting = materialize(awaiting_scheduling(db, open_referrals(db, settings)), "waiting-referrals")
     rows = (
-        join_summary(records.linked_pairs(db), rows, ["referral_id"])
-        .join(referral_policies(db, settings), "referral_id", "left")
+        records.linked_pairs(db)
+        .join(with_requests(db, waiting), "referral_id")
+        .join(referral_policies(db, settings, waiting), "referral_id", "left")
         .join(orders_in_scope(db, settings), "order_id")
     )
     rows = with_encounter_diagnoses(db, rows, flagged_primary(db, settings))

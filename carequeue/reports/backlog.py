@@ -17,6 +17,7 @@ from carequeue.plans.appointments import referrals_with_bookings
 from carequeue.plans.coverage import insurance_on_order_date, referral_policies
 from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
 from carequeue.plans.orders import with_ordering_site
+from carequeue.plans.screening import open_referrals
 from carequeue.plans.unscheduled import unscheduled_pairs
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.scratch import materialize
@@ -85,7 +86,8 @@ def backlog_by_payor(spark: SparkSession, source: Source, settings: Settings = D
     An order that is shown with two insurers counts under each, so the shares can add up to more than 1.
     """
     db = open_warehouse(spark, source)
-    rows = unscheduled_pairs(db, settings).join(referral_policies(db, settings), "referral_id", "left")
+    policies = referral_policies(db, settings, open_referrals(db, settings))
+    rows = unscheduled_pairs(db, settings).join(policies, "referral_id", "left")
     rows = insurance_on_order_date(db, rows)
     rows = db.decode(rows, financial_class="fin_class_c").withColumnRenamed("insurance_1_payor_name", "payor_name")
 

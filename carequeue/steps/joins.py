@@ -59,7 +59,7 @@ def referrals_with_first_lines(spark: SparkSession, source: Source) -> DataFrame
     """Give each referral the coverages and its patient's races that are on line 1, or null even if line 2 is filled."""
     db = open_warehouse(spark, source)
     races = records.patients(db).select("patient_id", F.explode(primary_race_codes()).alias("patient_race_c"))
-    referrals = records.referrals(db).join(records.first_coverages(db), "referral_id")
+    referrals = records.with_first_coverages(db, records.referrals(db))
     return referrals.join(races, "patient_id", "left").select("referral_id", "coverage_id", "patient_race_c")
 
 
@@ -102,14 +102,14 @@ def policies_with_plan_contact(spark: SparkSession, source: Source) -> DataFrame
 def encounters_with_orders_in_scope(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each encounter at which an order in scope was placed, once however many there were."""
     db = open_warehouse(spark, source)
-    encounters = restrict_to(records.encounters(db), orders_in_scope(db, settings), "encounter_csn_id")
+    encounters = restrict_to(records.encounters(db), orders_in_scope(db, settings), "encounter_csn_id", unique=True)
     return encounters.select("encounter_csn_id", "account_number", "encounter_contact_date")
 
 
 def orders_of_the_cohort(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each order in scope that an eligible referral links to, once however many do."""
     db = open_warehouse(spark, source)
-    orders = restrict_to(orders_in_scope(db, settings), cohort_order_ids(db, settings), "order_id")
+    orders = restrict_to(orders_in_scope(db, settings), cohort_order_ids(db, settings), "order_id", unique=True)
     return orders.select("order_id", "procedure_id", "order_date")
 
 

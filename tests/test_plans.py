@@ -6,7 +6,12 @@ import re
 
 import pytest
 
+from carequeue import Warehouse
 from carequeue.jobs import all_jobs
+from carequeue.plans.appointments import awaiting_scheduling
+from carequeue.plans.cohort import cohort_rows
+from carequeue.plans.screening import open_referrals
+from carequeue.settings import DEFAULTS
 from tests.comparing import data_folder
 
 
@@ -19,11 +24,16 @@ def large(spark):
 
 
 def plan(session, job: str) -> str:
-    return all_jobs()[job](session, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    return plan_of(all_jobs()[job](session, data_folder("sf0.001")))
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def scans(text: str) -> list[tuple[str, str]]:
-    return [(re.search(r"(\w+)\.parquet", line)[1], line) for line in text.splitlines() if "FileScan" in line]
+    """The scans of source tables, each with its table."""
+    return [(table[1], line) for line in text.splitlines() if (table := re.search(r"FileScan.*/(\w+)\.parquet", line))]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +46,24 @@ def test_the_worklist_reads_the_wide_tables_once(worklist):
     assert [tables.count(table) for table in ("order_proc", "patient", "pat_enc", "pat_enc_dx", "coverage")] == [1] * 5
 
 
+def test_the_worklist_finds_the_waiting_referrals_once(large, worklist):
+    db = Warehouse.from_folder(large, data_folder("sf0.001"))
+    stored_first = plan_of(awaiting_scheduling(db, open_referrals(db, DEFAULTS)))
+    assert [table for table, _ in scans(stored_first)] == ["referral", "sched_appt"]
+    assert "referral" not in dict(scans(worklist)) and "IsNull(contact_date)" in dict(scans(worklist))["sched_appt"]
+    assert (stored_first + worklist).count(" Exchange ") <= 27
+
+
+def test_the_cohort_reads_only_screened_referrals(large):
+    cohort = cohort_rows(Warehouse.from_folder(large, data_folder("sf0.001")), DEFAULTS)
+    lines = [line for table, line in scans(plan_of(cohort)) if table == "referral"]
+    assert lines and all("GreaterThanOrEqual(entry_date" in line for line in lines)
+
+
+def test_a_semi_join_on_a_unique_key_shuffles_each_side_once(large):
+    assert plan(large, "encounters_with_orders_in_scope").count(" Exchange ") == 2
+
+
 def test_the_worklist_shuffles_nothing_after_rows_are_described(worklist):
     last_shuffle = worklist.index(" Exchange ")
     assert worklist[last_shuffle:].startswith(" Exchange rangepartitioning")
