@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.columns import holds, named
 from carequeue.functions.dates import hours, whole_units_between
+from carequeue.operators.key_ranges import near_keys
 from carequeue.plans.appointments import booked_at
-from carequeue.streaming.live import AppendSink, LiveTable, UpsertSink
+from carequeue.streaming.live import AppendSink, LiveTable, UpsertSink, claim_folder
 
 
 def _bookings(appointments: DataFrame) -> DataFrame:
@@ -30,16 +31,17 @@ def _timely_bookings(entries: DataFrame, bookings: DataFrame, within_hours: int)
 def live_bookings(referrals: DataFrame, appointments: DataFrame, folder: str, within_hours: int = 720) -> LiveTable:
     """Each booking made soon after its referral's entry, announced once, whichever of the two arrives first.
 
-    The stream's state lets each booking through once. Arrivals are then kept in a narrow table, and a batch is joined
-    to that: its bookings to all referrals, and its referrals to the earlier bookings. That costs a scan per batch, but
-    a join of the two streams themselves would tie all bookings of a referral to one task for good.
+    The stream's state lets each booking through once. Arrivals are then stored by referral, and a batch reads the
+    part near its own: its bookings meet all referrals there, and its referrals the earlier bookings. A join of the two
+    streams themselves would tie all bookings of a referral to one task for good.
     """
     spark = referrals.sparkSession
-    arrivals, announced = AppendSink(spark, f"{folder}/arrivals"), AppendSink(spark, folder)
+    claim_folder(spark, folder, within_hours=within_hours)
+    arrivals, announced = AppendSink(spark, f"{folder}/arrivals", ordered_by="referral_id"), AppendSink(spark, folder)
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         arrivals.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        known = arrivals.read()
+        known = arrivals.read().filter(near_keys(batch, "referral_id"))
         of_new_bookings = _timely_bookings(known, batch, within_hours)
         of_new_referrals = _timely_bookings(batch, known.filter(F.col("batch_id") < batch_id), within_hours)
         announced.append(of_new_bookings.unionByName(of_new_referrals), batch_id)
@@ -62,6 +64,7 @@ def live_overdue_referrals(
     with in time, and reading it shows those whose deadline the ``clock`` has passed. So an alert is raised without any
     row arriving, and a timely booking withdraws it however late that booking is delivered.
     """
+    claim_folder(referrals.sparkSession, folder, within_hours=within_hours)
     deadline = F.col("entry_date") + hours(within_hours)
     facts = dict(patient_id="pat_id", department_id="refd_to_dept_id", deadline=deadline, closed_at="close_date")
     rows = referrals.select("referral_id", *named(**facts))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import named
 from carequeue.functions.dates import hours, whole_units_between
 from carequeue.operators.intervals import with_period_start
-from carequeue.operators.joins import restrict_to
-from carequeue.streaming.live import LiveTable, UpsertSink
+from carequeue.operators.key_ranges import rows_of_keys
+from carequeue.streaming.live import LiveTable, UpsertSink, claim_folder
 
 _KEY = ["patient_id", "first_entry"]
 
@@ -48,15 +48,17 @@ def live_bundles(referrals: DataFrame, folder: str, gap_hours: int = 72) -> Live
     """Each patient's runs of referrals in which one follows another within ``gap_hours``, open ones included.
 
     Spark's session windows either drop rows behind a watermark or write all sessions in every batch. Here a batch is
-    merged with the stored bundles of its own patients, so a late referral can still unite two of them.
+    merged with the stored bundles of its own patients, so a late referral can still unite two of them. Bundles are
+    stored by patient, so a batch reads only the part near its own.
     """
-    sink = UpsertSink(referrals.sparkSession, folder, _KEY)
+    claim_folder(referrals.sparkSession, folder, gap_hours=gap_hours)
+    sink = UpsertSink(referrals.sparkSession, folder, _KEY, ordered_by="patient_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         pieces = _fragments(batch, gap_hours)
         if sink.exists():
             patients = batch.select(F.col("pat_id").alias("patient_id"))
-            pieces = sink.read(lambda stored: restrict_to(stored, patients, "patient_id")).unionByName(pieces)
+            pieces = sink.read(lambda stored: rows_of_keys(stored, patients, "patient_id")).unionByName(pieces)
         pieces = with_period_start(pieces, ["patient_id"], "first_entry", "last_entry", hours(gap_hours))
 
         # Every piece's key is written. The one that opens a bundle carries it, and the others are thereby removed.

@@ -8,37 +8,59 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import named
 from carequeue.functions.dates import day
 from carequeue.operators.filters import all_of
-from carequeue.operators.joins import join_summary, restrict_to
+from carequeue.operators.joins import join_summary
+from carequeue.operators.key_ranges import in_key_order, near_keys, rows_of_keys
 from carequeue.plans.appointments import booking_summary
 from carequeue.plans.cohort import cohort_rows
 from carequeue.plans.screening import eligible_referrals, order_rules, screenable_orders
+from carequeue.plans.staged import run_stamp
 from carequeue.plans.unscheduled import LIST_COLUMNS, PAIR, with_scoped_orders
 from carequeue.settings import Settings
+from carequeue.sources.schemas import key_column
 from carequeue.sources.tables import StoredTable
 from carequeue.sources.warehouse import Warehouse
-from carequeue.streaming.live import BEFORE_FIRST_BATCH, AppendSink, LiveTable, UpsertSink
+from carequeue.streaming.live import BEFORE_FIRST_BATCH, AppendSink, LiveTable, UpsertSink, cached, claim_folder
+
+
+def _claim(db: Warehouse, settings: Settings, folder: str) -> None:
+    claim_folder(db.spark, folder, run_date=str(settings.run_date), settings=settings.fingerprint())
+
+
+def _stored_by_key(rows: DataFrame, key: str, path: str, **stamp: str) -> DataFrame:
+    """The rows as stored in the order of a key. They are written again only when their stamp has changed."""
+    table = StoredTable(rows.sparkSession, path)
+    if not table.exists() or table.notes != stamp:
+        table.replace(in_key_order(rows, key), **stamp)
+        table.tidy(of_any_object=True)
+    return table.read()
 
 
 def live_cohort(referrals: DataFrame, db: Warehouse, settings: Settings, folder: str) -> LiveTable:
     """The cohort table, to which referrals are added, screened and described, as they arrive.
 
-    The large tables are first cut down to what a batch points at, so that a small batch doesn't shuffle them whole.
+    The links, patients and coverages are stored by key once for each version of the sources, so that a batch reads
+    little more of them than it points at. A restart with other settings, the run date included, is refused.
     """
+    _claim(db, settings, folder)
     sink = AppendSink(db.spark, folder)
+    lookups = {
+        table: _stored_by_key(db.table(table), key_column(table), f"{folder}/lookups/{table}", sources=db.version)
+        for table in ("referral_link", "patient", "coverage")
+    }
 
-    def concerning(table: str, rows: DataFrame, key: str) -> DataFrame:
+    def concerning(table: str, rows: DataFrame) -> DataFrame:
         # After a rebalance Spark knows how little is left, and can broadcast it or split its joins.
-        return restrict_to(db.table(table), rows, key).hint("rebalance")
+        return rows_of_keys(lookups[table], rows, key_column(table)).hint("rebalance")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        links = concerning("referral_link", batch, "referral_id")
-        concerned = db.replacing(
-            referral=batch,
-            referral_link=links,
-            patient=concerning("patient", batch, "pat_id"),
-            coverage=concerning("coverage", links.withColumnRenamed("cvg_id", "coverage_id"), "coverage_id"),
-        )
-        sink.append(cohort_rows(concerned, settings), batch_id)
+        with cached(concerning("referral_link", batch)) as links:
+            concerned = db.replacing(
+                referral=batch,
+                referral_link=links,
+                patient=concerning("patient", batch),
+                coverage=concerning("coverage", links.withColumnRenamed("cvg_id", "coverage_id")),
+            )
+            sink.append(cohort_rows(concerned, settings), batch_id)
 
     return LiveTable(referrals, "append", add, sink.read, folder)
 
@@ -47,23 +69,36 @@ def live_unscheduled_orders(appointments: DataFrame, db: Warehouse, settings: Se
     """The list of unscheduled orders, as appointment rows arrive.
 
     It starts with every eligible, in-scope pair. A dated row takes a referral's pairs off unless it has an undated one,
-    and an undated row brings them back. The stream's state is one flag per referral.
+    and an undated row brings them back. A batch reads only the pairs near its own referrals.
+
+    Which referrals are settled is kept apart from the list. A restart with other settings or changed sources can thus
+    rebuild the list from that, without replaying the feed.
     """
-    sink, candidates = UpsertSink(db.spark, folder, PAIR), StoredTable(db.spark, f"{folder}/candidates")
-    if not sink.exists():
-        pairs = with_scoped_orders(db, settings, eligible_referrals(db, settings)).select(*LIST_COLUMNS)
-        sink.upsert(candidates.replace(pairs), BEFORE_FIRST_BATCH)
+    listed, settled = UpsertSink(db.spark, folder, PAIR), UpsertSink(db.spark, f"{folder}/settled", ["referral_id"])
+    stamp = run_stamp(db, settings)
+    pairs = with_scoped_orders(db, settings, eligible_referrals(db, settings)).select(*LIST_COLUMNS)
+    candidates = _stored_by_key(pairs, "referral_id", f"{folder}/candidates", **stamp)
+    if listed.notes.get("stamp") != stamp:
+        waiting = candidates
+        if settled.exists():
+            waiting = join_summary(candidates, settled.read(), ["referral_id"], "left_anti")
+        listed.start_afresh(waiting, settled.notes.get("batch_id", BEFORE_FIRST_BATCH), stamp=stamp)
 
     def update(referrals: DataFrame, batch_id: int) -> None:
-        pairs = join_summary(candidates.read(), referrals, ["referral_id"])
-        sink.upsert(pairs, batch_id, present="listed")
+        settled.upsert(referrals, batch_id, present="all_dated")
+        changed = join_summary(candidates.filter(near_keys(referrals, "referral_id")), referrals, ["referral_id"])
+        listed.upsert(changed.select(*LIST_COLUMNS, (~F.col("all_dated")).alias("listed")), batch_id, present="listed")
 
-    changes = booking_summary(appointments).select("referral_id", (~F.col("all_dated")).alias("listed"))
-    return LiveTable(changes, "update", update, sink.read, folder)
+    changes = booking_summary(appointments).select("referral_id", "all_dated")
+    return LiveTable(changes, "update", update, listed.read, folder)
 
 
 def live_order_volume(orders: DataFrame, db: Warehouse, settings: Settings, folder: str) -> LiveTable:
-    """The number of orders, and of those in scope, for each ordering department and day of entry."""
+    """The number of orders, and of those in scope, for each ordering department and day of entry.
+
+    A restart with other settings, the run date included, is refused.
+    """
+    _claim(db, settings, folder)
     counts = (
         screenable_orders(db.replacing(order_proc=orders), settings)
         .filter(F.col("order_inst").isNotNull())

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carequeue.operators.ranking import first_per_key
 from carequeue.session import STREAM_DEFAULTS, apply_defaults
+from carequeue.sources.folders import Folder
 from carequeue.sources.schemas import SCHEMAS
 from carequeue.sources.tables import MergedTable, StoredTable, no_rows
 
@@ -32,11 +36,30 @@ def _is_new(table: StoredTable, batch_id: int) -> bool:
     return batch_id > latest or not table.exists()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed in full and kept for as long as the block lasts."""
+    rows.persist().count()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def claim_folder(spark: SparkSession, folder: str, **choices: object) -> None:
+    """Record the choices that a live table is made with, and refuse to go on under others, which would mix the two."""
+    place, name = Folder(spark, folder), "made-with.json"
+    if not place.exists(name):
+        place.write_json(name, choices)
+    if (recorded := place.read_json(name)) != choices:
+        raise ValueError(f"the table in {folder} was made with {recorded}; keep to that or start over in a new folder")
+
+
 class AppendSink:
-    """A stored table to which each batch is added once."""
+    """A stored table to which each batch is added once. Its rows can be looked up by the key it is ``ordered_by``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = MergedTable(spark, f"{folder}/table", combine=lambda rows: rows)
+    def __init__(self, spark: SparkSession, folder: str, ordered_by: str | None = None) -> None:
+        self._table = MergedTable(spark, f"{folder}/table", lambda rows: rows, ordered_by=ordered_by)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -49,8 +72,13 @@ class AppendSink:
 class UpsertSink:
     """A stored table in which each batch, once, sets or removes the rows of the keys that it holds."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
-        self._table = MergedTable(spark, f"{folder}/table", lambda rows: first_per_key(rows, keys, [F.desc("_batch")]))
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], ordered_by: str | None = None) -> None:
+        latest = partial(first_per_key, keys=keys, order=[F.desc("_batch")])
+        self._table = MergedTable(spark, f"{folder}/table", latest, ordered_by=ordered_by)
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        return self._table.stored.notes
 
     def exists(self) -> bool:
         return self._table.stored.exists()
@@ -61,8 +89,16 @@ class UpsertSink:
     def upsert(self, rows: DataFrame, batch_id: int, present: str | None = None) -> None:
         """Set the given rows, one per key. If ``present`` names a column, keys for which it is false are removed."""
         if _is_new(self._table.stored, batch_id):
-            rows = rows.withColumnRenamed(present, "_present") if present else rows.withColumn("_present", F.lit(True))
-            self._table.merge(rows.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id=batch_id)
+            self._table.merge(self._marked(rows, batch_id, present), batch_id=batch_id)
+
+    def start_afresh(self, rows: DataFrame, batch_id: int, **notes: Any) -> None:
+        """Make ``rows`` the whole table, as it stands after the given batch."""
+        self._table.start_afresh(self._marked(rows, batch_id), batch_id=batch_id, **notes)
+
+    @staticmethod
+    def _marked(rows: DataFrame, batch_id: int, present: str | None = None) -> DataFrame:
+        rows = rows.withColumnRenamed(present, "_present") if present else rows.withColumn("_present", F.lit(True))
+        return rows.withColumn("_batch", F.lit(batch_id).cast("long"))
 
 
 @dataclass(frozen=True)
@@ -102,8 +138,5 @@ class LiveTable:
 
     def _apply_computed(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves a stream's state only as a batch is computed in full, whether or not the table needs the batch.
-        batch.persist().count()
-        try:
+        with cached(batch):
             self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()

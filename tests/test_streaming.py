@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 import time
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from carequeue import Warehouse
-from carequeue.settings import DEFAULTS
+from carequeue.plans.unscheduled import unscheduled_orders
+from carequeue.settings import DEFAULTS, Settings
+from carequeue.sources.schemas import ID, INT, SCHEMAS, TEXT
 from carequeue.sql_text import statement
 from carequeue.streaming.bookings import live_bookings, live_overdue_referrals
 from carequeue.streaming.bundles import live_bundles
@@ -196,3 +201,81 @@ def test_a_table_refuses_a_stream_that_has_lost_its_progress(session, tmp_path):
     assert sink.read().count() == 2
     with pytest.raises(RuntimeError, match="start over"):
         sink.append(session.range(1), 0)
+
+
+def test_the_list_is_rebuilt_for_a_new_run_date_without_replaying_the_feed(session, awkward, feeds, tmp_path):
+    def restarted(settings: Settings, delivery: int) -> LiveTable:
+        write_rows(tmp_path / f"sched_appt/{delivery}.parquet", "sched_appt", TABLES["sched_appt"][delivery::3])
+        return live_unscheduled_orders(feeds["sched_appt"], db, settings, f"{tmp_path}/live")
+
+    db, autumn = Warehouse.from_folder(session, awkward), replace(DEFAULTS, run_date=date(2024, 9, 30))
+    restarted(DEFAULTS, 0).catch_up()
+    stop_during_next_batch(restarted(DEFAULTS, 1), after_storing=True)
+    expected = unscheduled_orders(session, db, autumn).collect()
+    assert 0 < len(expected) < unscheduled_orders(session, db).count()
+    assert_same_rows(restarted(autumn, 2).catch_up().collect(), expected)
+
+
+def test_other_tables_refuse_changed_settings(session, empty, feeds, tmp_path):
+    db, referrals, appointments = Warehouse.from_folder(session, empty), feeds["referral"], feeds["sched_appt"]
+    builders = [
+        lambda n, folder: live_cohort(referrals, db, replace(DEFAULTS, run_date=date(2024, 7, n)), folder),
+        lambda n, folder: live_order_volume(feeds["order_proc"], db, replace(DEFAULTS, deceased_code=n), folder),
+        lambda n, folder: live_bookings(referrals, appointments, folder, within_hours=n),
+        lambda n, folder: live_overdue_referrals(referrals, appointments, folder, within_hours=n),
+        lambda n, folder: live_bundles(referrals, folder, gap_hours=n),
+    ]
+    for number, build in enumerate(builders):
+        build(1, f"{tmp_path}/{number}")
+        with pytest.raises(ValueError, match="start over"):
+            build(2, f"{tmp_path}/{number}")
+
+
+STORED_ROWS = 400_000
+
+
+@pytest.fixture(scope="module")
+def large(session, tmp_path_factory) -> str:
+    """Tables in no order of their keys, in which each referral has a patient, order and coverage of its own."""
+    folder = tmp_path_factory.mktemp("large")
+    own_id = F.col("id") * 7919 % STORED_ROWS
+    values = {"kind": "order", "proc_id": 1, "entry_date": "2024-06-01", "order_type_c": 5}
+    for table in ("referral", "referral_link", "patient", "order_proc", "coverage"):
+        chosen = {field.name: {ID: own_id, INT: 1, TEXT: "5"}.get(field.dataType) for field in SCHEMAS[table]} | values
+        columns = (F.lit(chosen[field.name]).cast(field.dataType).alias(field.name) for field in SCHEMAS[table])
+        session.range(STORED_ROWS).select(*columns).write.parquet(f"{folder}/{table}.parquet")
+    write_rows(folder / "master_file.parquet", "master_file", [dict(record_id=1, proc_cat_id="1")])
+    write_rows(folder / "code_name.parquet", "code_name", [dict(code_set="sched_status_c", code=1, name="Ready")])
+    return str(folder)
+
+
+def bytes_read_by(spark, action: Callable[[], object]) -> int:
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getGlobalStorageStatistics().get("file")
+    hadoop = spark._jsc.hadoopConfiguration()
+    # Vectored reads would go uncounted.
+    hadoop.set("parquet.hadoop.vectored.io.enabled", "false")
+    before = files.getLong("bytesRead")
+    action()
+    hadoop.unset("parquet.hadoop.vectored.io.enabled")
+    return files.getLong("bytesRead") - before
+
+
+STORES = {"cohort": "lookups/*", "unscheduled orders": "candidates", "bookings": "arrivals/table", "bundles": "table"}
+
+
+@pytest.mark.parametrize("name", STORES)
+def test_a_small_batch_reads_a_small_part_of_a_large_store(session, large, feeds, tmp_path, name):
+    if name in ("bookings", "bundles"):
+        shutil.copytree(f"{large}/referral.parquet", tmp_path / "referral/all")
+    table = LIVE_TABLES[name][0](feeds, Warehouse.from_folder(session, large), f"{tmp_path}/live")
+    before = table.catch_up().count()
+
+    made = dict(appt_made_dttm=at("2024-06-02"), contact_date=NOW)
+    write_rows(tmp_path / "sched_appt/new.parquet", "sched_appt", [dict(pat_enc_csn_id=1, referral_id=77, **made)])
+    if name != "bookings":
+        referral = dict(referral_id=77, pat_id=123_456, sched_status_c=1, entry_date=NOW)
+        write_rows(tmp_path / "referral/new.parquet", "referral", [referral])
+    stores = [session.read.parquet(str(path)) for path in tmp_path.glob(f"live/{STORES[name]}/rows-*")]
+    whole = sum(bytes_read_by(session, store.write.format("noop").mode("append").save) for store in stores)
+    assert bytes_read_by(session, table.catch_up) < whole / 4
+    assert abs(table.read().count() - before) == 1
