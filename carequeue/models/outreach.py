@@ -3,20 +3,24 @@
 The sources keep no log of outreach, only a referral's present scheduling status, and staff chose whom to contact. The
 gains are therefore differences between similar referrals that were and weren't contacted, which is a guide to the order
 of work and no proof of cause.
+
+One model gives every referral its chance of being booked, whatever its contact. A channel's *effect* in a segment of
+referrals is how much further those contacted on it exceed their chances than those who weren't contacted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import holds, named
+from carequeue.functions.columns import holds, named, or_zero
 from carequeue.functions.dates import day, days_between
 from carequeue.functions.text import text_in
 from carequeue.models import features, training
 from carequeue.models.bookings import BOOKING_DAYS, entry_features
-from carequeue.operators.joins import restrict_to
-from carequeue.operators.ranking import number_rows
+from carequeue.operators.joins import join_summary, restrict_to
+from carequeue.operators.ranking import first_per_key, number_rows
+from carequeue.operators.summaries import as_rows
 from carequeue.plans.appointments import referrals_with_bookings
 from carequeue.plans.screening import referral_rules
 from carequeue.plans.unscheduled import unscheduled_pairs
@@ -30,8 +34,13 @@ NO_CONTACT = "none"
 # The scheduling statuses that show on which channel a patient was contacted.
 CONTACT_STATUSES = {"call": ("Called 1x", "Called 2x", "Called 3x"), "sms": ("1st Txt Msg", "2nd Txt Msg")}
 
-# The categories by which the effect of a contact may differ. It may also differ by age.
+# The categories by which the effect of a contact may differ. It may also differ by age, or not at all.
 _MODERATORS = ("allows_sms", "language_c", "rfl_class_c", "rsn_for_rfl_c")
+_SEGMENT = ["moderator", "segment"]
+# Intervals reach this many standard errors to either side, which allows for the dozens of segments that are tried.
+_STANDARD_ERRORS = 3
+# The fewest referrals on each side of a comparison, below which its standard error means little.
+_LEAST_REFERRALS = 30
 
 
 def outreach_examples(db: Warehouse, settings: Settings) -> DataFrame:
@@ -56,15 +65,89 @@ def outreach_examples(db: Warehouse, settings: Settings) -> DataFrame:
     )
 
 
-def with_contact_features(examples: DataFrame) -> DataFrame:
-    """Add the features through which ``contact`` acts. All of them are absent where there was none."""
-    channel = F.nullif("contact", F.lit(NO_CONTACT))
-    effects = {
-        "channel": channel,
-        **{f"channel_{name}": F.concat(channel, F.col(f"feature_{name}").cast("string")) for name in _MODERATORS},
-        **{f"{name}_age": F.when(channel == name, F.col("feature_age")) for name in CONTACT_STATUSES},
+def _in_segments(examples: DataFrame) -> DataFrame:
+    """Each example once for every ``moderator``, with the ``segment`` that it falls into."""
+    ways = {"nothing": F.lit(""), "age": F.floor("feature_age")}
+    ways |= {name: F.col(f"feature_{name}") for name in _MODERATORS}
+    lines = ({"moderator": F.lit(name), "segment": F.concat_ws("", value)} for name, value in ways.items())
+    return examples.select("*", as_rows(*lines))
+
+
+def _with_known_contact(scored: DataFrame) -> DataFrame:
+    """The examples whose contact is known, with the ``excess`` of their outcome over their score, and a ``weight``.
+
+    A booking usually moves the status on, so few booked referrals still show their contact. Each example is weighted to
+    stand for all those with its outcome, lest the comparison select on it.
+    """
+    totals = scored.groupBy("booked").agg(F.try_divide(F.count("*"), F.count("contact")).alias("weight"))
+    known = scored.dropna(subset="contact").join(F.broadcast(totals), "booked")
+    return known.withColumn("excess", F.col("booked").cast("double") - F.col("score"))
+
+
+def _difference(treated: Column, among: Column) -> tuple[Column, Column]:
+    """As aggregates: by how much the mean excess of the ``treated`` beats that of the uncontacted, and its error."""
+
+    def mean_and_variance(chosen: Column) -> tuple[Column, Column]:
+        weight, excess = F.when(among & chosen, F.col("weight")), F.col("excess")
+        mean = F.sum(weight * excess) / F.sum(weight)
+        squares = [F.sum(weight * weight * excess**power) for power in range(3)]
+        variance = (squares[2] - 2 * mean * squares[1] + mean * mean * squares[0]) / F.sum(weight) ** 2
+        return mean, F.when(F.count(weight) >= _LEAST_REFERRALS, F.abs(variance))
+
+    (one, its_variance), (other, other_variance) = map(mean_and_variance, (treated, F.col("contact") == NO_CONTACT))
+    return one - other, F.sqrt(its_variance + other_variance)
+
+
+def learn_effects(known: DataFrame) -> DataFrame:
+    """For each ``channel`` and segment of its best moderator, the ``gain``, its bounds and the uncontacted's excess.
+
+    The examples are halved, and the effects of each half are tried on the other. The moderator that does best there is
+    kept, and its effects are shrunk by the share of them that the halves agree on.
+    """
+    treated, in_first_half = F.col("contact") == F.col("channel"), F.xxhash64("referral_id") < 0
+    effect, error = _difference(treated, F.lit(True))
+    first, second = (_difference(treated, half)[0] for half in (in_first_half, ~in_first_half))
+    unaided = F.when(~treated, F.col("weight"))
+    segments = (
+        _in_segments(known)
+        .withColumn("channel", F.explode(F.lit(list(CONTACT_STATUSES))))
+        .filter(treated | (F.col("contact") == NO_CONTACT))
+        .groupBy("channel", *_SEGMENT)
+        .agg(
+            *named(effect=effect, error=error, unaided_excess=F.sum(unaided * F.col("excess")) / F.sum(unaided)),
+            *named(agreed=F.sum("weight") * first * second, claimed=F.sum("weight") * (first**2 + second**2) / 2),
+        )
+        .dropna()
+    )
+    moderator = Window.partitionBy("channel", "moderator")
+    agreed, claimed = (F.sum(name).over(moderator) for name in ("agreed", "claimed"))
+    gain = F.greatest(F.try_divide(agreed, claimed), F.lit(0.0)) * F.col("effect")
+    tried = materialize(segments.withColumns({"merit": 2 * agreed - claimed, "gain": gain}), "segment-effects")
+    best = first_per_key(tried, ["channel"], [F.desc("merit"), "moderator"])
+    reach = _STANDARD_ERRORS * F.col("error")
+    bounds = named(low=F.col("gain") - reach, high=F.col("gain") + reach)
+    kept = tried.join(best, ["channel", "moderator"], "left_semi")
+    return kept.select("channel", *_SEGMENT, "gain", *bounds, "unaided_excess")
+
+
+def advise(effects: DataFrame, scored: DataFrame) -> DataFrame:
+    """Add each reachable channel's gain with its bounds, and the ``channel`` and ``gain`` of the best sure help."""
+    usable = F.coalesce(*(F.when(F.col("channel") == name, F.col(f"can_{name}")) for name in CONTACT_STATUSES))
+    estimates = {
+        f"{channel}_{name}": F.max(F.when(usable & (F.col("channel") == channel), F.col(value)))
+        for channel in CONTACT_STATUSES
+        for name, value in (("gain", "gain"), ("gain_low", "low"), ("gain_high", "high"))
     }
-    return examples.select("*", *training.feature_columns(effects))
+    best = F.max(F.when(usable & holds(F.col("low") > 0), F.struct("gain", "channel")))
+    found = join_summary(_in_segments(scored), effects, _SEGMENT).groupBy("referral_id")
+    found = found.agg(*named(**estimates, best=best, unaided_excess=F.avg("unaided_excess")))
+    chance = F.least(F.greatest(F.col("score") + or_zero("unaided_excess"), F.lit(0.0)), F.lit(1.0))
+    return scored.join(found, "referral_id", "left").select(
+        *scored.columns,
+        chance.alias("chance_without_contact"),
+        *estimates,
+        *named(channel=F.coalesce("best.channel", F.lit(NO_CONTACT)), gain=or_zero("best.gain")),
+    )
 
 
 def outreach_gain_model(
@@ -72,33 +155,28 @@ def outreach_gain_model(
 ) -> DataFrame:
     """Rank the unscheduled referrals by how much a call or a text would raise their chance of being booked.
 
-    One model learns bookings from features and contact together, and scores each referral without contact and with
-    each channel. A channel that cannot reach the patient has no gain, and ``channel`` is ``none`` unless one helps.
+    A channel that cannot reach the patient, or that was tried too rarely, has no estimate. ``channel`` is ``none`` and
+    ``gain`` is 0 unless the whole interval of some channel lies above zero. Among equal gains, those least likely to be
+    booked on their own come first. The quality report gives the uplift that the advice had in the held-out months.
     """
     db = open_warehouse(spark, source)
     examples = materialize(outreach_examples(db, settings), "outreach-examples")
-    decided = examples.filter(days_between("entry_day", settings.run_date) >= BOOKING_DAYS).dropna(subset="contact")
-    decided, is_earlier = with_contact_features(decided), F.col("entry_day") < training.held_out_from(settings)
+    is_decided = days_between("entry_day", settings.run_date) >= BOOKING_DAYS
+    is_earlier = F.col("entry_day") < training.held_out_from(settings)
     store = training.ModelStore(spark, output)
-    model = store.save(training.fit_classifier(decided.filter(is_earlier), F.col("booked")))
-    store.publish(training.classifier_quality(training.with_score(model, decided.filter(~is_earlier)), "booked"))
-
-    def chance(contact: str) -> Column:
-        return F.max(F.when(F.col("contact") == contact, F.col("score")))
-
-    waiting = restrict_to(examples, unscheduled_pairs(db, settings), "referral_id")
-    options = waiting.withColumn("contact", F.explode(F.lit([NO_CONTACT, *CONTACT_STATUSES])))
-    gains = {
-        f"{channel}_gain": F.when(F.bool_or(f"can_{channel}"), chance(channel) - chance(NO_CONTACT))
-        for channel in CONTACT_STATUSES
-    }
-    referrals = (
-        training.with_score(model, with_contact_features(options))
-        .groupBy("referral_id", "patient_id", "department_id")
-        .agg(*named(chance_without_contact=chance(NO_CONTACT), **gains))
-    )
-    gain = F.greatest(*gains, F.lit(0.0))
-    helping = (F.when(holds(F.col(f"{name}_gain") == gain) & (gain > 0), name) for name in CONTACT_STATUSES)
-    best = referrals.select("*", *named(channel=F.coalesce(*helping, F.lit(NO_CONTACT)), gain=gain, queue=F.lit(1)))
-    ranked = number_rows(materialize(best, "gains"), ["queue"], [F.desc("gain"), "referral_id"], "gain_rank")
-    return ranked.drop("queue")
+    model = store.save(training.fit_classifier(examples.filter(is_earlier), F.col("booked")))
+    scored = materialize(training.with_score(model, examples), "booking-chances")
+    effects = store.save_weights(learn_effects(_with_known_contact(scored.filter(is_earlier))))
+
+    held_out = advise(effects, _with_known_contact(scored.filter(is_decided & ~is_earlier)))
+    is_advised = F.col("channel") != NO_CONTACT
+    uplift, error = _difference(F.col("contact") == F.col("channel"), is_advised)
+    counts = named(held_out_rows=F.count("*"), advised_rows=F.count_if(is_advised))
+    store.publish(held_out.agg(*counts, *named(uplift=uplift, uplift_standard_error=error)))
+
+    waiting = restrict_to(scored, unscheduled_pairs(db, settings), "referral_id", unique=True)
+    advice = advise(effects, materialize(waiting, "waiting-referrals"))
+    shown = ["referral_id", "patient_id", "department_id", *advice.columns[len(scored.columns) :]]
+    queue = materialize(advice.select(*shown, F.lit(1).alias("queue")), "gains")
+    order = [F.desc("gain"), "chance_without_contact", "referral_id"]
+    return number_rows(queue, ["queue"], order, "gain_rank").drop("queue")

@@ -1,80 +1,105 @@
-"""Suggesting where to send a referral, by naive Bayes. The model is a table of weights, of any size."""
+"""Suggesting where to send a referral, going by where earlier ones with the same clues went.
+
+A *clue* is a ``feature`` with its ``value``: the referral's type, an ordered procedure or an ordering department. Each
+clue gives the departments smoothed chances, and a department's score is the logarithm of their product. The model is a
+table of those terms, of any size.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import named
+from carequeue.functions.columns import ColumnOrName, column, named
 from carequeue.functions.dates import day
 from carequeue.models import training
-from carequeue.operators.joins import join_summary
+from carequeue.operators.joins import key_set
 from carequeue.operators.ranking import top_per_key
+from carequeue.operators.summaries import as_rows
 from carequeue.plans import records
-from carequeue.session import shuffle_partitions
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.scratch import materialize, materialize_measured
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
 CHOICES = 3
-# Clues are hashed to this many numbers, which is also the most that one referral can collect from its orders.
-_CLUES = 2**18
-# A clue that every referral has. It brings in the commonest departments, so that each referral gets its choices.
-_ANY_REFERRAL = -1
-# A clue says as much about the destination as the departments' overall shares do once it has been seen this often.
+
+_CLUE = ["feature", "value"]
+# A clue that every referral has. It ranks all departments by their shares, so that each referral gets its choices.
+_ANY_REFERRAL = "any"
+# A clue says as much about the destination as an even guess does once it has been seen this often.
 _SMOOTHING = 10
+# Boosts are whole millionths, so that the order in which they are added never decides between two departments.
+_UNITS = 10**6
+_FIRST_DEPTH = 8
 
 
-def _clue(name: str) -> Column:
-    return F.when(F.col(name).isNotNull(), F.pmod(F.xxhash64(F.lit(name), name), F.lit(_CLUES)))
+def routing_examples(db: Warehouse) -> DataFrame:
+    """Every referral once for each of its distinct clues."""
 
+    def clues(**features: ColumnOrName) -> Column:
+        return as_rows(*({"feature": F.lit(name), "value": column(at).cast("long")} for name, at in features.items()))
 
-def routing_examples(db: Warehouse) -> DataFrame:
-    """Every referral with the ``clues`` to its destination: its type, and what was ordered by which department."""
-    from_orders = (
-        records.linked_orders(db)
-        .select("referral_id", F.explode(F.array(_clue("procedure_id"), _clue("authrzing_dept_id"))).alias("clue"))
-        .groupBy("referral_id")
-        .agg(F.collect_set("clue").alias("clues"))
-    )
-    own = F.array_compact(F.array(_clue("rfl_type_c")))
-    clues = F.sort_array(F.coalesce(F.concat(own, "clues"), own))
-    referrals = records.referrals(db).join(from_orders, "referral_id", "left")
-    return referrals.select("referral_id", "department_id", *named(entry_day=day("entry_date"), clues=clues))
+    referrals = records.referrals(db).withColumn("entry_day", day("entry_date"))
+    kept = ["referral_id", "department_id", "entry_day"]
+    own = referrals.select(*kept, clues(type="rfl_type_c", **{_ANY_REFERRAL: F.lit(0)})).dropna(subset="value")
+    of_order = clues(procedure="procedure_id", origin="authrzing_dept_id")
+    ordered = records.linked_orders(db).select("referral_id", of_order)
+    return own.unionByName(referrals.select(*kept).join(key_set(ordered, *ordered.columns), "referral_id"))
 
 
 def learn_weights(examples: DataFrame) -> DataFrame:
-    """For each ``clue`` and department seen together, the department's ``base`` score and the clue's ``boost`` to it.
+    """For each clue and department seen together, the ``boost`` over a department never seen with that clue.
 
-    A department that no clue of a referral boosts can be among its best only by being among the commonest. So pairs
-    that were never seen need no row, and the best departments are still found exactly.
+    ``place`` ranks a clue's departments by their boosts, and ``next_boost`` is the most that any later one can have.
     """
-    routed = examples.dropna(subset="department_id")
-    departments, measured = materialize_measured(routed.groupBy("department_id").count(), "shares", all=F.sum("count"))
-    shares = departments.select("department_id", (F.col("count") / measured["all"]).alias("share"))
-    commonest = shares.orderBy(F.desc("share"), "department_id").limit(CHOICES)
+    seen = materialize(examples.dropna(subset="department_id").groupBy(*_CLUE, "department_id").count(), "clue-counts")
+    is_general = F.col("feature") == _ANY_REFERRAL
+    departments, routed = seen.filter(is_general).agg(F.count("*"), F.sum("count")).first()
+    boost = F.when(is_general, F.col("count") / routed).otherwise(F.log1p(F.col("count") * departments / _SMOOTHING))
+    best_first = Window.partitionBy(*_CLUE).orderBy(F.desc("boost"), "department_id")
+    ranks = named(place=F.row_number().over(best_first), next_boost=F.lead("boost", default=0).over(best_first))
+    return seen.select(*_CLUE, "department_id", F.ceil(boost * _UNITS).alias("boost")).select("*", *ranks)
 
-    seen = routed.select("department_id", F.explode("clues").alias("clue")).groupBy("department_id", "clue").count()
-    pairs = seen.join(shares, "department_id")
-    pairs = pairs.unionByName(commonest.withColumns({"clue": F.lit(_ANY_REFERRAL), "count": F.lit(0)}))
-    boost = F.log1p(F.col("count") / (_SMOOTHING * F.col("share")))
-    return pairs.select("clue", "department_id", *named(base=F.log("share"), boost=boost))
+
+def score_leading_departments(weights: DataFrame, clues: DataFrame, depth: int) -> DataFrame:
+    """The full ``score`` of the first ``depth`` departments of each clue of each ``profile``."""
+    leading = clues.join(weights.filter(F.col("place") <= depth), _CLUE).select("profile", "department_id").distinct()
+    boosts = leading.join(clues, "profile").join(weights, [*_CLUE, "department_id"])
+    return boosts.groupBy("profile", "department_id").agg(F.sum("boost").alias("score"))
+
+
+def _best_departments(weights: DataFrame, clues: DataFrame) -> DataFrame:
+    """Exactly the best departments of each profile, by the threshold algorithm of Fagin, Lotem and Naor (2001).
+
+    A department that none of the clues ranks within some depth scores at most the sum of their next boosts. A profile
+    is settled once its choices beat that, and only the others are searched at twice the depth.
+    """
+    settled = []
+    for depth in (_FIRST_DEPTH << doublings for doublings in count()):
+        scores = score_leading_departments(weights, clues, depth)
+        best = top_per_key(scores, ["profile"], [F.desc("score"), "department_id"], CHOICES, "choice")
+        best = materialize(best, "best-departments")
+        bounds = clues.join(weights.filter(F.col("place") == depth), _CLUE).groupBy("profile").sum("next_boost")
+        last = best.filter(F.col("choice") == CHOICES).join(bounds.toDF("profile", "bound"), "profile")
+        clues = materialize(clues.join(last.filter(F.col("score") <= F.col("bound")), "profile", "left_semi"), "clues")
+        settled.append(best.join(clues, "profile", "left_anti"))
+        if clues.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, settled)
 
 
 def suggest_departments(weights: DataFrame, examples: DataFrame) -> DataFrame:
     """The likeliest departments for each of the ``routing_examples``. Referrals with the same clues are scored once."""
-    examples = examples.withColumn("profile", F.xxhash64("clues"))
-    clues = examples.select("profile", F.explode(F.array_append("clues", _ANY_REFERRAL)).alias("clue")).distinct()
-    # Each clue meets many departments, so the number of tasks must not follow from the clues' small size.
-    clues = clues.repartition(shuffle_partitions(examples.sparkSession), "profile")
-    # Sums are cut to six decimals, so that the order in which boosts are added never decides between two departments.
-    score = (F.max("base") + F.sum("boost")).cast("decimal(18, 6)").alias("score")
-    scores = clues.join(weights, "clue").groupBy("profile", "department_id").agg(score)
-    best = top_per_key(scores, ["profile"], [F.desc("score"), "department_id"], CHOICES, "choice")
-
-    suggested = join_summary(examples, best.withColumnRenamed("department_id", "suggested_department_id"), ["profile"])
-    actual = F.col("department_id").alias("actual_department_id")
-    return suggested.select("referral_id", "choice", "suggested_department_id", actual)
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *_CLUE)) for half in range(2)))
+    referrals = examples.groupBy("referral_id").agg(*named(actual_department_id=F.max("department_id"), profile=digest))
+    referrals = materialize(referrals, "profiles")
+    clues = materialize(examples.join(referrals, "referral_id").select("profile", *_CLUE).distinct(), "clues")
+    suggested = referrals.join(_best_departments(weights, clues), "profile")
+    choices = named(choice="choice", suggested_department_id="department_id")
+    return suggested.select("referral_id", *choices, "actual_department_id")
 
 
 def referral_destination_model(

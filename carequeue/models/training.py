@@ -6,14 +6,15 @@ import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from carequeue.functions.columns import named
 from carequeue.functions.dates import month_ends
@@ -26,8 +27,8 @@ from carequeue.sources.tables import StoredTable, store
 log = logging.getLogger(__name__)
 
 _PREFIX = "feature_"
-# Features are hashed into this many slots, which fixes the model's size however many categories there are.
-_SLOTS = 2**14
+# A fit that hasn't converged after this many iterations ends, and its quality report says so.
+_MOST_ITERATIONS = 500
 # The ridge penalty, in rows' worth of evidence: a rare category stays near the average, and a common one is free.
 _PENALTY = 5.0
 
@@ -58,9 +59,21 @@ def _fit(examples: DataFrame, label: Column, estimator: Estimator) -> PipelineMo
     anchors = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     training = examples.select(*features, label.cast("double").alias("label"))
     training = training.unionByName(anchors, allowMissingColumns=True)
-    estimator.setParams(regParam=_PENALTY / training.count(), standardization=False, maxIter=50, tol=1e-4)
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_SLOTS)
-    return Pipeline(stages=[hasher, estimator]).fit(training)
+    estimator.setParams(regParam=_PENALTY / training.count(), standardization=False, maxIter=_MOST_ITERATIONS, tol=1e-4)
+    return Pipeline(stages=[*_encoders(training.select(*features)), estimator]).fit(training)
+
+
+def _encoders(features: DataFrame) -> list[Estimator | Transformer]:
+    """Stages that give every number, and every category that training meets, a weight of its own."""
+    numbers = [field.name for field in features.schema if isinstance(field.dataType, NumericType)]
+    categories = "".join(f", '{name}=' || {name}" for name in features.columns if name not in numbers)
+    filled = "".join(f", coalesce({name}, 0) AS filled_{name}" for name in numbers)
+    listing = f"SELECT *, array_compact(array('any'{categories})) AS categories{filled} FROM __THIS__"
+    return [
+        SQLTransformer(statement=listing),
+        CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=2**31 - 1),
+        VectorAssembler(inputCols=["indicators", *(f"filled_{name}" for name in numbers)], outputCol="features"),
+    ]
 
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -90,32 +103,36 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self._folder = Folder(spark, path or scratch_path(spark, "model"))
         self._report = StoredTable(spark, self._folder.path)
-        self._saved: str | None = None
+        self._saved: dict[str, str] = {}
+        self._fit: dict[str, Column] = {}
 
     def save(self, model: PipelineModel) -> PipelineModel:
         """Store a model and read it back, so that the model which gets tested is the one that later runs will load."""
-        path = self._new_path()
+        path, iterations = self._new_path("model"), model.stages[-1].summary.totalIterations
+        if not (converged := iterations < model.stages[-1].getMaxIter()):
+            log.warning("the fit of the model in %s has not converged", self._folder.path)
+        self._fit = {"iterations": F.lit(iterations), "converged": F.lit(converged)}
         model.save(path)
         return PipelineModel.load(path)
 
     def save_weights(self, weights: DataFrame) -> DataFrame:
-        """Like ``save``, for a model that is a table."""
-        return store(weights, self._new_path())
+        """Like ``save``, for a model, or a part of one, that is a table."""
+        return store(weights, self._new_path("weights"))
 
     def publish(self, quality: DataFrame) -> None:
         """Store and log a one-row quality report, and make the model that was just saved the current one."""
-        self._report.replace(quality, model=self._saved)
+        self._report.replace(quality.withColumns(self._fit), **self._saved)
         log.info("quality of the model in %s: %s", self._folder.path, self.quality())
 
     def model(self) -> PipelineModel:
         return PipelineModel.load(self._folder / self._report.notes["model"])
 
     def weights(self) -> DataFrame:
-        return StoredTable(self._report.spark, self._folder / self._report.notes["model"]).read()
+        return StoredTable(self._report.spark, self._folder / self._report.notes["weights"]).read()
 
     def quality(self) -> Mapping[str, float]:
         return self._report.read().first().asDict()
 
-    def _new_path(self) -> str:
-        self._saved = f"{self._folder.make_subfolder('model')}/fitted"
-        return self._folder / self._saved
+    def _new_path(self, kind: str) -> str:
+        self._saved[kind] = f"{self._folder.make_subfolder(kind)}/fitted"
+        return self._folder / self._saved[kind]

@@ -10,14 +10,21 @@ from itertools import product
 from statistics import mean, median
 
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from carequeue import Warehouse
+from carequeue.models import routing, training
 from carequeue.models.attendance import attendance_examples, no_show_model
 from carequeue.models.bookings import appointment_wait_model, booking_examples, booking_propensity_model
 from carequeue.models.forecast import referral_volume_forecast
 from carequeue.models.outreach import outreach_gain_model
-from carequeue.models.routing import referral_destination_model, routing_examples, suggest_departments
+from carequeue.models.routing import (
+    referral_destination_model,
+    routing_examples,
+    score_leading_departments,
+    suggest_departments,
+)
 from carequeue.models.training import ModelStore, with_score
 from tests.brute_force import area_under_roc
 from tests.building import at, write_tables
@@ -126,26 +133,43 @@ def test_suggested_departments_often_hold_the_real_one(predictions, folder):
     assert mean(pair in suggested for pair in later if pair[1] is not None) >= 0.45
 
 
-def test_suggestions_equal_those_from_scoring_every_department_with_the_stored_weights(spark, awkward, tmp_path):
-    referral_destination_model(spark, awkward, output=str(tmp_path))
+@pytest.mark.parametrize("is_sample", [False, True])
+def test_suggestions_equal_those_from_scoring_every_department(spark, awkward, tmp_path, is_sample):
+    tables = data_folder("sf0.01") if is_sample else awkward
+    referral_destination_model(spark, tables, output=str(tmp_path))
     weights = ModelStore(spark, str(tmp_path)).weights()
-    examples = routing_examples(Warehouse.from_folder(spark, awkward))
-    boosts = {(row.clue, row.department_id): row.boost for row in weights.collect()}
-    shares = """
-        SELECT refd_to_dept_id, count(*) / sum(count(*)) OVER ()
-        FROM referral WHERE entry_date < '2024-01-01' AND refd_to_dept_id NOT NULL GROUP BY 1"""
-    departments = dict(query(awkward, shares))
+    examples = routing_examples(Warehouse.from_folder(spark, tables))
+    boosts = {(row.feature, row.value, row.department_id): row.boost for row in weights.collect()}
+    known = "SELECT DISTINCT refd_to_dept_id FROM referral WHERE entry_date < '2024-01-01' AND refd_to_dept_id NOT NULL"
+    departments, clues = [department for department, in query(tables, known)], defaultdict(list)
+    for row in examples.collect():
+        clues[row.referral_id].append((row.feature, row.value))
 
-    def best(clues: list[int]) -> list[int]:
-        def score(department: int) -> float:
-            return math.log(departments[department]) + sum(boosts.get((clue, department), 0) for clue in clues)
+    def best(referral: int) -> list[int]:
+        def score(department: int) -> int:
+            return sum(boosts.get((*clue, department), 0) for clue in clues[referral])
 
-        return sorted(departments, key=lambda department: (-float(f"{score(department):.6f}"), department))[:3]
+        return sorted(departments, key=lambda department: (-score(department), department))[:3]
 
-    expected = [(row.referral_id, *choice) for row in examples.collect() for choice in enumerate(best(row.clues), 1)]
+    expected = [(referral, *choice) for referral in clues for choice in enumerate(best(referral), 1)]
     assert_same_rows([row[:3] for row in suggest_departments(weights, examples).collect()], expected)
 
 
+def test_routing_scores_a_small_share_of_all_departments(spark, folder, monkeypatch):
+    session, scored = spark.newSession(), set()
+
+    def recording(weights, clues, depth):
+        scores = score_leading_departments(weights, clues, depth)
+        if clues.sparkSession is session:
+            scored.update(row[:2] for row in scores.collect())
+        return scores
+
+    monkeypatch.setattr(routing, "score_leading_departments", recording)
+    referral_destination_model(session, folder)
+    profiles, departments = map(set, zip(*scored))
+    assert len(scored) <= 0.25 * len(profiles) * len(departments)
+
+
 def test_outreach_ranks_every_listed_referral_once(predictions, folder):
     listed = query(folder, "-- uses: unscheduled_orders\nSELECT DISTINCT referral_id FROM unscheduled_orders")
     assert_same_rows([row[:1] for row in predictions(outreach_gain_model, folder)], listed)
@@ -171,12 +195,43 @@ def test_outreach_finds_whom_each_channel_helps(spark, tmp_path):
         if number // 6 % 10 < (7 if status == 2 + patient else 3):
             tables["sched_appt"].append(dict(pat_enc_csn_id=number, referral_id=number, contact_date=entered))
 
-    rows = outreach_gain_model(spark, write_tables(tmp_path, tables)).orderBy("gain_rank").collect()
+    ranked = outreach_gain_model(spark, write_tables(tmp_path, tables), output=f"{tmp_path}/model")
+    rows = ranked.orderBy("gain_rank").collect()
     assert [row.gain_rank for row in rows] == list(range(1, 701))
     assert [row.gain for row in rows] == sorted((row.gain for row in rows), reverse=True)
     advice = {(row.patient_id, row.channel, row.sms_gain is None) for row in rows}
     assert advice == {(0, "call", True), (1, "sms", False)}
     assert all(abs(row.gain - 0.4) < 0.08 and abs(row.chance_without_contact - 0.3) < 0.05 for row in rows)
+    assert all(0 < row[f"{row.channel}_gain_low"] < 0.4 < row[f"{row.channel}_gain_high"] for row in rows)
+    assert ModelStore(spark, f"{tmp_path}/model").quality()["uplift"] == pytest.approx(0.4, abs=0.03)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_outreach_advises_hardly_anyone_if_contact_was_random(spark, folder, seed):
+    db = Warehouse.from_folder(spark, folder)
+    names = "SELECT min(code) FROM code_name WHERE code_set = 'sched_status_c' AND name IN {} GROUP BY name"
+    codes = [code for code, in query(folder, names.format(("Called 1x", "1st Txt Msg")))]
+    drawn = F.get(F.lit(codes), F.pmod(F.hash("referral_id", F.lit(seed)), F.lit(8)))
+    referrals = db.table("referral").withColumn("sched_status_c", F.coalesce(drawn, F.lit(1)))
+    rows = outreach_gain_model(spark, db.replacing(referral=referrals)).collect()
+    assert mean(row.call_gain is not None for row in rows) > 0.5 and mean(row.channel != "none" for row in rows) < 0.02
+
+
+def test_every_category_has_its_own_weight_and_an_unconverged_fit_is_reported(spark, tmp_path, monkeypatch):
+    examples = spark.range(60_000).select((F.col("id") % 20_000).cast("string").alias("feature_code"))
+    outcome = F.hash("feature_code") > 0
+    model = training.fit_classifier(examples, outcome)
+    assert with_score(model, examples).filter((F.col("score") > 0.5) != outcome).isEmpty()
+
+    def converged() -> bool:
+        store = ModelStore(spark, str(tmp_path))
+        store.save(model)
+        store.publish(spark.range(1))
+        return store.quality()["converged"]
+
+    assert converged()
+    monkeypatch.setattr(LogisticRegressionModel, "getMaxIter", lambda fitted: fitted.summary.totalIterations)
+    assert not converged()
 
 
 @pytest.mark.parametrize("model", MODELS)
