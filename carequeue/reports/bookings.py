@@ -15,6 +15,7 @@ from carequeue.operators.joins import key_set
 from carequeue.operators.summaries import distribution
 from carequeue.plans import records
 from carequeue.plans.appointments import (
+    CANCELLED,
     booked_at,
     current_versions,
     fell_through,
@@ -128,19 +129,32 @@ def booking_rate_by_demographics(spark: SparkSession, source: Source) -> DataFra
 def rebooking_after_missed_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Measure, by department, how many referrals got a standing appointment after their first cancelled or missed one.
 
-    The worklist never shows these referrals again, so this tells which departments follow them up on their own.
+    The worklist never shows these referrals again, so this tells which departments follow them up on their own. A
+    no-show fails at the time of the visit, and a cancellation when it is recorded or, if that is unknown, at the time
+    of the visit. A referral is ``rebooked`` if a standing appointment was made at or after its first failure. Otherwise
+    it is ``booked_ahead`` if one that was made earlier, or at an unknown time, takes place after the failure.
     """
     db = open_warehouse(spark, source)
-    made = F.col("appt_made_dttm")
+    failed_at = F.coalesce(F.when(F.col("appt_status_c") == CANCELLED, F.col("update_dttm")), "contact_date")
     bookings = (
         current_versions(db.table("sched_appt"))
         .groupBy("referral_id")
         .agg(
-            F.min(F.when(fell_through(), made)).alias("first_in_vain"),
-            F.max(F.when(is_standing(), made)).alias("last_standing"),
+            F.min(F.when(fell_through(), failed_at)).alias("first_failure"),
+            F.max(F.when(is_standing(), F.col("appt_made_dttm"))).alias("last_booking"),
+            F.max(F.when(is_standing(), F.col("contact_date"))).alias("last_visit"),
+        )
+        .dropna(subset="first_failure")
+    )
+    is_rebooked = holds(F.col("last_booking") >= F.col("first_failure"))
+    return (
+        records.referrals(db)
+        .join(bookings, "referral_id")
+        .groupBy("department_id")
+        .agg(
+            F.count("*").alias("referrals"),
+            F.count_if(is_rebooked).alias("rebooked"),
+            F.count_if(~is_rebooked & (F.col("last_visit") > F.col("first_failure"))).alias("booked_ahead"),
+            (F.count_if(is_rebooked) / F.count("*")).alias("rebooking_rate"),
         )
-        .dropna(subset="first_in_vain")
     )
-    rebooked = F.count_if(F.col("last_standing") > F.col("first_in_vain"))
-    departments = records.referrals(db).join(bookings, "referral_id").groupBy("department_id")
-    return departments.agg(*named(referrals=F.count("*"), rebooked=rebooked, rebooking_rate=rebooked / F.count("*")))

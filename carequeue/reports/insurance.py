@@ -112,10 +112,14 @@ def primary_coverage_on_order_date(spark: SparkSession, source: Source) -> DataF
 
 
 def uninsured_upcoming_appointments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find appointments after the run date on whose day no policy insures the patient, while there is time to ask."""
+    """Find appointments after the run date on whose day no policy insures the patient, while there is time to ask.
+
+    ``finding`` is ``uninsured``, or ``unknown_patient`` for an appointment that names nobody to look up.
+    """
     db = open_warehouse(spark, source)
     upcoming = standing_appointments(db).filter(day("contact_date") > settings.run_date)
     columns = named(appointment_id="pat_enc_csn_id", patient_id="pat_id", appointment_day=day("contact_date"))
     upcoming = upcoming.select(*columns, "referral_id", "department_id")
     insured = with_coverage_in_force(db, upcoming, "appointment_day")
-    return insured.filter(F.col("active_coverages") == 0).select(*upcoming.columns)
+    finding = F.when(F.col("patient_id").isNull(), "unknown_patient").otherwise("uninsured")
+    return insured.filter(F.col("active_coverages") == 0).select(*upcoming.columns, finding.alias("finding"))

@@ -63,10 +63,11 @@ def unexpired_orders(spark: SparkSession, source: Source, settings: Settings = D
 
 
 def orders_without_optional_types(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the orders whose type has a name, and none of those that a site may choose to exclude."""
+    """Keep the orders whose type has a name, and none of those that the site excludes or, by default, often would."""
     db = open_warehouse(spark, source)
     orders = db.decode(records.orders(db), order_type="order_type_c").select("order_id", "order_type")
-    return orders.filter(none_of("order_type", OPTIONAL_ORDER_TYPE_NAMES, settings.ignore_case))
+    excluded = settings.excluded_order_type_names or OPTIONAL_ORDER_TYPE_NAMES
+    return orders.filter(none_of("order_type", excluded, settings.ignore_case))
 
 
 def diagnoses_flagged_primary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
