@@ -13,12 +13,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carequeue.audits.parity import check_parity
 from carequeue.jobs import all_jobs, parameters
 from carequeue.session import build_session
 from carequeue.settings import Settings
 from carequeue.sources.csv_dumps import load_csv_dump, open_loads
 from carequeue.sources.database import Database, Snapshot, open_snapshot
 from carequeue.sources.export import FORMATS, export
+from carequeue.sources.folding import fold_relations, open_folded, read_mapping
 from carequeue.sources.schemas import SCHEMAS, SourceError
 from carequeue.sources.warehouse import Warehouse
 from carequeue.streaming.bookings import live_bookings, live_overdue_referrals
@@ -32,6 +34,7 @@ _SOURCE_KINDS = {
     "catalog": Warehouse.from_catalog,
     "snapshot": open_snapshot,
     "csv-loads": open_loads,
+    "folded": open_folded,
 }
 
 _LIVE_TABLES = {
@@ -106,6 +109,18 @@ def _snapshot(options: argparse.Namespace) -> None:
     print(f"snapshot complete in {options.store}")
 
 
+def _fold(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    relations = _SOURCE_KINDS[options.source_kind](spark, options.source).as_stored
+    fold_relations(spark, relations, read_mapping(options.mapping), options.store)
+    print(f"tables folded into {options.store}")
+
+
+def _compare(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    _deliver("differences", check_parity(spark, options.old, _warehouse(spark, options), _settings(options)), options)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--source", help="the folder or catalog database that holds the source tables")
@@ -142,6 +157,17 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("connection", help="a TOML file with the JDBC url and its properties")
     snapshot.add_argument("--store", required=True, help="the folder for this snapshot")
     snapshot.set_defaults(action=_snapshot)
+
+    fold = commands.add_parser("fold", help="make the source tables out of a site's separate relations")
+    fold.add_argument("mapping", help="a TOML file that says which relations make up each table")
+    fold.add_argument("--source", required=True, help="the folder or catalog database that holds the relations")
+    fold.add_argument("--source-kind", choices=("parquet", "orc", "catalog"), default="parquet")
+    fold.add_argument("--store", required=True, help="the folder for all folded tables")
+    fold.set_defaults(action=_fold)
+
+    compare = commands.add_parser("compare", parents=[shared], help="compare the worklist with an older tool's extract")
+    compare.add_argument("old", help="the Parquet files of that extract")
+    compare.set_defaults(action=_compare)
     return parser
 
 

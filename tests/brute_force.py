@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -31,3 +32,18 @@ def area_under_roc(outcomes_and_scores: list[tuple[bool, float]]) -> float:
     false = sorted(score for outcome, score in outcomes_and_scores if not outcome)
     true = [score for outcome, score in outcomes_and_scores if outcome]
     return sum(bisect_left(false, score) + bisect_right(false, score) for score in true) / (2 * len(true) * len(false))
+
+
+def extract_differences(old: list, new: list) -> list[tuple]:
+    pairs, report = defaultdict(lambda: ([], [])), []
+    for side, rows in enumerate((old, new)):
+        for row in rows:
+            pairs[row.referral_id, row.order_id][side].append(row)
+    for pair, (olds, news) in pairs.items():
+        if not olds or not news:
+            found = [(None, "only_old" if olds else "only_new")]
+        else:
+            names = [name for name in olds[0].asDict() if {row[name] for row in olds} != {row[name] for row in news}]
+            found = [(name, "values") for name in names] or [(None, "rows")] * (Counter(olds) != Counter(news))
+        report += [(*pair, *difference, len(olds), len(news)) for difference in found]
+    return report

@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
+import hmac
 import random
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from carequeue import Warehouse
 from carequeue.deliveries.appointments import AppointmentTable
 from carequeue.deliveries.history import worklist_backfill, worklist_changes
+from carequeue.deliveries.release import SECRET_SETTING, pseudonymized_backlog_release
+from carequeue.deliveries.statuses import StatusHistory
 from carequeue.deliveries.tracking import TrackingTable
 from carequeue.plans.staged import STAGE_NAMES, StagedExtract, staged_extract
 from carequeue.settings import DEFAULTS
 from carequeue.sources.tables import StoredTable
 from carequeue.sql_text import statement
+from carequeue.steps.ordering import listed_orders_by_account
 from tests.awkward import awkward_tables
 from tests.building import frame, write_rows
-from tests.comparing import assert_matches_sql, assert_same_rows, query
+from tests.comparing import assert_matches_sql, assert_same_rows, data_folder, query
 
 APRIL, MAY, JUNE = date(2024, 4, 30), date(2024, 5, 31), date(2024, 6, 30)
 
 
-def test_a_stopped_extract_finishes_like_an_unbroken_one_despite_stale_stages(spark, awkward, tmp_path, caplog):
+def test_a_stopped_extract_finishes_like_an_unbroken_one_despite_stale_stages(
+    spark, awkward, tmp_path, caplog, as_new_process
+):
     db, folder = Warehouse.from_folder(spark, awkward), str(tmp_path)
     StagedExtract(db, replace(DEFAULTS, run_date=date(2023, 12, 31)), folder).all_stages()
     StagedExtract(db, DEFAULTS, folder).cohort()
     cohorts = set(tmp_path.glob("stages/referral_cohort/rows-*"))
 
+    as_new_process()
     report = staged_extract(spark, awkward, output=folder).collect()
 
     names = [*STAGE_NAMES, "referral_worklist"]
@@ -43,6 +52,82 @@ def test_a_stopped_extract_finishes_like_an_unbroken_one_despite_stale_stages(sp
         assert not StoredTable(spark, f"{folder}/stages/{name}").exists() and not spark.catalog.tableExists(name)
 
 
+def test_a_resumed_extract_frees_all_stage_data_of_its_process_and_nothing_else(spark, awkward, tmp_path):
+    db, folder = Warehouse.from_folder(spark, awkward), str(tmp_path)
+    StagedExtract(db, replace(DEFAULTS, run_date=MAY), folder).cohort()
+    StagedExtract(db, DEFAULTS, folder).orders()
+    foreign = tmp_path / "stages/referral_cohort/rows-of-somebody-else/kept.parquet"
+    write_rows(foreign, "referral", [])
+
+    staged_extract(spark, awkward, output=folder)
+
+    assert list(tmp_path.glob("stages/**/*.parquet")) == [foreign]
+    files = sorted(tmp_path.glob("referral_worklist/rows-*/*.parquet"))
+    assert_sorted_by_account([row for file in files for row in pq.read_table(file).to_pylist()])
+
+
+def assert_sorted_by_account(rows: list) -> None:
+    keys = [[-1 if row[name] is None else row[name] for name in ("account_number", "patient_id")] for row in rows]
+    assert keys == sorted(keys) and keys[0][0] == -1 and keys[-1][0] > 0
+
+
+def test_listed_orders_come_by_account_and_patient_with_nulls_first(either, awkward):
+    assert_sorted_by_account(listed_orders_by_account(either, awkward).collect())
+
+
+def test_status_periods_are_opened_closed_and_corrected_in_any_order_of_snapshots(spark, tmp_path):
+    def merge(day: date, *rows: tuple, failing: bool = False) -> list:
+        snapshot = frame(spark, "referral_id bigint, rfl_status_c int, sched_status_c int", rows)
+        snapshot = snapshot.withColumn("snapshot_date", F.raise_error("stop").cast("date") if failing else F.lit(day))
+        StatusHistory(spark, str(tmp_path)).merge(snapshot, [day])
+        return StatusHistory(spark, str(tmp_path)).read().collect()
+
+    merge(JUNE, (1, 2, None), (2, 2, 1))
+    unbroken = [(1, APRIL, None, 2, None), (2, APRIL, None, 2, 1), (3, APRIL, JUNE, 6, 6)]
+    assert_same_rows(merge(APRIL, (1, 2, None), (2, 2, 1), (3, 6, 6)), unbroken)
+    with pytest.raises(Exception, match="stop"):
+        merge(MAY, (1, 2, 5), failing=True)
+    assert_same_rows(StatusHistory(spark, str(tmp_path)).read().collect(), unbroken)
+
+    changed = [(1, APRIL, MAY, 2, None), (1, MAY, JUNE, 2, 5), (1, JUNE, None, 2, None)]
+    vanished = [(2, APRIL, MAY, 2, 1), (2, JUNE, None, 2, 1), (3, APRIL, MAY, 6, 6)]
+    assert_same_rows(merge(MAY, (1, 2, 5)), changed + vanished)
+    assert_same_rows(merge(MAY, (1, 2, None), (2, 2, 1), (3, 6, 6)), unbroken)
+
+
+def test_a_release_has_keyed_tokens_and_only_the_traits_that_five_patients_share(spark, tmp_path):
+    # The secret is made up.
+    folder, session, secret = data_folder("sf0.1"), spark.newSession(), "known to the test only"
+    session.conf.set(SECRET_SETTING, secret)
+    listed = """-- uses: unscheduled_orders
+        SELECT patient_id, referral_id, order_id, department_id, proc_id, year(order_date), name,
+            if(birth_date IS NULL, NULL, least(greatest(2024 - year(birth_date), 0), 90) // 10 * 10),
+            nullif(regexp_extract(zip, '^[0-9]{3}'), '')
+        FROM unscheduled_orders
+        JOIN order_proc ON order_proc_id = order_id
+        JOIN patient ON patient.pat_id = patient_id
+        LEFT JOIN code_name ON code_set = 'sex_c' AND code = sex_c"""
+    rows = query(folder, listed)
+    alike = Counter({row[0]: row[6:] for row in rows}.values())
+    remaining = Counter(traits[:2] for traits in alike.elements() if alike[traits] < 5)
+
+    def released(row: tuple) -> tuple:
+        messages = (f"{kind}:{number}" for kind, number in zip(("patient", "referral", "order"), row))
+        tokens = [hmac.digest(secret.encode(), message.encode(), "sha256").hex() for message in messages]
+        shown = 3 if alike[row[6:]] >= 5 else 2 if remaining[row[6:8]] >= 5 else 0
+        return *tokens, *row[3 : 6 + shown], *[None] * (3 - shown), {3: "full", 2: "no_zip", 0: "none"}[shown]
+
+    release = pseudonymized_backlog_release(session, folder, output=str(tmp_path)).collect()
+    assert_same_rows(release, map(released, rows))
+    assert {row.detail for row in release} == {"full", "no_zip", "none"}
+    assert not any(secret.encode() in file.read_bytes() for file in tmp_path.rglob("*") if file.is_file())
+
+
+def test_releases_without_a_secret_share_no_tokens(spark, awkward):
+    first, second = ({row.order_token for row in pseudonymized_backlog_release(spark, awkward).collect()} for _ in "12")
+    assert len(first) == len(second) > 0 and not first & second
+
+
 def test_rebuilding_one_day_replaces_it_and_leaves_the_others(spark, awkward, empty, tmp_path):
     def rebuild(source: str, *days: date) -> list:
         return worklist_backfill(spark, source, output=str(tmp_path), run_dates=days).collect()

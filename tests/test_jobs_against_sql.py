@@ -47,4 +47,6 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         "referral_volume_forecast",
         "referral_destination_model",
         "outreach_gain_model",
+        "unlinked_booking_matches",
+        "pseudonymized_backlog_release",
     }
