@@ -23,11 +23,12 @@ from tests.comparing import assert_same_rows
 DOCUMENTS = "doc_id long, text string"
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
-ODD_TEXTS = [None, "", " ", "\t\r\n\x0b\x0c", "one", "One  TWO", " a\x00b c d É é 😀 ", "x" * 70_000, "a\x1cb\x85c"]
+ODD_TEXTS = [None, "", " ", "\t\r\n\x0b\x0c", "one", "One  TWO", " a\x00b c\u00a0d É é 😀 "]
+ODD_TEXTS += ["x" * 70_000, "a\x1cb\x85c"]
 ODD_VECTORS = [None, [math.nan, 1.0], [math.inf, 1.0], [None, 1.0], [0.0, 0.0], []]
 
 # Names that the operators use for their own columns.
-_OWN_NAMES = "id size count score label row word tile cell first rank shard turn length matches n_words rate copies piece"
+_OWN_NAMES = "id size count score label row word tile first rank shard turn length matches n_words rate copies piece"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -64,7 +64,8 @@ def test_any_role_and_text_is_read_back_and_only_answers_are_under_the_mask(sess
         assert row.turns == [(role or "", said or "") for role, said in turns[row.conv_id]]
         assert row.masked == [text or "", "é"] and row.formatted.count("<|") == 2 * len(row.turns)
         for start, length, byte_start, byte_length in row.loss_spans:
-            assert row.formatted[:start].endswith("assistant\n") and row.formatted[start + length :].startswith(TURN_END)
+            assert row.formatted[:start].endswith("assistant\n")
+            assert row.formatted[start + length :].startswith(TURN_END)
             assert row.formatted[start:][:length].encode() == row.formatted.encode()[byte_start:][:byte_length]
 
 
@@ -74,7 +75,7 @@ def test_no_messages_give_no_conversations(session):
 
 def test_rows_by_turn_match_plain_sql_with_ties_gaps_and_nulls(session, tmp_path):
     rows = [tuple(row.values()) for row in read_rows(data_folder("sf0.01"), "conversations")]
-    rows += [(-5, turn, role, text) for turn, role, text in zip([7, 7, 7, None, 2], ["user", None, *["assistant"] * 3], TRICKS)]
+    rows += zip([-5] * 5, [7, 7, 7, None, 2], ["user", None, *["assistant"] * 3], TRICKS)
     rows += [(-6, 1, "assistant", "twice"), (-6, 1, "assistant", "twice"), (-6, 1, "assistant", None)]
     folder = write_table(tmp_path, "conversations", "conv_id long, turn long, role string, text string", rows)
     digests = conversation_digests(with_clashing_columns(session.read.parquet(f"{folder}/conversations.parquet")))

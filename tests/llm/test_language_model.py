@@ -37,7 +37,8 @@ def stepwise_log10(network: Network, symbols: list[int]) -> float:
         state = keep * state + (1 - keep) * np.tanh(given[2] + reset * recalled[2])
         group, member = divmod(symbol, network.architecture.class_size)
         units = np.append(state, 1)
-        total += math.log10(chances(network.to_class @ units)[group] * chances(network.to_member[group] @ units)[member])
+        total += math.log10(chances(network.to_class @ units)[group])
+        total += math.log10(chances(network.to_member[group] @ units)[member])
     return total
 
 

@@ -34,9 +34,10 @@ def matches_of(session, texts: list[str], templates=TEMPLATES) -> list[list]:
 
 def test_every_place_of_a_base_statement_is_found_and_no_other(session, tmp_path):
     chance = random.Random(15)
-    pieces = ["Under the", "MIT", "license", "Apache", "License,", "version", "2.0", "20", "CC", "BY-NC", "cc_by", "ncé"]
+    pieces = ["Under the", *"MIT license Apache License, version 2.0 20 CC BY-NC cc_by ncé".split()]
     texts = [" ".join(chance.choices(pieces, k=400)) for _ in range(60)] + ODD_TEXTS
-    texts += ["cc by nc " * 20_000, "filler " * 100_000 + "under\nthe MIT-license", "MIT license", "under the mİt license"]
+    texts += ["cc by nc " * 20_000, "filler " * 100_000 + "under\nthe MIT-license"]
+    texts += ["MIT license", "under the mİt license"]
     texts += ["apache license version", *(row["text"] for row in read_rows(data_folder("sf0.01"), "documents"))]
     rows = [*enumerate(texts), (None, "cc by nc"), (None, "cc by nc")]
 

@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from carequeue.llm.mixing import draw_copies, fit_rates, resample, tempered_weights, train_domain_classifier
 from carequeue.llm.queries import mixing_rates
@@ -48,7 +47,8 @@ def test_rates_equal_those_of_projected_descent_on_a_matrix(session):
     matrix, wanted, rates = np.array([shares, 1 - shares]), np.array([0.85, 0.15]) * tokens.sum(), np.ones(200)
     while np.abs(gaps := (wanted - matrix @ (rates * tokens)) / (matrix @ tokens)).max() > 1e-3:
         rates = np.clip(rates + gaps @ matrix, 0, 4)
-    assert (rates == 0).any() and [row.rate for row in mixture.rates.orderBy("doc_id").collect()] == pytest.approx(rates)
+    assert (rates == 0).any()
+    assert [row.rate for row in mixture.rates.orderBy("doc_id").collect()] == pytest.approx(rates)
     assert mixture.expected == pytest.approx(mixture.wanted, rel=0.005)
     assert not re.search("Python|Arrow|Pandas", plan_of(mixture.rates))
 
@@ -66,7 +66,7 @@ def test_tempered_weights_leave_the_smallest_groups_their_share(session):
 
 
 def test_copies_are_the_rate_on_average_and_are_delivered(session):
-    drawn = draw_copies(session.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 2 * 2 + 0.25).alias("rate")))
+    drawn = draw_copies(session.range(4000).selectExpr("id AS doc_id", "id % 2 * 2 + 0.25D AS rate"))
     copies = {row.doc_id: row.copies for row in drawn.collect()}
     assert Counter(copies.values()) == pytest.approx({0: 1500, 1: 500, 2: 1500, 3: 500}, abs=70)
     documents = with_clashing_columns(frame(session, COLUMNS, [(number % 50, None) for number in range(60)]))

@@ -21,7 +21,7 @@ from tests.building import frame
 from tests.comparing import assert_same_rows, data_folder
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, read_rows, with_clashing_columns
 
-FRAGMENTS = [*" " * 6, *"\n\t\r\x00\x1c\x85   　<'.é1漢😀", "the", "'s", "ll", "<|endoftext|>"]
+FRAGMENTS = [*" " * 6, *"\n\t\r\x00\x1c\x85\u00a0\u2003\u2028\u3000<'.é1漢😀", "the", "'s", "ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -116,7 +116,8 @@ def test_no_documents_give_no_pieces_and_a_null_length_takes_no_room(session):
 
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, tokenizer):
     folder = data_folder("sf0.01")
-    expected = expected_pieces(tokenizer, [(row["doc_id"], row["text"]) for row in read_rows(folder, "documents")], 1024)
+    texts = [(row["doc_id"], row["text"]) for row in read_rows(folder, "documents")]
+    expected = expected_pieces(tokenizer, texts, 1024)
     found = packing_plan(spark, folder).collect()
     assert_same_rows([row[:5] for row in found], [(*piece[:4], zlib.crc32(piece[4])) for piece in expected])
     assert len(sequences_of(found, Capacity())) <= 1.005 * math.ceil(sum(row.length for row in found) / 1024)
