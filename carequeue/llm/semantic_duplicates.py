@@ -27,6 +27,9 @@ from carequeue.session import shuffle_partitions
 
 _LEAST_SAMPLED_PER_CELL = 8
 _ROWS_AT_ONCE = 1024
+_PRODUCTS_AT_ONCE = 1 << 19
+# A vector is sent once for each tile of its cell. So beyond this many tiles they grow instead, up to this factor.
+_FEW_TILES, _TILE_GROWTH = 4, 32
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class CellIndex:
         probes: In how many cells each vector lies. More find more of the pairs close to the threshold.
         sample_vectors: The most vectors that the centres are fitted on. All vectors are assigned and compared.
         iterations: How often the centres are moved.
-        tile_vectors: About the most vectors on one side of a matrix product. It never changes a result.
+        tile_vectors: The size from which a cell is cut into tiles. It never changes a result.
     """
 
     cells: int | None = None
@@ -165,7 +168,9 @@ def _compare_within_cells(assigned: DataFrame, threshold: float, index: CellInde
     cell = ["label", "cell"]
     members = assigned.withColumn("cell", F.explode("cells"))
     sizes = members.groupBy(*cell).count().filter(F.col("count") > 1)
-    sizes = sizes.select(*cell, F.ceil(F.col("count") / index.tile_vectors).alias("tiles"))
+    small_tiles = F.col("count") / index.tile_vectors
+    tiles = F.ceil(F.greatest(F.least(small_tiles, F.lit(_FEW_TILES)), small_tiles / _TILE_GROWTH))
+    sizes = sizes.select(*cell, tiles.alias("tiles"))
     members = join_summary(members, sizes, cell).withColumn("tile", tile_of("first", "tiles"))
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -177,37 +182,41 @@ def _compare_within_cells(assigned: DataFrame, threshold: float, index: CellInde
 
 
 def _compare_tiles(rows: pa.Table, threshold: float) -> pa.Table:
-    """For each linked vector of a pair of tiles, its ``links`` there and a ``root`` that all connected ones share."""
-    ids, copies, tiles = (rows[name].to_numpy() for name in ("first", "copies", "tile"))
-    low, high = (rows[name][0].as_py() for name in TILE_PAIR)
-    left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
-    directions = as_directions(rows["vector"])
-    linked = directions[left] @ directions[right].T >= threshold
-    ones, others = np.nonzero(np.triu(linked, 1) if low == high else linked)
-    ones, others = left[ones], right[others]
-
-    # A pair that shares several cells counts in the one with the lowest number.
-    cells, cell = as_matrix(rows["cells"]), rows["cell"][0].as_py()
-    for probed in cells.T:
-        counted = (probed[ones] < cell) & (probed[ones, None] == cells[others]).any(axis=1)
-        ones, others = ones[~counted], others[~counted]
-
-    links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
-    found = {"first": ids, "links": links.astype(np.int64), "root": _smallest_in_reach(ids, ones, others)}
-    return pa.table({name: values[links > 0] for name, values in found.items()})
-
-
-def _smallest_in_reach(ids: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each id, the smallest that the links between the places ``ones`` and ``others`` connect it to."""
-    ordered, ranks = np.unique(ids, return_inverse=True)
-    roots, ones, others = np.arange(len(ids)), ranks[ones], ranks[others]
-    while len(ones):
+    """For each linked vector of a pair of tiles, its ``links`` there and the smallest id they lead to, its ``root``."""
+    rows = rows.sort_by("first")
+    ids, copies = rows["first"].to_numpy(), rows["copies"].to_numpy()
+    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for ones, others in _linked_places(rows, threshold):
+        np.add.at(links, ones, copies[others])
+        np.add.at(links, others, copies[ones])
+        roots = _united(roots, ones, others)
+    return pa.table({"first": ids[links > 0], "links": links[links > 0], "root": ids[roots[links > 0]]})
+
+
+def _linked_places(rows: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links between two tiles, block by block. A pair that shares several cells counts in the lowest of them."""
+    low, high, cell = (rows[name][0].as_py() for name in (*TILE_PAIR, "cell"))
+    left, right = (np.flatnonzero(rows["tile"].to_numpy() == tile) for tile in (low, high))
+    directions, cells = as_directions(rows["vector"]), as_matrix(rows["cells"])
+    opposite = directions[right].T
+    for block in np.array_split(left, len(left) * len(right) // _PRODUCTS_AT_ONCE + 1):
+        linked = directions[block] @ opposite >= threshold
+        ones, others = np.nonzero(linked if low < high else linked & (block[:, None] < right))
+        ones, others = block[ones], right[others]
+        for probed in cells.T:
+            counted = (probed[ones] < cell) & (probed[ones, None] == cells[others]).any(axis=1)
+            ones, others = ones[~counted], others[~counted]
+        yield ones, others
+
+
+def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The smallest place that each is connected to, once the links between ``ones`` and ``others`` are added."""
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
         np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        apart = roots[ones] != roots[others]
-        ones, others = roots[ones[apart]], roots[others[apart]]
-    return ordered[roots[ranks]]
+    return roots
 
 
 def _cosines(ones: pa.Table, others: pa.RecordBatch) -> np.ndarray:
