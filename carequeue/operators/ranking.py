@@ -36,12 +36,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], position: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], position: str, part_of: DataFrame | None = None
+) -> DataFrame:
     """Number all rows of each group from 1, as a bigint. Null is a key like any other.
 
-    ``rows`` is read more than once, so it should be a table or a stored result.
+    ``rows`` is read more than once, so it should be a table or a stored result. If it is ``part_of`` a table, large
+    groups are looked for there, and without any it is read just once.
     """
-    ordinary, sliced = _slice_large_groups(rows, keys, order)
+    ordinary, sliced = _slice_large_groups(rows, keys, order, part_of)
     numbered = ordinary.withColumn(
         position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     )
@@ -94,7 +97,7 @@ def distinct_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _slice_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], part_of: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows into those of ordinary groups and those of large ones, the latter being None if there are none.
 
@@ -103,7 +106,8 @@ def _slice_large_groups(
     """
     limit = GROUP_ROWS.of(rows.sparkSession)
     share = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
+    whole = rows if part_of is None else part_of
+    sizes = whole.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_size"))
     large = sizes.filter(F.col("_size") > limit)
     rows_in_large_groups = large.agg(F.sum("_size")).first()[0]
     if not rows_in_large_groups:

@@ -11,7 +11,6 @@ from carequeue.operators.joins import join_summary, restrict_to, span_contains
 from carequeue.operators.ranking import first_per_key, number_rows
 from carequeue.plans import layouts, records
 from carequeue.settings import Settings
-from carequeue.sources.scratch import materialize
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
 MEMBERSHIP = ["patient_id", "coverage_id"]
@@ -56,9 +55,9 @@ def recent_spans(db: Warehouse, settings: Settings) -> DataFrame:
     return records.membership_spans(db).filter(is_recent_span(settings))
 
 
-def rank_spans(spans: DataFrame) -> DataFrame:
+def rank_spans(spans: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
     """Number the spans of each patient and policy as ``rn``. Repeated spans each get a number."""
-    return number_rows(spans, MEMBERSHIP, span_order(), "rn").withColumn("rn", F.col("rn").cast("int"))
+    return number_rows(spans, MEMBERSHIP, span_order(), "rn", part_of).withColumn("rn", F.col("rn").cast("int"))
 
 
 def first_spans(db: Warehouse, settings: Settings) -> DataFrame:
@@ -104,8 +103,9 @@ def insurance_on_order_date(db: Warehouse, rows: DataFrame) -> DataFrame:
 
 def coverage_rows(db: Warehouse, settings: Settings, cohort: DataFrame) -> DataFrame:
     """The ranked recent spans, of all members, of the policies whose ``coverage_id`` occurs in ``cohort``."""
-    spans = materialize(restrict_to(recent_spans(db, settings), cohort, "coverage_id"), "cohort-spans")
-    rows = describe_insurance(db, rank_spans(spans).join(db.table("coverage"), "coverage_id", "left"))
+    recent = recent_spans(db, settings)
+    ranked = rank_spans(restrict_to(recent, cohort, "coverage_id"), part_of=recent)
+    rows = describe_insurance(db, ranked.join(db.table("coverage"), "coverage_id", "left"))
     return rows.select("*", *named(pat_coverage_id="coverage_id")).selectExpr(*layouts.RANKED_COVERAGE)
 
 
