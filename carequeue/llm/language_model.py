@@ -7,7 +7,8 @@ is
     P(class | history) * P(symbol | class, history) * P(word | symbol),
 
 where the last factor is the word's add-one share of the corpus counts of its symbol. Those counts are a table that
-grows with the corpus. Only a head of bounded size is broadcast, and the other words get their counts by a join.
+grows with the corpus. Only a head of bounded size is broadcast, and the other words get their counts by a join. A
+word is known there by a 64-bit hash.
 
 Texts are encoded once, and both training and scoring read that form::
 
@@ -19,12 +20,12 @@ Texts are encoded once, and both training and scoring read that form::
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate, pairwise, repeat
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -34,19 +35,20 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import named, or_zero
 from carequeue.llm.recurrent import END, Architecture, Network
 from carequeue.llm.rows import store
-from carequeue.llm.tasks import map_texts, offsets_of, with_text_measure
-from carequeue.llm.words import Words, as_bytes, hash_strings, split_words
+from carequeue.llm.tasks import map_shards, map_texts, offsets_of, with_text_measure
+from carequeue.llm.words import Words, hash_strings, split_words
 
 _SYMBOL = np.dtype("<u2")
-_ENCODED = "symbols binary, n_tokens long, n_known long, log_counts double, log_shares double, tail array<string>"
+_ENCODED = "symbols binary, n_tokens long, n_known long, log_counts double, log_shares double, tail array<long>"
 _LETTERS_OF_GROUP = 3
-_LONGEST_HEAD_WORD_BYTES = 64
+# Large portions have fewer distinct words per token, and keep more lanes busy beside their longest text.
+_PORTION_BYTES = 16 << 20
 # Where the training phases begin and end, as shares of the documents. The weights are averaged after each. Early ones
 # are short, because averaging helps only once the copies of the network agree on what their units mean.
 _PHASES = (0, 1 / 64, 1 / 8, 1 / 2, 1)
 _LOTS = 1 << 40
 # Weights are added up as whole multiples of this, so that the order of adding doesn't matter.
-_WEIGHT_UNIT = 2.0**-36
+_WEIGHT_UNIT = 2.0**-48
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class Lexicon:
     """What every task knows of the vocabulary. Its size does not depend on that of the corpus.
 
     Attributes:
-        head: The most frequent words, in descending order.
+        head: The hashes of the most frequent words, in descending order.
         head_counts: Their counts, followed by a 0 for all other words.
         word_symbols: The symbols of the first words of the head.
         group_symbols: The symbols that the other words share.
@@ -63,7 +65,7 @@ class Lexicon:
         distinct_tokens: The number of distinct training tokens.
     """
 
-    head: pa.Array
+    head: np.ndarray
     head_counts: np.ndarray
     word_symbols: np.ndarray
     group_symbols: np.ndarray
@@ -80,12 +82,12 @@ class Lexicon:
         return np.maximum(self.frequencies + 1, self.shared_totals)
 
     @cached_property
-    def _ranks(self) -> dict[bytes, int]:
-        return {word: rank for rank, word in enumerate(as_bytes(self.head))}
+    def _ranks(self) -> pd.Index:
+        return pd.Index(self.head)
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each word, and its count if it belongs to the head."""
-        ranks = np.fromiter(map(self._ranks.get, as_bytes(words), repeat(len(self.head))), np.int64, len(words))
+        ranks = self._ranks.get_indexer(hashes) % (len(self.head) + 1)
         symbols = self.group_symbols[_groups(words, len(self.group_symbols))]
         own = ranks < len(self.word_symbols)
         symbols[own] = self.word_symbols[ranks[own]]
@@ -109,7 +111,7 @@ class Vocabulary:
         lexicon, lot = self.lexicon, F.pmod(F.xxhash64(id_column, text_column), F.lit(_LOTS))
         texts = documents.select(*named(doc_id=id_column, lot=lot, text=text_column))
         schema = f"doc_id {texts.dtypes[0][1]}, lot long, {_ENCODED}"
-        encoded = map_texts(texts, lambda batch: _encode(batch, lexicon.value), schema)
+        encoded = map_texts(texts, lambda batch: _encode(batch, lexicon.value), schema, _PORTION_BYTES)
         return store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
 
 
@@ -131,7 +133,8 @@ class LanguageModel:
             .groupBy("row")
             .agg(*named(tail_known=F.count("*"), tail_logs=F.sum(F.log10(F.col("count") + 1))))
         )
-        scored = with_text_measure(encoded, "of_symbols", "symbols", partial(_score_symbols, network=self.network))
+        by_network = partial(_score_symbols, network=self.network)
+        scored = with_text_measure(encoded, "of_symbols", "symbols", by_network, _PORTION_BYTES)
         log_total = math.log10(lexicon.tokens + lexicon.distinct_tokens + 1)
         return scored.join(tails, "row", "left").select(
             "doc_id",
@@ -153,7 +156,7 @@ def count_vocabulary(
     if not 2 <= architecture.symbols <= 1 << 16:
         raise ValueError("a network has from 2 to 65,536 symbols")
     texts, groups = documents.select(*named(text=text_column)), architecture.symbols // 2
-    counts = map_texts(texts, partial(_count_words, groups=groups), "word string, group int, count long")
+    counts = map_texts(texts, partial(_count_words, groups=groups), "word long, group int, count long", _PORTION_BYTES)
     counts = store(counts.groupBy("word", "group").agg(F.sum("count").alias("count")), "vocabulary")
     lexicon = _lexicon(counts, texts.count(), architecture.symbols, groups, head_words)
     return Vocabulary(counts.drop("group"), documents.sparkSession.sparkContext.broadcast(lexicon), architecture)
@@ -183,10 +186,14 @@ def _groups(words: pa.Array, groups: int) -> np.ndarray:
     return (hash_strings(beginnings.dictionary) % groups).astype(np.int32)[beginnings.indices.to_numpy()]
 
 
+def _hashes(words: Words) -> np.ndarray:
+    return hash_strings(words.distinct).view(np.int64)
+
+
 def _count_words(batch: pa.RecordBatch, groups: int) -> pa.RecordBatch:
     words = split_words(batch["text"])
     counts = np.bincount(words.codes, minlength=len(words.distinct))
-    return pa.record_batch({"word": words.distinct, "group": _groups(words.distinct, groups), "count": counts})
+    return pa.record_batch({"word": _hashes(words), "group": _groups(words.distinct, groups), "count": counts})
 
 
 def _head(counts: DataFrame, size: int) -> pa.Table:
@@ -195,11 +202,10 @@ def _head(counts: DataFrame, size: int) -> pa.Table:
     The limit is read from a histogram, so that no task has to merge the leading words of all the others. Counts that
     add up to n take fewer than sqrt(2n) + 1 distinct values.
     """
-    short = counts.filter(F.octet_length("word") <= _LONGEST_HEAD_WORD_BYTES)
-    histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size)
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size)
     so_far = accumulate(row.words for row in histogram)
     reached = [count for (count, _), words in zip(histogram, so_far) if words <= size]
-    head = short.filter(F.col("count") >= F.lit(min(reached, default=None)))
+    head = counts.filter(F.col("count") >= F.lit(min(reached, default=None)))
     return head.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
@@ -222,7 +228,7 @@ def _lexicon(vocabulary: DataFrame, documents: int, symbols: int, groups: int, h
     frequencies, shared_totals = np.zeros((2, symbols), np.int64)
     frequencies[END], frequencies[numbers] = documents, counts
     shared_totals[group_symbols] = tokens + types + 1
-    words, head_counts = head["word"].combine_chunks(), np.append(head["count"].to_numpy(), 0)
+    words, head_counts = head["word"].to_numpy(), np.append(head["count"].to_numpy(), 0)
     return Lexicon(words, head_counts, word_symbols, group_symbols, frequencies, shared_totals, distinct_tokens)
 
 
@@ -234,30 +240,33 @@ def _sequence(words: Words, symbols: np.ndarray) -> np.ndarray:
 
 
 def _train_and_average(network: Network, encoded: DataFrame, tokens: float, shards: int, rate: float) -> Network:
-    """Train a copy on each shard, and average the copies by their shares of about ``tokens`` tokens."""
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = np.frombuffer(b"".join(text for batch in batches for text in batch["symbols"].to_pylist()), _SYMBOL)
-        if len(symbols):
-            # The 1 after the weights adds up to the sum of the shares.
-            weights = np.append(network.trained(symbols, rate).weights.astype(np.float64), 1)
-            units = np.rint(weights * (len(symbols) / tokens / _WEIGHT_UNIT)).astype(np.int64)
-            yield pa.record_batch({"place": np.arange(len(units)), "units": units})
-
-    dealt = encoded.repartitionById(shards, (F.col("lot") % shards).cast("int")).sortWithinPartitions("lot", "symbols")
-    copies = dealt.mapInArrow(train_shard, "place long, units long")
+    """Train a copy on each shard, and average the copies by their shares of all ``tokens``."""
+
+    def train_shard(shard: pa.Table) -> pa.Table:
+        symbols = _in_a_row(shard.sort_by([("lot", "ascending"), ("symbols", "ascending")])["symbols"])
+        weights = network.trained(symbols, rate).weights.astype(np.float64)
+        units = np.rint(weights * (len(symbols) / tokens / _WEIGHT_UNIT)).astype(np.int64)
+        return pa.table({"place": np.arange(len(units)), "units": units})
+
+    dealt = encoded.withColumn("shard", (F.col("lot") % shards).cast("int"))
+    copies = map_shards(dealt, "shard", shards, train_shard, "place long, units long")
     sums = copies.groupBy("place").agg(F.sum("units").alias("units")).toArrow().sort_by("place")["units"].to_numpy()
-    return Network(network.architecture, (sums[:-1] / sums[-1]).astype(np.float32)) if len(sums) else network
+    return Network(network.architecture, (sums * _WEIGHT_UNIT).astype(np.float32))
+
+
+def _in_a_row(encoded: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(encoded.to_pylist()), _SYMBOL)
 
 
 def _score_symbols(encoded: pa.Array, network: Network) -> np.ndarray:
-    return network.log_likelihoods(np.frombuffer(b"".join(encoded.to_pylist()), _SYMBOL))
+    return network.log_likelihoods(_in_a_row(encoded))
 
 
 def _encode(batch: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
     """Each text's symbols, and sums over its words as if those outside the head, its ``tail``, were all unseen."""
     words = split_words(batch["text"])
-    symbols, counts = lexicon.look_up(words.distinct)
+    hashes = _hashes(words)
+    symbols, counts = lexicon.look_up(words.distinct, hashes)
     log_counts, totals, ends = np.log10(counts + 1), lexicon.shared_totals[symbols], lexicon.frequencies[END]
     log_shares = np.where(totals > 0, log_counts - np.log10(np.maximum(totals, 1)), 0)
     in_tail = (counts == 0)[words.codes]
@@ -276,6 +285,6 @@ def _encode(batch: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
             "n_known": words.counts - tail_sizes + (ends > 0),
             "log_counts": summed(log_counts) + np.log10(ends + 1),
             "log_shares": summed(log_shares),
-            "tail": pa.ListArray.from_arrays(offsets_of(tail_sizes), words.distinct.take(words.codes[in_tail])),
+            "tail": pa.ListArray.from_arrays(offsets_of(tail_sizes), hashes[words.codes[in_tail]]),
         }
     )

@@ -19,7 +19,7 @@ from carequeue.llm.tasks import runs
 # The symbol that ends a document. As an input it clears the state, so no document sees the one before it.
 END = 0
 
-_MOST_LANES = 512
+_TRAINING_LANES, _SCORING_LANES = 512, 1024
 # A task with few symbols uses fewer lanes, so as to make about this many updates.
 _WANTED_UPDATES = 120
 _GRADIENT_NORM = 1.0
@@ -98,13 +98,13 @@ class Network:
         that precede it in its document.
         """
         bounds = np.concatenate([[0], np.flatnonzero(symbols == END) + 1])
-        cuts = np.unique(bounds[np.searchsorted(bounds, np.linspace(0, len(symbols), _MOST_LANES + 1))])
+        cuts = np.unique(bounds[np.searchsorted(bounds, np.linspace(0, len(symbols), _SCORING_LANES + 1))])
         places, ends = cuts[:-1], cuts[1:]
         state = np.zeros((self.architecture.hidden, len(places)), self.weights.dtype)
         logs = np.zeros(len(symbols))
         while len(places):
             # The fewer lanes are left, the longer the window that fits the same memory.
-            steps = min(self.architecture.window * _MOST_LANES // len(places), (ends - places).max())
+            steps = min(self.architecture.window * _SCORING_LANES // len(places), (ends - places).max())
             window = places + np.arange(steps)[:, None]
             after = self._unroll(symbols[np.minimum(window, ends) - 1], state).after
             predicted = self._predict(after, symbols[np.minimum(window, ends - 1)], np.flatnonzero(window < ends))
@@ -116,7 +116,7 @@ class Network:
     def trained(self, symbols: np.ndarray, learning_rate: float) -> Network:
         """The network after one pass of Adam over consecutive documents, by truncated backpropagation."""
         window = self.architecture.window
-        lanes = min(_MOST_LANES, math.ceil(len(symbols) / (window * _WANTED_UPDATES)))
+        lanes = min(_TRAINING_LANES, math.ceil(len(symbols) / (window * _WANTED_UPDATES)))
         steps = math.ceil(len(symbols) / lanes)
         network = Network(self.architecture, self.weights.copy())
         optimizer = Adam(network.weights, learning_rate)

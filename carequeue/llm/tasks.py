@@ -13,8 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carequeue.session import shuffle_partitions
+
 # About how much text is worked on at a time. A longer text is worked on whole.
 PORTION_BYTES = 4 << 20
+# Up to this many shards per shuffle partition each get a task of their own.
+_SHARDS_PER_PARTITION = 4
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -49,27 +53,46 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of texts of about ``PORTION_BYTES`` each."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return (slice(start, end) for start, end in runs(starts // PORTION_BYTES))
+def portions(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
+    """Consecutive ranges of texts of about equal size, each within ``most_bytes`` but for its last text."""
+    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    count = offsets[-1] // most_bytes + 1
+    return (slice(start, end) for start, end in runs(offsets[:-1] * count // (offsets[-1] + 1)))
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, most_bytes: int = PORTION_BYTES
+) -> DataFrame:
     """Apply ``work`` to all rows, in portions that are bounded by the bytes of their column ``text``."""
 
     def over_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (work(batch[portion]) for batch in batches for portion in portions(batch["text"]))
+        return (work(batch[portion]) for batch in batches for portion in portions(batch["text"], most_bytes))
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(over_portions, schema)
 
 
-def with_text_measure(rows: DataFrame, name: str, text: str, measure: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def map_shards(
+    rows: DataFrame, shard: str, shards: int, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the rows of each shard. Shards are numbered from 0, and are dealt evenly among the tasks."""
+
+    def on_shard(table: pa.Table) -> pa.Table:
+        return work(table)
+
+    prepare_workers(rows.sparkSession)
+    tasks = min(shards, _SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, shard).groupBy(shard).applyInArrow(on_shard, schema)
+
+
+def with_text_measure(
+    rows: DataFrame, name: str, text: str, measure: Callable[[pa.Array], np.ndarray], most_bytes: int = PORTION_BYTES
+) -> DataFrame:
     """Add or replace the column ``name`` with one number for each text. ``measure`` gets bounded portions."""
 
     def over_portions(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.empty(0), *(measure(texts[portion]) for portion in portions(texts))]))
+        measured = (measure(texts[portion]) for portion in portions(texts, most_bytes))
+        return pa.array(np.concatenate([np.empty(0), *measured]))
 
     prepare_workers(rows.sparkSession)
     return rows.withColumn(name, F.arrow_udf(over_portions, "double")(text))

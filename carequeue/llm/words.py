@@ -28,18 +28,16 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split whole texts. A null text has no words."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    parts = lists.flatten()
-    filled = pc.greater(pc.binary_length(parts), 0)
-    encoded = parts.filter(filled).dictionary_encode()
-    rows = pc.list_parent_indices(lists).filter(filled).to_numpy()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), rows, np.bincount(rows, minlength=len(texts)))
-
-
-def as_bytes(strings: pa.Array) -> np.ndarray:
-    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    trimmed = pc.ascii_trim_whitespace(texts.fill_null(""))
+    has_words = pc.binary_length(trimmed).to_numpy() > 0
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(trimmed.filter(has_words)))
+    counts = np.zeros(len(texts), np.int64)
+    counts[has_words] = pc.list_value_length(lists).to_numpy()
+    encoded = lists.flatten().dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.repeat(np.arange(len(texts)), counts), counts)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
