@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from carequeue.functions.columns import named
 from carequeue.llm.rows import store
-from carequeue.llm.tasks import map_texts, offsets_of, prepare_workers
+from carequeue.llm.tasks import map_shards, map_texts, offsets_of
 from carequeue.llm.tokenizing import encoder_of, read_tokenizer
 
 TOKEN_ID = np.dtype("<u4")
@@ -110,10 +110,9 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
         first = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD
         return pa.table({"piece": shard["piece"], "sequence_id": first + sequences, "offset": offsets})
 
-    prepare_workers(pieces.sparkSession)
     schema = StructType([rows.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    dealt = rows.withColumn("shard", (F.col("turn") % shards).cast("int")).repartitionById(shards, "shard")
-    return dealt.groupBy("shard").applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
+    dealt = rows.withColumn("shard", (F.col("turn") % shards).cast("int"))
+    return map_shards(dealt, "shard", shards, pack, schema).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
