@@ -1,30 +1,35 @@
 """The sets of word shingles of a corpus, reduced to the shingles that more than one document has.
 
 Nearly all shingles of a corpus occur in one document only. They add to the size of its set but to no intersection, so
-a similarity join needs just their number. Finding them takes one shuffle of all shingles, which travel in compressed
-blocks rather than as rows. A shingle is known by a 64-bit hash.
+a similarity join needs just their number. Finding them takes one shuffle of all shingles and one of the shared ones,
+in compressed blocks rather than as rows. A shingle is known by a 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import named, or_zero
-from carequeue.llm.tasks import map_texts, offsets_of, runs, starts_run
+from carequeue.functions.columns import or_zero
+from carequeue.llm.tasks import map_shards, map_texts, offsets_of, runs, sorted_distinct, starts_run
 from carequeue.llm.words import hash_strings, split_words
 
 # The shingles of about this much text are sorted in one task.
 _RANGE_BYTES = 8 << 20
+# The most blocks into which a task cuts what it sends. With more ranges than this, shingles travel in several hops, so
+# that blocks stay large however large the corpus is.
+_FAN_OUT = 512
+_DOCUMENT = ["range", "id", "size", "known"]
 _MESSAGES = "range int, id long, size long, known array<long>, singles binary, owners binary, repeated binary"
-_FINDINGS = "id long, size long, known array<long>, found long"
-_LONGS = pa.list_(pa.int64())
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -34,17 +39,80 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+class _Parcel(NamedTuple):
+    """Rows of ``documents``, ``singles`` with the ids of their ``owners``, and ``repeated`` shingles without any."""
+
+    documents: pa.Table
+    singles: np.ndarray
+    owners: np.ndarray
+    repeated: np.ndarray
+
+    @classmethod
+    def opened(cls, messages: pa.Table) -> _Parcel:
+        singles, owners, repeated = (_unpacked(messages[name]) for name in cls._fields[1:])
+        return cls(messages.select(_DOCUMENT).drop_null(), singles, owners, sorted_distinct(repeated))
+
+
+@dataclass(frozen=True)
+class _Route:
+    """The way of singles to the range of their hash or, ``by_owner``, to that of their document.
+
+    At each hop the ranges are grouped by one of the ``spans``, the last of which is 1, and a block goes to any range of
+    the group that holds its destination.
+    """
+
+    ranges: int
+    spans: tuple[int, ...]
+    by_owner: bool = False
+
+    def range_of(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes.view(np.uint64) >> 32) * self.ranges >> 32).astype(np.int32)
+
+    def send(self, parcel: _Parcel, hop: int = 0) -> pa.Table:
+        hashes = scramble(parcel.owners.view(np.uint64)) if self.by_owner else parcel.singles
+        singles = self._blocks(hashes, self.spans[hop], singles=parcel.singles, owners=parcel.owners)
+        repeated = self._blocks(parcel.repeated, self.spans[hop], repeated=parcel.repeated)
+        return pa.concat_tables([parcel.documents, singles, repeated], promote_options="default")
+
+    def receive(self, sent: DataFrame, work: Callable[[_Parcel], pa.Table], schema: str) -> DataFrame:
+        """Take what was sent on the first hop over the others, and apply ``work`` to all that reaches a range."""
+
+        def opening(messages: DataFrame, handle: Callable[[_Parcel], pa.Table], result: str) -> DataFrame:
+            return map_shards(messages, "range", self.ranges, lambda table: handle(_Parcel.opened(table)), result)
+
+        for hop in range(1, len(self.spans)):
+            sent = opening(sent, partial(self.send, hop=hop), _MESSAGES)
+        return opening(sent, work, schema)
+
+    def _blocks(self, hashes: np.ndarray, span: int, **columns: np.ndarray) -> pa.Table:
+        order = np.argsort(hashes.view(np.uint64), kind="stable")
+        firsts = self.range_of(hashes[order]) // span * span
+        parts = [order[start:end] for start, end in runs(firsts)]
+        packed = {name: [_pack(values[part]) for part in parts] for name, values in columns.items()}
+        # A sum doesn't depend on the order in which blocks arrived, so a retried task picks the same ranges.
+        firsts, lots = firsts[starts_run(firsts)], np.array([int(hashes[part].sum()) >> 8 for part in parts], np.int64)
+        ranges = (firsts + lots % np.minimum(span, self.ranges - firsts)).astype(np.int32)
+        return pa.table({"range": ranges, **{name: pa.array(blocks, pa.binary()) for name, blocks in packed.items()}})
+
+
 def shared_shingles(texts: DataFrame, width: int) -> DataFrame:
     """For each unique ``id`` with a ``text``, the ``size`` of its set and the sorted shingles ``shared`` with others.
 
     A text of fewer than ``width`` words has them all as one shingle, and one without words has none.
     """
     ranges = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0] // _RANGE_BYTES + 1
+    spans = (1,)
+    while spans[0] * _FAN_OUT < ranges:
+        spans = (spans[0] * _FAN_OUT, *spans)
+    outward, back = _Route(ranges, spans), _Route(ranges, spans, by_owner=True)
+
+    def send_out(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.concat_batches(outward.send(_shingle(batch, width, outward)).to_batches())
+
     # Sorted rows make a retried task cut the same portions, and so send the same messages.
-    messages = map_texts(texts.sortWithinPartitions("id"), partial(_messages, width=width, ranges=ranges), _MESSAGES)
-    findings = messages.repartitionById(ranges, "range").mapInArrow(_find_shared, _FINDINGS)
-    shared = F.sort_array(F.concat(F.flatten(F.collect_list("known")), F.collect_list("found")))
-    return findings.groupBy("id").agg(*named(size=F.max("size"), shared=shared))
+    sent = map_texts(texts.sortWithinPartitions("id"), send_out, _MESSAGES)
+    answered = outward.receive(sent, lambda parcel: back.send(_only_shared(parcel)), _MESSAGES)
+    return back.receive(answered, _gather_sets, "id long, size long, shared array<long>")
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,55 +135,43 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
     return shingles[distinct], rows[distinct]
 
 
-def _messages(batch: pa.RecordBatch, width: int, ranges: int) -> pa.RecordBatch:
-    """A row for each document, and a block for each range of hashes.
+def _shingle(batch: pa.RecordBatch, width: int, route: _Route) -> _Parcel:
+    """The documents of a portion and their shingles, of which the ``singles`` are those that only one of them has.
 
-    A shingle that several of these documents have is ``known`` to be shared. It stays with them, and its range hears of
-    it just once, as ``repeated``. However frequent a shingle is, it thus cannot crowd a range.
+    A shingle that several have is ``known`` to be shared. It stays with them, and its range hears of it just once, as
+    ``repeated``. However frequent a shingle is, it thus cannot crowd a range.
     """
     shingles, rows = _distinct_shingles(batch["text"], width)
-    ids, first = batch["id"].to_numpy(), starts_run(shingles)
+    ids, first, shingles = batch["id"].to_numpy(), starts_run(shingles), shingles.view(np.int64)
     single = first & np.roll(first, -1)
-    known = shingles[~single][np.argsort(rows[~single], kind="stable")].view(np.int64)
+    known = shingles[~single][np.argsort(rows[~single], kind="stable")]
     documents = {
-        "range": (scramble(ids.view(np.uint64)) % ranges).astype(np.int32),
+        "range": route.range_of(scramble(ids.view(np.uint64))),
         "id": ids,
         "size": np.bincount(rows, minlength=len(ids)),
         "known": pa.ListArray.from_arrays(offsets_of(np.bincount(rows[~single], minlength=len(ids))), known),
     }
-
-    of_range = ((shingles >> 32) * ranges >> 32).astype(np.int32)
-    parts = [slice(start, end) for start, end in runs(of_range)]
-
-    def packed(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
-        return pa.array([_pack(values[part][chosen[part]]) for part in parts], pa.binary())
-
-    blocks = {
-        "range": of_range[starts_run(of_range)],
-        "singles": packed(shingles, single),
-        "owners": packed(ids[rows], single),
-        "repeated": packed(shingles, first & ~single),
-    }
-    messages = pa.concat_tables([pa.table(documents), pa.table(blocks)], promote_options="default")
-    return pa.concat_batches(messages.to_batches())
+    return _Parcel(pa.table(documents), shingles[single], ids[rows[single]], shingles[first & ~single])
 
 
-def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass the documents on, and tell their owners of the shingles that are ``found`` in several blocks of a range."""
-    blocks = {name: [np.empty(0, np.int64)] for name in ("singles", "owners", "repeated")}
-    for batch in batches:
-        documents = batch.select(["id", "size", "known"]).drop_null()
-        yield documents.append_column("found", pa.nulls(len(documents), pa.int64()))
-        for name, parts in blocks.items():
-            parts.extend(map(_unpack, batch[name].drop_null().to_pylist()))
-
-    shingles = np.concatenate(blocks.pop("singles") + blocks.pop("repeated"))
-    owners = np.concatenate(blocks.pop("owners"))
+def _only_shared(parcel: _Parcel) -> _Parcel:
+    """Keep the singles that another portion has sent too."""
+    shingles = np.append(parcel.singles, parcel.repeated)
     order = np.argsort(shingles, kind="stable")
     first = starts_run(shingles[order])
-    found = order[~(first & np.roll(first, -1)) & (order < len(owners))]
-    blanks = {"size": pa.nulls(len(found), pa.int64()), "known": pa.nulls(len(found), _LONGS)}
-    yield pa.record_batch({"id": owners[found], **blanks, "found": shingles[found]})
+    shared = order[~(first & np.roll(first, -1)) & (order < len(parcel.singles))]
+    return _Parcel(parcel.documents, shingles[shared], parcel.owners[shared], parcel.repeated[:0])
+
+
+def _gather_sets(parcel: _Parcel) -> pa.Table:
+    """Give each document of a range the shingles that were known or found to be shared."""
+    documents = parcel.documents.sort_by("id")
+    ids, known = documents["id"].to_numpy(), documents["known"]
+    shingles = np.append(pc.list_flatten(known).to_numpy(), parcel.singles)
+    owners = np.append(np.repeat(ids, pc.list_value_length(known).to_numpy()), parcel.owners)
+    order = np.lexsort((shingles, owners))
+    shared = pa.ListArray.from_arrays(np.append(np.searchsorted(owners[order], ids), len(order)), shingles[order])
+    return pa.table({"id": ids, "size": documents["size"], "shared": shared})
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -123,5 +179,7 @@ def _pack(values: np.ndarray) -> bytes:
     return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _unpack(block: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8, -1).T.ravel().view(np.int64)
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    blocks = map(zstandard.decompress, column.drop_null().to_pylist())
+    parts = (np.frombuffer(block, np.uint8).reshape(8, -1).T.ravel().view(np.int64) for block in blocks)
+    return np.concatenate([np.empty(0, np.int64), *parts])

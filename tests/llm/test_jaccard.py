@@ -63,7 +63,8 @@ def hard_texts() -> dict[int, str | None]:
     "rule", [JaccardRule(tile_shingles=9000), JaccardRule(3, Fraction(9, 10), orders=5, tile_shingles=4000)]
 )
 def test_components_equal_those_of_all_pairs_however_the_work_is_cut(session, monkeypatch, rule):
-    monkeypatch.setattr(shingles, "_RANGE_BYTES", 100_000)
+    monkeypatch.setattr(shingles, "_RANGE_BYTES", 35_000)
+    monkeypatch.setattr(shingles, "_FAN_OUT", rule.orders)
     texts = hard_texts()
     repeated = [*list(texts.items())[:30], *((number, None) for number in list(texts)[30:40]), (None, "one two")]
     documents = with_clashing_columns(frame(session, DOCUMENTS, [*texts.items(), *repeated]))
