@@ -11,7 +11,6 @@ already connected, so a large group of near copies costs work in proportion to i
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import named
 from carequeue.llm.rows import one_row_per_id, smallest_connected, store
 from carequeue.llm.shingles import scramble, shared_shingles
+from carequeue.llm.tasks import offsets_of
 from carequeue.operators.graphs import with_component
 from carequeue.operators.joins import join_summary
 from carequeue.operators.tiles import TILE_PAIR, in_tile_pairs, tile_of
@@ -36,7 +36,7 @@ from carequeue.session import shuffle_partitions
 # What a document weighs in a tile beyond its shingles. It bounds the number of short documents there.
 _DOCUMENT_WEIGHT = 1024
 
-_Size = TypeVar("_Size", int, Column)
+_Size = TypeVar("_Size", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class JaccardRule:
         if not (0 < self.threshold <= 1 and min(self.shingle_words, self.orders, self.tile_shingles) >= 1):
             raise ValueError("the threshold must be above 0 and at most 1, and the other values at least 1")
 
-    def links(self, overlap: _Size, both_sizes: _Size) -> bool | Column:
+    def links(self, overlap: _Size, both_sizes: _Size) -> _Size:
         """Whether sets whose sizes add up to ``both_sizes`` link if they have ``overlap`` shingles in common."""
         return overlap * self.threshold.denominator >= (both_sizes - overlap) * self.threshold.numerator
 
@@ -199,41 +199,27 @@ def _members(batch: pa.RecordBatch) -> Iterator[_Member]:
 
 
 def _link(members: list[_Member], rule: JaccardRule) -> Iterator[tuple[int, int]]:
-    """Verified links that connect the members just as all their links would. Sets of members are bit masks."""
-    connected: dict[int, int] = defaultdict(int)
-    for place, member in enumerate(members):
-        connected[member.component] |= 1 << place
-    labels = np.array([member.component for member in members])
-    sets = [np.sort(member.shared) for member in members]
-
-    for place, candidates in enumerate(_sharing_all_prefixes(members, rule.orders)):
-        label = labels[place]
-        while candidates := candidates & ~connected[label]:
-            other = candidates.bit_length() - 1
-            candidates ^= 1 << other
-            if _similar(sets[place], sets[other], members[place].size + members[other].size, rule):
-                yield label, labels[other]
-                connected[labels[other]] |= connected.pop(label)
-                labels[labels == label] = labels[other]
-                label = labels[other]
-
-
-def _sharing_all_prefixes(members: list[_Member], orders: int) -> list[int]:
-    """For each member, the earlier ones with which it shares a shingle of its prefix under every order."""
-    candidates = [-1] * len(members)
-    for order in range(orders):
-        holders: dict[int, int] = defaultdict(int)
-        for place, member in enumerate(members):
-            ranked = np.sort(scramble(member.shared + order)) if order else member.shared
-            sharing = 0
-            for shingle in ranked[: member.prefix].tolist():
-                sharing |= holders[shingle]
-                holders[shingle] |= 1 << place
-            candidates[place] &= sharing
-    return candidates
-
-
-def _similar(one: np.ndarray, other: np.ndarray, both_sizes: int, rule: JaccardRule) -> bool:
-    if not rule.links(min(len(one), len(other)), both_sizes):
-        return False
-    return rule.links(np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other), both_sizes)
+    """Verified links that connect the members just as all their links would."""
+    labels, sizes = np.array([(member.component, member.size) for member in members]).T
+    sets, *prefixes = _bit_sets(members, rule.orders)
+    for place in range(1, len(members)):
+        others = np.flatnonzero(labels[:place] != labels[place])
+        for prefix in prefixes:
+            others = others[(prefix[others] & prefix[place]).any(axis=1)]
+        overlaps = np.bitwise_count(sets[others] & sets[place]).sum(axis=1, dtype=np.int64)
+        for label in set(labels[others[rule.links(overlaps, sizes[others] + sizes[place])]].tolist()):
+            yield label, labels[place]
+            labels[labels == labels[place]] = label
+
+
+def _bit_sets(members: list[_Member], orders: int) -> np.ndarray:
+    """The members' whole sets, and then their prefixes under each order, as one bit per shingle that any has."""
+    shingles, columns = np.unique(np.concatenate([member.shared for member in members]), return_inverse=True)
+    later_orders = scramble(shingles + np.arange(1, orders, dtype=np.uint64)[:, None])
+    present = np.zeros((1 + orders, len(members), -(-len(shingles) // 64) * 64), bool)
+    for place, (start, end) in enumerate(pairwise(offsets_of([len(member.shared) for member in members]))):
+        own, prefix = columns[start:end], members[place].prefix
+        present[0, place, own] = present[1, place, own[:prefix]] = True
+        for order, ranks in enumerate(later_orders, 2):
+            present[order, place, own[ranks[own].argpartition(prefix - 1)[:prefix]]] = True
+    return np.packbits(present, axis=2).view(np.uint64)
