@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named, or_zero
 from carequeue.llm.expressions import constant
-from carequeue.llm.rows import one_row_per_id, store, texts_of_sample
+from carequeue.llm.rows import may_be_drawn, one_row_per_id, store, texts_of_sample
 from carequeue.operators.ranking import top_per_key
 
 # For each column of memberships, the share of all tokens that each of its groups should have.
@@ -96,7 +96,9 @@ def train_domain_classifier(
     sizes = dict(labels.groupBy("label").count().orderBy("label").take(_MOST_DOMAINS + 1))
     if len(sizes) > _MOST_DOMAINS:
         raise ValueError(f"a classifier tells at most {_MOST_DOMAINS} domains apart")
-    sample = top_per_key(labels, ["label"], [F.xxhash64("id"), "id"], sample_per_domain, "draw")
+    lot, of_its_domain = F.xxhash64("id"), constant(sizes, "map<string, long>")[F.col("label")]
+    drawable = labels.filter(may_be_drawn(lot, sample_per_domain, of_its_domain))
+    sample = top_per_key(drawable, ["label"], [lot, "id"], sample_per_domain, "draw")
     texts = texts_of_sample(documents.select(*named(id=id_column, text=text_column)), sample, "id", "text")
 
     words = texts.select("label", _each_word("text")).filter(F.length("word").between(1, _LONGEST_WORD))

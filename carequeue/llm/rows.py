@@ -40,12 +40,18 @@ def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     return first_per_key(rows, [id_column], [F.desc(name) for name in content]) if repeated.count() else rows
 
 
+def may_be_drawn(lot: Column, size: int, total: int | Column) -> Column:
+    """Whether a hash has a real chance of being among the ``size`` lowest of ``total``.
+
+    Only about twice the sample then reaches the task that picks it, however many rows and partitions there are.
+    """
+    return (lot / 2.0**64 + 0.5) * total <= 2 * size + 100
+
+
 def sample_ids(rows: DataFrame, id_column: str, size: int, seed: int = 0) -> DataFrame:
     """Up to ``size`` distinct ids, drawn by their hash so that neither row order nor retries matter."""
-    ids = rows.select(id_column).dropna().distinct()
-    # Only lots low enough to have a real chance go to the one task that picks the lowest, however many ids there are.
-    lot, with_a_chance = F.xxhash64(F.lit(seed), id_column), (2 * size + 100) / max(1, ids.count())
-    return ids.filter(lot / 2.0**64 + 0.5 <= with_a_chance).orderBy(lot, id_column).limit(size)
+    ids, lot = rows.select(id_column).dropna().distinct(), F.xxhash64(F.lit(seed), id_column)
+    return ids.filter(may_be_drawn(lot, size, ids.count())).orderBy(lot, id_column).limit(size)
 
 
 def texts_of_sample(documents: DataFrame, sample: DataFrame, id_column: str, text_column: str) -> DataFrame:
