@@ -151,14 +151,15 @@ def fit_rates(
     stored = rates = memberships.withColumn("rate", F.lit(1.0))
     present = expected = _expected_tokens(rates, targets)
     movable = [key for key, tokens in present.items() if tokens]
+    # A document's shares in one column add up to 1 at most, so any step below 2 over the number of columns descends.
+    step_length = 2 / (len(targets) + 1)
     moves, loss = [], math.inf
     for _ in range(most_steps):
         if len(moves) == _STEPS_BETWEEN_STORES:
             stored, moves = store(rates, "rates"), []
         moves.append({column: {} for column in targets})
         for key in movable:
-            # A document's shares in one column add up to 1 at most, so a step of this length never overshoots.
-            moves[-1][key[0]][key[1]] = (wanted[key] - expected[key]) / present[key] / len(targets)
+            moves[-1][key[0]][key[1]] = step_length * (wanted[key] - expected[key]) / present[key]
         rates = stored.withColumn("rate", _after(moves, list(targets), highest_rate))
         expected = _expected_tokens(rates, targets)
         if all(abs(wanted[key] - expected[key]) <= tolerance * tokens for key, tokens in present.items()):
@@ -208,19 +209,15 @@ def _expected_tokens(rates: DataFrame, targets: Targets) -> dict[tuple[str, str]
     keys = [(column, group) for column, weights in targets.items() for group in weights]
     if not keys:
         return {}
-    tokens = _tokens_by_group(rates, list(targets)).filter(F.col("group").isin([group for _, group in keys]))
+    has_target = F.array_contains(constant([group for _, group in keys], "array<string>"), F.col("group"))
+    tokens = _tokens_by_group(rates, list(targets)).filter(has_target)
     found = {(row.column, row.group): row.tokens for row in tokens.collect()}
     return {key: found.get(key, 0.0) for key in keys}
 
 
 def _after(moves: list[Targets], columns: list[str], highest_rate: float) -> Column:
     """The stored rate after each of the moves, projected back into its range every time."""
-
-    def step(rate: Column, move: Column) -> Column:
-        def pull(column: str) -> Column:
-            pulls = F.transform_values(column, lambda group, share: share * move[column][group])
-            return or_zero(_total(F.map_values(pulls)))
-
-        return F.least(F.greatest(sum(map(pull, columns), rate), F.lit(0.0)), F.lit(float(highest_rate)))
-
-    return F.aggregate(constant(moves, "array<map<string, map<string, double>>>"), F.col("rate"), step)
+    pull = "aggregate(map_entries(`{0}`), 0D, (sum, its) -> sum + nvl(its.value * move['{0}'][its.key], 0))"
+    moved = " + ".join(["last", *(f"nvl({pull.format(column)}, 0)" for column in columns)])
+    step = F.expr(f"(last, move) -> least(greatest({moved}, 0D), {float(highest_rate)}D)")
+    return F.call_function("aggregate", constant(moves, "array<map<string, map<string, double>>>"), F.col("rate"), step)
