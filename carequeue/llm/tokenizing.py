@@ -20,7 +20,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A worker forgets all words once those that it remembers have this many bytes.
 _REMEMBERED_BYTES = 8 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
 # The bytes with which white space or a control character can begin in UTF-8.
 _BLANK_BEGINNINGS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
