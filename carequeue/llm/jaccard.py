@@ -180,9 +180,11 @@ def _compare(members: DataFrame, ordered: DataFrame, rule: JaccardRule) -> DataF
     """Links ``a``, ``b`` between the components of the members that meet in a pair of tiles."""
     meeting = ["hub", *TILE_PAIR]
     rows = in_tile_pairs(members.join(ordered, "id"), "tile", "tiles", "leading")
-    rows = rows.select(*meeting, "component", "size", "prefix", "shared")
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *meeting).sortWithinPartitions(*meeting)
-    return dealt.mapInArrow(partial(_link_meetings, rule=rule), "a long, b long")
+    # The tile pairs of one group go to consecutive tasks, where a hash would put several of them into one.
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash("hub") + F.col("low_tile") * F.col("tiles") + F.col("high_tile"), F.lit(tasks)).cast("int")
+    dealt = rows.repartitionById(tasks, task).select(*meeting, "component", "size", "prefix", "shared")
+    return dealt.sortWithinPartitions(*meeting).mapInArrow(partial(_link_meetings, rule=rule), "a long, b long")
 
 
 def _link_meetings(batches: Iterator[pa.RecordBatch], rule: JaccardRule) -> Iterator[pa.RecordBatch]:
