@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from carequeue.functions.columns import named
 from carequeue.llm.rows import store
-from carequeue.llm.tasks import map_shards, map_texts, offsets_of
-from carequeue.llm.tokenizing import encoder_of, read_tokenizer
+from carequeue.llm.tasks import PORTION_BYTES, map_shards, map_texts, offsets_of
+from carequeue.llm.tokenizing import SharedTokenizer, read_tokenizer
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -71,10 +71,10 @@ def cut_pieces(
     unsigned 32-bit numbers). All pieces of a document but the first are full. A null or empty text is just the end.
     Repeated rows and rows without an id are cut like any other, and further columns are ignored.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    tokenizer = documents.sparkSession.sparkContext.broadcast(SharedTokenizer(read_tokenizer(tokenizer_path)))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, bounds = encoder_of(definition.value).encode(batch["text"])
+        ids, bounds = tokenizer.value.encoder.encode(batch["text"])
         ids, sizes = np.insert(ids.astype(TOKEN_ID, copy=False), bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-sizes // piece_tokens)
         rows = np.repeat(np.arange(len(batch)), counts)
@@ -86,7 +86,7 @@ def cut_pieces(
         return pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])
 
     schema = f"id {documents.schema[id_column].dataType.simpleString()}, piece int, start long, length long, ids binary"
-    pieces = map_texts(documents.select(*named(id=id_column, text=text_column)), cut, schema)
+    pieces = map_texts(documents.select(*named(id=id_column, text=text_column)), cut, schema, PORTION_BYTES // 2)
     return pieces.withColumnRenamed("id", id_column)
 
 

@@ -60,13 +60,22 @@ def portions(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in runs(offsets[:-1] * count // (offsets[-1] + 1)))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep the most they ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, most_bytes: int = PORTION_BYTES
 ) -> DataFrame:
     """Apply ``work`` to all rows, in portions that are bounded by the bytes of their column ``text``."""
 
     def over_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (work(batch[portion]) for batch in batches for portion in portions(batch["text"], most_bytes))
+        for batch in batches:
+            _release_memory()
+            yield from (work(batch[portion]) for portion in portions(batch["text"], most_bytes))
+        _release_memory()
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(over_portions, schema)
@@ -78,7 +87,9 @@ def map_shards(
     """Apply ``work`` to the rows of each shard. Shards are numbered from 0, and are dealt evenly among the tasks."""
 
     def on_shard(table: pa.Table) -> pa.Table:
-        return work(table)
+        result = work(table)
+        _release_memory()
+        return result
 
     prepare_workers(rows.sparkSession)
     tasks = min(shards, _SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
@@ -91,7 +102,8 @@ def with_text_measure(
     """Add or replace the column ``name`` with one number for each text. ``measure`` gets bounded portions."""
 
     def over_portions(texts: pa.Array) -> pa.Array:
-        measured = (measure(texts[portion]) for portion in portions(texts, most_bytes))
+        measured = [measure(texts[portion]) for portion in portions(texts, most_bytes)]
+        _release_memory()
         return pa.array(np.concatenate([np.empty(0), *measured]))
 
     prepare_workers(rows.sparkSession)

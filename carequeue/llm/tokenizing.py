@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections import defaultdict
-from functools import lru_cache
-from itertools import count, pairwise
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from carequeue.llm.tasks import offsets_of
+from carequeue.llm.words import hash_strings
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker forgets all words once those that it remembers have this many bytes.
-_REMEMBERED_BYTES = 8 << 20
+# A worker forgets all words once they and their ids take this many bytes.
+_REMEMBERED_BYTES = 28 << 20
 _WORDS_PER_CALL = 32
 # The bytes with which white space or a control character can begin in UTF-8.
 _BLANK_BEGINNINGS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -63,9 +64,9 @@ class WordwiseEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = defaultdict(count().__next__)
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-        self._remembered_bytes = 0
+        # Words and their ids lie in arrays, found through sorted hashes. A dictionary would take ten times the memory.
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts in UTF-8, and the number of words before each text and after the last."""
@@ -81,19 +82,29 @@ class WordwiseEncoder:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words among those remembered, after encoding the new ones."""
-        if self._remembered_bytes > _REMEMBERED_BYTES:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        listed = words.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.__getitem__, listed), np.int64, len(listed))
-        is_new = places >= len(self._ids)
-        ends = offsets_of(pc.binary_length(words).to_numpy()[is_new])
-
-        ids = np.concatenate([np.empty(0, np.uint32), *map(self._ask, self._lines(listed[is_new]))])
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), ends)
-        self._ids = pa.concat_arrays([self._ids, pa.LargeListArray.from_arrays(bounds, ids)])
-        self._remembered_bytes += ends[-1]
+        hashes = hash_strings(words)
+        by_hash = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[by_hash])
+        places, is_new = np.zeros(len(words), np.int32), np.ones(len(words), bool)
+        if len(self._words):
+            places[by_hash] = self._places.take(slots, mode="clip")
+            is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+
+        new, added = words.filter(is_new), is_new[by_hash]
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots[added], hashes[by_hash[added]])
+        self._places = np.insert(self._places, slots[added], places[by_hash[added]])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._ids_of(new)])
         return places
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        lines = self._lines(words.to_numpy(zero_copy_only=False))
+        ids = np.concatenate([np.empty(0, np.uint32), *map(self._ask, lines)])
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(words).to_numpy()))
+        return pa.LargeListArray.from_arrays(bounds, ids)
+
     def _ask(self, line: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([line.decode()], add_special_tokens=False)[0].ids, np.uint32)
 
@@ -105,8 +116,13 @@ class WordwiseEncoder:
         return [b"".join(words[start:end]) for start, end in pairwise([*np.flatnonzero(~joins), len(words)])]
 
 
-@lru_cache(maxsize=1)
-def encoder_of(definition: str) -> WordwiseEncoder:
-    """One encoder for all the tasks that a worker runs."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordwiseEncoder(definition)
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A definition to broadcast. A worker keeps its encoder from task to task, and frees it with the broadcast."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> WordwiseEncoder:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return WordwiseEncoder(self.definition)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import or_zero
 from carequeue.llm.learning import Adam, logistic
 from carequeue.llm.rows import sample_ids, texts_of_sample
-from carequeue.llm.tasks import map_texts, offsets_of, sorted_distinct, starts_run, with_text_measure
+from carequeue.llm.tasks import PORTION_BYTES, map_texts, offsets_of, sorted_distinct, starts_run, with_text_measure
 from carequeue.llm.words import split_words
 
 # A word is followed by a blank and gives a cue of each of these lengths, so the longest is mostly the word itself.
@@ -139,7 +139,8 @@ def _choose_cues(sample: DataFrame, prior: float, most_cues: int) -> pa.Array:
     n_toxic, n_unlabelled = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     if not (n_toxic and n_unlabelled):
         return pa.array([], pa.string())
-    counts = map_texts(sample, _count_cues, ", ".join(["cue string", *(f"{name} long" for name in _COUNTS)]))
+    schema = ", ".join(["cue string", *(f"{name} long" for name in _COUNTS)])
+    counts = map_texts(sample, _count_cues, schema, PORTION_BYTES // 2)
     counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     toxic, unlabelled, toxic_words, unlabelled_words = map(F.col, _COUNTS)
     overall = (toxic + unlabelled) / (n_toxic + n_unlabelled)
