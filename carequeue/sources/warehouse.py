@@ -81,9 +81,12 @@ class Warehouse:
 
     def broadcast_if_small(self, table: str, rows: DataFrame) -> DataFrame:
         """Mark ``rows``, which must be no larger than ``table``, for broadcast if that table's size allows it."""
+        return F.broadcast(rows) if self._is_small(table) else rows
+
+    def _is_small(self, table: str) -> bool:
         if table not in self._small:
             self._small[table] = fits_broadcast(self.as_stored(table))
-        return F.broadcast(rows) if self._small[table] else rows
+        return self._small[table]
 
     def master(self, rows: DataFrame, key: str, **columns: ColumnOrName) -> DataFrame:
         """Add columns of the master record whose id is in ``key``, or nulls if there is none.
@@ -96,6 +99,8 @@ class Warehouse:
     def code_names(self) -> DataFrame:
         """One ``name`` for each ``code_set`` and ``code``: the least, should a source list a code under several."""
         codes = self.table("code_name").dropna()
+        # In a single partition, a small table is grouped without a shuffle.
+        codes = codes.coalesce(1) if self._is_small("code_name") else codes
         return codes.groupBy("code_set", "code").agg(F.min("name").alias("name"))
 
     def decode(self, rows: DataFrame, **codes: str | tuple[str, str]) -> DataFrame:
