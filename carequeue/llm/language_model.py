@@ -112,7 +112,7 @@ class Vocabulary:
         texts = documents.select(*named(doc_id=id_column, lot=lot, text=text_column))
         schema = f"doc_id {texts.dtypes[0][1]}, lot long, {_ENCODED}"
         encoded = map_texts(texts, lambda batch: _encode(batch, lexicon.value), schema, _PORTION_BYTES)
-        return store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+        return store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts", _PORTION_BYTES)
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,7 @@ def count_vocabulary(
         raise ValueError("a network has from 2 to 65,536 symbols")
     texts, groups = documents.select(*named(text=text_column)), architecture.symbols // 2
     counts = map_texts(texts, partial(_count_words, groups=groups), "word long, group int, count long", _PORTION_BYTES)
-    counts = store(counts.groupBy("word", "group").agg(F.sum("count").alias("count")), "vocabulary")
+    counts = store(counts.groupBy("word", "group").agg(F.sum("count").alias("count")), "vocabulary", _PORTION_BYTES)
     lexicon = _lexicon(counts, texts.count(), architecture.symbols, groups, head_words)
     return Vocabulary(counts.drop("group"), documents.sparkSession.sparkContext.broadcast(lexicon), architecture)
 

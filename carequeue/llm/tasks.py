@@ -73,7 +73,6 @@ def map_texts(
 
     def over_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _release_memory()
             yield from (work(batch[portion]) for portion in portions(batch["text"], most_bytes))
         _release_memory()
 
