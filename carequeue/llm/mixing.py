@@ -2,8 +2,8 @@
 
 A naive Bayes classifier, learned from a labelled table, gives each document its posteriors over the domains. Projected
 gradient descent then finds a rate for each document, so that the expected tokens of every domain and source match
-their targets in the least-squares sense. All of it is built-in Spark functions; between the steps, only one number per
-target is collected.
+their targets in the least-squares sense. All of it is built-in Spark functions. Targets and steps stay in tables, so
+there can be any number of them; between the steps, only the error and the number of unmet targets are collected.
 """
 
 from __future__ import annotations
@@ -13,22 +13,23 @@ import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import named, or_zero
+from carequeue.functions.columns import ColumnOrName, named, or_zero
 from carequeue.llm.expressions import constant
 from carequeue.llm.rows import may_be_drawn, one_row_per_id, store, texts_of_sample
+from carequeue.operators.joins import fits_broadcast, join_summary
 from carequeue.operators.ranking import top_per_key
 
-# For each column of memberships, the share of all tokens that each of its groups should have.
-Targets = Mapping[str, Mapping[str, float]]
+# For each column of memberships, the share of all tokens that each of its groups should have: by name, or as a table
+# with a row for each ``group`` and its ``weight``.
+Targets = Mapping[str, Mapping[str, float] | DataFrame]
 
 _MOST_DOMAINS = 64
 _LONGEST_WORD = 64
 # Words of one text are far from independent, so together they count as no more evidence than this many would.
 _WORDS_OF_EVIDENCE = 2
-_STEPS_BETWEEN_STORES = 10
 
 
 @dataclass(frozen=True)
@@ -71,11 +72,13 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The memberships with each document's ``rate``, and the ``wanted`` and ``expected`` tokens by column and group."""
+    """The memberships with each document's ``rate``, and how near these come to the targets.
+
+    ``groups`` has each ``column`` and ``group`` with a target, and its ``present``, ``wanted`` and ``expected`` tokens.
+    """
 
     rates: DataFrame
-    wanted: Mapping[tuple[str, str], float]
-    expected: Mapping[tuple[str, str], float]
+    groups: DataFrame
 
 
 def train_domain_classifier(
@@ -117,16 +120,16 @@ def train_domain_classifier(
     return DomainClassifier(priors, store(table, "domain-model"))
 
 
-def tempered_weights(memberships: DataFrame, column: str, exponent: float, largest: int = 1000) -> dict[str, float]:
-    """Target weights in proportion to a power of each group's tokens: 1 changes nothing and 0 makes them equal.
+def tempered_weights(memberships: DataFrame, column: str, exponent: float) -> DataFrame:
+    """Each ``group`` and a ``weight`` in proportion to a power of its tokens: 1 changes nothing and 0 makes them equal.
 
-    The ``largest`` groups divide among themselves the share that they have now. Any others stay without a target.
+    All groups that have tokens divide among themselves the share that they have now.
     """
-    tokens = _tokens_by_group(memberships.withColumn("rate", F.lit(1.0)), [column]).filter(F.col("tokens") > 0)
-    sizes = {row.group: row.tokens for row in tokens.orderBy(F.desc("tokens"), "group").take(largest)}
-    share = sum(sizes.values()) / max(1, _all_tokens(memberships))
-    powers = sum(size**exponent for size in sizes.values())
-    return {group: share * size**exponent / powers for group, size in sizes.items()}
+    sizes = _shares(memberships, [column], "n_tokens").groupBy("group")
+    sizes = sizes.agg(F.sum(F.col("n_tokens") * F.col("share")).alias("tokens")).filter(F.col("tokens") > 0)
+    sizes = store(sizes.withColumn("power", F.pow("tokens", float(exponent))), "group-sizes")
+    scale = sizes.agg(or_zero(F.sum("tokens") / F.sum("power"))).first()[0] / max(1, _all_tokens(memberships))
+    return sizes.select("group", (scale * F.col("power")).alias("weight"))
 
 
 def fit_rates(
@@ -136,39 +139,46 @@ def fit_rates(
     highest_rate: float = 4.0,
     tolerance: float = 1e-3,
     most_steps: int = 200,
+    id_column: str = "doc_id",
 ) -> Mixture:
     """Find rates from 0 to ``highest_rate`` that give each group its weight of ``total_tokens``, by default all tokens.
 
     The sum of each group's squared error over its present tokens is minimized, starting from rates of 1. Descent ends
     when every group is within ``tolerance`` of its target, relative to its present tokens. It also ends, with a
     warning, when the error no longer falls because the targets cannot be met, or after ``most_steps``. Groups without a
-    target are left to follow the others, and documents with equal memberships get equal rates.
+    target are left to follow the others, and documents with equal memberships get equal rates. ``memberships`` has one
+    row for each id.
     """
-    if any(weight < 0 for weights in targets.values() for weight in weights.values()):
-        raise ValueError("a target weight cannot be negative")
     total = _all_tokens(memberships) if total_tokens is None else total_tokens
-    wanted = {(column, group): weight * total for column in targets for group, weight in targets[column].items()}
-    stored = rates = memberships.withColumn("rate", F.lit(1.0))
-    present = expected = _expected_tokens(rates, targets)
-    movable = [key for key, tokens in present.items() if tokens]
+    weights = _weight_table(memberships.sparkSession, targets)
+    if weights.filter(F.col("weight") < 0).count():
+        raise ValueError("a target weight cannot be negative")
+    wanted = weights.select("column", "group", (F.col("weight") * total).alias("wanted"))
+
+    def mixture_of(rated: DataFrame) -> Mixture:
+        return Mixture(rated, store(_tokens_by_group(rated, list(targets), wanted), "group-tokens"))
+
+    shares = _shares(memberships, list(targets), F.col(id_column).alias("id"))
+    rates = memberships.select(*named(id=id_column, rate=F.lit(1.0)))
+    mixture, loss = mixture_of(memberships.withColumn("rate", F.lit(1.0))), math.inf
+    gap = F.col("wanted") - F.col("expected")
+    relative_gap, is_unmet = F.try_divide(gap, "present"), F.abs(gap) > tolerance * F.col("present")
     # A document's shares in one column add up to 1 at most, so any step below 2 over the number of columns descends.
     step_length = 2 / (len(targets) + 1)
-    moves, loss = [], math.inf
+    projected = F.least(F.greatest(F.sum("rate"), F.lit(0.0)), F.lit(highest_rate))
     for _ in range(most_steps):
-        if len(moves) == _STEPS_BETWEEN_STORES:
-            stored, moves = store(rates, "rates"), []
-        moves.append({column: {} for column in targets})
-        for key in movable:
-            moves[-1][key[0]][key[1]] = step_length * (wanted[key] - expected[key]) / present[key]
-        rates = stored.withColumn("rate", _after(moves, list(targets), highest_rate))
-        expected = _expected_tokens(rates, targets)
-        if all(abs(wanted[key] - expected[key]) <= tolerance * tokens for key, tokens in present.items()):
-            return Mixture(rates, wanted, expected)
-        loss, before = sum((wanted[key] - expected[key]) ** 2 / present[key] for key in movable), loss
+        moves = _look_up(shares, mixture.groups, ["column", "group"])
+        moves = moves.select("id", (step_length * relative_gap * F.col("share")).alias("rate"))
+        rates = store(rates.unionByName(moves).groupBy("id").agg(projected.alias("rate")), "rates")
+        mixture = mixture_of(memberships.drop("rate").join(rates.withColumnRenamed("id", id_column), id_column))
+        before = loss
+        unmet, loss = mixture.groups.agg(F.count_if(is_unmet), or_zero(F.sum(gap * relative_gap))).first()
+        if not unmet:
+            return mixture
         if loss >= before * (1 - tolerance):
             break
     warnings.warn("the targets are not met; see the mixture's wanted and expected tokens", stacklevel=2)
-    return Mixture(rates, wanted, expected)
+    return mixture
 
 
 def draw_copies(rates: DataFrame, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
@@ -197,27 +207,38 @@ def _all_tokens(memberships: DataFrame) -> int:
     return memberships.agg(or_zero(F.sum("n_tokens"))).first()[0]
 
 
-def _tokens_by_group(rates: DataFrame, columns: list[str]) -> DataFrame:
+def _look_up(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a stored table, which is sent to every executor only if it is small enough."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), keys, how)
+    return join_summary(rows, stored, keys, how)
+
+
+def _weight_table(spark: SparkSession, targets: Targets) -> DataFrame:
+    """The ``column``, ``group`` and ``weight`` of every target."""
+    tables = {column: weights for column, weights in targets.items() if isinstance(weights, DataFrame)}
+    by_name = {column: dict(weights) for column, weights in targets.items() if column not in tables}
+    columns = F.explode(constant(by_name, "map<string, map<string, double>>")).alias("column", "weights")
+    found = spark.range(0, 1, numPartitions=1).select(columns)
+    found = found.select("column", F.explode("weights").alias("group", "weight"))
+    for column, table in tables.items():
+        found = found.unionByName(table.select(F.lit(column).alias("column"), "group", "weight"))
+    return found
+
+
+def _shares(memberships: DataFrame, columns: list[str], *kept: ColumnOrName) -> DataFrame:
+    """A row for each ``share`` that a document has in a ``group`` of a ``column``, beside its ``kept`` columns."""
     maps = F.create_map(*(part for column in columns for part in (F.lit(column), F.col(column))))
-    weighted = rates.select(*named(tokens=F.col("rate") * F.col("n_tokens"), maps=maps))
-    by_column = weighted.select("tokens", F.explode("maps").alias("column", "shares"))
-    by_group = by_column.select("tokens", "column", F.explode("shares").alias("group", "share"))
-    return by_group.groupBy("column", "group").agg(or_zero(F.sum(F.col("tokens") * F.col("share"))).alias("tokens"))
-
-
-def _expected_tokens(rates: DataFrame, targets: Targets) -> dict[tuple[str, str], float]:
-    keys = [(column, group) for column, weights in targets.items() for group in weights]
-    if not keys:
-        return {}
-    has_target = F.array_contains(constant([group for _, group in keys], "array<string>"), F.col("group"))
-    tokens = _tokens_by_group(rates, list(targets)).filter(has_target)
-    found = {(row.column, row.group): row.tokens for row in tokens.collect()}
-    return {key: found.get(key, 0.0) for key in keys}
-
-
-def _after(moves: list[Targets], columns: list[str], highest_rate: float) -> Column:
-    """The stored rate after each of the moves, projected back into its range every time."""
-    pull = "aggregate(map_entries(`{0}`), 0D, (sum, its) -> sum + nvl(its.value * move['{0}'][its.key], 0))"
-    moved = " + ".join(["last", *(f"nvl({pull.format(column)}, 0)" for column in columns)])
-    step = F.expr(f"(last, move) -> least(greatest({moved}, 0D), {float(highest_rate)}D)")
-    return F.call_function("aggregate", constant(moves, "array<map<string, map<string, double>>>"), F.col("rate"), step)
+    each_column = F.explode(maps.cast("map<string, map<string, double>>")).alias("column", "shares")
+    by_column = memberships.select(*kept, each_column)
+    return by_column.select("*", F.explode("shares").alias("group", "share")).drop("shares")
+
+
+def _tokens_by_group(rates: DataFrame, columns: list[str], wanted: DataFrame) -> DataFrame:
+    """The groups that have ``wanted`` tokens, with those that are ``present`` and those ``expected`` at the rates."""
+    tokens = F.col("n_tokens") * F.col("share")
+    parts = _shares(rates, columns, "n_tokens", "rate")
+    parts = parts.select("column", "group", *named(present=tokens, expected=F.col("rate") * tokens))
+    sums = named(present=or_zero(F.sum("present")), wanted=F.sum("wanted"), expected=or_zero(F.sum("expected")))
+    groups = parts.unionByName(wanted, allowMissingColumns=True).groupBy("column", "group").agg(*sums)
+    return groups.filter(F.col("wanted").isNotNull())

@@ -22,6 +22,17 @@ def memberships_of(session, shares: list[float], tokens: list[int]):
     return frame(session, MEMBERSHIPS, rows)
 
 
+def tokens_of(mixture, kind: str) -> dict[tuple[str, str], float]:
+    return {(row.column, row.group): row[kind] for row in mixture.groups.collect()}
+
+
+def assert_sources_are_tempered(session, folder, sizes: list[int]) -> None:
+    rows = [(number, "word " * size, "en", f"s{number}") for number, size in enumerate(sizes)]
+    found = sorted(mixing_rates(session, write_table(folder, "documents", COLUMNS, rows)).collect())
+    scale = sum(sizes) / sum(size**0.7 for size in sizes)
+    np.testing.assert_allclose([row.rate for row in found], [scale * size**-0.3 for size in sizes], atol=1e-3)
+
+
 def test_posteriors_are_soft_for_mixed_texts_and_the_priors_for_odd_ones(session):
     chance, letters = random.Random(12), {"north": "abcd", "south": "wxyz"}
     domains = ["north", "north", "south"] * 20
@@ -49,7 +60,7 @@ def test_rates_equal_those_of_projected_descent_on_a_matrix(session):
         rates = np.clip(rates + gaps @ matrix, 0, 4)
     assert (rates == 0).any()
     assert [row.rate for row in mixture.rates.orderBy("doc_id").collect()] == pytest.approx(rates)
-    assert mixture.expected == pytest.approx(mixture.wanted, rel=0.005)
+    assert tokens_of(mixture, "expected") == pytest.approx(tokens_of(mixture, "wanted"), rel=0.005)
     assert not re.search("Python|Arrow|Pandas", plan_of(mixture.rates))
 
 
@@ -57,12 +68,18 @@ def test_targets_out_of_reach_get_the_nearest_rates_and_a_warning(session):
     memberships = memberships_of(session, [1.0, 0.0], [10, 90])
     with pytest.warns(UserWarning, match="not met"):
         mixture = fit_rates(memberships, {"domains": {"a": 0.5, "b": 0.45, "absent": 0.05}}, highest_rate=2)
-    assert mixture.expected == pytest.approx({("domains", "a"): 20, ("domains", "b"): 45, ("domains", "absent"): 0})
+    expected = tokens_of(mixture, "expected")
+    assert expected == pytest.approx({("domains", "a"): 20, ("domains", "b"): 45, ("domains", "absent"): 0})
+
+
+def test_tempered_weights_cover_all_groups_and_leave_ungrouped_tokens_their_share(session):
+    rows = [(1, 64, {"a": 1.0}), (2, 16, {"b": 1.0}), (3, 4, {"c": 1.0}), (4, 16, {}), (5, 0, {"d": 1.0})]
+    weights = tempered_weights(frame(session, MEMBERSHIPS, rows), "domains", 0.5)
+    assert dict(weights.collect()) == pytest.approx({"a": 0.48, "b": 0.24, "c": 0.12})
 
 
-def test_tempered_weights_leave_the_smallest_groups_their_share(session):
-    memberships = frame(session, MEMBERSHIPS, [(1, 64, {"a": 1.0}), (2, 16, {"b": 1.0}), (3, 10, {"c": 1.0})])
-    assert tempered_weights(memberships, "domains", 0.5, largest=2) == pytest.approx({"a": 16 / 27, "b": 8 / 27})
+def test_each_of_thousands_of_sources_gets_its_tempered_rate(either, tmp_path):
+    assert_sources_are_tempered(either, tmp_path, [50_000 // rank for rank in range(1, 5001)])
 
 
 def test_copies_are_the_rate_on_average_and_are_delivered(session):
