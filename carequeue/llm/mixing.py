@@ -136,18 +136,18 @@ def fit_rates(
     memberships: DataFrame,
     targets: Targets,
     total_tokens: float | None = None,
-    highest_rate: float = 4.0,
+    highest_rate: float | None = None,
     tolerance: float = 1e-3,
     most_steps: int = 200,
     id_column: str = "doc_id",
 ) -> Mixture:
-    """Find rates from 0 to ``highest_rate`` that give each group its weight of ``total_tokens``, by default all tokens.
+    """Find nonnegative rates that give each group its weight of ``total_tokens``, by default all tokens.
 
     The sum of each group's squared error over its present tokens is minimized, starting from rates of 1. Descent ends
     when every group is within ``tolerance`` of its target, relative to its present tokens. It also ends, with a
     warning, when the error no longer falls because the targets cannot be met, or after ``most_steps``. Groups without a
     target are left to follow the others, and documents with equal memberships get equal rates. ``memberships`` has one
-    row for each id.
+    row for each id. The only ceiling is an optional ``highest_rate``, which can keep a rare group from its target.
     """
     total = _all_tokens(memberships) if total_tokens is None else total_tokens
     weights = _weight_table(memberships.sparkSession, targets)

@@ -57,7 +57,7 @@ def test_rates_equal_those_of_projected_descent_on_a_matrix(session):
 
     matrix, wanted, rates = np.array([shares, 1 - shares]), np.array([0.85, 0.15]) * tokens.sum(), np.ones(200)
     while np.abs(gaps := (wanted - matrix @ (rates * tokens)) / (matrix @ tokens)).max() > 1e-3:
-        rates = np.clip(rates + gaps @ matrix, 0, 4)
+        rates = np.maximum(rates + gaps @ matrix, 0)
     assert (rates == 0).any()
     assert [row.rate for row in mixture.rates.orderBy("doc_id").collect()] == pytest.approx(rates)
     assert tokens_of(mixture, "expected") == pytest.approx(tokens_of(mixture, "wanted"), rel=0.005)
@@ -82,6 +82,10 @@ def test_each_of_thousands_of_sources_gets_its_tempered_rate(either, tmp_path):
     assert_sources_are_tempered(either, tmp_path, [50_000 // rank for rank in range(1, 5001)])
 
 
+def test_a_rare_source_gets_as_high_a_rate_as_its_target_needs(session, tmp_path):
+    assert_sources_are_tempered(session, tmp_path, [33_333, *[3508] * 19, 10])
+
+
 def test_copies_are_the_rate_on_average_and_are_delivered(session):
     drawn = draw_copies(session.range(4000).selectExpr("id AS doc_id", "id % 2 * 2 + 0.25D AS rate"))
     copies = {row.doc_id: row.copies for row in drawn.collect()}
