@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import ColumnOrName, named, or_zero
-from carequeue.llm.expressions import constant
-from carequeue.llm.rows import may_be_drawn, one_row_per_id, store, texts_of_sample
+from carequeue.llm.expressions import constant, given
+from carequeue.llm.rows import may_be_drawn, one_row_per_id, store
 from carequeue.operators.joins import fits_broadcast, join_summary
 from carequeue.operators.ranking import top_per_key
 
@@ -26,7 +26,6 @@ from carequeue.operators.ranking import top_per_key
 # with a row for each ``group`` and its ``weight``.
 Targets = Mapping[str, Mapping[str, float] | DataFrame]
 
-_MOST_DOMAINS = 64
 _LONGEST_WORD = 64
 # Words of one text are far from independent, so together they count as no more evidence than this many would.
 _WORDS_OF_EVIDENCE = 2
@@ -34,7 +33,11 @@ _WORDS_OF_EVIDENCE = 2
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The ``priors`` of the domains, and a table of bounded size with each ``word`` and its log chances in them."""
+    """The ``priors`` of the domains, and a table with a row for each known ``word`` and ``domain`` that it was seen in.
+
+    A row's ``gain`` is the word's log chance there, less that of an unseen word, which is the same in all domains. One
+    row of each word is its ``first``, by which the word is counted once.
+    """
 
     priors: Mapping[str, float]
     words: DataFrame
@@ -50,20 +53,22 @@ class DomainClassifier:
         """
         rows = documents.select(*named(id=id_column, text=text_column, source=F.col(source_column).cast("string")))
         words = one_row_per_id(rows, "id", "text", "source").select("id", "source", _each_word("text"))
-        damping = _WORDS_OF_EVIDENCE / F.greatest(F.count("logs"), F.lit(_WORDS_OF_EVIDENCE))
-        logits = F.array(
-            *(
-                math.log(prior) + damping * or_zero(F.sum(F.col("logs")[place]))
-                for place, prior in enumerate(self.priors.values())
-            )
-        )
+        is_token = (F.col("word") != "") & F.coalesce("first", F.lit(True))
+        gains = F.map_from_entries(F.collect_list(F.when(F.col("domain").isNotNull(), F.struct("domain", "gain"))))
+        damping = _WORDS_OF_EVIDENCE / F.greatest("n_known", F.lit(_WORDS_OF_EVIDENCE))
+        priors = constant(dict(self.priors), "map<string, double>")
+        logits = F.map_zip_with(priors, "gains", lambda _, prior, gain: F.log(prior) + damping * or_zero(gain))
+        odds = given(F.array_max("logits"), lambda top: F.transform("logits", lambda logit: F.exp(logit - top)))
         summed = (
-            words.join(F.broadcast(self.words), "word", "left")
+            _look_up(words, self.words, ["word"], "left")
+            .groupBy("id", "source", "domain")
+            .agg(*named(n_tokens=F.count_if(is_token), n_known=F.count_if("first"), gain=F.sum("gain")))
             .groupBy("id", "source")
-            .agg(*named(n_tokens=F.count_if(F.col("word") != ""), logits=logits.cast("array<double>")))
-            .withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
+            .agg(*named(n_tokens=F.sum("n_tokens"), n_known=F.sum("n_known"), gains=gains))
+            .withColumn("logits", F.map_values(logits))
+            .withColumn("odds", odds)
         )
-        posteriors = F.transform("odds", lambda odds: odds / _total(F.col("odds")))
+        posteriors = given(_total(F.col("odds")), lambda total: F.transform("odds", lambda own: own / total))
         sources = F.when(F.col("source").isNotNull(), F.create_map("source", F.lit(1.0))).otherwise(F.create_map())
         domains = F.map_from_arrays(constant(list(self.priors), "array<string>"), posteriors)
         found = summed.select(F.col("id").alias(id_column), "n_tokens", *named(domains=domains, sources=sources))
@@ -93,29 +98,27 @@ def train_domain_classifier(
     """Learn each domain's ``words_per_domain`` commonest words from at most ``sample_per_domain`` of its documents.
 
     The priors come from all of ``labels``, of which those with a null id or domain are ignored and repeats count once.
-    More than 64 domains are refused, which bounds the size of the model.
+    There can be any number of domains. Only their sizes are collected, as many numbers as a document has posteriors.
     """
     labels = labels.select(*named(id=id_column, label=F.col(label_column).cast("string"))).dropna().distinct()
-    sizes = dict(labels.groupBy("label").count().orderBy("label").take(_MOST_DOMAINS + 1))
-    if len(sizes) > _MOST_DOMAINS:
-        raise ValueError(f"a classifier tells at most {_MOST_DOMAINS} domains apart")
+    sizes = dict(sorted(labels.groupBy("label").count().collect()))
     lot, of_its_domain = F.xxhash64("id"), constant(sizes, "map<string, long>")[F.col("label")]
     drawable = labels.filter(may_be_drawn(lot, sample_per_domain, of_its_domain))
-    sample = top_per_key(drawable, ["label"], [lot, "id"], sample_per_domain, "draw")
-    texts = texts_of_sample(documents.select(*named(id=id_column, text=text_column)), sample, "id", "text")
+    sample = store(top_per_key(drawable, ["label"], [lot, "id"], sample_per_domain, "draw"), "domain-sample")
+    texts = documents.select(*named(id=id_column, text=text_column))
+    # Copies count once, lest a text with very many of them be all that is learned of its domain.
+    texts = store(_look_up(texts, sample, ["id"]).select("label", "text").distinct(), "sample-texts")
 
     words = texts.select("label", _each_word("text")).filter(F.length("word").between(1, _LONGEST_WORD))
     counts = store(words.groupBy("label", "word").count(), "domain-words")
-    totals = dict(counts.groupBy("label").agg(F.sum("count")).collect())
+    totals = store(counts.groupBy("label").agg(F.sum("count").alias("total")), "domain-totals")
     commonest = top_per_key(counts, ["label"], [F.desc("count"), "word"], words_per_domain, "place")
+    known = commonest.groupBy("word").agg(F.min("label").alias("first_label"))
     # Every domain gets the same small chance on top, so that one with little text doesn't claim all rare words.
-    floor = 1 / max(totals.values(), default=1)
-    logs = [
-        F.log(or_zero(F.sum(F.when(F.col("label") == domain, F.col("count")))) / totals.get(domain, 1) + floor)
-        for domain in sizes
-    ]
-    table = counts.join(commonest, "word", "left_semi").groupBy("word")
-    table = table.agg(F.array(*logs).cast("array<double>").alias("logs"))
+    floor = 1 / (totals.agg(F.max("total")).first()[0] or 1)
+    gain = F.log1p(F.col("count") / F.col("total") / floor)
+    table = _look_up(join_summary(counts, known, ["word"]), totals, ["label"])
+    table = table.select("word", *named(domain="label", gain=gain, first=F.col("label") == F.col("first_label")))
     priors = {domain: size / sum(sizes.values()) for domain, size in sizes.items()}
     return DomainClassifier(priors, store(table, "domain-model"))
 

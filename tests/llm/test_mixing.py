@@ -50,6 +50,20 @@ def test_posteriors_are_soft_for_mixed_texts_and_the_priors_for_odd_ones(session
     assert all(row.domains == priors and row.sources == {} for row in found[62:])
 
 
+def test_posteriors_over_many_domains_equal_those_of_naive_bayes_on_a_matrix(either):
+    texts = [f"own{number} " * (5 + number % 7) + f"near{number // 3} common" for number in range(150)]
+    documents = frame(either, COLUMNS, [(number, text, f"d{number}", "s") for number, text in enumerate(texts)])
+    found = sorted(train_domain_classifier(documents, documents, "lang").memberships(documents).collect())
+
+    counted = [Counter(words(text)) for text in texts]
+    counts = np.array([[own[word] for own in counted] for word in set().union(*counted)])
+    totals = counts.sum(axis=0)
+    odds = np.exp(2 * (counts / totals).T @ np.log(counts / totals + 1 / totals.max()))
+    posteriors = [[row.domains[f"d{number}"] for number in range(150)] for row in found]
+    np.testing.assert_allclose(posteriors, odds / odds.sum(axis=1, keepdims=True))
+    assert [row.n_tokens for row in found] == totals.tolist()
+
+
 def test_rates_equal_those_of_projected_descent_on_a_matrix(session):
     random = np.random.default_rng(13)
     shares, tokens = random.beta(0.4, 0.4, 200), random.integers(0, 1000, 200)
