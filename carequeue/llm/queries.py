@@ -21,6 +21,7 @@ from carequeue.llm.mixing import draw_copies, fit_rates, tempered_weights, train
 from carequeue.llm.packing import Capacity, cut_pieces, pack_pieces
 from carequeue.llm.quality import train_quality_model
 from carequeue.llm.reply_trees import chain_turns
+from carequeue.llm.rows import store
 from carequeue.llm.search import quantize, top_inner_products
 from carequeue.llm.semantic_duplicates import semantic_duplicates
 from carequeue.llm.toxicity import ToxicityModel, train_toxicity_model
@@ -147,6 +148,16 @@ def planned_pieces(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
 
 
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The packed pieces of the documents, each with its ids and their checksum."""
+    pieces = cut_pieces(documents, SEQUENCE.tokens, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    # Serial numbers tell repeated pieces apart. They are stored, because a retried task might hand out other ones.
+    pieces = store(pieces.withColumn("serial", F.monotonically_increasing_id()), "token-pieces")
+    # Packing needs only the lengths, so no worker holds a shard's ids, and a hash join spares sorting them.
+    places = pack_pieces(pieces.select("serial", "length"), SEQUENCE).drop("length")
+    return pieces.join(places.hint("shuffle_hash"), "serial").drop("serial")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carequeue.llm.jaccard import drop_near_duplicates
 from carequeue.llm.mixing import resample
 from carequeue.llm.quality import train_quality_model
-from carequeue.llm.queries import DECISION_SCORE, planned_pieces, read_table, tempered_mixture, toxicity_model
+from carequeue.llm.queries import DECISION_SCORE, packed_pieces, read_table, tempered_mixture, toxicity_model
 from carequeue.llm.rows import store
 
 
@@ -47,8 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated or not, in sequences of 1,024 tokens. A null text is just its end."""
-    return planned_pieces(docs)
+    """Place the pieces of every row, repeated or not, in sequences of 1,024 tokens. A null text is just its end.
+
+    Each piece keeps its token ``ids``, so that ``assemble_sequences`` can make one row of each sequence.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from carequeue.llm.packing import TOKEN_ID, assemble_sequences, cut_pieces
+from carequeue.llm.queries import END_OF_DOCUMENT, SEQUENCE
 from carequeue.llm.rows import store
+from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_table
 
@@ -61,6 +65,21 @@ def test_every_mixed_row_is_packed(stages):
     assert_same_rows([row[:1] for row in stages["packing"] if row.piece == 0], [row[:1] for row in stages["mixing"]])
 
 
+def test_packed_sequences_hold_every_token_in_its_place(session):
+    chance = random.Random(17)
+    rows = [(number, prose(chance, size)) for number, size in enumerate([3, 40, 200, 1500])]
+    docs = frame(session, COLUMNS, [*rows, *rows[2:], (9, None), (None, "one")])
+    packed = store(corpus_pipeline.pack_sequences(session, docs, ""), "packing")
+
+    pieces = cut_pieces(docs, SEQUENCE.tokens, END_OF_DOCUMENT)
+    assert Counter(packed.select(pieces.columns).collect()) == Counter(pieces.collect())
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    assert max(map(len, sequences.values())) == SEQUENCE.tokens * TOKEN_ID.itemsize
+    for row in packed.collect():
+        assert sequences[row.sequence_id].startswith(row.ids, row.offset * TOKEN_ID.itemsize)
+        assert row.ids_crc32 == zlib.crc32(row.ids)
+
+
 def test_empty_tables_pass_through_all_stages(session, tmp_path):
     write_table(tmp_path, "labels", LABELS, [])
     packed = corpus_pipeline.run(session, write_table(tmp_path, "documents", COLUMNS, []))
