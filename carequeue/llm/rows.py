@@ -2,37 +2,26 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
-from carequeue.llm.tasks import PORTION_BYTES
 from carequeue.operators.graphs import connected_components
 from carequeue.operators.joins import join_summary
 from carequeue.operators.ranking import first_per_key
-from carequeue.session import apply_defaults
+from carequeue.session import RUNTIME_DEFAULTS, apply_defaults
 from carequeue.sources.scratch import materialize
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STORE_DEFAULTS = {**RUNTIME_DEFAULTS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def store(rows: DataFrame, label: str, portion_bytes: int = PORTION_BYTES) -> DataFrame:
+def store(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder, read them back, and let Spark free the shuffle files that led to them.
 
-    A lost executor then costs one step at most, and local disks hold the shuffles of one step at a time. Any Python
-    worker on the way gets its rows in batches that fit a portion, so that neither it nor its executor buffers more.
+    A lost executor then costs one step at most, and local disks hold the shuffles of one step at a time.
     """
-    conf = rows.sparkSession.conf
-    apply_defaults(rows.sparkSession)
-    during = {_FREE_SHUFFLE_FILES: "true", _BATCH_BYTES: str(portion_bytes * 15 // 16)}
-    with ExitStack() as afterwards:
-        for key, value in during.items():
-            afterwards.callback(conf.set, key, conf.get(key))
-            conf.set(key, value)
-        return materialize(rows, label)
+    apply_defaults(rows.sparkSession, _STORE_DEFAULTS)
+    return materialize(rows, label)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:

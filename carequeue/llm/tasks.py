@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +14,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequeue.session import shuffle_partitions
+from carequeue.session import apply_defaults, shuffle_partitions
 
 # About how much text is worked on at a time. A longer text is worked on whole.
 PORTION_BYTES = 4 << 20
 # Up to this many shards per shuffle partition each get a task of their own.
 _SHARDS_PER_PARTITION = 4
+# Workers get their rows in batches that fit a portion, so that neither they nor their executor buffer more.
+_WORKER_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PORTION_BYTES * 15 // 16)}
+
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers also look for this library where the application found it, as a single machine needs."""
+    """Bound the batches of Python workers, and let them also look for this library where the application found it."""
+    apply_defaults(spark, _WORKER_DEFAULTS)
     environment = spark.sparkContext.environment
     root = str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -60,6 +66,19 @@ def portions(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in runs(offsets[:-1] * count // (offsets[-1] + 1)))
 
 
+def _gathered(batches: Iterable[Batch], most_bytes: int) -> Iterator[list[Batch]]:
+    """Consecutive batches, as many at a time as will probably fit into ``most_bytes``, and at least one."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.nbytes
+        if size + batch.nbytes > most_bytes:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
 def _release_memory() -> None:
     """Hand freed memory back to the system. Workers are reused, and would each keep the most they ever needed."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
@@ -72,7 +91,7 @@ def map_texts(
     """Apply ``work`` to all rows, in portions that are bounded by the bytes of their column ``text``."""
 
     def over_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(pa.concat_batches, _gathered(batches, most_bytes)):
             yield from (work(batch[portion]) for portion in portions(batch["text"], most_bytes))
         _release_memory()
 
@@ -100,10 +119,10 @@ def with_text_measure(
 ) -> DataFrame:
     """Add or replace the column ``name`` with one number for each text. ``measure`` gets bounded portions."""
 
-    def over_portions(texts: pa.Array) -> pa.Array:
-        measured = [measure(texts[portion]) for portion in portions(texts, most_bytes)]
+    def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in map(pa.concat_arrays, _gathered(batches, most_bytes)):
+            yield from (pa.array(measure(texts[portion]), pa.float64()) for portion in portions(texts, most_bytes))
         _release_memory()
-        return pa.array(np.concatenate([np.empty(0), *measured]))
 
     prepare_workers(rows.sparkSession)
     return rows.withColumn(name, F.arrow_udf(over_portions, "double")(text))
