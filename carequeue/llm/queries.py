@@ -6,12 +6,14 @@ the column ``held_out`` marks the others, so that a result shows how well its mo
 
 from __future__ import annotations
 
+import hashlib
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named, or_zero
+from carequeue.llm.byte_pairs import decode_texts, encode_texts, read_vocabulary
 from carequeue.llm.chat import format_reply_trees, masked_texts, parse_turns
 from carequeue.llm.jaccard import JaccardRule, jaccard_components
 from carequeue.llm.language_model import count_vocabulary, train_language_model
@@ -20,6 +22,7 @@ from carequeue.llm.licenses import scan_licenses
 from carequeue.llm.mixing import draw_copies, fit_rates, tempered_weights, train_domain_classifier
 from carequeue.llm.packing import Capacity, cut_pieces, pack_pieces
 from carequeue.llm.quality import train_quality_model
+from carequeue.llm.repair import repair_conversations, repair_digests
 from carequeue.llm.reply_trees import chain_turns
 from carequeue.llm.rows import store
 from carequeue.llm.search import quantize, top_inner_products
@@ -112,6 +115,27 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, and checksums of its ids and of the text that they are decoded to."""
+    vocabulary = read_vocabulary()
+    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    return decode_texts(encoded.select("doc_id", "ids"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults and the digest of the repair of each ``conv_id`` of ``conversations``, even if it has no turns."""
+    repair = repair_conversations(turns)
+    report = conversations.select("conv_id").distinct().join(repair.report, "conv_id", "left")
+    report = report.join(repair_digests(repair.edits), "conv_id", "left")
+    untouched = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return report.fillna(dict.fromkeys(repair.report.columns[1:], 0) | untouched)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and sum up what is read back from the text and from under its loss mask."""
     conversations = format_reply_trees(chain_turns(turns))
