@@ -1,5 +1,5 @@
 """Graph algorithms as repeated joins. Every step is stored in the shared folder, so plans stay short and a lost
-executor costs one step at most.
+executor costs one step at most. A step is freed as soon as the next one no longer needs it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import named, or_zero
 from carequeue.operators.joins import join_summary
 from carequeue.operators.summaries import as_rows
-from carequeue.sources.scratch import materialize, materialize_measured
+from carequeue.sources.scratch import ScratchScope, frees_scratch, materialize, materialize_measured
 
 # Following parents doubles the distance covered in each step, so this many steps exhaust any chain without a loop.
 _MOST_DOUBLINGS = 48
@@ -27,6 +27,7 @@ def edges_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
     return join_summary(rows, hubs, [key]).select("a", F.col(node).alias("b"))
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge ``a``, ``b`` connects to another, a ``component``: one node that stands for all.
 
@@ -36,15 +37,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2020), so the steps are logarithmic in number and ever cheaper.
     """
     merges: list[DataFrame] = []
-    for step in count():
-        edges = edges.filter(F.col("a") != F.col("b")).select(*named(a=F.least("a", "b"), b=F.greatest("a", "b")))
-        edges, measured = materialize_measured(edges.distinct(), "edges", edges=F.count("*"))
-        if not measured["edges"]:
-            break
-        merge = materialize(_merge_targets(edges, step // _STEPS_PER_RANKING), "merges")
-        merges.append(merge)
-        for end in ("a", "b"):
-            edges = edges.join(merge.toDF(end, "_into"), end).withColumn(end, F.col("_into")).drop("_into")
+    with ScratchScope() as scope:
+        for step in count():
+            edges = edges.filter(F.col("a") != F.col("b")).select(*named(a=F.least("a", "b"), b=F.greatest("a", "b")))
+            edges, measured = materialize_measured(edges.distinct(), "edges", edges=F.count("*"))
+            scope.keep_only(edges, *merges)
+            if not measured["edges"]:
+                break
+            merge = materialize(_merge_targets(edges, step // _STEPS_PER_RANKING), "merges")
+            merges.append(merge)
+            for end in ("a", "b"):
+                edges = edges.join(merge.toDF(end, "_into"), end).withColumn(end, F.col("_into")).drop("_into")
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -71,25 +74,31 @@ def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFra
 def trace_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` with one ``parent``, the ``root`` that its parents lead to and the ``depth`` of that path."""
     paths = links.select("node", *named(root="parent", depth=F.lit(1).cast("long"), settled=F.lit(False)))
-    for _ in range(_MOST_DOUBLINGS):
-        onward = paths.select(*named(root="node", _root="root", _depth="depth", _settled="settled"))
-        extended = (
-            paths.filter(~F.col("settled"))
-            .join(onward, "root", "left")
-            .select(
-                "node",
-                F.coalesce("_root", "root").alias("root"),
-                (F.col("depth") + or_zero("_depth")).alias("depth"),
-                F.coalesce("_settled", F.lit(True)).alias("settled"),
-            )
+    with ScratchScope() as scope:
+        for _ in range(_MOST_DOUBLINGS):
+            paths, measured = materialize_measured(_doubled(paths), "paths", unsettled=F.count_if(~F.col("settled")))
+            scope.keep_only(paths)
+            if not measured["unsettled"]:
+                return paths.drop("settled")
+        raise ValueError("the parent links contain a loop")
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    onward = paths.select(*named(root="node", _root="root", _depth="depth", _settled="settled"))
+    extended = (
+        paths.filter(~F.col("settled"))
+        .join(onward, "root", "left")
+        .select(
+            "node",
+            F.coalesce("_root", "root").alias("root"),
+            (F.col("depth") + or_zero("_depth")).alias("depth"),
+            F.coalesce("_settled", F.lit(True)).alias("settled"),
         )
-        paths = paths.filter("settled").unionByName(extended)
-        paths, measured = materialize_measured(paths, "paths", unsettled=F.count_if(~F.col("settled")))
-        if not measured["unsettled"]:
-            return paths.drop("settled")
-    raise ValueError("the parent links contain a loop")
+    )
+    return paths.filter("settled").unionByName(extended)
 
 
+@frees_scratch
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Score each ``node`` of the edges ``source``, ``target``, ``weight``, and sum what it ``sent`` and ``received``.
 
@@ -111,19 +120,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
         return nodes.withColumn("score", F.lit(0.0))
 
     scores, in_sinks = nodes.withColumn("score", F.lit(1 / size)), measured["sinks"] / size
-    while True:
-        inflows = (
-            edges.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("weight") / F.col("sent")).alias("_inflow"))
-        )
-        score = (1 - damping + damping * in_sinks) / size + damping * or_zero("_inflow")
-        scores, measured = materialize_measured(
-            scores.join(inflows, "node", "left").select(*nodes.columns, *named(score=score, _before="score")),
-            "scores",
-            in_sinks=or_zero(F.sum(F.when(is_sink, F.col("score")))),
-            moved=F.max(F.abs(F.col("score") - F.col("_before"))),
-        )
-        if measured["moved"] <= tolerance * (1 - damping) / size:
-            return scores.drop("_before")
-        in_sinks = measured["in_sinks"]
+    with ScratchScope() as scope:
+        while True:
+            inflows = (
+                edges.join(scores.withColumnRenamed("node", "source"), "source")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("weight") / F.col("sent")).alias("_inflow"))
+            )
+            score = (1 - damping + damping * in_sinks) / size + damping * or_zero("_inflow")
+            scores, measured = materialize_measured(
+                scores.join(inflows, "node", "left").select(*nodes.columns, *named(score=score, _before="score")),
+                "scores",
+                in_sinks=or_zero(F.sum(F.when(is_sink, F.col("score")))),
+                moved=F.max(F.abs(F.col("score") - F.col("_before"))),
+            )
+            scope.keep_only(scores)
+            if measured["moved"] <= tolerance * (1 - damping) / size:
+                return scores.drop("_before")
+            in_sinks = measured["in_sinks"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carequeue.functions.columns import ColumnOrName, or_zero
 from carequeue.operators.joins import join_summary
 from carequeue.session import GROUP_ROWS, shuffle_partitions
-from carequeue.sources.scratch import materialize
+from carequeue.sources.scratch import ScratchScope, materialize
 
 _SLICE = "_slice"
 # How many rows of a group at the size limit the estimate of group sizes gets to see.
@@ -37,14 +37,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], position: str, part_of: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    position: str,
+    part_of: DataFrame | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Number all rows of each group from 1, as a bigint. Null is a key like any other.
 
     ``rows`` is read more than once, so it should be a table or a stored result. If it is ``part_of`` a table, large
-    groups are looked for there, and without any it is read just once.
+    groups are looked for there, and without any it is read just once. Nothing is looked for if the rows of the
+    ``largest_group`` are known and few enough.
     """
-    ordinary, sliced = _slice_large_groups(rows, keys, order, part_of)
+    are_small = largest_group is not None and largest_group <= GROUP_ROWS.of(rows.sparkSession)
+    ordinary, sliced = (rows, None) if are_small else _slice_large_groups(rows, keys, order, part_of)
     numbered = ordinary.withColumn(
         position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     )
@@ -117,8 +124,10 @@ def _slice_large_groups(
     # used, because a retried task would not hand out the same ones again.
     large = materialize(large.drop("_size"), "large-groups")
     members = join_summary(rows, large, keys, "left_semi", match_nulls=True)
-    members = materialize(members.withColumn("_serial", F.monotonically_increasing_id()), "large-group-rows")
     slices = min(math.ceil(2 * rows_in_large_groups / limit), _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
-    ranges = members.repartitionByRange(slices, *keys, *order, "_serial")
-    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()).drop("_serial"), "large-group-slices")
+    with ScratchScope() as scope:
+        members = materialize(members.withColumn("_serial", F.monotonically_increasing_id()), "large-group-rows")
+        ranges = members.repartitionByRange(slices, *keys, *order, "_serial")
+        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()).drop("_serial"), "large-group-slices")
+        scope.keep_only(sliced)
     return join_summary(rows, large, keys, "left_anti", match_nulls=True), sliced

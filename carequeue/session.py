@@ -48,6 +48,10 @@ class Limit:
 
 # The largest stored size of a table that is still sent to every executor.
 BROADCAST_BYTES = Limit("spark.carequeue.broadcastBytes", 32 * 1024 * 1024)
+# The stored size beyond which a table is sifted for the keys that a join needs, before it is shuffled.
+SIEVED_TABLE_BYTES = Limit("spark.carequeue.sievedTableBytes", 256 * 1024 * 1024)
+# The largest Bloom filter that is sent to every executor for that. It serves up to 8/3 keys per byte.
+SIEVE_BYTES = Limit("spark.carequeue.sieveBytes", 64 * 1024 * 1024)
 # The most rows of a code table whose names are still written into the plan.
 INLINE_CODES = Limit("spark.carequeue.inlineCodes", 5_000)
 # About the most rows of a group that is still sorted whole, in one task.

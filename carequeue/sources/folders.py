@@ -36,6 +36,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self / name)))
 
+    def subfolders(self, name: str = "") -> list[str]:
+        """The folders within a subfolder that exists."""
+        entries = self._files.listStatus(self._hadoop_path(self / name))
+        return sorted(status.getPath().getName() for status in entries if status.isDirectory())
+
     def state(self, name: str) -> tuple[int, int, int] | None:
         """The bytes, number of files and time of last change of a file or subfolder, if it exists."""
         if not self.exists(name):
@@ -73,20 +78,28 @@ class Folder:
         With ``of_any_object``, so are those that other objects of this process made in the same folder.
         """
         for name in (_made_by_process[self.path] if of_any_object else self._made) - keep:
-            self._files.delete(self._hadoop_path(self / name), True)
-            _made_by_process[self.path].discard(name)
+            self.remove_subfolder(name)
         self._made &= keep
 
+    def remove_subfolder(self, name: str) -> None:
+        """Remove one subfolder if this process made it. Any other name is left alone."""
+        if name in _made_by_process[self.path] or name in self._made:
+            path = self._hadoop_path(self / name)
+            self._files.delete(path, True)
+            self._files.cancelDeleteOnExit(path)
+            _made_by_process[self.path].discard(name)
+            self._made.discard(name)
+
 
 class Versions:
     """Numbered records in a folder, of which the latest counts. Of two writers of one number, the second fails."""
 
-    _SUBFOLDER = "_versions"
+    SUBFOLDER = "_versions"
 
     def __init__(self, folder: Folder, **blank: Any) -> None:
         self._folder = folder
-        records = (name.removesuffix(".json") for name in folder.names(self._SUBFOLDER) if name.endswith(".json"))
-        version = max(map(int, records), default=0)
+        records = (name.removesuffix(".json") for name in folder.names(self.SUBFOLDER) if name.endswith(".json"))
+        version = max(map(int, filter(str.isdecimal, records)), default=0)
         self._record = folder.read_json(self._name(version)) if version else {"version": 0, **blank}
 
     def latest(self) -> dict[str, Any]:
@@ -94,9 +107,13 @@ class Versions:
             self._record = self._folder.read_json(following)
         return self._record
 
+    def history(self) -> list[dict[str, Any]]:
+        """All records, from the first to the latest."""
+        return [self._folder.read_json(self._name(number + 1)) for number in range(self.latest()["version"])]
+
     def publish(self, before: dict[str, Any], /, **content: Any) -> None:
         version = before["version"] + 1
         self._folder.write_json(self._name(version), {"version": version, **content})
 
     def _name(self, version: int) -> str:
-        return f"{self._SUBFOLDER}/{version:010d}.json"
+        return f"{self.SUBFOLDER}/{version:010d}.json"

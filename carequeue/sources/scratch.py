@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -11,7 +15,49 @@ from carequeue.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Parameters = ParamSpec("Parameters")
+
 _folders: dict[str, Folder] = {}
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch scope", default=None)
+
+
+class ScratchScope:
+    """The results that ``materialize`` stores within a ``with`` block, so that they can be freed once they are used.
+
+    A scope knows only the folders that its own thread made while it was open. Those that it still holds at its end pass
+    to the scope around it, if there is one. If the block fails, they are all removed.
+    """
+
+    def __enter__(self) -> ScratchScope:
+        self._held: dict[str, Folder] = {}
+        self._entry = _scope.set(self)
+        return self
+
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        _scope.reset(self._entry)
+        if failure:
+            self.keep_only()
+        elif outer := _scope.get():
+            outer._held |= self._held
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the results whose files none of the given ones scans. Subqueries and caches don't count."""
+        scanned = {name for rows in needed for file in rows.inputFiles() for name in file.split("/")[:-1]}
+        for name in self._held.keys() - scanned:
+            self._held.pop(name).remove_subfolder(name)
+
+
+def frees_scratch(step: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataFrame]:
+    """Let a function leave only those intermediate results behind that its own result reads."""
+
+    @wraps(step)
+    def in_scope(*arguments: Parameters.args, **options: Parameters.kwargs) -> DataFrame:
+        with ScratchScope() as scope:
+            result = step(*arguments, **options)
+            scope.keep_only(result)
+        return result
+
+    return in_scope
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,10 +73,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts until the application ends or ``release_scratch`` is called."""
+    folder, name = _make_folder(spark, label)
+    return folder / name
+
+
+def _make_folder(spark: SparkSession, label: str) -> tuple[Folder, str]:
     path = shared_folder(spark)
-    if path not in _folders:
-        _folders[path] = Folder(spark, path)
-    return _folders[path] / _folders[path].make_subfolder(f"carequeue-{label}", until_exit=True)
+    folder = _folders.get(path) or _folders.setdefault(path, Folder(spark, path))
+    return folder, folder.make_subfolder(f"carequeue-{label}", until_exit=True)
 
 
 def release_scratch() -> None:
@@ -42,7 +92,10 @@ def release_scratch() -> None:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage and tells Spark their true size."""
     spark = rows.sparkSession
-    path = f"{scratch_path(spark, label)}/rows"
+    folder, name = _make_folder(spark, label)
+    if scope := _scope.get():
+        scope._held[name] = folder
+    path = folder / f"{name}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

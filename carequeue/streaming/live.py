@@ -16,6 +16,7 @@ from carequeue.operators.ranking import first_per_key
 from carequeue.session import STREAM_DEFAULTS, apply_defaults
 from carequeue.sources.folders import Folder
 from carequeue.sources.schemas import SCHEMAS
+from carequeue.sources.scratch import ScratchScope
 from carequeue.sources.tables import MergedTable, StoredTable, no_rows
 
 BEFORE_FIRST_BATCH = -1
@@ -138,5 +139,6 @@ class LiveTable:
 
     def _apply_computed(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves a stream's state only as a batch is computed in full, whether or not the table needs the batch.
-        with cached(batch):
+        with cached(batch), ScratchScope() as scope:
             self.apply(batch, batch_id)
+            scope.keep_only()

@@ -3,17 +3,32 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from carequeue import build_session
-from carequeue.session import BROADCAST_BYTES, DIRECT_PARTNERS, GROUP_ROWS, INLINE_CODES, TILE_ROWS
-from carequeue.sources import folders
+from carequeue.session import BROADCAST_BYTES, DIRECT_PARTNERS, GROUP_ROWS, INLINE_CODES, SIEVED_TABLE_BYTES, TILE_ROWS
+from carequeue.sources import folders, scratch
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
 
+@dataclass
+class FolderCount:
+    """How many folders were ``made``, the ``most`` that lay in the shared one at a time, and how many are ``left``."""
+
+    shared: Path
+    made: int = 0
+    most: int = 0
+
+    @property
+    def left(self) -> int:
+        return len(list(self.shared.iterdir()))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     options = {
@@ -38,6 +53,7 @@ def cramped(spark) -> SparkSession:
     """A session whose limits are so low that small tables take the plans meant for huge and skewed ones."""
     session = spark.newSession()
     limits = {BROADCAST_BYTES: 0, INLINE_CODES: 0, GROUP_ROWS: 12, DIRECT_PARTNERS: 4, TILE_ROWS: 2}
+    limits[SIEVED_TABLE_BYTES] = 0
     for limit, value in limits.items():
         session.conf.set(limit.key, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -71,3 +87,18 @@ def pool() -> Iterator[ThreadPoolExecutor]:
     executor = ThreadPoolExecutor(6)
     yield executor
     executor.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def scratch_folders(monkeypatch, tmp_path_factory) -> FolderCount:
+    """Counts the scratch folders, which get a shared folder of their own."""
+    count, make_subfolder = FolderCount(tmp_path_factory.mktemp("shared")), folders.Folder.make_subfolder
+
+    def counting(*arguments, **options) -> str:
+        name = make_subfolder(*arguments, **options)
+        count.made, count.most = count.made + 1, max(count.most, count.left)
+        return name
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(count.shared))
+    monkeypatch.setattr(folders.Folder, "make_subfolder", counting)
+    return count
