@@ -12,6 +12,9 @@ from carequeue.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
+# Where a staged extract keeps its stages, within its own folder.
+STAGES_FOLDER = "stages"
+
 
 class StageStore:
     """The stages of one run. Each is a stored table and a temporary view of the same name.
@@ -20,11 +23,19 @@ class StageStore:
     stamp takes over its finished stages; a stage with any other stamp is stale, and a half-written one is never seen.
 
     The data of a replaced or dropped stage is removed if this process wrote it, in whichever attempt. What another
-    process wrote is never removed, but is logged for the site's retention job.
+    process wrote is never removed, but is logged for the site's retention job. A site that has to be able to show
+    earlier stages can ``keep_superseded`` ones. Every version is on record with its stamp and its number of rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, stamp: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        stamp: Mapping[str, str] | None = None,
+        keep_superseded: bool = False,
+    ) -> None:
         self.spark = spark
+        self._keep_superseded = keep_superseded
         self._folder = folder or scratch_path(spark, "stages")
         self._stamp = dict(stamp or {})
         self._tables: dict[str, StoredTable] = {}
@@ -36,7 +47,8 @@ class StageStore:
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows under a name, replacing whatever had that name, and return them as stored."""
-        stored = _as_view(name, self.table(name).replace(rows, **self._stamp))
+        table = self.table(name)
+        stored = _as_view(name, table.publish(table.draft(rows), **self._stamp))
         self._free(name)
         return stored
 
@@ -51,10 +63,12 @@ class StageStore:
         """Drop every stage that this run has used."""
         for name, table in self._tables.items():
             self.spark.catalog.dropTempView(name)
-            table.drop()
+            table.drop(keep_files=self._keep_superseded)
             self._free(name)
 
     def _free(self, name: str) -> None:
+        if self._keep_superseded:
+            return
         self.table(name).tidy(of_any_object=True)
         for path in self.table(name).leftovers():
             log.warning("%s was left by another process and can be removed", path)

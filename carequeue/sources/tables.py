@@ -7,10 +7,13 @@ at the same time, the one that finishes second fails.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carequeue.functions.columns import ColumnOrName, column
@@ -19,12 +22,28 @@ from carequeue.sources.folders import Folder, Versions
 
 Record = dict[str, Any]
 
+# The one partition of a table that was stored as a whole.
+WHOLE = "all"
+
+
+class Draft(NamedTuple):
+    """Rows that lie in a ``subfolder`` of a table but are no part of it yet, and the record from ``before`` them."""
+
+    before: Record
+    subfolder: str
+    schema: StructType
+    row_count: int
+
 
 class StoredTable:
-    """A table that changes all at once, together with the ``notes`` that its writer keeps about it."""
+    """A table that changes all at once, together with the ``notes`` that its writer keeps about it.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Rows can be ``divided_by`` a column into a folder for each value, which a filter on that column then skips.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, divided_by: str | None = None) -> None:
         self.spark = spark
+        self._divided_by = [divided_by] if divided_by else []
         self._folder = Folder(spark, path)
         self._versions = Versions(self._folder, parts={}, notes={}, schema=None)
 
@@ -37,6 +56,11 @@ class StoredTable:
         """The values, as text, of the partitions that hold rows."""
         return list(self._versions.latest()["parts"])
 
+    @property
+    def paths(self) -> list[str]:
+        """Where the rows lie. No other rows ever lie in the same places."""
+        return [self._folder / path for path in self._versions.latest()["parts"].values()]
+
     def exists(self) -> bool:
         return self._versions.latest()["schema"] is not None
 
@@ -47,25 +71,43 @@ class StoredTable:
             raise FileNotFoundError(f"no table is stored in {self._folder.path}")
         wanted = set(map(str, partitions)) or record["parts"]
         paths = [self._folder / path for name, path in record["parts"].items() if name in wanted]
-        return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(*paths)
+        # Without this option, Spark refuses to read divided rows from more than one subfolder.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        return reader.schema(StructType.fromJson(record["schema"])).parquet(*paths)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         before = self._versions.latest()
-        self._publish(before, rows.schema, {"all": self._write(rows)}, notes)
+        self._publish(before, rows.schema, {WHOLE: self._write(rows)}, notes)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, by: ColumnOrName, values: Iterable[object], **notes: Any) -> None:
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows for ``publish``, counting them on the way. No reader sees them yet."""
+        before, counted = self._versions.latest(), Observation()
+        subfolder = self._write(rows.observe(counted, F.count("*").alias("rows")))
+        return Draft(before, subfolder, rows.schema, counted.get["rows"])
+
+    def publish(self, draft: Draft, **notes: Any) -> DataFrame:
+        """Make a draft the whole table, with its ``row_count`` on record, and return its rows as stored."""
+        self._publish(draft.before, draft.schema, {WHOLE: draft.subfolder}, notes, row_count=draft.row_count)
+        return self.read()
+
+    def replace_partitions(
+        self, rows: DataFrame | Sequence[DataFrame], by: ColumnOrName, values: Iterable[object], **notes: Any
+    ) -> None:
         """Replace the rows in which ``by`` is one of the given dates, numbers or plain words, and leave the others.
 
-        A value for which ``rows`` holds nothing ends up empty.
+        A value for which ``rows`` holds nothing ends up empty. Rows that are given in several lots are stored apart, so
+        that one lot can be freed while another is still in use.
         """
-        before = self._versions.latest()
-        part = self._write(rows.withColumn("partition", column(by)), "partition")
+        before, lots = self._versions.latest(), [rows] if isinstance(rows, DataFrame) else rows
         replaced, prefix = set(map(str, values)), "partition="
-        kept = {value: path for value, path in before["parts"].items() if value not in replaced}
-        written = {name.removeprefix(prefix): f"{part}/{name}" for name in self._folder.names(part) if prefix in name}
-        self._publish(before, rows.schema, {**kept, **written}, {**before["notes"], **notes})
+        parts = {value: path for value, path in before["parts"].items() if value not in replaced}
+        for lot in lots:
+            part = self._write(lot.withColumn("partition", column(by)), "partition")
+            names = (name for name in self._folder.names(part) if prefix in name)
+            parts |= {name.removeprefix(prefix): f"{part}/{name}" for name in names}
+        self._publish(before, lots[0].schema, parts, {**before["notes"], **notes})
 
     def replace_with_partition(self, rows: DataFrame, value: object, replaced: Iterable[str], **notes: Any) -> None:
         """Store rows, in their order, as the partition ``value``, which takes the place of the ``replaced`` ones."""
@@ -73,10 +115,16 @@ class StoredTable:
         kept = {name: path for name, path in before["parts"].items() if name not in set(replaced)}
         self._publish(before, rows.schema, {**kept, str(value): self._write(rows)}, {**before["notes"], **notes})
 
-    def drop(self) -> None:
-        """End the table, and remove all of its files that this process wrote."""
+    def annotate(self, **notes: Any) -> None:
+        """Add to the notes, and leave the rows as they are."""
+        before = self._versions.latest()
+        self._publish(before, StructType.fromJson(before["schema"]), before["parts"], {**before["notes"], **notes})
+
+    def drop(self, keep_files: bool = False) -> None:
+        """End the table, and unless told otherwise remove all of its files that this process wrote."""
         self._publish(self._versions.latest(), None, {}, {})
-        self.tidy(of_any_object=True)
+        if not keep_files:
+            self.tidy(of_any_object=True)
 
     def tidy(self, of_any_object: bool = False) -> None:
         """Remove the files that this object, or any object of this process, wrote and that the table no longer uses."""
@@ -92,11 +140,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         part = self._folder.make_subfolder("rows")
-        rows.write.mode("append").partitionBy(*partition_by).parquet(self._folder / part)
+        rows.write.mode("append").partitionBy(*partition_by, *self._divided_by).parquet(self._folder / part)
         return part
 
-    def _publish(self, before: Record, schema: StructType | None, parts: dict[str, str], notes: Record) -> None:
-        self._versions.publish(before, parts=parts, notes=notes, schema=schema and schema.jsonValue())
+    def _publish(self, before: Record, schema: StructType | None, parts: Record, notes: Record, **facts: Any) -> None:
+        self._versions.publish(before, parts=parts, notes=notes, **facts, schema=schema and schema.jsonValue())
 
 
 class MergedTable:
@@ -154,3 +202,10 @@ def store(rows: DataFrame, path: str, **notes: Any) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table with the given columns."""
     return spark.read.schema(schema).parquet()
+
+
+def few_rows(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table of values that are known here. They travel as data, so no plan or event log shows them."""
+    schema = StructType.fromDDL(columns)
+    values = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(values, schema)
