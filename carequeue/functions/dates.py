@@ -22,6 +22,11 @@ def shift_days(moment: Day, days: int) -> Column:
     return F.date_add(day(moment), days)
 
 
+def days_before(moment: date, days: int) -> date:
+    """The day that lies ``days`` before another, or the first of the calendar."""
+    return date.fromordinal(max(1, moment.toordinal() - days))
+
+
 def days_between(start: Day, end: Day) -> Column:
     """The number of midnights from ``start`` to ``end``, negative if ``end`` comes first."""
     return F.datediff(day(end), day(start))

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import ColumnOrName, column
+from carequeue.functions.columns import ColumnOrName, column, holds, named
 from carequeue.operators.filters import all_of
+from carequeue.operators.sieves import Sieve, is_worth_sieving
 from carequeue.session import BROADCAST_BYTES
+from carequeue.sources.scratch import materialize
+
+
+class Kept(NamedTuple):
+    """The rows that a join keeps: each of them ``once``, and ``by_match`` with the columns of the other side."""
+
+    once: DataFrame
+    by_match: DataFrame
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -47,9 +57,13 @@ def key_set(rows: DataFrame, *keys: str) -> DataFrame:
 def restrict_to(rows: DataFrame, others: DataFrame, *keys: str, unique: bool = False) -> DataFrame:
     """Keep the rows whose key occurs in ``others``, however often it occurs there.
 
-    If the key is ``unique`` in ``rows``, no partition can need splitting, which saves a shuffle.
+    A large table is sifted first, so that little more than the result is shuffled. If the key is ``unique`` in
+    ``rows``, no partition can need splitting, which saves a shuffle.
     """
     wanted = key_set(others, *keys)
+    if is_worth_sieving(rows):
+        sieve = Sieve(wanted)
+        rows, wanted = sieve.sift(rows, *keys), sieve.keys
     return rows.join(wanted, list(keys), "left_semi") if unique else join_summary(rows, wanted, keys, "left_semi")
 
 
@@ -63,14 +77,40 @@ def with_blank_children(children: DataFrame, parents: DataFrame, key: str) -> Da
     return children.unionByName(childless, allowMissingColumns=True)
 
 
-def unmatched_or_null(rows: DataFrame, others: DataFrame, key: str, probe: str) -> DataFrame:
+def unmatched_or_null(rows: DataFrame, others: DataFrame, key: str, probe: str) -> Kept:
     """Keep a row once if it has no match, and once for each distinct match whose ``probe`` is null.
 
-    This is more than an anti join: a match with a null keeps the row even beside matches with a value.
+    This is more than an anti join: a match with a null keeps the row even beside matches with a value. ``rows`` has one
+    row per key. Both sides are read and shuffled once, and what is kept is stored. Unlike a left join, all steps can be
+    split among tasks where one key has very many matches.
+    """
+    stored = materialize(join_salted_summary(rows, others, key, probe), "unmatched-or-null")
+    kept = stored.filter(F.col("_match").isNull())
+    matches = stored.filter(F.col("_match").isNotNull()).select(key, "_match.*")
+    with_null = kept.filter("_has_null").select(*rows.columns).join(matches, key)
+    unmatched = kept.filter(~F.col("_has_null")).select(*rows.columns)
+    return Kept(kept.select(*rows.columns), with_null.unionByName(unmatched, allowMissingColumns=True))
+
+
+def join_salted_summary(rows: DataFrame, others: DataFrame, key: str, probe: str) -> DataFrame:
+    """The rows that ``unmatched_or_null`` keeps, and beside them a row for each distinct ``_match`` with a null.
+
+    The summary of ``others`` has one unsalted row per key, which meets the key's row and tells it if it ``_has_null``.
+    A match with a null is also its own salt, so those of one key spread over all tasks, and pass the join unmatched.
     """
-    unmatched = join_summary(rows, key_set(others, key), [key], "left_anti")
-    with_null = rows.join(others.filter(F.col(probe).isNull()).distinct(), key)
-    return with_null.unionByName(unmatched, allowMissingColumns=True)
+    match, is_null = F.struct(*others.drop(key).columns), F.col(probe).isNull()
+    no_match = F.lit(None).cast(others.drop(key).schema.toNullable())
+    salts = F.explode(F.when(is_null, F.array(no_match, match)).otherwise(F.array(no_match)))
+    salted = others.filter(F.col(key).isNotNull()).select(key, *named(_is_null=is_null, _salt=salts))
+
+    def salted_key(salt: ColumnOrName) -> Column:
+        return F.struct(key, *named(salt=salt)).alias("_salted")
+
+    summary = salted.groupBy(key, salted_key("_salt")).agg(F.bool_or("_is_null").alias("_has_null"))
+    unsalted = rows.select("*", salted_key(no_match), F.lit(True).alias("_is_row"))
+    is_kept = F.col("_is_row") & F.coalesce("_has_null", F.lit(True))
+    joined = unsalted.join(summary, [key, "_salted"], "full").filter(is_kept | F.col("_salted.salt").isNotNull())
+    return joined.select(*rows.columns, *named(_has_null=holds("_has_null"), _match="_salted.salt"))
 
 
 def span_contains(start: ColumnOrName, end: ColumnOrName, moment: ColumnOrName) -> Column:

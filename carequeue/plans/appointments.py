@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.columns import holds, named
 from carequeue.functions.dates import day, days_between
-from carequeue.operators.joins import key_set, restrict_to, unmatched_or_null
+from carequeue.operators.joins import Kept, key_set, restrict_to, unmatched_or_null
 from carequeue.operators.ranking import first_per_key
 from carequeue.plans import records
 from carequeue.sources.warehouse import Warehouse
@@ -99,10 +99,9 @@ def referral_waits(db: Warehouse) -> DataFrame:
 
 
 def awaiting_scheduling(db: Warehouse, referrals: DataFrame) -> DataFrame:
-    """Keep the referrals that have no appointment row, or ``has_undated`` one. A row's status doesn't matter."""
+    """Keep the referrals that have no appointment row, or an undated one. A row's status doesn't matter."""
     summary = booking_summary(db.table("sched_appt")).select("referral_id", "all_dated")
-    waiting = referrals.join(summary, "referral_id", "left").filter(~holds("all_dated"))
-    return waiting.withColumn("has_undated", F.col("all_dated").isNotNull()).drop("all_dated")
+    return referrals.join(summary, "referral_id", "left").filter(~holds("all_dated")).drop("all_dated")
 
 
 def named_appointments(db: Warehouse) -> DataFrame:
@@ -113,25 +112,11 @@ def named_appointments(db: Warehouse) -> DataFrame:
     )
 
 
-def _as_shown(appointments: DataFrame) -> DataFrame:
-    return appointments.select(
-        "referral_id", "appointment_status", *named(appointment_id="pat_enc_csn_id", appointment_date="contact_date")
-    )
-
-
-def with_undated_appointments(rows: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Keep the rows whose referral awaits scheduling, once for each of its undated ``named_appointments`` if any."""
-    return unmatched_or_null(rows, _as_shown(appointments), "referral_id", "appointment_date")
-
-
-def with_requests(db: Warehouse, waiting: DataFrame) -> DataFrame:
-    """Stored referrals that are ``awaiting_scheduling``, once for each of their distinct undated appointments if any.
-
-    Unlike a left join, this can be split among tasks where one referral has very many of them.
-    """
-    requests = _as_shown(named_appointments(db).filter(F.col("contact_date").isNull())).distinct()
-    requested = waiting.filter("has_undated").join(requests, "referral_id")
-    return requested.unionByName(waiting.filter(~F.col("has_undated")), allowMissingColumns=True)
+def with_undated_appointments(referrals: DataFrame, appointments: DataFrame) -> Kept:
+    """The referrals ``awaiting_scheduling``, and the same once for each of their undated ``named_appointments``."""
+    shown = named(appointment_id="pat_enc_csn_id", appointment_date="contact_date")
+    appointments = appointments.select("referral_id", "appointment_status", *shown)
+    return unmatched_or_null(referrals, appointments, "referral_id", "appointment_date")
 
 
 def appointment_rows(db: Warehouse, cohort: DataFrame) -> DataFrame:

@@ -112,7 +112,9 @@ def cohort_coverage_ids(db: Warehouse, settings: Settings) -> DataFrame:
 
 def cohort_rows(db: Warehouse, settings: Settings) -> DataFrame:
     """One row for each order link and first coverage of an eligible referral, with the patient's details."""
-    rows = records.with_first_coverages(db, open_referrals(db, settings))
-    rows = rows.join(db.table("coverage"), "coverage_id", "left").join(records.order_links(db), "referral_id")
+    referrals, policies = open_referrals(db, settings), db.table("coverage").select("coverage_id", "payor_id")
+    db = db.serving(referrals, policies, records.patients(db))
+    rows = records.with_first_coverages(db, referrals)
+    rows = rows.join(policies, "coverage_id", "left").join(records.order_links(db), "referral_id")
     rows = db.master(with_living_patient(db, settings, rows), "payor_id", primary_payor="name")
     return describe_referral(db, describe_patient(db, settings, rows)).selectExpr(*layouts.REFERRAL_COHORT)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import holds, named
+from carequeue.functions.dates import days_before
 from carequeue.operators.filters import open_or_recent
 from carequeue.operators.joins import join_summary, restrict_to, span_contains
 from carequeue.operators.ranking import first_per_key, number_rows
@@ -52,12 +53,14 @@ def is_recent_span(settings: Settings) -> Column:
 
 def recent_spans(db: Warehouse, settings: Settings) -> DataFrame:
     """The spans that are open or ended within the look-back period."""
-    return records.membership_spans(db).filter(is_recent_span(settings))
+    since = days_before(settings.run_date, settings.coverage_lookback_days)
+    return records.membership_spans(db, since).filter(is_recent_span(settings))
 
 
-def rank_spans(spans: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
-    """Number the spans of each patient and policy as ``rn``. Repeated spans each get a number."""
-    return number_rows(spans, MEMBERSHIP, span_order(), "rn", part_of).withColumn("rn", F.col("rn").cast("int"))
+def rank_spans(db: Warehouse, spans: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
+    """Number some of the warehouse's spans by patient and policy as ``rn``. Repeated spans each get a number."""
+    numbered = number_rows(spans, MEMBERSHIP, span_order(), "rn", part_of, db.largest_group("coverage_member"))
+    return numbered.withColumn("rn", F.col("rn").cast("int"))
 
 
 def first_spans(db: Warehouse, settings: Settings) -> DataFrame:
@@ -104,15 +107,16 @@ def insurance_on_order_date(db: Warehouse, rows: DataFrame) -> DataFrame:
 def coverage_rows(db: Warehouse, settings: Settings, cohort: DataFrame) -> DataFrame:
     """The ranked recent spans, of all members, of the policies whose ``coverage_id`` occurs in ``cohort``."""
     recent = recent_spans(db, settings)
-    ranked = rank_spans(restrict_to(recent, cohort, "coverage_id"), part_of=recent)
-    rows = describe_insurance(db, ranked.join(db.table("coverage"), "coverage_id", "left"))
+    ranked = rank_spans(db, restrict_to(recent, cohort, "coverage_id"), part_of=recent)
+    policies = db.table("coverage")
+    rows = describe_insurance(db.serving(policies), ranked.join(policies, "coverage_id", "left"))
     return rows.select("*", *named(pat_coverage_id="coverage_id")).selectExpr(*layouts.RANKED_COVERAGE)
 
 
 def coverage_payor_plan_view(spark: SparkSession, source: Source) -> DataFrame:
     """Publish every policy with its payor and plan as the view ``coverage_payor_plan``, and read it like a table."""
     db = open_warehouse(spark, source)
-    policies = with_payor_and_plan(db, db.table("coverage"))
+    policies = with_payor_and_plan(db.serving(db.table("coverage")), db.table("coverage"))
     policies.select(
         "coverage_id", "payor_id", "benefit_plan_id", "payor_name", "benefit_plan_name", "plan_matches_payor"
     ).createOrReplaceTempView(PAYOR_PLAN_VIEW)

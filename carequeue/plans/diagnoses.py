@@ -36,5 +36,6 @@ def with_encounter_diagnoses(db: Warehouse, orders: DataFrame, diagnoses: DataFr
 def diagnosis_rows(db: Warehouse, settings: Settings, orders: DataFrame) -> DataFrame:
     """The primary diagnoses, repeats included, of the encounters whose ``encounter_csn_id`` occurs in ``orders``."""
     encounters = records.encounters(db).join(key_set(orders, "encounter_csn_id"), "encounter_csn_id", "left_semi")
-    rows = describe_diagnosis(db, join_summary(flagged_primary(db, settings), encounters, ["encounter_csn_id"]))
+    flagged = flagged_primary(db, settings)
+    rows = describe_diagnosis(db.serving(flagged), join_summary(flagged, encounters, ["encounter_csn_id"]))
     return rows.select("encounter_csn_id", "encounter_referral_id", "dx_code", "dx_description")

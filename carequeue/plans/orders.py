@@ -94,5 +94,6 @@ def order_rows(db: Warehouse, settings: Settings) -> DataFrame:
     orders = orders_in_scope(db, settings)
     if settings.referred_orders_only:
         orders = restrict_to(orders, cohort_order_ids(db, settings), "order_id", unique=True)
-    rows = orders.join(records.encounters(db), "encounter_csn_id", "left")
-    return describe_order(db, settings, rows).selectExpr(*layouts.SCOPED_ORDERS)
+    encounters = records.encounters(db)
+    rows = orders.join(encounters, "encounter_csn_id", "left")
+    return describe_order(db.serving(orders, encounters), settings, rows).selectExpr(*layouts.SCOPED_ORDERS)

@@ -1,7 +1,12 @@
-"""The source tables under column names that stay unambiguous when the tables are joined."""
+"""The source tables under column names that stay unambiguous when the tables are joined.
+
+Where a function takes ``since``, rows that aged out, expired or ended before that day may be left out.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +22,13 @@ def patients(db: Warehouse) -> DataFrame:
     return db.table("patient").withColumnRenamed("pat_id", "patient_id")
 
 
-def referrals(db: Warehouse) -> DataFrame:
+def referrals(db: Warehouse, since: date | None = None) -> DataFrame:
     """Referrals; ``department_id`` is the department referred to."""
-    return db.table("referral").withColumnsRenamed({"pat_id": "patient_id", "refd_to_dept_id": "department_id"})
+    names = {"pat_id": "patient_id", "refd_to_dept_id": "department_id"}
+    return db.table("referral", since=since).withColumnsRenamed(names)
 
 
-def orders(db: Warehouse) -> DataFrame:
+def orders(db: Warehouse, since: date | None = None) -> DataFrame:
     """Orders; ``order_date`` is the day of ordering, and ``order_patient_id`` need not be the referral's patient."""
     names = {
         "order_proc_id": "order_id",
@@ -31,7 +37,8 @@ def orders(db: Warehouse) -> DataFrame:
         "proc_id": "procedure_id",
         "ordering_date": "order_date",
     }
-    return db.table("order_proc").withColumn("ordering_date", day("ordering_date")).withColumnsRenamed(names)
+    rows = db.table("order_proc", since=since)
+    return rows.withColumn("ordering_date", day("ordering_date")).withColumnsRenamed(names)
 
 
 def encounters(db: Warehouse) -> DataFrame:
@@ -47,10 +54,10 @@ def encounters(db: Warehouse) -> DataFrame:
     )
 
 
-def membership_spans(db: Warehouse) -> DataFrame:
+def membership_spans(db: Warehouse, since: date | None = None) -> DataFrame:
     """The periods in which a patient is on a policy. ``span_end`` is inclusive, and null while the span is open."""
     names = {"pat_id": "patient_id", "mem_eff_from_date": "span_start", "mem_eff_to_date": "span_end"}
-    return db.table("coverage_member").withColumnsRenamed(names)
+    return db.table("coverage_member", since=since).withColumnsRenamed(names)
 
 
 def order_links(db: Warehouse) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequeue.functions.dates import Day
+from carequeue.functions.dates import Day, days_before
 from carequeue.operators.filters import (
     Rules,
     apply_rules,
@@ -47,8 +49,19 @@ def order_rules(settings: Settings, run_date: Day | None = None) -> Rules:
     return switch_off(rules, settings.switched_off)
 
 
-def referrals_with_status(db: Warehouse) -> DataFrame:
-    return db.decode(records.referrals(db), scheduling_status="sched_status_c")
+def earliest_entry(settings: Settings) -> date | None:
+    """The first day on which a referral that passes the rule ``recent`` can have been entered."""
+    earliest = days_before(settings.run_date, settings.referral_lookback_days)
+    return None if "recent" in settings.switched_off else earliest
+
+
+def earliest_expiry(settings: Settings) -> date | None:
+    """The first day on which an order that passes the rule ``unexpired`` can expire."""
+    return None if "unexpired" in settings.switched_off else settings.run_date
+
+
+def referrals_with_status(db: Warehouse, since: date | None = None) -> DataFrame:
+    return db.decode(records.referrals(db, since), scheduling_status="sched_status_c")
 
 
 def screenable_referrals(db: Warehouse) -> DataFrame:
@@ -56,16 +69,16 @@ def screenable_referrals(db: Warehouse) -> DataFrame:
     return referrals_with_status(db).join(records.patients(db), "patient_id", "left")
 
 
-def screenable_orders(db: Warehouse, settings: Settings) -> DataFrame:
+def screenable_orders(db: Warehouse, settings: Settings, since: date | None = None) -> DataFrame:
     """Every order with all that ``order_rules`` tests."""
-    orders = db.master(records.orders(db), "procedure_id", procedure_category="proc_cat_id")
+    orders = db.master(records.orders(db, since), "procedure_id", procedure_category="proc_cat_id")
     return db.decode(orders, order_type="order_type_c") if settings.excluded_order_type_names else orders
 
 
 def open_referrals(db: Warehouse, settings: Settings) -> DataFrame:
     """The referrals that are eligible if their patient is alive."""
     rules = referral_rules(settings)
-    return referrals_with_status(db).filter(rules["recent"] & rules["status_open"])
+    return referrals_with_status(db, earliest_entry(settings)).filter(rules["recent"] & rules["status_open"])
 
 
 def with_living_patient(db: Warehouse, settings: Settings, rows: DataFrame) -> DataFrame:
@@ -80,7 +93,7 @@ def eligible_referrals(db: Warehouse, settings: Settings) -> DataFrame:
 
 def orders_in_scope(db: Warehouse, settings: Settings) -> DataFrame:
     """The orders that pass all ``order_rules``."""
-    return apply_rules(screenable_orders(db, settings), order_rules(settings))
+    return apply_rules(screenable_orders(db, settings, earliest_expiry(settings)), order_rules(settings))
 
 
 def referral_screening(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,7 +1,7 @@
 """The extract in six stored stages, for sites that inspect the stages or need to resume a run that has stopped.
 
 Each stage is also a job of its own, which stores the stage under the job's name in the folder ``output``, or in
-scratch space if none is given. ``referral_worklist`` gives the same worklist faster, without storing anything.
+scratch space if none is given. ``referral_worklist`` gives the same worklist faster, without these stages.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from carequeue.plans.screening import orders_in_scope
 from carequeue.plans.worklist import SORT_ORDER, to_worklist_layout
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.scratch import scratch_path
-from carequeue.sources.stages import StageStore
+from carequeue.sources.stages import STAGES_FOLDER, StageStore
 from carequeue.sources.tables import StoredTable, store
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -54,7 +54,7 @@ def assemble(stages: Stages, settings: Settings) -> DataFrame:
     cohort, spans = stages.referral_cohort, stages.ranked_coverage.filter(F.col("rn") == 1)
     in_force = ("order_date", "insurance_1_effective_date", "insurance_1_expiration_date")
     pairs = attach_effective(cohort.join(stages.scoped_orders, "order_id"), spans, MEMBERSHIP, *in_force)
-    waiting = with_undated_appointments(key_set(cohort, "referral_id"), stages.referral_appointments)
+    waiting = with_undated_appointments(key_set(cohort, "referral_id"), stages.referral_appointments).by_match
     rows = (
         join_summary(pairs.drop(*set(pairs.columns) - set(layouts.WORKLIST)).distinct(), waiting, ["referral_id"])
         .join(stages.primary_diagnoses.distinct(), "encounter_csn_id", "left")
@@ -74,10 +74,10 @@ class StagedExtract:
     Stages are taken over only if they were made with the same settings from unchanged sources.
     """
 
-    def __init__(self, db: Warehouse, settings: Settings, folder: str) -> None:
+    def __init__(self, db: Warehouse, settings: Settings, folder: str, keep_superseded: bool = False) -> None:
         self._db, self._settings, self._folder = db, settings, folder
         self._stamp = run_stamp(db, settings)
-        self.stages = StageStore(db.spark, f"{folder}/stages", self._stamp)
+        self.stages = StageStore(db.spark, f"{folder}/{STAGES_FOLDER}", self._stamp, keep_superseded)
         self.worklist = StoredTable(db.spark, f"{folder}/referral_worklist")
 
     def cohort(self) -> DataFrame:
@@ -121,18 +121,24 @@ def staged_extract(
     return StagedExtract(open_warehouse(spark, source), settings, output or scratch_path(spark, "extract")).finish()
 
 
+def _stages(spark: SparkSession, settings: Settings, output: str | None) -> StageStore:
+    return StageStore(spark, output, {"run_date": str(settings.run_date)})
+
+
 def referral_cohort(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Stage the eligible referrals with their order links, patient, first coverage and destination."""
-    return StageStore(spark, output).put("referral_cohort", cohort_rows(open_warehouse(spark, source), settings))
+    rows = cohort_rows(open_warehouse(spark, source), settings)
+    return _stages(spark, settings, output).put("referral_cohort", rows)
 
 
 def scoped_orders(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Stage the orders in scope with their procedure, provider, encounter and sites."""
-    return StageStore(spark, output).put("scoped_orders", order_rows(open_warehouse(spark, source), settings))
+    rows = order_rows(open_warehouse(spark, source), settings)
+    return _stages(spark, settings, output).put("scoped_orders", rows)
 
 
 def referred_scoped_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -146,7 +152,7 @@ def referral_appointments(
     """Stage every appointment row of the cohort's referrals."""
     db = open_warehouse(spark, source)
     rows = appointment_rows(db, cohort_referral_ids(db, settings))
-    return StageStore(spark, output).put("referral_appointments", rows)
+    return _stages(spark, settings, output).put("referral_appointments", rows)
 
 
 def primary_diagnoses(
@@ -155,7 +161,7 @@ def primary_diagnoses(
     """Stage the primary diagnoses of the encounters behind orders in scope."""
     db = open_warehouse(spark, source)
     rows = diagnosis_rows(db, settings, orders_in_scope(db, settings))
-    return StageStore(spark, output).put("primary_diagnoses", rows)
+    return _stages(spark, settings, output).put("primary_diagnoses", rows)
 
 
 def latest_procedure_codes(
@@ -164,7 +170,7 @@ def latest_procedure_codes(
     """Stage the newest billing code of each procedure that has an order in scope."""
     db = open_warehouse(spark, source)
     rows = procedure_code_rows(db, orders_in_scope(db, settings))
-    return StageStore(spark, output).put("latest_procedure_codes", rows)
+    return _stages(spark, settings, output).put("latest_procedure_codes", rows)
 
 
 def ranked_coverage(
@@ -173,4 +179,4 @@ def ranked_coverage(
     """Stage and rank the open or recently ended membership spans of the cohort's coverages."""
     db = open_warehouse(spark, source)
     rows = coverage_rows(db, settings, cohort_coverage_ids(db, settings))
-    return StageStore(spark, output).put("ranked_coverage", rows)
+    return _stages(spark, settings, output).put("ranked_coverage", rows)

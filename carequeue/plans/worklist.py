@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.dates import day
+from carequeue.operators.ranking import distinct_sorted
+from carequeue.operators.sieves import Sieve, is_worth_sieving
 from carequeue.plans import layouts, records
-from carequeue.plans.appointments import awaiting_scheduling, with_requests
+from carequeue.plans.appointments import named_appointments, with_undated_appointments
 from carequeue.plans.cohort import describe_patient, describe_referral
 from carequeue.plans.coverage import insurance_on_order_date, referral_policies
 from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
@@ -42,16 +44,33 @@ def to_worklist_layout(rows: DataFrame, settings: Settings, columns: Sequence[st
     return rows.withColumns({name: value for name, value in derived.items() if name in columns}).selectExpr(*columns)
 
 
+def concerning(db: Warehouse, settings: Settings, referrals: DataFrame) -> Warehouse:
+    """The warehouse without most of the rows that some stored referrals don't lead to, unless its orders are few.
+
+    Each table is sifted by the keys that are left in the one before it. That reads a few narrow columns twice, and
+    spares every later join the shuffle of a whole history.
+    """
+    if not is_worth_sieving(db.table("order_proc")):
+        return db
+    db = db.sifting(Sieve(referrals.select("referral_id")), referral_link="referral_id")
+    db = db.sifting(Sieve(referrals.select("patient_id")), patient="pat_id", coverage_member="pat_id")
+    db = db.sifting(Sieve(records.first_coverage_links(db).select("coverage_id")), coverage="coverage_id")
+    db = db.sifting(Sieve(records.order_links(db).select("order_id")), order_proc="order_proc_id")
+    encounters = Sieve(orders_in_scope(db, settings).select("encounter_csn_id"))
+    return db.sifting(encounters, pat_enc="pat_enc_csn_id", pat_enc_dx="pat_enc_csn_id")
+
+
 def listed_records(db: Warehouse, settings: Settings) -> DataFrame:
     """The worklist's rows while they hold only source columns, in no order and some of them repeated.
 
     The referrals that await scheduling are found first and stored, so that orders and insurance are looked up for those
     alone. The wide patient table comes last, so that the other shuffles carry little but ids and codes.
     """
-    waiting = materialize(awaiting_scheduling(db, open_referrals(db, settings)), "waiting-referrals")
+    waiting, requests = with_undated_appointments(open_referrals(db, settings), named_appointments(db))
+    db = concerning(db, settings, waiting)
     rows = (
         records.linked_pairs(db)
-        .join(with_requests(db, waiting), "referral_id")
+        .join(requests, "referral_id")
         .join(referral_policies(db, settings, waiting), "referral_id", "left")
         .join(orders_in_scope(db, settings), "order_id")
     )
@@ -60,7 +79,7 @@ def listed_records(db: Warehouse, settings: Settings) -> DataFrame:
 
 
 def describe_records(db: Warehouse, settings: Settings, rows: DataFrame) -> DataFrame:
-    """Put ``listed_records`` into the worklist's layout. Looking up the names and addresses takes no shuffle."""
+    """Put ``listed_records`` into the worklist's layout, by looking up names and addresses."""
     rows = describe_patient(db, settings, rows)
     rows = describe_order(db, settings, rows)
     rows = describe_referral(db, rows)
@@ -74,8 +93,14 @@ def referral_worklist(spark: SparkSession, source: Source, settings: Settings =
     """List the referred orders that await scheduling, with contact, clinical, insurance and site details.
 
     Rows go to their place in the sort before they are described. Equal rows land together there, so neither removing
-    repeats nor sorting has to shuffle all 105 columns.
+    repeats nor sorting has to shuffle all 105 columns. A large master file is first cut to the records that the rows
+    use. If a lookup is too large to broadcast even so, it would scatter the rows again, and they are placed after it.
     """
     db = open_warehouse(spark, source)
-    placed = listed_records(db, settings).repartitionByRange(*SORT_ORDER)
-    return describe_records(db, settings, placed).distinct().orderBy(*SORT_ORDER)
+    rows = listed_records(db, settings)
+    rows = rows if db.master_file.is_small else materialize(rows, "listed-records")
+    db = db.serving(rows)
+    described = describe_records(db, settings, rows.repartitionByRange(*SORT_ORDER))
+    if db.shuffled_lookups:
+        return distinct_sorted(describe_records(db, settings, rows), SORT_ORDER)
+    return described.distinct().orderBy(*SORT_ORDER)

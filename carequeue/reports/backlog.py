@@ -50,7 +50,8 @@ def backlog_facility_rollup(spark: SparkSession, source: Source, settings: Setti
     """Sum the backlog up the hierarchy of ordering sites: location, campus, region and the whole system."""
     db = open_warehouse(spark, source)
     hierarchy = {"region": "region", "campus": "campus", "location": "location"}
-    pairs = with_ordering_site(db, settings, unscheduled_pairs(db, settings))
+    sites = db.serving(db.table("order_proc").select("pat_loc_id"))
+    pairs = with_ordering_site(sites, settings, unscheduled_pairs(db, settings))
     return rollup_levels(
         pairs.select(*hierarchy.values(), "order_id", "patient_id", "order_age"),
         hierarchy,

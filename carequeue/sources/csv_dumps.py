@@ -15,6 +15,7 @@ from carequeue.functions.columns import holds, named
 from carequeue.operators.filters import all_of
 from carequeue.sources.export import csv_reader
 from carequeue.sources.flat import declared_columns, list_fields
+from carequeue.sources.layout import EVIDENCE, LOADED, MONTH, REJECTED, SourceTable
 from carequeue.sources.schemas import SCHEMAS, TEXT, SourceError, missing_columns, raise_on
 from carequeue.sources.tables import StoredTable
 from carequeue.sources.warehouse import Warehouse
@@ -110,17 +111,16 @@ def load_csv_dump(spark: SparkSession, table: str, dump: str, output: str) -> Lo
         raise SourceError(f"there are no files with a header in {dump}")
     _check_quoting(lines)
     rows = reduce(DataFrame.unionByName, (_read_records(spark, table, header, files) for header, files in layouts))
-    outcome = F.when(F.col("raw_record").isNull(), "loaded").otherwise("rejected")
-    StoredTable(spark, output).replace_partitions(rows, outcome, ["loaded", "rejected"])
+    SourceTable(spark, output, table).store(rows)
     return read_load(spark, output)
 
 
 def read_load(spark: SparkSession, path: str) -> Load:
     """The latest load that ``load_csv_dump`` has stored at ``path``."""
-    stored, evidence = StoredTable(spark, path), ("source_file", "raw_record")
-    return Load(stored.read("loaded").drop(*evidence), stored.read("rejected").select(*evidence))
+    stored = StoredTable(spark, path)
+    return Load(stored.read(LOADED).drop(MONTH, *EVIDENCE), stored.read(REJECTED).select(*EVIDENCE))
 
 
 def open_loads(spark: SparkSession, folder: str) -> Warehouse:
     """The tables that were loaded into ``<folder>/<table>``."""
-    return Warehouse(spark, lambda table: read_load(spark, f"{folder}/{table}").loaded)
+    return Warehouse.from_store(spark, folder)

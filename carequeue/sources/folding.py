@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.operators.joins import join_summary
+from carequeue.sources.layout import SourceTable
 from carequeue.sources.schemas import SCHEMAS, raise_on
-from carequeue.sources.tables import StoredTable, store
 from carequeue.sources.warehouse import Warehouse
 
 # The kinds of master records, with the columns that point at each.
@@ -96,13 +96,13 @@ def fold_relations(spark: SparkSession, relations: Relations, mapping: SiteMappi
         for table, parts in mapping.items()
     }
     for table, rows in tables.items():
-        store(_with_distinct_master_ids(rows), f"{output}/{table}")
+        SourceTable(spark, f"{output}/{table}", table).store(_with_distinct_master_ids(rows))
     return open_folded(spark, output)
 
 
 def open_folded(spark: SparkSession, folder: str) -> Warehouse:
     """The tables that were folded into ``<folder>/<table>``."""
-    return Warehouse(spark, lambda table: StoredTable(spark, f"{folder}/{table}").read())
+    return Warehouse.from_store(spark, folder)
 
 
 def _part_rows(relations: Relations, table: str, part: Part) -> DataFrame:

@@ -6,8 +6,11 @@ import hashlib
 import json
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from copy import copy
+from datetime import date
+from functools import cache, cached_property
 from os import PathLike
+from typing import Any
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -16,8 +19,11 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.columns import ColumnOrName, named
 from carequeue.operators.joins import fits_broadcast
+from carequeue.operators.sieves import Sieve
 from carequeue.session import INLINE_CODES, apply_defaults
 from carequeue.sources.folders import Folder
+from carequeue.sources.layout import SourceTable, from_month_of
+from carequeue.sources.masters import MasterFile
 from carequeue.sources.schemas import SCHEMAS, SourceError, missing_columns, raise_on
 
 # Spark searches a map entry by entry, so a join is faster for a code set that is longer than this.
@@ -28,18 +34,25 @@ class Warehouse:
     """The twelve source tables, wherever they lie. Each is opened, and checked for its columns, on first use.
 
     ``load`` opens a table by name. ``state`` describes the tables' present content, for ``version``; by default no two
-    warehouses are taken to hold the same.
+    warehouses are taken to hold the same. ``notes`` gives what a ``SourceTable`` has recorded of its layout.
     """
 
     def __init__(
-        self, spark: SparkSession, load: Callable[[str], DataFrame], state: Callable[[], object] = uuid4
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        state: Callable[[], object] = uuid4,
+        notes: Callable[[str], Mapping[str, Any]] = lambda _: {},
     ) -> None:
         apply_defaults(spark)
         self.spark = spark
         self._load = load
         self._state = state
+        self._notes = notes
         self._tables: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
+        # The lookups so far that were too large to broadcast, so that the rows had to go to them.
+        self.shuffled_lookups: set[str] = set()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str, file_format: str = "parquet") -> Warehouse:
@@ -55,9 +68,41 @@ class Warehouse:
         """Tables or views in Spark's catalog. Name the ``version`` of their content to let a stopped run resume."""
         return cls(spark, lambda name: spark.table(f"{database}.{name}"), lambda: (database, version or uuid4()))
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, folder: str) -> Warehouse:
+        """Tables that were arranged, folded or loaded into ``<folder>/<table>``."""
+
+        @cache
+        def stored(name: str) -> SourceTable:
+            return SourceTable(spark, f"{folder}/{name}", name)
+
+        return cls(
+            spark,
+            lambda name: stored(name).loaded(),
+            lambda: [stored(name).paths for name in SCHEMAS],
+            lambda name: stored(name).notes,
+        )
+
     def replacing(self, **tables: DataFrame) -> Warehouse:
         """The same warehouse with other rows in some of its tables."""
-        return Warehouse(self.spark, lambda name: tables[name] if name in tables else self.as_stored(name))
+        return Warehouse(
+            self.spark,
+            lambda name: tables[name] if name in tables else self.as_stored(name),
+            notes=lambda name: {} if name in tables else self._notes(name),
+        )
+
+    def sifting(self, sieve: Sieve, **keys: str) -> Warehouse:
+        """The same warehouse with only those rows of some tables whose given key passes a sieve."""
+        sifted = copy(self)
+        sifted._tables = {name: sieve.sift(self._checked(name), key) for name, key in keys.items()}
+        sifted._load, sifted.version = self.as_stored, uuid4().hex
+        return sifted
+
+    def serving(self, *tables: DataFrame) -> Warehouse:
+        """The same warehouse for describing the rows of these tables, whose master lookups may know no other ids."""
+        served = copy(self)
+        served.master_file, served.shuffled_lookups = self.master_file.serving(*tables), set()
+        return served
 
     @cached_property
     def version(self) -> str:
@@ -73,28 +118,51 @@ class Warehouse:
                 raise SourceError(f"table {name} is missing") from error
         return self._tables[name]
 
-    def table(self, name: str, extra_columns: bool = False) -> DataFrame:
-        """A table's declared columns, and on request any further ones."""
-        rows, declared = self.as_stored(name), SCHEMAS[name].names
-        raise_on(missing_columns(name, rows.columns))
+    def table(self, name: str, extra_columns: bool = False, since: date | None = None) -> DataFrame:
+        """A table's declared columns, and on request any further ones.
+
+        A caller that needs only the rows that are undated or dated ``since`` a day can say so. A table that is stored
+        by month then leaves out the earlier months. The caller still applies its own filter.
+        """
+        rows, declared = self._checked(name), SCHEMAS[name].names
+        if since and self._notes(name).get("by_month"):
+            rows = rows.filter(from_month_of(since))
         return rows if extra_columns or rows.columns == declared else rows.select(*declared)
 
+    def _checked(self, name: str) -> DataFrame:
+        rows = self.as_stored(name)
+        raise_on(missing_columns(name, rows.columns))
+        return rows
+
+    def largest_group(self, name: str) -> int | None:
+        """The most rows of a table that are ranked together, if that was recorded when it was stored."""
+        return self._notes(name).get("largest_group")
+
     def broadcast_if_small(self, table: str, rows: DataFrame) -> DataFrame:
         """Mark ``rows``, which must be no larger than ``table``, for broadcast if that table's size allows it."""
-        return F.broadcast(rows) if self._is_small(table) else rows
+        return self._as_lookup(table, rows, self._is_small(table))
+
+    def _as_lookup(self, name: str, rows: DataFrame, is_small: bool) -> DataFrame:
+        if is_small:
+            return F.broadcast(rows)
+        self.shuffled_lookups.add(name)
+        return rows
 
     def _is_small(self, table: str) -> bool:
         if table not in self._small:
             self._small[table] = fits_broadcast(self.as_stored(table))
         return self._small[table]
 
+    @cached_property
+    def master_file(self) -> MasterFile:
+        return MasterFile(self.table("master_file"))
+
     def master(self, rows: DataFrame, key: str, **columns: ColumnOrName) -> DataFrame:
         """Add columns of the master record whose id is in ``key``, or nulls if there is none.
 
         Each keyword is a new column's name, so one row can meet the master file in several roles.
         """
-        records = self.table("master_file").select(*named(**{key: "record_id"}, **columns))
-        return rows.join(self.broadcast_if_small("master_file", records), key, "left")
+        return rows.join(self._as_lookup(key, *self.master_file.lookup(key, columns)), key, "left")
 
     def code_names(self) -> DataFrame:
         """One ``name`` for each ``code_set`` and ``code``: the least, should a source list a code under several."""

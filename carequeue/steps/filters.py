@@ -9,6 +9,8 @@ from carequeue.plans import records
 from carequeue.plans.coverage import recent_spans
 from carequeue.plans.diagnoses import flagged_primary
 from carequeue.plans.screening import (
+    earliest_entry,
+    earliest_expiry,
     eligible_referrals,
     order_rules,
     referral_rules,
@@ -21,7 +23,7 @@ from carequeue.sources.warehouse import Source, open_warehouse
 
 def recent_referrals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the referrals that were entered within the look-back period, or after the run date."""
-    referrals = records.referrals(open_warehouse(spark, source))
+    referrals = records.referrals(open_warehouse(spark, source), earliest_entry(settings))
     return referrals.filter(referral_rules(settings)["recent"]).select("referral_id", "entry_date")
 
 
@@ -58,7 +60,7 @@ def orders_of_included_categories(spark: SparkSession, source: Source, settings:
 
 def unexpired_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the orders that never expire or that last into the run date."""
-    orders = records.orders(open_warehouse(spark, source))
+    orders = records.orders(open_warehouse(spark, source), earliest_expiry(settings))
     return orders.filter(order_rules(settings)["unexpired"]).select("order_id", "standing_exp_date")
 
 

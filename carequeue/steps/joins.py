@@ -42,7 +42,9 @@ def referral_code_names(spark: SparkSession, source: Source) -> DataFrame:
 def orders_with_procedure_and_account(spark: SparkSession, source: Source) -> DataFrame:
     """Look up every order's procedure and encounter. Where one isn't on record, its columns are null."""
     db = open_warehouse(spark, source)
-    orders = records.orders(db).join(records.encounters(db), "encounter_csn_id", "left")
+    orders = records.orders(db).select("order_id", "procedure_id", "encounter_csn_id")
+    db = db.serving(orders)
+    orders = orders.join(records.encounters(db), "encounter_csn_id", "left")
     orders = db.master(orders, "procedure_id", order_name="name")
     return orders.select("order_id", "order_name", "account_number", "encounter_contact_date")
 
@@ -77,7 +79,9 @@ def orders_with_departments(spark: SparkSession, source: Source) -> DataFrame:
         "ordering_department_name": "authrzing_dept_id",
         "encounter_department": "encounter_department_id",
     }
-    orders = records.orders(db).join(records.encounters(db), "encounter_csn_id", "left")
+    orders = records.orders(db).select("order_id", "pat_loc_id", "authrzing_dept_id", "encounter_csn_id")
+    db = db.serving(orders, records.encounters(db))
+    orders = orders.join(records.encounters(db), "encounter_csn_id", "left")
     for role, key in roles.items():
         orders = db.master(orders, key, **{role: "name"})
     return orders.select("order_id", *roles)
@@ -86,7 +90,8 @@ def orders_with_departments(spark: SparkSession, source: Source) -> DataFrame:
 def orders_with_site_hierarchy(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow every order from its department to its location, campus and region, as far as the records lead."""
     db = open_warehouse(spark, source)
-    orders = with_ordering_site(db, settings, records.orders(db))
+    orders = records.orders(db).select("order_id", "pat_loc_id")
+    orders = with_ordering_site(db.serving(orders), settings, orders)
     return orders.select("order_id", "department_name", "location", "campus", "region")
 
 
@@ -124,7 +129,7 @@ def orders_with_clinical_codes(spark: SparkSession, source: Source, settings: Se
 def referrals_awaiting_scheduling(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the referrals without any appointment row, and give a row for each undated appointment of the others."""
     db = open_warehouse(spark, source)
-    referrals = with_undated_appointments(records.referrals(db), named_appointments(db))
+    referrals = with_undated_appointments(records.referrals(db), named_appointments(db)).by_match
     return referrals.select("referral_id", "appointment_id", "appointment_status")
 
 

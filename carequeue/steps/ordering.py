@@ -29,12 +29,14 @@ def distinct_cohort_rows(spark: SparkSession, source: Source, settings: Settings
 
 def ranked_spans(spark: SparkSession, source: Source) -> DataFrame:
     """Number all spans of each patient and policy: open ones first, then by their end and their filing order."""
-    return rank_spans(records.membership_spans(open_warehouse(spark, source)))
+    db = open_warehouse(spark, source)
+    return rank_spans(db, records.membership_spans(db))
 
 
 def ranked_recent_spans(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Number the recent spans. Copies of a span get different numbers, so the rows are distinct as they stand."""
-    return rank_spans(recent_spans(open_warehouse(spark, source), settings))
+    db = open_warehouse(spark, source)
+    return rank_spans(db, recent_spans(db, settings))
 
 
 def first_span_of_each_membership(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,7 +48,9 @@ def ranked_procedure_versions(spark: SparkSession, source: Source, settings: Set
     """Number the billing codes of each procedure that has an order in scope from the newest on, undated ones last."""
     db = open_warehouse(spark, source)
     ordered = orders_in_scope(db, settings).select(F.col("procedure_id").alias("proc_id"))
-    return restrict_to(number_rows(db.table("proc_history"), ["proc_id"], newest_first(), "rn"), ordered, "proc_id")
+    largest = db.largest_group("proc_history")
+    numbered = number_rows(db.table("proc_history"), ["proc_id"], newest_first(), "rn", largest_group=largest)
+    return restrict_to(numbered, ordered, "proc_id")
 
 
 def superseded_procedure_versions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -74,7 +74,8 @@ def test_unmatched_or_null_is_not_an_anti_join(spark):
     matches = [(2, 20, 0), (3, 30, 0), (3, 31, None), (3, 31, None), (None, 9, 0)]
     others = frame(spark, "k int, id int, probe int", matches)
     kept = unmatched_or_null(rows, others, "k", "probe")
-    assert_same_rows(kept.collect(), [(1, None, None), (3, 31, None), (None, None, None)])
+    assert_same_rows(kept.by_match.collect(), [(1, None, None), (3, 31, None), (None, None, None)])
+    assert_same_rows(kept.once.collect(), [(1,), (3,), (None,)])
 
 
 def test_a_frequent_key_is_split_when_joined_to_its_summary(spark):

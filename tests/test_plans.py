@@ -8,11 +8,14 @@ import pytest
 
 from carequeue import Warehouse
 from carequeue.jobs import all_jobs
-from carequeue.plans.appointments import awaiting_scheduling
+from carequeue.operators.joins import join_salted_summary
+from carequeue.plans.appointments import named_appointments
 from carequeue.plans.cohort import cohort_rows
 from carequeue.plans.screening import open_referrals
+from carequeue.session import BROADCAST_BYTES, INLINE_CODES, SIEVE_BYTES, SIEVED_TABLE_BYTES
 from carequeue.settings import DEFAULTS
 from tests.comparing import data_folder
+from tests.planning import plan_of, with_limits
 
 
 @pytest.fixture(scope="module")
@@ -27,10 +30,6 @@ def plan(session, job: str) -> str:
     return plan_of(all_jobs()[job](session, data_folder("sf0.001")))
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def scans(text: str) -> list[tuple[str, str]]:
     """The scans of source tables, each with its table."""
     return [(table[1], line) for line in text.splitlines() if (table := re.search(r"FileScan.*/(\w+)\.parquet", line))]
@@ -48,10 +47,11 @@ def test_the_worklist_reads_the_wide_tables_once(worklist):
 
 def test_the_worklist_finds_the_waiting_referrals_once(large, worklist):
     db = Warehouse.from_folder(large, data_folder("sf0.001"))
-    stored_first = plan_of(awaiting_scheduling(db, open_referrals(db, DEFAULTS)))
+    waiting = join_salted_summary(open_referrals(db, DEFAULTS), named_appointments(db), "referral_id", "contact_date")
+    stored_first = plan_of(waiting)
     assert [table for table, _ in scans(stored_first)] == ["referral", "sched_appt"]
-    assert "referral" not in dict(scans(worklist)) and "IsNull(contact_date)" in dict(scans(worklist))["sched_appt"]
-    assert (stored_first + worklist).count(" Exchange ") <= 27
+    assert not {"referral", "sched_appt"} & dict(scans(worklist)).keys()
+    assert stored_first.count(" Exchange ") == 2 and worklist.count(" Exchange ") <= 24
 
 
 def test_the_cohort_reads_only_screened_referrals(large):
@@ -85,8 +85,9 @@ def test_orders_get_their_billing_codes_without_a_shuffle(large):
     assert "Exchange" not in text[: text.index("order_proc.parquet")]
 
 
-def test_nothing_is_broadcast_beyond_the_size_limit(cramped):
-    assert "Broadcast" not in plan(cramped, "referral_worklist")
+def test_nothing_is_broadcast_beyond_the_size_limits(spark):
+    session = with_limits(spark, {BROADCAST_BYTES: 0, INLINE_CODES: 0, SIEVED_TABLE_BYTES: 0, SIEVE_BYTES: 0})
+    assert "Broadcast" not in plan(session, "referral_worklist")
 
 
 @pytest.mark.parametrize(
