@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from carequeue.audits.parity import check_parity
 from carequeue.jobs import all_jobs, parameters
@@ -21,6 +21,9 @@ from carequeue.sources.csv_dumps import load_csv_dump, open_loads
 from carequeue.sources.database import Database, Snapshot, open_snapshot
 from carequeue.sources.export import FORMATS, export
 from carequeue.sources.folding import fold_relations, open_folded, read_mapping
+from carequeue.sources.manifests import DeliveryError
+from carequeue.sources.receipt import INTACT, verify_delivery
+from carequeue.sources.retention import retention_report
 from carequeue.sources.schemas import SCHEMAS, SourceError
 from carequeue.sources.warehouse import Warehouse
 from carequeue.streaming.bookings import live_bookings, live_overdue_referrals
@@ -33,6 +36,7 @@ _SOURCE_KINDS = {
     "orc": lambda spark, path: Warehouse.from_folder(spark, path, "orc"),
     "catalog": Warehouse.from_catalog,
     "snapshot": open_snapshot,
+    "arranged": Warehouse.from_store,
     "csv-loads": open_loads,
     "folded": open_folded,
 }
@@ -121,6 +125,24 @@ def _compare(options: argparse.Namespace) -> None:
     _deliver("differences", check_parity(spark, options.old, _warehouse(spark, options), _settings(options)), options)
 
 
+def _print_lines(report: DataFrame) -> list[Row]:
+    """Print a report on files, which holds nothing of the rows in them."""
+    lines = report.collect()
+    for line in [report.columns, *lines]:
+        print(*("" if value is None else value for value in line), sep="\t")
+    return lines
+
+
+def _verify(options: argparse.Namespace) -> None:
+    parts = _print_lines(verify_delivery(build_session(options.master), options.delivery))
+    if any(part.verdict != INTACT for part in parts):
+        raise SystemExit("the delivery is not as it was sent")
+
+
+def _retention(options: argparse.Namespace) -> None:
+    _print_lines(retention_report(build_session(options.master), options.store))
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--source", help="the folder or catalog database that holds the source tables")
@@ -168,6 +190,14 @@ def _parser() -> argparse.ArgumentParser:
     compare = commands.add_parser("compare", parents=[shared], help="compare the worklist with an older tool's extract")
     compare.add_argument("old", help="the Parquet files of that extract")
     compare.set_defaults(action=_compare)
+
+    verify = commands.add_parser("verify", help="check a received export against its manifest")
+    verify.add_argument("delivery", help="the folder with the files and their manifest")
+    verify.set_defaults(action=_verify)
+
+    retention = commands.add_parser("retention", help="list every copy of staged data in a store, changing nothing")
+    retention.add_argument("store", help="the folder of a staged extract or of single stages")
+    retention.set_defaults(action=_retention)
     return parser
 
 
@@ -179,3 +209,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(options)
     except SourceError as error:
         raise SystemExit(f"the sources cannot be used: {error}") from error
+    except DeliveryError as error:
+        raise SystemExit(f"the delivery is refused: {error}") from error

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carequeue.plans.worklist import referral_worklist
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.export import deliver, read_export
+from carequeue.sources.receipt import verify_delivery
 from carequeue.sources.scratch import scratch_path
 from carequeue.sources.warehouse import Source
 
@@ -22,3 +24,21 @@ def export_worklist(
     worklist = referral_worklist(spark, source, settings)
     delivered = deliver(worklist, output or scratch_path(spark, "export"), file_format)
     return read_export(spark, delivered, worklist.schema, file_format)
+
+
+def deliver_by_entry_month(worklist: DataFrame, place: str, file_format: str = "parquet") -> str:
+    """Deliver a worklist in one part for each ``entry_month`` of its referrals, and return the delivery's folder."""
+    by_month = worklist.withColumn("entry_month", F.trunc("referral_entry_date", "month"))
+    return deliver(by_month, place, file_format, "entry_month")
+
+
+def export_worklist_by_month(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Deliver the worklist in monthly parts to the place ``output``, and check them as its consumer will."""
+    worklist, place = referral_worklist(spark, source, settings), output or scratch_path(spark, "export")
+    return verify_delivery(spark, deliver_by_entry_month(worklist, place, file_format))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from carequeue.sources.folders import Folder, Versions
+from carequeue.sources.manifests import MANIFEST, DeliveryError, Manifest, Tally, tally_of, tally_parts
 
 FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -29,24 +30,41 @@ _WRITE_OPTIONS = {
 }
 
 
-def export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write rows to a new folder; an earlier export is never written over. Sorted rows stay sorted by file name."""
+def export(rows: DataFrame, path: str, file_format: str = "parquet", part_column: str | None = None) -> Manifest:
+    """Write rows and their manifest to a new folder; an earlier export is never written over.
+
+    Sorted rows stay sorted by file name. They are tallied on their way into the files, which takes no further pass.
+    With a ``part_column`` of dates or numbers, each of its values gets a subfolder. Those parts are then tallied from
+    their files, and must add up to what was written.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"cannot export as {file_format!r}; choose one of {FORMATS}")
-    rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(path)
-
-
-def deliver(rows: DataFrame, place: str, file_format: str = "parquet") -> str:
+    spark, schema, observed = rows.sparkSession, rows.schema, Observation()
+    writer = rows.observe(observed, *tally_of(schema.fields)).write.options(**_WRITE_OPTIONS.get(file_format, {}))
+    writer.save(path, file_format, partitionBy=part_column)
+    written = Tally(observed.get["rows"], int(observed.get["checksum"]))
+
+    parts = {None: written}
+    if part_column:
+        parts = tally_parts(read_export(spark, path, schema, file_format), schema, part_column)
+    manifest = Manifest(file_format, schema, part_column, parts)
+    if manifest.total != written:
+        raise DeliveryError(f"the files in {path} don't hold the rows that were written")
+    Folder(spark, path).write_json(MANIFEST, manifest.as_json())
+    return manifest
+
+
+def deliver(rows: DataFrame, place: str, file_format: str = "parquet", part_column: str | None = None) -> str:
     """Export rows as the next delivery at a fixed place, and return the folder that holds them.
 
     The delivery becomes the current one only once it is complete, so a failed one can simply be repeated. Its consumer
-    finds the ``subfolder`` in the last file of ``<place>/_versions``.
+    finds the ``subfolder``, and the manifest once more, in the last file of ``<place>/_versions``.
     """
     folder = Folder(rows.sparkSession, place)
     versions, subfolder = Versions(folder), f"delivery-{uuid4().hex}"
     before = versions.latest()
-    export(rows, folder / subfolder, file_format)
-    versions.publish(before, subfolder=subfolder, format=file_format)
+    manifest = export(rows, folder / subfolder, file_format, part_column)
+    versions.publish(before, subfolder=subfolder, **manifest.as_json())
     return folder / subfolder
 
 
@@ -65,7 +83,10 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(**_CSV, multiLine=True, nullValue=uuid4().hex)
 
 
+def export_reader(spark: SparkSession, file_format: str) -> DataFrameReader:
+    return csv_reader(spark) if file_format == "csv" else spark.read.format(file_format)
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read exported files back as the rows that were written."""
-    reader = csv_reader(spark) if file_format == "csv" else spark.read.format(file_format)
-    return reader.schema(schema).load(path)
+    return export_reader(spark, file_format).schema(schema).load(path)
