@@ -14,7 +14,8 @@ from carequeue.operators.joins import join_summary
 from carequeue.plans.unscheduled import unscheduled_pairs
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.export import deliver, read_export
-from carequeue.sources.scratch import materialize, scratch_path
+from carequeue.sources.scratch import frees_scratch, materialize, scratch_path
+from carequeue.sources.tables import few_rows
 from carequeue.sources.warehouse import Source, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -28,18 +29,21 @@ _OLDEST_BAND = 90
 _BLOCK_BYTES, _PADDING = 64, (0x36, 0x5C)
 
 
-def token(kind: str, id_column: str, secret: str) -> Column:
-    """The HMAC-SHA256 of ``<kind>:<id>`` in hexadecimal. A null id gets a token too.
-
-    The padded secret is part of the plan, so plans and event logs need the same protection as the secret.
-    """
+def padded_keys(spark: SparkSession, secret: str) -> Column:
+    """The ``inner`` and ``outer`` key of HMAC. They are read from a table, since a plan would show a literal."""
     key = secret.encode()
     key = (hashlib.sha256(key).digest() if len(key) > _BLOCK_BYTES else key).ljust(_BLOCK_BYTES, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ padding for byte in key)) for padding in _PADDING)
+    keys = tuple(bytes(byte ^ padding for byte in key) for padding in _PADDING)
+    return few_rows(spark, "keys struct<inner: binary, outer: binary>", [(keys,)]).scalar()
+
+
+def token(kind: str, id_column: str, keys: Column) -> Column:
+    """The HMAC-SHA256 of ``<kind>:<id>`` under ``padded_keys``, in hexadecimal. A null id gets a token too."""
     message = F.concat_ws(":", F.lit(kind), id_column).cast("binary")
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
+    return F.sha2(F.concat(keys["outer"], F.unhex(F.sha2(F.concat(keys["inner"], message), 256))), 256)
 
 
+@frees_scratch
 def pseudonymized_backlog_release(
     spark: SparkSession,
     source: Source,
@@ -63,7 +67,8 @@ def pseudonymized_backlog_release(
         age_band=F.when(age < 0, 0).when(age > _OLDEST_BAND, _OLDEST_BAND).otherwise(age - age % 10),
         zip3=F.regexp_substr("zip", F.lit("^[0-9]{3}")),
     )
-    tokens = (token(kind, f"{kind}_id", secret).alias(f"{kind}_token") for kind in ("patient", "referral", "order"))
+    keys = padded_keys(spark, secret)
+    tokens = (token(kind, f"{kind}_id", keys).alias(f"{kind}_token") for kind in ("patient", "referral", "order"))
     pairs = db.decode(unscheduled_pairs(db, settings), gender="sex_c")
     pairs = pairs.select(*tokens, "department_id", "procedure_id", F.year("order_date").alias("order_year"), *traits)
     pairs = materialize(pairs, "tokenized-pairs")

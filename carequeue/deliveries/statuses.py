@@ -13,8 +13,8 @@ from carequeue.functions.columns import named
 from carequeue.operators.intervals import with_period_start
 from carequeue.operators.summaries import as_rows
 from carequeue.settings import DEFAULTS, Settings
-from carequeue.sources.scratch import scratch_path
-from carequeue.sources.tables import StoredTable
+from carequeue.sources.scratch import ScratchScope, materialize, scratch_path
+from carequeue.sources.tables import WHOLE, StoredTable
 from carequeue.sources.warehouse import Source, open_warehouse
 
 STATUSES = ["rfl_status_c", "sched_status_c"]
@@ -28,6 +28,9 @@ class StatusHistory:
 
     ``valid_from`` is the date of the run's first snapshot, and ``valid_to`` that of the snapshot after its last, or
     null if there is none. Snapshots may come in any order, and one that comes again takes the place of the earlier.
+
+    Periods are stored by their end. A snapshot cannot change one that ended before its date, so the latest snapshot
+    rewrites only the open periods, and a late one also those that were closed since.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -41,25 +44,32 @@ class StatusHistory:
 
         The dates are given apart from the rows, since a snapshot without any rows closes all periods.
         """
+        if not dates:
+            return
         calendar = sorted({*map(date.fromisoformat, self._table.notes.get("dates", [])), *dates})
         following = dict(zip(calendar, [*calendar[1:], _OPEN]))
         ends = F.create_map(*(F.lit(day) for start in set(dates) for day in (start, following[start])))
         pieces = snapshots.select(*_STATE, *named(valid_from="snapshot_date", valid_to=ends[F.col("snapshot_date")]))
         pieces = pieces.dropna(subset="valid_to")
 
+        touched = [*calendar[calendar.index(min(dates)) :], _OPEN, WHOLE]
         # What is stored stays true for the stretches of the calendar that lie between the given dates.
         stretches = [list(days) for is_given, days in groupby(calendar, dates.__contains__) if not is_given]
         if stretches:
             bounds = as_rows(*({"start": F.lit(days[0]), "end": F.lit(following[days[-1]])} for days in stretches))
             cut = named(valid_from=F.greatest("valid_from", "start"), valid_to=F.least("valid_to", "end"))
-            stored = self.read().select("*", bounds).select(*_STATE, *cut)
+            stored = self._table.read(*touched).select("*", bounds).select(*_STATE, *cut)
             pieces = pieces.unionByName(stored.filter(F.col("valid_from") < F.col("valid_to")))
 
         periods = with_period_start(pieces, _STATE, "valid_from", "valid_to", reach=0).groupBy(*_STATE, "period_start")
         validity = named(valid_from=F.min("valid_from"), valid_to=F.nullif(F.max("valid_to"), F.lit(_OPEN)))
         history = periods.agg(*validity).select("referral_id", "valid_from", "valid_to", *STATUSES)
         self._table.tidy()
-        self._table.replace(history, dates=list(map(str, calendar)))
+        with ScratchScope() as scope:
+            history, is_open = materialize(history, "changed-periods"), F.col("valid_to").isNull()
+            lots, end = [history.filter(is_open), history.filter(~is_open)], F.coalesce("valid_to", F.lit(_OPEN))
+            self._table.replace_partitions(lots, end, touched, dates=list(map(str, calendar)))
+            scope.keep_only()
 
 
 def record_referral_statuses(

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -95,6 +96,36 @@ def test_status_periods_are_opened_closed_and_corrected_in_any_order_of_snapshot
     assert_same_rows(merge(MAY, (1, 2, None), (2, 2, 1), (3, 6, 6)), unbroken)
 
 
+def test_a_new_snapshot_rewrites_no_closed_period_and_a_late_one_only_those_closed_since(spark, tmp_path):
+    history, days = StatusHistory(spark, str(tmp_path)), [date(2024, month, 1) for month in range(1, 6)]
+
+    def merge(day: date, status: int) -> set[str]:
+        columns = "referral_id long, rfl_status_c int, sched_status_c int, snapshot_date date"
+        history.merge(frame(spark, columns, [(1, status, 1, day), (2, 0, 0, day)]), [day])
+        return {file for file, in history.read().filter("valid_to IS NOT NULL").select(F.input_file_name()).collect()}
+
+    closed = [merge(day, day.month) for day in days]
+    assert all(earlier < later for earlier, later in pairwise(closed))
+    assert len(list(tmp_path.glob(f"rows-*/partition={date.max}"))) == 2
+    assert merge(days[3], status=3) & closed[-1] == closed[2]
+    periods = [(days[0], days[1], 1), (days[1], days[2], 2), (days[2], days[4], 3), (days[4], None, 5)]
+    assert_same_rows(history.read().collect(), [(2, days[0], None, 0, 0), *((1, *period, 1) for period in periods)])
+
+
+def test_no_plan_of_a_release_shows_the_secret_or_its_padded_keys(spark, awkward):
+    # The secret is made up.
+    session, secret = spark.newSession(), b"known to the test only"
+    session.conf.set(SECRET_SETTING, secret.decode())
+    session.conf.set("spark.sql.ui.explainMode", "extended")
+    pseudonymized_backlog_release(session, awkward)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = session._jsparkSession.sharedState().statusStore().executionsList()
+    executions = [executions.apply(place) for place in range(executions.size())]
+    logged = " ".join(f"{run.physicalPlanDescription()} {run.modifiedConfigs()}" for run in executions).lower()
+    forms = [bytes(byte ^ padding for byte in secret) for padding in (0, 0x36, 0x5C)]
+    assert "sha2" in logged and not any(form.hex() in logged or form.decode().lower() in logged for form in forms)
+
+
 def test_a_release_has_keyed_tokens_and_only_the_traits_that_five_patients_share(spark, tmp_path):
     # The secret is made up.
     folder, session, secret = data_folder("sf0.1"), spark.newSession(), "known to the test only"
