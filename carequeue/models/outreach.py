@@ -147,6 +147,8 @@ def advise(effects: DataFrame, scored: DataFrame) -> DataFrame:
         chance.alias("chance_without_contact"),
         *estimates,
         *named(channel=F.coalesce("best.channel", F.lit(NO_CONTACT)), gain=or_zero("best.gain")),
+        F.greatest(*(f"{channel}_gain" for channel in CONTACT_STATUSES)).alias("estimated_gain"),
+        F.greatest(*(f"can_{channel}" for channel in CONTACT_STATUSES)).alias("reachable"),
     )
 
 
@@ -156,8 +158,10 @@ def outreach_gain_model(
     """Rank the unscheduled referrals by how much a call or a text would raise their chance of being booked.
 
     A channel that cannot reach the patient, or that was tried too rarely, has no estimate. ``channel`` is ``none`` and
-    ``gain`` is 0 unless the whole interval of some channel lies above zero. Among equal gains, those least likely to be
-    booked on their own come first. The quality report gives the uplift that the advice had in the held-out months.
+    ``gain`` is 0 unless the whole interval of some channel lies above zero. The rank follows ``estimated_gain``, the
+    best estimate whether it is sure or not, and patients whom no channel reaches come last. Among equal estimates,
+    those least likely to be booked on their own come first. The quality report gives the uplift that the advice had in
+    the held-out months.
     """
     db = open_warehouse(spark, source)
     examples = materialize(outreach_examples(db, settings), "outreach-examples")
@@ -178,5 +182,5 @@ def outreach_gain_model(
     advice = advise(effects, materialize(waiting, "waiting-referrals"))
     shown = ["referral_id", "patient_id", "department_id", *advice.columns[len(scored.columns) :]]
     queue = materialize(advice.select(*shown, F.lit(1).alias("queue")), "gains")
-    order = [F.desc("gain"), "chance_without_contact", "referral_id"]
+    order = [F.desc("reachable"), F.desc(or_zero("estimated_gain")), "chance_without_contact", "referral_id"]
     return number_rows(queue, ["queue"], order, "gain_rank").drop("queue")

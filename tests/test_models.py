@@ -175,6 +175,12 @@ def test_outreach_ranks_every_listed_referral_once(predictions, folder):
     assert_same_rows([row[:1] for row in predictions(outreach_gain_model, folder)], listed)
 
 
+def test_outreach_ranks_by_the_best_estimate_with_unreachable_patients_last(predictions, folder):
+    rows = sorted(predictions(outreach_gain_model, folder), key=lambda row: row.gain_rank)
+    merits = [(row.reachable, row.estimated_gain or 0) for row in rows]
+    assert merits == sorted(merits, reverse=True) and merits[0] > (True, 0) and not rows[-1].reachable
+
+
 def test_outreach_finds_whom_each_channel_helps(spark, tmp_path):
     # Made-up history in which 3 in 10 referrals get booked, but 7 in 10 if a patient who allows texts gets a text
     # or any other patient gets a call.
