@@ -9,6 +9,7 @@ remaining lengths does (Li and others, "FEXIPRO", 2017). Other pairs are scored
 from __future__ import annotations
 
 import math
+import operator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ _STRIDE = 256
 _PAIRS_SCORED_AT_ONCE = 1 << 12
 # Bounds are widened by this share of the product of the lengths, which is far more than rounding can cost.
 _MARGIN = 1e-9
+# Stands, with its sign, for any whole number that is too large for a long.
+_BEYOND_LONG = 2**63 - 1
 
 
 class _Rotated(NamedTuple):
@@ -42,7 +45,7 @@ class _Rotated(NamedTuple):
 
 
 def quantize(vector: ColumnOrName, scale: int) -> Column:
-    """Each component times ``scale``, taken down to a whole number; null for a vector that isn't finite."""
+    """Each component times ``scale``, taken down to a long or to its limit; null for a vector that isn't finite."""
     return F.when(is_finite(vector), F.transform(vector, lambda component: F.floor(component.cast("double") * scale)))
 
 
@@ -59,9 +62,10 @@ def top_inner_products(
     """Each query's ``count`` best candidates, or all if there are fewer: ``query_id``, ``rank``, the id and ``score``.
 
     Ties go to the smaller id. Scores are exact whole numbers if both sides hold whole numbers, and doubles otherwise.
-    A shorter vector counts as filled up with zeros. Rows without an id take no part, nor do vectors that are null, hold
-    a null or non-finite component, or are so long that their own square exceeds the type of the scores. Rows that share
-    an id count once, with their greatest vector, and further columns are ignored.
+    A shorter vector counts as filled up with zeros. Rows without an id take no part, nor do vectors that are null or
+    hold a null or non-finite component. Every other vector does, however long it is, and the search fails only if a
+    score that it has to return exceeds its type. Rows that share an id count once, with their greatest vector, further
+    columns are ignored, and an empty side gives no rows.
     """
     elements = [rows.schema[vector_column].dataType.elementType for rows in (queries, candidates)]
     number = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
@@ -83,9 +87,13 @@ def top_inner_products(
     meetings = spread(queries, "block", "shard").cogroup(spread(candidates, "shard", "block"))
     found = meetings.applyInArrow(search, f"query_id long, id long, score {number}")
     best = top_per_key(found, ["query_id"], [F.desc("score"), "id"], count, "rank")
-    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    overflow = F.raise_error(F.format_string(f"the score of %d and %d is no {number}", "query_id", "id"))
+    fits = F.abs("score") < (_BEYOND_LONG if number == "long" else math.inf)
+    score = F.when(fits, F.col("score")).otherwise(overflow)
+    return best.select("query_id", "rank", F.col("id").alias(id_column), score.alias("score"))
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def search_shard(block: pa.Table, shard: pa.Table, count: int, skip_own_id: bool) -> pa.Table:
     """The best ``count`` candidates of one shard for each query of one block. Both have an ``id`` and a ``vector``."""
     width = widest(block["vector"], shard["vector"])
@@ -98,12 +106,18 @@ def search_shard(block: pa.Table, shard: pa.Table, count: int, skip_own_id: bool
     owners, kept, scores = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0, candidates.dtype)
     for start in range(0, len(candidates), _STRIDE):
         stride = longest_first[start : start + _STRIDE]
-        unfinished = np.flatnonzero(asked.lengths * offered.lengths[stride[0]] * (1 + _MARGIN) >= floors)
+        # A bound that has overflowed may not be a number, and then rules out nothing.
+        unfinished = np.flatnonzero(~(asked.lengths * offered.lengths[stride[0]] * (1 + _MARGIN) < floors))
         if not len(unfinished):
             break
-        rows, columns = np.nonzero(asked.bounds[unfinished] @ offered.bounds[stride].T >= floors[unfinished, None])
+        rows, columns = np.nonzero(~(asked.bounds[unfinished] @ offered.bounds[stride].T < floors[unfinished, None]))
         rows, columns = unfinished[rows], stride[columns]
         exact = _exact_scores(queries, candidates, rows, columns)
+        if exact.dtype == np.int64:
+            doubtful = np.flatnonzero(asked.lengths[rows] * offered.lengths[columns] > _BEYOND_LONG / 2)
+            exact[doubtful] = [_unbounded_score(queries[rows[at]], candidates[columns[at]]) for at in doubtful]
+        else:
+            exact[np.isnan(exact)] = math.inf
         good = (exact >= floors[rows]) & ~(skip_own_id & (query_ids[rows] == ids[columns]))
 
         owners, kept = np.append(owners, rows[good]), np.append(kept, ids[columns[good]])
@@ -118,9 +132,7 @@ def search_shard(block: pa.Table, shard: pa.Table, count: int, skip_own_id: bool
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
     rows = rows.toDF("id", "vector").select(F.col("id").cast("long"), F.col("vector").cast(f"array<{number}>"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, component: total + component.cast("double") * component)
-    greatest = 2.0**63 if number == "long" else np.finfo(np.float64).max
-    return one_row_per_id(rows, "id", "vector").filter(square < float(greatest) * (1 - 2 * _MARGIN))
+    return one_row_per_id(rows, "id", "vector").filter(is_finite("vector"))
 
 
 def _rotate(queries: np.ndarray, candidates: np.ndarray) -> tuple[_Rotated, _Rotated]:
@@ -143,3 +155,9 @@ def _exact_scores(queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray,
         part = slice(start, start + _PAIRS_SCORED_AT_ONCE)
         scores[part] = np.einsum("ij,ij->i", queries[rows[part]], candidates[columns[part]])
     return scores
+
+
+def _unbounded_score(query: np.ndarray, candidate: np.ndarray) -> int:
+    """A score whose sums might overflow, in Python's numbers. A component at the limit may stand for a greater one."""
+    one, other = ([value << 64 * (abs(value) >= _BEYOND_LONG) for value in own.tolist()] for own in (query, candidate))
+    return max(-_BEYOND_LONG, min(_BEYOND_LONG, sum(map(operator.mul, one, other))))

@@ -26,7 +26,7 @@ def test_whole_number_scores_and_ties_equal_brute_force(session):
     listed = [*random.integers(-2, 3, (800, 4)).tolist(), *[[1, 2, 0, -1]] * 400, [], [5], [0, 0, 0, 0, 0, 7]]
     listed += [[2**31, nudge] for nudge in range(4)]
     vectors = dict(zip(random.permutation(len(listed)).tolist(), listed))
-    left_out = [(5000, None), (5010, [1, None]), (5020, [2**40]), (None, [9, 9, 9, 9])]
+    left_out = [(5000, None), (5010, [1, None]), (None, [9, 9, 9, 9])]
     rows = frame(session, "vec_id long, embedding array<long>", [*vectors.items(), *left_out, (0, vectors[0])])
     rows = with_clashing_columns(rows)
 
@@ -36,6 +36,16 @@ def test_whole_number_scores_and_ties_equal_brute_force(session):
     assert_same_rows(found.collect(), brute_force(asked, vectors, 7))
 
 
+@pytest.mark.parametrize(("number", "huge"), [("long", 3_072_000_000), ("long", 2**62), ("double", 1e200)])
+def test_very_long_vectors_take_part_and_only_a_needed_score_that_overflows_fails(session, number, huge):
+    vectors = {0: [1, 0, 0], 1: [huge, 0, 0], 2: [-huge, 1, 0], 3: [0, 1, huge], 4: [1, 2, -1]}
+    vectors = {key: list(map(type(huge), vector)) for key, vector in vectors.items()}
+    rows = frame(session, f"vec_id long, embedding array<{number}>", vectors.items())
+    assert_same_rows(top_inner_products(rows, rows, count=3).collect(), brute_force(vectors, vectors, 3))
+    with pytest.raises(Exception, match=f"the score of [12] and [12] is no {number}"):
+        top_inner_products(rows, rows, count=4).collect()
+
+
 def test_bounds_spare_most_pairs_without_changing_the_result(monkeypatch):
     random, scored, exact_scores = np.random.default_rng(5), [], search._exact_scores
     vectors = random.normal(size=(6000, 6)) @ random.normal(size=(6, 24)) * random.lognormal(size=(6000, 1))
