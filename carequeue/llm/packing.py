@@ -35,7 +35,7 @@ class Capacity:
 
     Attributes:
         tokens: The most tokens.
-        documents: The most pieces.
+        documents: The most pieces; by default as many as there are tokens.
         attention: The greatest sum of squared piece lengths; by default that of a single full piece.
         weights: How much tokens, documents and attention matter, each being measured as a share of its capacity.
         rule: ``residual_norm`` takes the sequence whose weighted room is shortest afterwards. ``dot_product`` takes the
@@ -43,7 +43,7 @@ class Capacity:
     """
 
     tokens: int = 1024
-    documents: int = 128
+    documents: int | None = None
     attention: int | None = None
     weights: tuple[float, float, float] = (1.0, 1e-4, 1e-4)
     rule: Literal["residual_norm", "dot_product"] = "residual_norm"
@@ -54,7 +54,8 @@ class Capacity:
 
     @property
     def limits(self) -> np.ndarray:
-        return np.array([self.tokens, self.documents, self.tokens**2 if self.attention is None else self.attention])
+        documents = self.tokens if self.documents is None else self.documents
+        return np.array([self.tokens, documents, self.tokens**2 if self.attention is None else self.attention])
 
 
 def cut_pieces(
@@ -69,7 +70,7 @@ def cut_pieces(
 
     Returns the id, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids`` (little-endian
     unsigned 32-bit numbers). All pieces of a document but the first are full. A null or empty text is just the end.
-    Repeated rows and rows without an id are cut like any other, and further columns are ignored.
+    Repeated rows and rows without an id are cut like any other, further columns are ignored, and no rows give none.
     """
     tokenizer = documents.sparkSession.sparkContext.broadcast(SharedTokenizer(read_tokenizer(tokenizer_path)))
 
@@ -95,7 +96,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
 
     All rows and columns stay, but for columns of those two names. A null length takes no tokens, a piece that exceeds
     the capacity by itself gets a sequence of its own, and among equally good sequences the oldest is taken. About
-    ``shard_pieces`` pieces are packed together.
+    ``shard_pieces`` pieces are packed together, and an empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(*named(length=F.greatest(F.col("length").cast("long"), F.lit(0)), piece=F.struct("*")))
@@ -116,10 +117,13 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """For each ``sequence_id`` of packed pieces, its ``ids`` in one row and the ``lengths`` of its pieces in order."""
+    """For each ``sequence_id`` of packed pieces, its ``ids`` in one row and the ``lengths`` of its pieces in order.
+
+    Pieces without a sequence are left out, null ids add nothing, a null offset comes first, and no rows give none.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, F.ifnull(piece, F.lit(b""))))
+    sequences = placed.dropna(subset="sequence_id").groupBy("sequence_id").agg(pieces.alias("pieces"))
     return sequences.select("sequence_id", *named(ids=ids, lengths="pieces.length"))
 
 

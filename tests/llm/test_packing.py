@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from carequeue.llm import tokenizing
 from carequeue.llm.packing import TOKEN_ID, Capacity, assemble_sequences, best_fit, cut_pieces, pack_pieces
-from carequeue.llm.queries import packing_plan
+from carequeue.llm.queries import packing_plan, planned_pieces
 from carequeue.llm.tokenizing import WordwiseEncoder, read_tokenizer
 from tests.building import frame
 from tests.comparing import assert_same_rows, data_folder
@@ -108,6 +108,41 @@ def test_every_id_of_odd_rows_is_found_at_its_place_in_a_sequence(session, token
     ]
 
 
+@pytest.mark.parametrize("rule", ["residual_norm", "dot_product"])
+def test_each_piece_goes_where_a_search_of_all_open_sequences_puts_it(rule):
+    chance, capacity = random.Random(6), Capacity(64, documents=4, attention=2048, weights=(1, 0.5, 0.25), rule=rule)
+    lengths, rooms, expected = sorted((chance.randint(1, 45) for _ in range(400)), reverse=True), {}, []
+
+    def product(one: list[int], other: list[int]) -> float:
+        terms = zip(capacity.weights, one, other, (64, 4, 2048))
+        return sum(weight * a * b / limit**2 for weight, a, b, limit in terms)
+
+    def misfit(room: list[int], need: list[int]) -> float:
+        left = [free - taken for free, taken in zip(room, need)]
+        return product(left, left) if rule == "residual_norm" else -product(room, need) / math.sqrt(product(room, room))
+
+    for piece, length in enumerate(lengths):
+        need = [length, 1, length**2]
+        fitting = [(misfit(room, need), first) for first, room in rooms.items() if all(map(int.__ge__, room, need))]
+        chosen = min(fitting, default=(0, piece))[1]
+        room = rooms.get(chosen, [64, 4, 2048])
+        expected.append((chosen, 64 - room[0]))
+        rooms[chosen] = [free - taken for free, taken in zip(room, need)]
+    assert list(zip(*best_fit(np.array(lengths), capacity))) == expected
+
+
+def test_very_short_documents_fill_their_sequences(session):
+    documents = session.range(10_240).selectExpr("id AS doc_id", "'one two three' AS text")
+    assert planned_pieces(documents).select("sequence_id").distinct().count() == 40
+
+
+def test_sequences_are_assembled_around_nulls_and_from_nothing(session):
+    rows = [(1, 1, 1, b"bbbb"), (1, None, 1, b"aaaa"), (1, 2, None, None), (None, 0, 1, b"cccc")]
+    placed = frame(session, "sequence_id long, offset long, length long, ids binary", rows)
+    assert assemble_sequences(placed).collect() == [(1, b"aaaabbbb", [1, 1, None])]
+    assert assemble_sequences(placed.limit(0)).collect() == []
+
+
 def test_no_documents_give_no_pieces_and_a_null_length_takes_no_room(session):
     assert pack_pieces(cut_pieces(frame(session, DOCUMENTS, []), 8, end_id=2)).collect() == []
     placed = pack_pieces(frame(session, "length int", [(None,), (3,)]), Capacity(3))
