@@ -40,7 +40,6 @@ from carequeue.llm.words import Words, hash_strings, split_words
 
 _SYMBOL = np.dtype("<u2")
 _ENCODED = "symbols binary, n_tokens long, n_known long, log_counts double, log_shares double, tail array<long>"
-_LETTERS_OF_GROUP = 3
 # Large portions have fewer distinct words per token, and keep more lanes busy beside their longest text.
 _PORTION_BYTES = 16 << 20
 # Where the training phases begin and end, as shares of the documents. The weights are averaged after each. Early ones
@@ -63,6 +62,7 @@ class Lexicon:
         frequencies: For each symbol, its number of training tokens.
         shared_totals: For each shared symbol, what add-one counts of its words are divided by; 0 for the others.
         distinct_tokens: The number of distinct training tokens.
+        group_letters: How many of a word's first letters choose its shared symbol.
     """
 
     head: np.ndarray
@@ -72,6 +72,7 @@ class Lexicon:
     frequencies: np.ndarray
     shared_totals: np.ndarray
     distinct_tokens: int
+    group_letters: int
 
     @property
     def tokens(self) -> int:
@@ -88,7 +89,7 @@ class Lexicon:
     def look_up(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each word, and its count if it belongs to the head."""
         ranks = self._ranks.get_indexer(hashes) % (len(self.head) + 1)
-        symbols = self.group_symbols[_groups(words, len(self.group_symbols))]
+        symbols = self.group_symbols[_groups(words, len(self.group_symbols), self.group_letters)]
         own = ranks < len(self.word_symbols)
         symbols[own] = self.word_symbols[ranks[own]]
         return symbols, self.head_counts[ranks]
@@ -151,14 +152,20 @@ def count_vocabulary(
     architecture: Architecture = Architecture(),
     head_words: int = 1 << 18,
     text_column: str = "text",
+    group_letters: int = 3,
 ) -> Vocabulary:
-    """Count every token of every row, a null text being empty. ``head_words`` bounds how many counts are broadcast."""
+    """Count every token of every row, a null text being empty. ``head_words`` bounds how many counts are broadcast.
+
+    Words without a symbol of their own share one by the hash of their first ``group_letters`` letters. The network sees
+    no more of them than that, and the counts of the whole words tell them apart.
+    """
     if not 2 <= architecture.symbols <= 1 << 16:
         raise ValueError("a network has from 2 to 65,536 symbols")
     texts, groups = documents.select(*named(text=text_column)), architecture.symbols // 2
-    counts = map_texts(texts, partial(_count_words, groups=groups), "word long, group int, count long", _PORTION_BYTES)
+    count_words = partial(_count_words, groups=groups, letters=group_letters)
+    counts = map_texts(texts, count_words, "word long, group int, count long", _PORTION_BYTES)
     counts = store(counts.groupBy("word", "group").agg(F.sum("count").alias("count")), "vocabulary")
-    lexicon = _lexicon(counts, texts.count(), architecture.symbols, groups, head_words)
+    lexicon = _lexicon(counts, texts.count(), architecture.symbols, groups, head_words, group_letters)
     return Vocabulary(counts.drop("group"), documents.sparkSession.sparkContext.broadcast(lexicon), architecture)
 
 
@@ -181,8 +188,8 @@ def train_language_model(
     return LanguageModel(vocabulary, network)
 
 
-def _groups(words: pa.Array, groups: int) -> np.ndarray:
-    beginnings = pc.utf8_slice_codeunits(words, 0, _LETTERS_OF_GROUP).dictionary_encode()
+def _groups(words: pa.Array, groups: int, letters: int) -> np.ndarray:
+    beginnings = pc.utf8_slice_codeunits(words, 0, letters).dictionary_encode()
     return (hash_strings(beginnings.dictionary) % groups).astype(np.int32)[beginnings.indices.to_numpy()]
 
 
@@ -190,10 +197,10 @@ def _hashes(words: Words) -> np.ndarray:
     return hash_strings(words.distinct).view(np.int64)
 
 
-def _count_words(batch: pa.RecordBatch, groups: int) -> pa.RecordBatch:
+def _count_words(batch: pa.RecordBatch, groups: int, letters: int) -> pa.RecordBatch:
     words = split_words(batch["text"])
     counts = np.bincount(words.codes, minlength=len(words.distinct))
-    return pa.record_batch({"word": _hashes(words), "group": _groups(words.distinct, groups), "count": counts})
+    return pa.record_batch({"word": _hashes(words), "group": _groups(words.distinct, groups, letters), "count": counts})
 
 
 def _head(counts: DataFrame, size: int) -> pa.Table:
@@ -209,15 +216,15 @@ def _head(counts: DataFrame, size: int) -> pa.Table:
     return head.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _lexicon(vocabulary: DataFrame, documents: int, symbols: int, groups: int, head_words: int) -> Lexicon:
-    head = _head(vocabulary, head_words)
+def _lexicon(vocabulary: DataFrame, documents: int, symbols: int, groups: int, size: int, letters: int) -> Lexicon:
+    head = _head(vocabulary, size)
     own = head.slice(0, symbols - groups - 1)
     own_counts, own_groups = own["count"].to_numpy(), own["group"].to_numpy()
 
     tokens, types = np.zeros((2, groups), np.int64)
     for group, group_tokens, group_types in vocabulary.groupBy("group").agg(F.sum("count"), F.count("*")).collect():
         tokens[group], types[group] = group_tokens, group_types
-    distinct_tokens = int(types.sum()) + (documents > 0)
+    distinct = int(types.sum()) + (documents > 0)
     np.subtract.at(tokens, own_groups, own_counts)
     np.subtract.at(types, own_groups, 1)
 
@@ -229,7 +236,7 @@ def _lexicon(vocabulary: DataFrame, documents: int, symbols: int, groups: int, h
     frequencies[END], frequencies[numbers] = documents, counts
     shared_totals[group_symbols] = tokens + types + 1
     words, head_counts = head["word"].to_numpy(), np.append(head["count"].to_numpy(), 0)
-    return Lexicon(words, head_counts, word_symbols, group_symbols, frequencies, shared_totals, distinct_tokens)
+    return Lexicon(words, head_counts, word_symbols, group_symbols, frequencies, shared_totals, distinct, letters)
 
 
 def _sequence(words: Words, symbols: np.ndarray) -> np.ndarray:
@@ -274,7 +281,7 @@ def _encode(batch: pa.RecordBatch, lexicon: Lexicon) -> pa.RecordBatch:
     sequence, bounds = _sequence(words, symbols), pairwise(offsets_of(words.counts + 1))
 
     def summed(of_words: np.ndarray) -> np.ndarray:
-        return np.bincount(words.rows, of_words[words.codes], len(batch))
+        return np.bincount(words.rows, of_words[words.codes], len(batch)).astype(float)
 
     return pa.record_batch(
         {

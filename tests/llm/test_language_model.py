@@ -7,11 +7,13 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carequeue.llm.language_model import LanguageModel, count_vocabulary, train_language_model
 from carequeue.llm.queries import language_model_scores
 from carequeue.llm.recurrent import END, Architecture, Network
+from carequeue.llm.words import hash_strings
 from tests.building import frame
 from tests.comparing import data_folder
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, read_rows, with_clashing_columns, words
@@ -97,6 +99,22 @@ def test_odd_rows_get_exact_counts_also_for_words_outside_the_head(session, mode
         assert -math.inf < row.score < 0
 
 
+def test_the_score_is_that_of_the_symbols_times_each_words_share_of_its_symbol(session, model):
+    lexicon, counts = model.vocabulary.lexicon.value, Counter(word for text in TRAINING for word in words(text))
+
+    def symbol(word: str) -> int:
+        return int(lexicon.look_up(pa.array([word]), hash_strings(pa.array([word])).view(np.int64))[0][0])
+
+    def share(word: str) -> float:
+        alike = [count + 1 for other, count in counts.items() if symbol(other) == symbol(word)]
+        return 1 if symbol(word) in lexicon.word_symbols else (counts[word] + 1) / (sum(alike) + 1)
+
+    texts = ["", "up and down rare3", "Rare77 left unseen and right rare8 one"]
+    for row, own in zip(sorted(scored(session, model, enumerate(texts))), map(words, texts)):
+        expected = stepwise_log10(model.network, [*map(symbol, own), END]) + sum(map(math.log10, map(share, own)))
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_model_remembers_beyond_the_last_word(session, model):
     texts = ["up and down left and right " * 5, "up and right left and down " * 5]
     right, wrong = sorted(scored(session, model, enumerate(texts)))
