@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product, starmap
 
 # After A-Z is put in lower case, a word consists of a-z, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -49,25 +51,85 @@ BASE_TEMPLATES = (
     Template("cc-by-nc", "CC BY-NC"),
 )
 
-# Further short statements, and the opening sentences of the standard notices of public licences.
-FURTHER_TEMPLATES = (
-    Template("all-rights-reserved", "All rights reserved"),
-    Template("gpl-2", "GNU General Public License, version 2"),
-    Template("gpl-3", "GNU General Public License, version 3"),
-    Template("lgpl", "GNU Lesser General Public License"),
-    Template("agpl", "GNU Affero General Public License"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc0", "CC0 1.0 Universal"),
-    Template("mit", "SPDX-License-Identifier: MIT"),
-    Template("apache-2", "SPDX-License-Identifier: Apache-2.0"),
+# The titles of public licences that are cited with a version, by label, with their versions. The label gets the first
+# digit of the version.
+_VERSIONED_TITLES = {
+    "apache": ("Apache License", "1.1", "2.0"),
+    "gpl": ("GNU General Public License", "2", "3"),
+    "mpl": ("Mozilla Public License", "1.1", "2.0"),
+    "epl": ("Eclipse Public License", "1.0", "2.0"),
+    "eupl": ("European Union Public Licence", "1.1", "1.2"),
+    "cddl": ("Common Development and Distribution License", "1.0", "1.1"),
+    "artistic": ("Artistic License", "1.0", "2.0"),
+    "bsl": ("Boost Software License", "1.0"),
+    "ofl": ("SIL Open Font License", "1.1"),
+}
+_VERSION_FORMS = ("{}", "version {}", "v{}", "v. {}")
+
+# Titles and statements that name a licence, or the lack of one, on their own.
+_STATEMENTS = {
+    "all-rights-reserved": ("All rights reserved",),
+    "mit": ("The MIT License (MIT)", "MIT licensed"),
+    "bsd": ("BSD 2-Clause", "BSD 3-Clause", "2-clause BSD", "3-clause BSD"),
+    "isc": ("ISC License",),
+    "gpl-2": ("GPLv2",),
+    "gpl-3": ("GPLv3",),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License"),
+    "agpl": ("GNU Affero General Public License",),
+    "gfdl": ("GNU Free Documentation License",),
+    "odbl": ("Open Database License",),
+    "sspl": ("Server Side Public License",),
+    "busl": ("Business Source License",),
+    "cc0": ("CC0 1.0", "Creative Commons Zero"),
+}
+
+# The terms that a Creative Commons licence can add to attribution, their combinations, and the versions.
+_CC_TERMS = {"nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_CC_COMBINATIONS = (("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd"))
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# The SPDX identifiers of each label. Those of Creative Commons read like its abbreviations, and need no entry.
+_SPDX_IDENTIFIERS = {
+    "mit": ("MIT",),
+    "apache-2": ("Apache-2.0",),
+    "bsd": ("0BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"),
+    "isc": ("ISC",),
+    "gpl-2": ("GPL-2.0",),
+    "gpl-3": ("GPL-3.0",),
+    "lgpl": ("LGPL",),
+    "agpl": ("AGPL",),
+    "gfdl": ("GFDL",),
+    "mpl-2": ("MPL-2.0",),
+    "epl-1": ("EPL-1.0",),
+    "epl-2": ("EPL-2.0",),
+    "eupl-1": ("EUPL",),
+    "cddl-1": ("CDDL",),
+    "artistic-2": ("Artistic-2.0",),
+    "bsl-1": ("BSL-1.0",),
+    "ofl-1": ("OFL-1.1",),
+    "zlib": ("Zlib",),
+    "unlicense": ("Unlicense",),
+}
+
+_GNU_NOTICE = (
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+    "by the Free Software Foundation, either version {} of the License"
+)
+
+# The grants of the standard notices of public licences, each with the phrases that no edit may touch.
+_NOTICES = (
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
         ("permission is hereby granted", "free of charge", "without restriction"),
     ),
+    Template(
+        "apache-2",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        ("in compliance with the License", "apache.org/licenses/LICENSE-2.0"),
+    ),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -83,8 +145,7 @@ FURTHER_TEMPLATES = (
     *(
         Template(
             f"gpl-{version}",
-            "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-            f"by the Free Software Foundation, either version {version} of the License",
+            _GNU_NOTICE.format(version),
             ("GNU General Public License", "Free Software Foundation", f"version {version}"),
         )
         for version in (2, 3)
@@ -94,6 +155,31 @@ FURTHER_TEMPLATES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         ("subject to the terms", "Mozilla Public License", "2.0"),
     ),
+    Template(
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions",
+        ("granted to anyone", "alter it and redistribute it freely"),
+    ),
+    Template(
+        "bsl-1",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        'and accompanying documentation covered by this license (the "Software") to use, reproduce, display, '
+        "distribute, execute, and transmit the Software",
+        ("any person or organization", "execute, and transmit"),
+    ),
+    Template(
+        "ofl-1",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use, "
+        "study, copy, merge, embed, modify, redistribute, and sell modified and unmodified copies",
+        ("a copy of the Font Software", "modified and unmodified copies"),
+    ),
+    Template(
+        "postgresql",
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without "
+        "fee, and without a written agreement is hereby granted",
+        ("for any purpose", "without a written agreement"),
+    ),
     Template(
         "unlicense",
         "This is free and unencumbered software released into the public domain",
@@ -101,4 +187,28 @@ FURTHER_TEMPLATES = (
     ),
 )
 
-TEMPLATES = (*BASE_TEMPLATES, *FURTHER_TEMPLATES)
+
+def _short_statements() -> Iterator[tuple[str, str]]:
+    for label, (title, *versions) in _VERSIONED_TITLES.items():
+        for version, form in product(versions, _VERSION_FORMS):
+            yield f"{label}-{version[0]}", f"{title} {form.format(version)}"
+    yield from ((label, wording) for label, wordings in _STATEMENTS.items() for wording in wordings)
+    for name, version in product(("CC BY", "Creative Commons Attribution"), _CC_VERSIONS):
+        yield "cc-by", f"{name} {version}"
+    for terms in _CC_COMBINATIONS:
+        label = "-".join(["cc-by", *terms])
+        yield label, label
+        yield label, "-".join(["Creative Commons Attribution", *map(_CC_TERMS.get, terms)])
+    for label, identifiers in _SPDX_IDENTIFIERS.items():
+        yield from ((label, f"SPDX-License-Identifier: {identifier}") for identifier in identifiers)
+
+
+def _catalogue() -> tuple[Template, ...]:
+    """The base statements first, and then every other wording once."""
+    by_words = {}
+    for template in (*BASE_TEMPLATES, *starmap(Template, _short_statements()), *_NOTICES):
+        by_words.setdefault(tuple(template.words), template)
+    return tuple(by_words.values())
+
+
+TEMPLATES = _catalogue()

@@ -4,13 +4,14 @@ The words of each template with the highest inverse document frequency in the co
 an anchor to the templates that have it and to its place there. Every anchor in a text thus votes for where a template
 would start. Where two votes agree, the template's mandatory phrases are verified.
 
-The index is as small as the templates and is part of the plan, so texts are never shuffled.
+The index is a hash table as small as the templates. It is part of the plan, so texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import string
+import zlib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -40,7 +41,8 @@ def scan_licenses(
     A match has the ``template`` (its place in the list), its ``label``, the ``start`` (in words from 0) and a
     ``score``: the share of the template's words, weighted by rarity, that stand there. Every verbatim occurrence is
     found and scores 1. An edited one is found if two of its anchors keep their distance and it reaches ``least_score``.
-    A null text is empty. Every row stays, repeated or not, and so does every column but those of the two new names.
+    A null text is empty. Every row stays, repeated or not, so an empty table stays empty, and so does every column but
+    those of the two new names.
     """
     index = _Index(templates, word_rarities(documents, templates, text_column))
 
@@ -89,16 +91,23 @@ class _Index:
                 }
             )
         self._anchors = sorted(postings)
-        self._postings = constant(postings, "map<string, array<long>>")
+        # Spark searches a map entry by entry, so each anchor lies in a small one that its checksum points to.
+        buckets = [{} for _ in range(len(postings) + 1)]
+        for word, votes in postings.items():
+            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = votes
+        self._buckets = constant(buckets, "array<map<string, array<long>>>")
         self._templates = constant(described, _TEMPLATE_TYPE)
 
     def matches(self, words: Column, least_score: float) -> Column:
         places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(self._anchors), place)))
-        votes = F.transform(places, lambda place: F.transform(self._postings[words[place]], lambda vote: vote + place))
+        votes = F.transform(places, lambda place: F.transform(self._postings(words[place]), lambda vote: vote + place))
         candidates = given(F.sort_array(F.flatten(votes)), self._agreeing)
         verified = F.transform(candidates, lambda vote: self._verify(words, vote))
         return given(F.filter(verified, lambda match: match["score"] >= least_score), self._without_echoes)
 
+    def _postings(self, anchor: Column) -> Column:
+        return self._buckets[(F.crc32(anchor) % (len(self._anchors) + 1)).cast("int")][anchor]
+
     def _agreeing(self, votes: Column) -> Column:
         def has_quorum(vote: Column, place: Column) -> Column:
             return F.get(votes, place + self._templates[_template_of(vote)]["quorum"] - 1) == vote

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -63,6 +65,39 @@ def test_an_edited_notice_is_found_once_unless_a_key_phrase_or_the_order_is_lost
     assert match.label == "mit" and 0.6 < match.score < 1 and others == [[], []]
 
 
+def test_common_ways_of_naming_a_licence_get_its_label_and_ordinary_words_none(session):
+    labels = {
+        "Shared as CC BY 4.0.": {"cc-by"},
+        "CC BY-ND 4.0": {"cc-by-nd"},
+        "CC-BY-NC-SA-3.0": {"cc-by-nc", "cc-by-nc-sa"},
+        "Eclipse Public License 2.0": {"epl-2"},
+        "Mozilla Public License Version 2.0": {"mpl-2"},
+        "// SPDX-License-Identifier: GPL-3.0-or-later": {"gpl-3"},
+        "# SPDX-License-Identifier: BSD-3-Clause": {"bsd"},
+        "Put me in cc by Friday, about the public eclipse and version 2.0 of the license.": set(),
+    }
+    assert [{match.label for match in found} for found in matches_of(session, list(labels))] == list(labels.values())
+
+
+def test_notices_with_replaced_words_score_as_under_a_search_of_every_start(session):
+    chance, notices = random.Random(8), [template for template in TEMPLATES if template.key_phrases]
+    edited = [[word if chance.random() > 0.07 else "zzz" for word in notice.words] for notice in notices * 12]
+    texts = [["filler"] * chance.randrange(30) + words + ["filler"] * 20 for words in edited]
+    used = Counter(word for words in texts for word in set(words))
+
+    def best_score(notice: Template, words: list[str]) -> float:
+        rarities = {word: math.log((len(texts) + 2) / (used[word] + 1)) for word in notice.words}
+        passages = (words[max(0, start - 12) : start + len(notice.words) + 12] for start in range(len(words)))
+        whole = [own for own in passages if all(f" {phrase} " in f" {' '.join(own)} " for phrase in notice.mandatory)]
+        return max((sum(map(rarities.get, rarities.keys() & own)) for own in whole), default=0) / sum(rarities.values())
+
+    found = matches_of(session, list(map(" ".join, texts)), notices)
+    own = [[match.score for match in matches if match.template == n % len(notices)] for n, matches in enumerate(found)]
+    expected = list(map(best_score, notices * 12, texts))
+    assert own == [[pytest.approx(score)] * (score >= 0.6) for score in expected]
+    assert sum(0.6 <= score < 1 for score in expected) > 30 and expected.count(0) > 30
+
+
 def test_overlapping_places_and_single_words_count(session):
     [found] = matches_of(session, ["la la la solo"], [Template("two", "la la"), Template("one", "solo")])
     assert [(match.label, match.start) for match in found] == [("two", 0), ("two", 1), ("one", 3)]
