@@ -32,6 +32,7 @@ def format_reply_trees(
     Returns ``conv_id``, ``branch``, ``branch_score``, the ``formatted`` text and its ``loss_spans``. There is a span
     for the text of each turn of the ``trained_roles``, without markers: ``start`` (from 0) and ``length`` in code
     points, and ``byte_start`` and ``byte_length`` in UTF-8. A null role or text is empty, and no text is shortened.
+    An empty table gives no rows.
     """
     branch = ["conv_id", "branch", "branch_score"]
     header = F.concat(F.lit(TURN_START), _escape("role", _ROLE_ESCAPES), F.lit("\n"))

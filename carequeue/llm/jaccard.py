@@ -32,6 +32,7 @@ from carequeue.operators.graphs import with_component
 from carequeue.operators.joins import join_summary
 from carequeue.operators.tiles import TILE_PAIR, in_tile_pairs, tile_of
 from carequeue.session import shuffle_partitions
+from carequeue.sources.scratch import frees_scratch
 
 # What a document weighs in a tile beyond its shingles. It bounds the number of short documents there.
 _DOCUMENT_WEIGHT = 1024
@@ -65,6 +66,7 @@ class _Member(NamedTuple):
     shared: np.ndarray
 
 
+@frees_scratch
 def jaccard_components(
     documents: DataFrame, rule: JaccardRule = JaccardRule(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -72,7 +74,7 @@ def jaccard_components(
 
     Whole texts are compared, and a similarity exactly at the threshold links. A text of fewer words than a shingle has
     is one shingle. A null text or one without words links with nothing. Rows without an id are left out, rows that
-    share one count once, with their greatest text, and further columns are ignored.
+    share one count once, with their greatest text, further columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(*named(id=F.col(id_column).cast("long"), text=text_column))
     sets = _with_prefix(shared_shingles(one_row_per_id(texts, "id", "text"), rule.shingle_words), rule)
@@ -96,10 +98,14 @@ def jaccard_components(
     return found.select(F.col("id").alias(id_column), *named(n_shingles="size", component_id="component"))
 
 
+@frees_scratch
 def drop_near_duplicates(
     documents: DataFrame, rule: JaccardRule = JaccardRule(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep, with all its columns, one row of the smallest id of each group of ``jaccard_components``."""
+    """Keep, with all its columns, one row of the smallest id of each group of ``jaccard_components``.
+
+    Of rows that share that id, the one with the greatest text stays, and among those the greatest in its other columns.
+    """
     documents = one_row_per_id(documents, id_column, text_column)
     groups = jaccard_components(documents.select(*named(doc_id=id_column, text=text_column)), rule)
     surplus = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_column))

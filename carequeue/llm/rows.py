@@ -10,7 +10,7 @@ from carequeue.operators.graphs import connected_components
 from carequeue.operators.joins import join_summary
 from carequeue.operators.ranking import first_per_key
 from carequeue.session import RUNTIME_DEFAULTS, apply_defaults
-from carequeue.sources.scratch import materialize
+from carequeue.sources.scratch import frees_scratch, materialize
 
 _STORE_DEFAULTS = {**RUNTIME_DEFAULTS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -27,11 +27,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """Leave out rows without an id, and of those that share one keep the row with the greatest ``content``.
 
-    The ids are looked at first, so that the content is shuffled only if one of them does repeat.
+    Ties go to the row that is greatest as a JSON text. The ids are looked at first, so that the content is shuffled
+    only if one of them does repeat.
     """
     rows = rows.filter(F.col(id_column).isNotNull())
     repeated = rows.groupBy(F.col(id_column).alias("id")).count().filter(F.col("count") > 1)
-    return first_per_key(rows, [id_column], [F.desc(name) for name in content]) if repeated.count() else rows
+    whole = F.to_json(F.struct(*(f"`{name}`" for name in rows.columns if name not in content)))
+    return first_per_key(rows, [id_column], [*map(F.desc, content), whole.desc()]) if repeated.count() else rows
 
 
 def may_be_drawn(lot: Column, size: int, total: int | Column) -> Column:
@@ -59,6 +61,7 @@ def texts_of_sample(documents: DataFrame, sample: DataFrame, id_column: str, tex
     return store(texts.join(chosen, "id").select("label", "text").distinct(), "sample-texts")
 
 
+@frees_scratch
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge ``a``, ``b`` connects to another, the smallest in its reach as ``component``."""
     components = connected_components(edges)

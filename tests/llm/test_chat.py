@@ -81,3 +81,10 @@ def test_rows_by_turn_match_plain_sql_with_ties_gaps_and_nulls(session, tmp_path
     digests = conversation_digests(with_clashing_columns(session.read.parquet(f"{folder}/conversations.parquet")))
     assert_matches_statement(digests, "conversation_digests", folder, "conversations")
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(digests))
+
+
+def test_a_very_long_conversation_is_formatted_whole(session, tmp_path):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"turn {turn} " * 20) for turn in range(3000)]
+    folder = write_table(tmp_path, "conversations", "conv_id long, turn long, role string, text string", rows)
+    digests = conversation_digests(session.read.parquet(f"{folder}/conversations.parquet"))
+    assert_matches_statement(digests, "conversation_digests", folder, "conversations")

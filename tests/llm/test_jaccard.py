@@ -4,9 +4,10 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from carequeue.llm import shingles
+from carequeue.llm import jaccard, shingles
 from carequeue.llm.jaccard import JaccardRule, jaccard_components
 from carequeue.llm.queries import near_copy_groups
 from tests.building import frame
@@ -85,3 +86,19 @@ def test_a_threshold_of_zero_is_refused():
 def test_the_sample_matches_plain_sql(session):
     folder = data_folder("sf0.01")
     assert_matches_statement(near_copy_groups(session, folder), "near_copy_groups", folder, "documents")
+
+
+def test_each_further_order_spares_the_verification_of_more_pairs(monkeypatch):
+    random, verified = np.random.default_rng(3), {1: 0, 2: 0, 3: 0}
+    # All sets begin with the same shingle, so the first order passes every pair.
+    sets = [np.append(0, 1 + random.permutation(300)[:49]).astype(np.uint64) for _ in range(60)]
+    members = [jaccard._Member((0, 0, 0), number, 50, 11, own) for number, own in enumerate(sets)]
+
+    def counting(rule: JaccardRule, overlaps: np.ndarray, _: np.ndarray) -> np.ndarray:
+        verified[rule.orders] += len(overlaps)
+        return overlaps < 0
+
+    monkeypatch.setattr(JaccardRule, "links", counting)
+    for orders in verified:
+        assert list(jaccard._link(members, JaccardRule(orders=orders))) == []
+    assert verified[1] == 60 * 59 // 2 and verified[1] > 1.1 * verified[2] > 1.2 * verified[3]
