@@ -10,6 +10,7 @@ dictionary, and its advantage would fade with its length.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from itertools import cycle, islice
 
@@ -26,6 +27,8 @@ from carequeue.llm.tasks import with_text_measure
 
 _LEVEL = 3
 _PASSAGE_LENGTH = 1024
+# A dictionary is made of stretches of this length, so a label needs at least that much text.
+_SEGMENT_BYTES = 256
 # A dictionary is chosen from passages of about this many times its size.
 _PASSAGES_PER_KILOBYTE = 8
 # Zstandard refuses to train on very few passages, so those are repeated up to this number.
@@ -82,7 +85,8 @@ def train_quality_model(
 
     Half of the sampled texts go into the dictionaries and the others into calibration, where each label weighs what it
     does among all labelled documents. Other labels, null ones and those of unknown or null ids are ignored, copies of a
-    text count once, and a null text is empty. Without any labels every score is 0.5.
+    text count once, and a null text is empty. Too little text of a label gives a warning, and without any labels
+    every score is 0.5.
     """
     labels = labels.select(*named(id=id_column, label=F.col(label_column).cast("int")))
     texts = documents.select(*named(id=id_column, text=text_column))
@@ -125,16 +129,17 @@ def _passages(texts: DataFrame, count: int) -> list[bytes]:
 
 def _build(sides: list[list[bytes]], count: int, size: int) -> Dictionaries:
     """Train the dictionaries. If a side has next to no text, all are blank, and no text has any advantage."""
+    if min(sum(map(len, passages)) for passages in sides) < _SEGMENT_BYTES:
+        warnings.warn("too little good or bad text for a dictionary, so quality depends on length alone", stacklevel=3)
+        return Dictionaries((b"",), (b"",))
 
     def trained(passages: list[bytes]) -> tuple[bytes, ...]:
         enough = list(islice(cycle(passages), max(len(passages), count * _LEAST_PASSAGES)))
         shares = (enough[start::count] for start in range(count))
-        return tuple(zstandard.train_dictionary(size, share, k=256, d=6, level=_LEVEL).as_bytes() for share in shares)
+        built = (zstandard.train_dictionary(size, share, k=_SEGMENT_BYTES, d=6, level=_LEVEL) for share in shares)
+        return tuple(dictionary.as_bytes() for dictionary in built)
 
-    try:
-        return Dictionaries(*map(trained, sides))
-    except zstandard.ZstdError:
-        return Dictionaries((b"",), (b"",))
+    return Dictionaries(*map(trained, sides))
 
 
 def _calibrate(terms: np.ndarray, labels: np.ndarray, totals: np.ndarray) -> tuple[float, float, float]:

@@ -1,20 +1,18 @@
 """A toxicity classifier that needs no clean examples: only confirmed toxic texts, other text, and the toxic share.
 
-Unlabelled text is a mixture of toxic and clean. Subtracting the toxic share's part from its loss leaves an estimate of
-the loss on clean text, which is kept from going below zero (Kiryo and others, "Positive-unlabeled learning with
-non-negative risk estimator", 2017).
-
 The model weighs *cues*: words and beginnings of words. A text is cut into passages and is as toxic as the worst of
 them, so abuse is not diluted by a long text and faint cues do not add up over one.
+
+All documents are dealt at random into shards of bounded size, each with its share of the confirmed ones. Every shard
+minimizes the non-negative positive-unlabelled risk over all cues, and the classifiers of the shards are averaged.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Iterator
+import warnings
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,33 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import or_zero
-from carequeue.llm.learning import Adam, logistic
-from carequeue.llm.rows import sample_ids, texts_of_sample
-from carequeue.llm.tasks import PORTION_BYTES, map_texts, offsets_of, sorted_distinct, starts_run, with_text_measure
+from carequeue.functions.columns import named, or_zero
+from carequeue.llm.learning import logistic
+from carequeue.llm.rows import sample_ids, store
+from carequeue.llm.tasks import PORTION_BYTES, map_shards, offsets_of, portions, sorted_distinct, with_text_measure
+from carequeue.llm.unlabelled_risk import Hits, minimize_risk
 from carequeue.llm.words import split_words
+from carequeue.sources.scratch import ScratchScope
 
 # A word is followed by a blank and gives a cue of each of these lengths, so the longest is mostly the word itself.
 _CUE_LENGTHS = (3, 4, 5, 6, 7, 32)
 _PASSAGE_WORDS = 256
-# A cue is weighed if the prior puts this share of its uses in toxic texts, and if its likelihood-ratio statistic is one
-# that chance reaches about once in a thousand times.
-_LEAST_PRECISION, _LEAST_EVIDENCE = 0.7, 10.0
-_STEPS, _LEARNING_RATE, _PENALTY = 400, 0.1, 5e-6
-_COUNTS = ("toxic_texts", "unlabelled_texts", "toxic_words", "unlabelled_words")
-
-
-class _Hits(NamedTuple):
-    """Which ``cues`` occur in which ``passages``, and the first passage of each text, followed by their number."""
-
-    passages: np.ndarray
-    cues: np.ndarray
-    offsets: np.ndarray
-
-    def sums(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of each passage, and the greatest of each text."""
-        of_passages = np.bincount(self.passages, weights[self.cues], self.offsets[-1])
-        return of_passages, np.maximum.reduceat(of_passages, self.offsets[:-1])
+# What a row takes in a task beside its text.
+_BYTES_PER_ROW = 64
+# Weights are added up as whole multiples of this, so that the order of adding doesn't matter.
+_WEIGHT_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -62,102 +48,55 @@ class ToxicityModel:
     def score(self, documents: DataFrame, text_column: str = "text", score_column: str = "score") -> DataFrame:
         """Add a score from 0 to 1 for each whole text, 0.5 and more meaning toxic.
 
-        A null or empty text has no cues and gets the lowest score. Every row stays, repeated or not, and so does every
-        column but one that already has the name of the score.
+        A null or empty text has no cues and gets the lowest score. Every row stays, repeated or not, so an empty table
+        stays empty, and so does every column but one that already has the name of the score.
         """
         return with_text_measure(documents, score_column, text_column, self._scores)
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        return logistic(_find_cues(texts, self.cues).sums(self.weights)[1] + self.bias)
+        return logistic(find_cues(texts, self.cues).heaviest(self.weights)[0] + self.bias)
 
 
 def train_toxicity_model(
     documents: DataFrame,
     confirmed: DataFrame,
     prior: float,
-    sample_confirmed: int = 4000,
-    sample_unlabelled: int = 16000,
-    most_cues: int = 4096,
+    sample_confirmed: int = 20_000,
+    shard_confirmed: int = 800,
+    shard_bytes: int = 24 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
-    """Learn from the documents whose ids are ``confirmed`` as toxic, and from all documents as unlabelled text.
+    """Learn from the documents whose ids are ``confirmed`` as toxic, and from every row as unlabelled text.
 
-    ``prior`` is the share of toxic documents among all. The model is fitted on the whole texts of at most
-    ``sample_confirmed`` and ``sample_unlabelled`` documents, and weighs at most ``most_cues`` cues. Rows without an id
-    aren't drawn, copies of a text count once, and a null text is empty. Without confirmed texts nothing is toxic.
+    ``prior`` is the share of toxic rows among all. At most ``sample_confirmed`` confirmed ids are used, which bounds
+    the model, since only their cues can gain weight. A shard holds about ``shard_bytes`` of unlabelled text and at
+    least about ``shard_confirmed`` confirmed texts, or all of them.
+
+    A repeated row counts each time, a row without an id is unlabelled, and a null text is empty. Without confirmed
+    texts every score is 0, and if nothing tells them from the others every score is the same. Both give a warning.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share from 0 to 1")
-    confirmed = confirmed.select(id_column).join(documents.select(id_column), id_column, "left_semi")
-    toxic = sample_ids(confirmed, id_column, sample_confirmed, seed=1).withColumn("label", F.lit(True))
-    unlabelled = sample_ids(documents, id_column, sample_unlabelled, seed=2).withColumn("label", F.lit(False))
-    sample = texts_of_sample(documents, toxic.unionByName(unlabelled), id_column, text_column)
-
-    cues = _choose_cues(sample, prior, most_cues)
-    if not len(cues):
-        return ToxicityModel(cues, np.empty(0), -np.inf)
-    described = map_texts(sample, partial(_describe, cues=cues), "label boolean, passages long, hits array<long>")
-    hits, labels = _gather(described.withColumn("lot", F.xxhash64("*")).toArrow().sort_by("lot"), len(cues))
-    weights, bias = _minimize_risk(hits, labels, prior, len(cues))
-    return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
-
-
-def risk_slopes(logits: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """The direction in which each logit raises the non-negative risk under the sigmoid loss.
-
-    An estimated loss on clean text below zero is a sign of overfitting, and the step then serves only to undo that.
-    """
-    scores = logistic(logits)
-    toxic_shares = prior * confirmed / confirmed.sum()
-    clean_shares = ~confirmed / (~confirmed).sum() - toxic_shares
-    shares = clean_shares - toxic_shares if clean_shares @ scores >= 0 else -clean_shares
-    return shares * scores * (1 - scores)
-
-
-def _cue_forms(words: pa.Array) -> Iterator[pa.Array]:
-    bare = pc.ascii_trim(pc.utf8_lower(words), string.punctuation).cast(pa.string())
-    closed = pc.binary_join_element_wise(bare, "", " ")
-    return (pc.utf8_slice_codeunits(closed, 0, length) for length in _CUE_LENGTHS)
-
-
-def _count_cues(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """For each possible cue, the confirmed and unlabelled texts that have it, and their distinct words that do."""
-    words = split_words(batch["text"])
-    forms = pa.concat_arrays(list(_cue_forms(words.distinct))).dictionary_encode()
-    codes, rows = np.divmod(sorted_distinct(words.codes.astype(np.int64) * len(batch) + words.rows), len(batch))
-    cues = forms.indices.to_numpy().reshape(len(_CUE_LENGTHS), -1)[:, codes].astype(np.int64)
-    pairs = np.sort((cues * len(batch) + rows).ravel())
-    cues, rows = np.divmod(pairs, len(batch))
-    confirmed, once = batch["label"].to_numpy(zero_copy_only=False)[rows], starts_run(pairs)
-    counted = (confirmed & once, ~confirmed & once, confirmed, ~confirmed)
-    counts = [np.bincount(cues[chosen], minlength=len(forms.dictionary)) for chosen in counted]
-    return pa.record_batch([forms.dictionary, *counts], ["cue", *_COUNTS])
-
-
-def _choose_cues(sample: DataFrame, prior: float, most_cues: int) -> pa.Array:
-    n_toxic, n_unlabelled = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    if not (n_toxic and n_unlabelled):
-        return pa.array([], pa.string())
-    schema = ", ".join(["cue string", *(f"{name} long" for name in _COUNTS)])
-    counts = map_texts(sample, _count_cues, schema, PORTION_BYTES // 2)
-    counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    toxic, unlabelled, toxic_words, unlabelled_words = map(F.col, _COUNTS)
-    overall = (toxic + unlabelled) / (n_toxic + n_unlabelled)
-
-    def surprise(seen: Column, texts: int) -> Column:
-        return or_zero(2 * seen * F.log(seen / (texts * overall)))
-
-    evidence = surprise(toxic, n_toxic) + surprise(unlabelled, n_unlabelled)
-    telling = prior * toxic_words / n_toxic >= _LEAST_PRECISION * unlabelled_words / n_unlabelled
-    chosen = counts.filter(telling & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "cue").limit(most_cues)
-    return chosen.toArrow()["cue"].combine_chunks()
-
-
-def _find_cues(texts: pa.Array, cues: pa.Array) -> _Hits:
+    texts = documents.select(*named(id=id_column, text=F.coalesce(text_column, F.lit(""))))
+    confirmed = confirmed.select(F.col(id_column).alias("id")).join(texts.select("id"), "id", "left_semi")
+    with ScratchScope() as scope:
+        sample = store(sample_ids(confirmed, "id", sample_confirmed), "confirmed-ids")
+        model = ToxicityModel(pa.array([], pa.string()), np.empty(0), -np.inf)
+        if prior and (sampled := sample.count()):
+            shards = math.ceil(texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] / shard_bytes)
+            uses = min(shards, math.ceil(shards * shard_confirmed / sampled))
+            model = _train_and_average(_deal(texts, sample, shards, uses), shards, prior)
+        scope.keep_only()
+    if not len(model.cues):
+        warnings.warn("nothing was learned from the confirmed texts, so all toxicity scores are equal", stacklevel=2)
+    return model
+
+
+def find_cues(texts: pa.Array, cues: pa.Array) -> Hits:
     """A hit for each cue of each distinct word of a passage, so that merely repeating a word adds nothing."""
     words = split_words(texts)
-    found = np.array([pc.index_in(forms, cues).fill_null(-1).to_numpy() for forms in _cue_forms(words.distinct)])
+    found = pc.index_in(_cue_forms(words.distinct), cues).fill_null(-1).to_numpy().reshape(len(_CUE_LENGTHS), -1).copy()
     found[1:][found[1:] == found[:-1]] = -1
     places = np.flatnonzero((found >= 0).any(axis=0)[words.codes])
     rows = words.rows[places]
@@ -167,37 +106,52 @@ def _find_cues(texts: pa.Array, cues: pa.Array) -> _Hits:
     passages = offsets[rows] + (places - offsets_of(words.counts)[rows]) * counts[rows] // words.counts[rows]
     pairs = sorted_distinct(passages * len(words.distinct) + words.codes[places])
     passages, codes = np.divmod(pairs, len(words.distinct))
-    pairs, forms = np.nonzero(found.T[codes] >= 0)
-    return _Hits(passages[pairs], found[forms, codes[pairs]], offsets)
-
-
-def _describe(batch: pa.RecordBatch, cues: pa.Array) -> pa.RecordBatch:
-    """Each text as its number of passages and its hits, which number the pairs of one of them and a cue."""
-    hits = _find_cues(batch["text"], cues)
-    bounds = np.searchsorted(hits.passages, hits.offsets)
-    pairs = (hits.passages - np.repeat(hits.offsets[:-1], np.diff(bounds))) * len(cues) + hits.cues
-    lists = pa.ListArray.from_arrays(bounds, pairs)
-    return pa.record_batch({"label": batch["label"], "passages": np.diff(hits.offsets), "hits": lists})
-
-
-def _gather(described: pa.Table, n_cues: int) -> tuple[_Hits, np.ndarray]:
-    offsets = offsets_of(described["passages"].to_numpy())
-    passages, cues = np.divmod(pc.list_flatten(described["hits"]).to_numpy(), n_cues)
-    passages += np.repeat(offsets[:-1], pc.list_value_length(described["hits"]).to_numpy())
-    return _Hits(passages, cues, offsets), described["label"].to_numpy()
-
-
-def _minimize_risk(hits: _Hits, confirmed: np.ndarray, prior: float, n_cues: int) -> tuple[np.ndarray, float]:
-    parameters = np.zeros(n_cues + 1)
-    weights, optimizer = parameters[:-1], Adam(parameters, _LEARNING_RATE)
-    texts = np.repeat(np.arange(len(confirmed)), np.diff(hits.offsets))
-    for _ in range(_STEPS):
-        of_passages, of_texts = hits.sums(weights)
-        slopes = risk_slopes(of_texts + parameters[-1], confirmed, prior)
-        worst = np.flatnonzero(of_passages == of_texts[texts])
-        by_passage = np.zeros(len(texts))
-        by_passage[worst[starts_run(texts[worst])]] = slopes
-        by_weight = np.bincount(hits.cues, by_passage[hits.passages], n_cues) + _PENALTY * weights
-        optimizer.step(np.append(by_weight, slopes.sum()))
-        np.maximum(weights, 0, out=weights)
-    return weights, float(parameters[-1])
+    of_pairs = found.T.copy()[codes]
+    hits = np.bincount(passages, (found >= 0).sum(axis=0)[codes], offsets[-1]).astype(np.int64)
+    return Hits(of_pairs[of_pairs >= 0], hits, counts)
+
+
+def _cue_forms(words: pa.Array) -> pa.Array:
+    """The shortest cue of every word, then the next longer of every word, and so on."""
+    bare = pc.ascii_trim(pc.utf8_lower(words), string.punctuation).cast(pa.string())
+    closed = pc.binary_join_element_wise(bare, "", " ")
+    return pa.concat_arrays([pc.utf8_slice_codeunits(closed, 0, length) for length in _CUE_LENGTHS])
+
+
+def _deal(texts: DataFrame, sample: DataFrame, shards: int, uses: int) -> DataFrame:
+    """Every text in one ``shard`` as unlabelled, and the bounded sample in ``uses`` shards as ``confirmed``."""
+
+    def shard(purpose: str, further: Column) -> Column:
+        return ((F.pmod(F.xxhash64(F.lit(purpose), "id", "text"), F.lit(shards)) + further) % shards).cast("int")
+
+    unlabelled = texts.select(*named(shard=shard("unlabelled", F.lit(0)), confirmed=F.lit(False)), "text")
+    toxic = texts.join(F.broadcast(sample), "id").withColumn("use", F.explode(F.sequence(F.lit(1), F.lit(uses))))
+    return unlabelled.union(toxic.select(shard("confirmed", F.col("use")), F.lit(True), "text"))
+
+
+def _train_and_average(dealt: DataFrame, shards: int, prior: float) -> ToxicityModel:
+    def train(shard: pa.Table) -> pa.Table:
+        return _train_shard(shard, prior)
+
+    trained = map_shards(dealt, "shard", shards, train, "cue string, weight long").groupBy("cue")
+    sums = store(trained.agg(*named(weight=F.sum("weight"), shards=F.count("*"))), "cue-weights")
+    bias, count = sums.filter(F.col("cue").isNull()).agg(or_zero(F.sum("weight")), or_zero(F.sum("shards"))).first()
+    cues, scale = sums.dropna().toArrow().sort_by("cue"), _WEIGHT_UNIT / max(1, count)
+    weights = cues["weight"].to_numpy() * scale
+    return ToxicityModel(cues["cue"].combine_chunks(), weights, bias * scale if count else -np.inf)
+
+
+def _train_shard(shard: pa.Table, prior: float) -> pa.Table:
+    """Each ``cue`` that has a ``weight``, and the bias as that of a null. A shard that lacks a side gives nothing."""
+    order = pc.sort_indices(shard, [("confirmed", "descending"), ("text", "ascending")]).to_numpy()
+    confirmed, texts = shard["confirmed"].to_numpy()[order], shard["text"].take(order).combine_chunks()
+    if confirmed.all() or not confirmed.any():
+        return pa.table({"cue": pa.array([], pa.string()), "weight": pa.array([], pa.int64())})
+
+    toxic = texts[: confirmed.sum()]
+    words = pa.concat_arrays([split_words(toxic[portion]).distinct for portion in portions(toxic, PORTION_BYTES)])
+    cues = _cue_forms(words).unique()
+    hits = [find_cues(texts[portion], cues) for portion in portions(texts, PORTION_BYTES // 2)]
+    weights, bias = minimize_risk(hits, confirmed, prior, len(cues))
+    units = np.rint(np.append(weights[weights > 0], bias) / _WEIGHT_UNIT).astype(np.int64)
+    return pa.table({"cue": pa.concat_arrays([cues.filter(weights > 0), pa.nulls(1, pa.string())]), "weight": units})

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import math
 import random
+import string
 import zlib
+from dataclasses import astuple
 from statistics import mean
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from carequeue.llm.learning import logistic
 from carequeue.llm.quality import train_quality_model
 from carequeue.llm.queries import quality_scores, toxicity_scores
-from carequeue.llm.toxicity import risk_slopes, train_toxicity_model
+from carequeue.llm.toxicity import train_toxicity_model
+from carequeue.llm.unlabelled_risk import risk_slopes
 from tests.brute_force import area_under_roc
 from tests.building import frame
 from tests.comparing import assert_same_rows, data_folder
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, read_rows, with_clashing_columns, write_table
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, read_rows, with_clashing_columns, words, write_table
 
 LABELS = "doc_id long, quality int, toxic int"
 QUERIES = {"toxic": (toxicity_scores, 5, 0), "quality": (quality_scores, 3, 1)}
@@ -41,7 +46,7 @@ def scores_of(session, model, texts: list[str | None]) -> list[float]:
     return [by_text[text] for text in texts]
 
 
-@pytest.mark.parametrize(("label", "least_f1"), [("toxic", 0.88), ("quality", 0.99)])
+@pytest.mark.parametrize(("label", "least_f1"), [("toxic", 0.94), ("quality", 0.99)])
 def test_held_out_labels_are_predicted(spark, label, least_f1):
     folder = data_folder("sf0.1")
     truth = {row["doc_id"]: row[label] for row in read_rows(folder, "labels")}
@@ -70,9 +75,10 @@ def test_neither_held_out_labels_nor_other_columns_nor_row_order_reach_a_score(s
 @pytest.mark.parametrize(("label", "score"), [("toxic", 0.0), ("quality", 0.5)])
 def test_empty_tables_give_a_neutral_model_or_no_rows(session, tmp_path, label, score):
     write_table(tmp_path, "labels", LABELS, [])
-    assert QUERIES[label][0](session, write_table(tmp_path, "documents", DOCUMENTS, [])).collect() == []
-    rows = QUERIES[label][0](session, write_table(tmp_path, "documents", DOCUMENTS, enumerate(ODD_TEXTS))).collect()
-    assert [row.score for row in rows] == [score] * len(ODD_TEXTS)
+    for texts in ([], ODD_TEXTS):
+        with pytest.warns(UserWarning, match="nothing was learned|too little"):
+            scores = QUERIES[label][0](session, write_table(tmp_path, "documents", DOCUMENTS, enumerate(texts)))
+        assert [row.score for row in scores.collect()] == [score] * len(texts)
 
 
 def test_toxic_texts_that_nobody_confirmed_are_found_even_at_the_end_of_a_long_one(session):
@@ -87,6 +93,47 @@ def test_toxic_texts_that_nobody_confirmed_are_found_even_at_the_end_of_a_long_o
     assert [score >= 0.5 for score in scores] == [*(n % 5 == 0 for n in range(900)), False, True]
 
 
+def test_words_that_tell_only_together_are_learned_in_shards_and_scored_as_by_hand(session):
+    # Made-up markers, of which a toxic text has twelve and a clean one two. Most uses of each are thus clean.
+    chance, markers = random.Random(3), [f"{first}{second}ilk" for first in "mnpqrs" for second in "tuvwx"]
+    texts = [" ".join([prose(chance, 60), *chance.sample(markers, 2 if n % 10 else 12)]) for n in range(3000)]
+    documents = frame(session, DOCUMENTS, enumerate(texts))
+    model = train_toxicity_model(documents, documents.filter("doc_id % 20 = 0"), prior=0.1, shard_bytes=400_000)
+    weights = dict(zip(model.cues.to_pylist(), model.weights))
+
+    def by_hand(text: str) -> float:
+        own = words(text)
+        count = math.ceil(len(own) / 256)
+        sums = [0.0] * count
+        for passage, word in {(place * count // len(own), word) for place, word in enumerate(own)}:
+            closed = f"{word.lower().strip(string.punctuation)} "
+            sums[passage] += sum(weights.get(cue, 0) for cue in {closed[:length] for length in (3, 4, 5, 6, 7, 32)})
+        return 1 / (1 + math.exp(-model.bias - max(sums)))
+
+    longer = [", ".join(texts[start : start + 9]).title() for start in range(20)]
+    scores = scores_of(session, model, texts + longer)
+    assert [score >= 0.5 for score in scores[:3000]] == [number % 10 == 0 for number in range(3000)]
+    assert scores == pytest.approx(list(map(by_hand, texts + longer)))
+
+
+def test_confirmed_texts_that_are_like_all_others_give_a_warning(session):
+    documents = frame(session, DOCUMENTS, enumerate(["the same words"] * 200))
+    with pytest.warns(UserWarning, match="nothing was learned"):
+        model = train_toxicity_model(documents, documents.filter("doc_id < 20"), prior=0.1)
+    assert scores_of(session, model, ["the same words", "others"]) == pytest.approx([0.1, 0.1], abs=0.02)
+
+
+def test_the_logistic_slopes_are_those_of_its_risk():
+    logits, confirmed, prior = np.array([-1, 0.5, -3, -2, 0]), np.arange(5) < 2, 0.3
+
+    def risk(at: np.ndarray) -> float:
+        as_clean, as_toxic = np.log1p(np.exp(at)), np.log1p(np.exp(-at))
+        return prior * (as_toxic - as_clean)[confirmed].mean() + as_clean[~confirmed].mean()
+
+    slopes = [(risk(logits + nudge) - risk(logits - nudge)) / 2e-6 for nudge in np.eye(5) * 1e-6]
+    assert risk_slopes(logits, confirmed, prior, convex=True) == pytest.approx(slopes)
+
+
 @pytest.mark.parametrize("confirmed_logit", [-1.0, 4.0])
 def test_the_risk_is_descended_unless_its_clean_part_is_negative(confirmed_logit):
     logits, confirmed, prior = np.array([confirmed_logit, 0.5, -3, -2, 0]), np.arange(5) < 2, 0.3
@@ -115,3 +162,24 @@ def test_all_of_a_long_text_decides_its_quality_with_few_examples_or_many(sessio
     model = train_quality_model(documents, labels.union(labels))
     good, bad = scores_of(session, model, [junk(500) + prose(chance, 50_000), prose(chance, 5000) + junk(50_000)])
     assert good > 0.7 and bad < 0.3
+
+    def size(text: bytes, dictionary: bytes) -> int:
+        options = {"write_content_size": False, "write_dict_id": False}
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        return sum(len(compressor.compress(text[at : at + 1024])) for at in range(0, len(text), 1024))
+
+    def by_hand(text: bytes) -> float:
+        under_good, under_bad = (mean(size(text, own) for own in side) for side in astuple(model.dictionaries))
+        return logistic(np.dot(model.calibration, [len(text) + 64, under_bad - under_good, 64]) / (len(text) + 64))
+
+    mixed = [prose(chance, length) + junk(600 - length) + "é" for length in range(0, 600, 50)] + ["", "a"]
+    assert scores_of(session, model, mixed) == pytest.approx([by_hand(text.encode()) for text in mixed])
+
+
+def test_an_error_of_the_compressor_is_not_hidden(session, monkeypatch):
+    def failing(*_, **__):
+        raise zstandard.ZstdError("out of memory")
+
+    monkeypatch.setattr(zstandard, "train_dictionary", failing)
+    with pytest.raises(zstandard.ZstdError):
+        quality_scores(session, data_folder("sf0.01"))
