@@ -28,8 +28,8 @@ from carequeue.session import shuffle_partitions
 _LEAST_SAMPLED_PER_CELL = 8
 _ROWS_AT_ONCE = 1024
 _PRODUCTS_AT_ONCE = 1 << 19
-# A vector is sent once for each tile of its cell. So beyond this many tiles they grow instead, up to this factor.
-_FEW_TILES, _TILE_GROWTH = 4, 32
+# A vector is sent once for each tile of its cell. So once every task has a pair of tiles, they grow up to this factor.
+_TILE_GROWTH = 64
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class CellIndex:
     probes: int = 5
     sample_vectors: int = 32768
     iterations: int = 10
-    tile_vectors: int = 512
+    tile_vectors: int = 256
 
 
 def semantic_duplicates(
@@ -64,7 +64,7 @@ def semantic_duplicates(
     Returns for every id ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept`` (whether that
     is its own). A vector links with nothing if its label is null, or if it is null, zero or holds a null or non-finite
     component. A shorter vector counts as filled up with zeros. Rows without an id are left out, rows that share one
-    count once, with their greatest vector and label, and further columns are ignored.
+    count once, with their greatest vector and label, further columns are ignored, and an empty table gives no rows.
     """
     vectors = _vectors(embeddings, id_column, vector_column, label_column)
     usable = _usable(vectors)
@@ -168,17 +168,19 @@ def _compare_within_cells(assigned: DataFrame, threshold: float, index: CellInde
     cell = ["label", "cell"]
     members = assigned.withColumn("cell", F.explode("cells"))
     sizes = members.groupBy(*cell).count().filter(F.col("count") > 1)
-    small_tiles = F.col("count") / index.tile_vectors
-    tiles = F.ceil(F.greatest(F.least(small_tiles, F.lit(_FEW_TILES)), small_tiles / _TILE_GROWTH))
+    small_tiles, tasks = F.col("count") / index.tile_vectors, shuffle_partitions(assigned.sparkSession)
+    tiles = F.ceil(F.greatest(F.least(small_tiles, F.lit(math.isqrt(2 * tasks))), small_tiles / _TILE_GROWTH))
     sizes = sizes.select(*cell, tiles.alias("tiles"))
     members = join_summary(members, sizes, cell).withColumn("tile", tile_of("first", "tiles"))
 
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_tiles(rows, threshold)
 
-    meeting = [*cell, *TILE_PAIR]
-    dealt = in_tile_pairs(members, "tile", "tiles").repartition(shuffle_partitions(members.sparkSession), *meeting)
-    return dealt.groupBy(*meeting).applyInArrow(compare, "first long, links long, root long")
+    # The tile pairs of one cell go to consecutive tasks, where a hash would put several of them into one.
+    low, high = map(F.col, TILE_PAIR)
+    task = F.pmod(F.hash(*cell) + F.shiftright(high * (high + 1), 1) + low, F.lit(tasks)).cast("int")
+    dealt = in_tile_pairs(members, "tile", "tiles").withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", *cell, *TILE_PAIR).applyInArrow(compare, "first long, links long, root long")
 
 
 def _compare_tiles(rows: pa.Table, threshold: float) -> pa.Table:
