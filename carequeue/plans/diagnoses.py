@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carequeue.functions.text import is_yes
-from carequeue.operators.joins import join_summary, key_set
+from carequeue.operators.joins import join_summary, restrict_to
 from carequeue.plans import records
 from carequeue.settings import Settings
 from carequeue.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def with_encounter_diagnoses(db: Warehouse, orders: DataFrame, diagnoses: DataFr
 
 def diagnosis_rows(db: Warehouse, settings: Settings, orders: DataFrame) -> DataFrame:
     """The primary diagnoses, repeats included, of the encounters whose ``encounter_csn_id`` occurs in ``orders``."""
-    encounters = records.encounters(db).join(key_set(orders, "encounter_csn_id"), "encounter_csn_id", "left_semi")
+    encounters = restrict_to(records.encounters(db), orders, "encounter_csn_id", unique=True)
     flagged = flagged_primary(db, settings)
     rows = describe_diagnosis(db.serving(flagged), join_summary(flagged, encounters, ["encounter_csn_id"]))
     return rows.select("encounter_csn_id", "encounter_referral_id", "dx_code", "dx_description")

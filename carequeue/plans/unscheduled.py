@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from carequeue.functions.dates import days_between
 from carequeue.plans import records
 from carequeue.plans.appointments import awaiting_scheduling
-from carequeue.plans.screening import eligible_referrals, orders_in_scope
+from carequeue.plans.narrowing import concerning
+from carequeue.plans.screening import eligible_referrals, open_referrals, orders_in_scope
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -28,6 +29,7 @@ def with_scoped_orders(db: Warehouse, settings: Settings, referrals: DataFrame)
 
 def unscheduled_pairs(db: Warehouse, settings: Settings) -> DataFrame:
     """Each listed pair once, with all columns of referral, patient and order. Spark reads only those that are used."""
+    db = concerning(db, settings, open_referrals(db, settings))
     return with_scoped_orders(db, settings, awaiting_scheduling(db, eligible_referrals(db, settings)))
 
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from carequeue.functions.dates import day
 from carequeue.operators.ranking import distinct_sorted
-from carequeue.operators.sieves import Sieve, is_worth_sieving
 from carequeue.plans import layouts, records
 from carequeue.plans.appointments import named_appointments, with_undated_appointments
 from carequeue.plans.cohort import describe_patient, describe_referral
 from carequeue.plans.coverage import insurance_on_order_date, referral_policies
 from carequeue.plans.diagnoses import describe_diagnosis, flagged_primary, with_encounter_diagnoses
+from carequeue.plans.narrowing import concerning
 from carequeue.plans.orders import describe_order
 from carequeue.plans.procedures import newest_codes
 from carequeue.plans.screening import open_referrals, orders_in_scope, with_living_patient
@@ -44,22 +44,6 @@ def to_worklist_layout(rows: DataFrame, settings: Settings, columns: Sequence[st
     return rows.withColumns({name: value for name, value in derived.items() if name in columns}).selectExpr(*columns)
 
 
-def concerning(db: Warehouse, settings: Settings, referrals: DataFrame) -> Warehouse:
-    """The warehouse without most of the rows that some stored referrals don't lead to, unless its orders are few.
-
-    Each table is sifted by the keys that are left in the one before it. That reads a few narrow columns twice, and
-    spares every later join the shuffle of a whole history.
-    """
-    if not is_worth_sieving(db.table("order_proc")):
-        return db
-    db = db.sifting(Sieve(referrals.select("referral_id")), referral_link="referral_id")
-    db = db.sifting(Sieve(referrals.select("patient_id")), patient="pat_id", coverage_member="pat_id")
-    db = db.sifting(Sieve(records.first_coverage_links(db).select("coverage_id")), coverage="coverage_id")
-    db = db.sifting(Sieve(records.order_links(db).select("order_id")), order_proc="order_proc_id")
-    encounters = Sieve(orders_in_scope(db, settings).select("encounter_csn_id"))
-    return db.sifting(encounters, pat_enc="pat_enc_csn_id", pat_enc_dx="pat_enc_csn_id")
-
-
 def listed_records(db: Warehouse, settings: Settings) -> DataFrame:
     """The worklist's rows while they hold only source columns, in no order and some of them repeated.
 

@@ -93,9 +93,12 @@ class Warehouse:
 
     def sifting(self, sieve: Sieve, **keys: str) -> Warehouse:
         """The same warehouse with only those rows of some tables whose given key passes a sieve."""
+
+        def load(name: str) -> DataFrame:
+            return sieve.sift(self._checked(name), keys[name]) if name in keys else self.as_stored(name)
+
         sifted = copy(self)
-        sifted._tables = {name: sieve.sift(self._checked(name), key) for name, key in keys.items()}
-        sifted._load, sifted.version = self.as_stored, uuid4().hex
+        sifted._load, sifted._tables, sifted.version = load, {}, uuid4().hex
         return sifted
 
     def serving(self, *tables: DataFrame) -> Warehouse:
@@ -162,7 +165,11 @@ class Warehouse:
 
         Each keyword is a new column's name, so one row can meet the master file in several roles.
         """
-        return rows.join(self._as_lookup(key, *self.master_file.lookup(key, columns)), key, "left")
+        return rows.join(self.master_records(key, **columns), key, "left")
+
+    def master_records(self, key: str, **columns: ColumnOrName) -> DataFrame:
+        """What ``master`` joins the rows to, marked for broadcast if it is small enough."""
+        return self._as_lookup(key, *self.master_file.lookup(key, columns))
 
     def code_names(self) -> DataFrame:
         """One ``name`` for each ``code_set`` and ``code``: the least, should a source list a code under several."""

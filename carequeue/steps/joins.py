@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import named
 from carequeue.operators.joins import attach_effective, join_summary, restrict_to
 from carequeue.plans import records
 from carequeue.plans.appointments import current_versions, named_appointments, with_undated_appointments
@@ -98,10 +97,9 @@ def orders_with_site_hierarchy(spark: SparkSession, source: Source, settings: Se
 def policies_with_plan_contact(spark: SparkSession, source: Source) -> DataFrame:
     """Give each policy the city and phone of its plan, matching on both the plan and its payor."""
     db = open_warehouse(spark, source)
-    plans = db.table("master_file").select("payor_id", "city", "phone", *named(benefit_plan_id="record_id"))
-    plans = db.broadcast_if_small("master_file", plans)
-    policies = db.table("coverage").join(plans, ["payor_id", "benefit_plan_id"], "left")
-    return policies.select("coverage_id", "city", "phone")
+    policies = db.table("coverage")
+    plans = db.serving(policies).master_records("benefit_plan_id", payor_id="payor_id", city="city", phone="phone")
+    return policies.join(plans, ["payor_id", "benefit_plan_id"], "left").select("coverage_id", "city", "phone")
 
 
 def encounters_with_orders_in_scope(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -121,9 +119,10 @@ def orders_of_the_cohort(spark: SparkSession, source: Source, settings: Settings
 def orders_with_clinical_codes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each order in scope its billing code, of which it has one at most, and a row per primary diagnosis."""
     db = open_warehouse(spark, source)
-    orders = with_encounter_diagnoses(db, orders_in_scope(db, settings), flagged_primary(db, settings))
+    diagnoses = flagged_primary(db, settings)
+    orders = with_encounter_diagnoses(db, orders_in_scope(db, settings), diagnoses)
     orders = orders.join(db.broadcast_if_small("proc_history", newest_codes(db)), "procedure_id", "left")
-    return describe_diagnosis(db, orders).select("order_id", "dx_id", "dx_code", "cpt_code")
+    return describe_diagnosis(db.serving(diagnoses), orders).select("order_id", "dx_id", "dx_code", "cpt_code")
 
 
 def referrals_awaiting_scheduling(spark: SparkSession, source: Source) -> DataFrame:

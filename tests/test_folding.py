@@ -90,6 +90,7 @@ def test_relations_are_folded_and_equal_ids_of_different_kinds_stay_apart(spark,
     main(["fold", f"{tmp_path}/site.toml", "--source", str(tmp_path), "--store", f"{tmp_path}/folded"])
 
     db = open_folded(spark, f"{tmp_path}/folded")
+    assert all("/stored_month=" in file for file in db.table("referral").inputFiles())
     [row] = cohort_rows(db, DEFAULTS).collect()
     assert (row.order_id, row.patient_first_name, row.patient_mobile_phone) == (30, "Ann", "555-0101")
     assert (row.referred_to_provider_name, row.referred_to_department) == ("Dr One", "Unit One")
