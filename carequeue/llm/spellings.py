@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import operator
 import string
-from functools import reduce
+import sys
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ from carequeue.operators.graphs import trace_roots
 from carequeue.operators.joins import fits_broadcast
 from carequeue.operators.tiles import TILE_PAIR, in_tile_pairs, tile_of
 from carequeue.session import TILE_ROWS, shuffle_partitions
-
+from carequeue.sources.scratch import frees_scratch
 LATIN_LETTER = "[A-Za-zÀ-ÿ]"
 
 _DISTANCE = 2
@@ -54,6 +55,7 @@ def letter_runs(
     return words.withColumn("word", F.translate("word", string.ascii_uppercase, string.ascii_lowercase))
 
 
+@frees_scratch
 def group_spellings(
     occurrences: DataFrame,
     least_letters: int = 7,
@@ -73,8 +75,10 @@ def group_spellings(
     """
     if dominance <= 1:
         raise ValueError("a form must be more frequent than its variants")
-    words = occurrences.select(F.col(word_column).alias("word")).filter(F.length("word") >= max(1, least_letters))
-    words = store(words.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= least_count), "word-counts")
+    # The length is tested once per word. As a filter of its own, Spark would test it for each occurrence.
+    count = F.when(F.length("word") >= max(1, least_letters), F.count("*"))
+    words = occurrences.select(F.col(word_column).alias("word")).groupBy("word").agg(count.alias("n"))
+    words = store(words.filter(F.col("n") >= least_count), "word-counts")
 
     def seen_from(own: str, near: str) -> Column:
         neighbour = F.struct(*named(rarity=-F.col(f"{near}.n"), word=f"{near}.word"))
@@ -98,7 +102,7 @@ def near_words(words: DataFrame, parts: int = 6) -> DataFrame:
     fewer false candidates, and never change the result.
     """
     spelled = words.select("word", F.array_join(F.sort_array(F.split("word", "")), "").alias("letters"))
-    edits = store(_as_edits(near_multisets(letter_vectors(spelled), parts)), "letter-edits")
+    edits = _as_edits(near_multisets(letter_vectors(spelled), parts))
 
     # Only hashes are shuffled, since a long word has as many edited forms as it has letters.
     tried = _edited(spelled.join(edits, "letters"))
@@ -187,25 +191,31 @@ def _as_edits(pairs: DataFrame) -> DataFrame:
     for nothing, the sums differ by x - y and the sums of squares by (x - y)(x + y).
     """
     deletes = F.col("one.length") < F.col("other.length")
-    source, target = F.when(deletes, F.col("other")).otherwise(F.col("one")), F.when(deletes, F.col("one"))
-    pairs = pairs.select(*named(deletes=deletes, source=source, target=target.otherwise(F.col("other"))))
 
-    difference = F.col("source.sum") - F.col("target.sum")
-    total = or_zero(F.try_divide(F.col("source.squares") - F.col("target.squares"), difference))
-    places = {"source": (total + difference) / 2, "target": F.when(~F.col("deletes"), (total - difference) / 2)}
-    for side, point in places.items():
-        letters = F.transform(F.split(f"{side}.letters", ""), lambda letter: F.ascii(letter).cast("double"))
-        pairs = pairs.withColumn(f"{side}_place", F.array_position(letters, point).cast("int"))
+    def of(side: str, if_deleting: str, name: str) -> Column:
+        return F.when(deletes, F.col(f"{if_deleting}.{name}")).otherwise(F.col(f"{side}.{name}"))
+
+    source, target = partial(of, "one", "other"), partial(of, "other", "one")
+    difference = source("sum") - target("sum")
+    total = or_zero(F.try_divide(source("squares") - target("squares"), difference))
+    goes, comes = _letter((total + difference) / 2), F.when(deletes, "").otherwise(_letter((total - difference) / 2))
+    # Stored first, because Spark would move the exact test into the join, where every candidate has to take it.
+    edits = pairs.select(*named(letters=source("letters"), goes=goes, result=target("letters"), comes=comes))
+    edits = store(edits, "letter-edits")
+
+    def without(letters: str, letter: str) -> Column:
+        place = F.position(letter, letters)
+        return F.when(place > 0, F.overlay(letters, F.lit(""), place, F.length(letter)))
 
-    def letter(side: str) -> Column:
-        return F.coalesce(F.substring(f"{side}.letters", f"{side}_place", 1), F.lit(""))
+    return edits.filter(without("letters", "goes") == without("result", "comes")).drop("result")
 
-    def rest(side: str) -> Column:
-        return F.coalesce(F.overlay(f"{side}.letters", F.lit(""), f"{side}_place", 1), f"{side}.letters")
 
-    found = F.least("source_place", "target_place") > 0
-    exact = pairs.filter(found & (rest("source") == rest("target")))
-    return exact.select("source.letters", *named(goes=letter("source"), comes=letter("target")))
+def _letter(point: Column) -> Column:
+    """The character with a code point, if there is one. It is decoded after a byte order mark, as it might be one."""
+    point = point.cast("long")
+    is_character = point.between(0, sys.maxunicode) & ~point.between(0xD800, 0xDFFF)
+    encoded = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(point), 8, "0")))
+    return F.when(is_character, F.decode(encoded, "UTF-32"))
 
 
 def _edited(words: DataFrame) -> DataFrame:
