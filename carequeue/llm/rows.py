@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
 from carequeue.operators.graphs import connected_components
 from carequeue.operators.joins import join_summary
 from carequeue.operators.ranking import first_per_key
-from carequeue.session import RUNTIME_DEFAULTS, apply_defaults
+from carequeue.session import apply_defaults
 from carequeue.sources.scratch import frees_scratch, materialize
 
-_STORE_DEFAULTS = {**RUNTIME_DEFAULTS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# For each session, once for every write that is under way, the value that its owner gave that setting.
+_settings_before: dict[SparkSession, list[str]] = {}
+_settings_lock = Lock()
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -20,8 +28,26 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
     A lost executor then costs one step at most, and local disks hold the shuffles of one step at a time.
     """
-    apply_defaults(rows.sparkSession, _STORE_DEFAULTS)
-    return materialize(rows, label)
+    apply_defaults(rows.sparkSession)
+    with _freeing_shuffle_files(rows.sparkSession):
+        return materialize(rows, label)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """A plan that runs twice needs its files, so the setting cannot stay on. The last write to end restores it."""
+    with _settings_lock:
+        before = _settings_before.setdefault(spark, [])
+        before.append(before[0] if before else spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            value = before.pop()
+            if not before:
+                del _settings_before[spark]
+                spark.conf.set(_FREE_SHUFFLE_FILES, value)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
