@@ -64,15 +64,17 @@ def _has_files(folder: Folder, manifest: Manifest) -> bool:
     def visible(subfolder: str = "") -> list[str]:
         return [name for name in folder.names(subfolder) if "=" in name or not name.startswith(("_", "."))]
 
-    names = visible()
+    def refuse(further: list[str]) -> None:
+        if further:
+            raise DeliveryError(f"{folder / further[0].lstrip('/')} is no part of the delivery")
+
+    parts = [""]
     if manifest.part_column:
         sent = {f"{manifest.part_column}={_NULL_PART if value is None else value}" for value in manifest.parts}
-        further = [name for name in names if unquote(name) not in sent]
-    else:
-        further = sorted(set(names) & set(folder.subfolders()))
-    if further:
-        raise DeliveryError(f"{folder / further[0]} is no part of the delivery")
-    return any(map(visible, names)) if manifest.part_column else bool(names)
+        parts = visible()
+        refuse([name for name in parts if unquote(name) not in sent])
+    refuse([f"{part}/{name}" for part in parts for name in sorted({*visible(part)} & {*folder.subfolders(part)})])
+    return any(map(visible, parts))
 
 
 def _tally_copy(spark: SparkSession, path: str, manifest: Manifest) -> dict[str | None, Tally]:

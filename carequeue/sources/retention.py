@@ -63,7 +63,7 @@ def _copies_of_stage(stage: str, folder: Folder) -> Iterator[_Copy]:
     # Records are read first. A version that is finished in between then shows as unfinished, and never as missing.
     records = Versions(folder).history()
     unrecorded = set(folder.names()) - {Versions.SUBFOLDER}
-    finished = [record for record in records if record["schema"]]
+    finished = [record for record in records if "notes" in record and record["schema"]]
     named_by = ((path, at) for at, record in enumerate(finished) for path in record["parts"].values())
     last_named_by = {path.partition("/")[0]: at for path, at in named_by}
 

@@ -72,7 +72,8 @@ def test_damage_shows_in_its_own_part_only(spark, arrive, may, verdict):
 
 def test_other_types_further_parts_broken_files_and_a_lost_manifest_are_refused(spark, arrive):
     rows = frame(spark, COLUMNS, ROWS)
-    cut_off, unlisted = arrive(rows), arrive(rows)
+    cut_off, unlisted, nested = (arrive(rows) for _ in range(3))
+    shutil.copytree(nested / "month=2024-05-01", nested / "month=2024-06-01/old")
     file = next(cut_off.glob("month=2024-05-01/*.parquet"))
     file.write_bytes(file.read_bytes()[:-20])
     (unlisted / MANIFEST).unlink()
@@ -80,6 +81,7 @@ def test_other_types_further_parts_broken_files_and_a_lost_manifest_are_refused(
         "seen:date": arrive(rows.withColumn("seen", F.to_date("seen"))),
         "note:string": arrive(rows.withColumn("note", F.lit(""))),
         "2024-07-01 is no part": arrive(rows.withColumn("month", F.add_months("month", 1))),
+        "old is no part": nested,
         "cannot be read": cut_off,
         "no manifest": unlisted,
     }

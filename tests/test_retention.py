@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from carequeue.cli import main
+from carequeue.sources.export import deliver
 from carequeue.sources.retention import retention_report
 from carequeue.sources.stages import StageStore
 from tests.comparing import assert_same_rows
@@ -79,6 +80,11 @@ def test_a_dropped_stage_that_was_kept_is_superseded_by_nothing(spark, tmp_path,
     assert "cohort\t2024-04-30\tsuperseded\t2\t\t" in capsys.readouterr().out
 
 
+def test_a_delivery_among_the_stages_is_unknown_to_them(spark, tmp_path, report):
+    delivery = deliver(spark.range(2), f"{tmp_path}/outbox")
+    assert report().collect() == [(None, None, "unknown", None, None, delivery)]
+
+
 def test_an_empty_store_has_no_copies_and_a_wrong_path_is_not_taken_for_one(spark, tmp_path, report):
     assert report().collect() == []
     with pytest.raises(FileNotFoundError):
