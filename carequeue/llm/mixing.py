@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +21,12 @@ from carequeue.llm.expressions import constant, given
 from carequeue.llm.rows import may_be_drawn, one_row_per_id, store
 from carequeue.operators.joins import fits_broadcast, join_summary
 from carequeue.operators.ranking import top_per_key
+from carequeue.sources.scratch import ScratchScope
 
 # For each column of memberships, the share of all tokens that each of its groups should have: by name, or as a table
 # with a row for each ``group`` and its ``weight``.
 Targets = Mapping[str, Mapping[str, float] | DataFrame]
 
-_LONGEST_WORD = 64
 # Words of one text are far from independent, so together they count as no more evidence than this many would.
 _WORDS_OF_EVIDENCE = 2
 
@@ -49,7 +49,7 @@ class DomainClassifier:
 
         ``domains`` holds the posteriors, which are the priors for a text without known words, a null one included.
         ``sources`` holds the one source, or nothing if that is null. Rows without an id are left out, rows that share
-        one count once, with their greatest text and source, and further columns are ignored.
+        one count once, with their greatest text and source, further columns are ignored, and no rows give none.
         """
         rows = documents.select(*named(id=id_column, text=text_column, source=F.col(source_column).cast("string")))
         words = one_row_per_id(rows, "id", "text", "source").select("id", "source", _each_word("text"))
@@ -80,10 +80,17 @@ class Mixture:
     """The memberships with each document's ``rate``, and how near these come to the targets.
 
     ``groups`` has each ``column`` and ``group`` with a target, and its ``present``, ``wanted`` and ``expected`` tokens.
+    ``converged`` tells whether all of them are within the tolerance.
     """
 
     rates: DataFrame
     groups: DataFrame
+    converged: bool = False
+
+    def with_tokens_of(self, rows: DataFrame, column: str, group: str) -> DataFrame:
+        """Add ``<group>_wanted`` and ``<group>_expected``: the tokens of the group of ``column`` that a row names."""
+        tokens = named(**{group: "group", f"{group}_wanted": "wanted", f"{group}_expected": "expected"})
+        return _look_up(rows, self.groups.filter(F.col("column") == column).select(*tokens), [group], "left")
 
 
 def train_domain_classifier(
@@ -91,11 +98,10 @@ def train_domain_classifier(
     labels: DataFrame,
     label_column: str,
     sample_per_domain: int = 1000,
-    words_per_domain: int = 1000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DomainClassifier:
-    """Learn each domain's ``words_per_domain`` commonest words from at most ``sample_per_domain`` of its documents.
+    """Learn all words of the whole texts of at most ``sample_per_domain`` labelled documents of each domain.
 
     The priors come from all of ``labels``, of which those with a null id or domain are ignored and repeats count once.
     There can be any number of domains. Only their sizes are collected, as many numbers as a document has posteriors.
@@ -109,11 +115,10 @@ def train_domain_classifier(
     # Copies count once, lest a text with very many of them be all that is learned of its domain.
     texts = store(_look_up(texts, sample, ["id"]).select("label", "text").distinct(), "sample-texts")
 
-    words = texts.select("label", _each_word("text")).filter(F.length("word").between(1, _LONGEST_WORD))
+    words = texts.select("label", _each_word("text")).filter(F.col("word") != "")
     counts = store(words.groupBy("label", "word").count(), "domain-words")
     totals = store(counts.groupBy("label").agg(F.sum("count").alias("total")), "domain-totals")
-    commonest = top_per_key(counts, ["label"], [F.desc("count"), "word"], words_per_domain, "place")
-    known = commonest.groupBy("word").agg(F.min("label").alias("first_label"))
+    known = counts.groupBy("word").agg(F.min("label").alias("first_label"))
     # Every domain gets the same small chance on top, so that one with little text doesn't claim all rare words.
     floor = 1 / (totals.agg(F.max("total")).first()[0] or 1)
     gain = F.log1p(F.col("count") / F.col("total") / floor)
@@ -135,6 +140,29 @@ def tempered_weights(memberships: DataFrame, column: str, exponent: float) -> Da
     return sizes.select("group", (scale * F.col("power")).alias("weight"))
 
 
+def compatible_weights(memberships: DataFrame, source_weights: DataFrame, exponent: float) -> DataFrame:
+    """Each domain as a ``group`` with a ``weight`` that is tempered as far as the weights of the sources allow.
+
+    Weights that are tempered apart contradict each other where a domain lies in a few sources. Here each document is
+    favoured as its domains would be, and every source is then scaled back to its own weight. The domains' shares of
+    that corpus can, by their making, be met together with those of the sources.
+    """
+    tokens = F.col("n_tokens") * F.col("share")
+    sizes = _shares(memberships, ["domains"], "n_tokens").groupBy("group").agg(F.sum(tokens)).collect()
+    favours = constant({domain: size ** (exponent - 1) for domain, size in sizes if size}, "map<string, double>")
+    favour = _total(F.map_values(F.map_zip_with("domains", favours, lambda _, share, own: share * own)))
+
+    favoured = memberships.withColumns({"source": F.get(F.map_keys("sources"), 0), "favour": favour})
+    cells = _shares(favoured, ["domains"], "source", "n_tokens", "favour").groupBy("source", "group")
+    cells = store(cells.agg(*named(present=F.sum(tokens), favoured=F.sum(tokens * F.col("favour")))), "source-domains")
+    sources = cells.groupBy("source").agg(*named(present=F.sum("present"), favoured=F.sum("favoured")))
+    weight = F.coalesce("weight", F.col("present") / max(1, sum(size for _, size in sizes)))
+    scales = sources.join(source_weights.withColumnRenamed("group", "source"), "source", "left")
+    scales = scales.select("source", F.try_divide(weight, "favoured").alias("scale"))
+    scaled = join_summary(cells, scales, ["source"], match_nulls=True).groupBy("group")
+    return store(scaled.agg(F.sum(F.col("favoured") * F.col("scale")).alias("weight")).dropna(), "domain-weights")
+
+
 def fit_rates(
     memberships: DataFrame,
     targets: Targets,
@@ -169,31 +197,48 @@ def fit_rates(
     # A document's shares in one column add up to 1 at most, so any step below 2 over the number of columns descends.
     step_length = 2 / (len(targets) + 1)
     projected = F.least(F.greatest(F.sum("rate"), F.lit(0.0)), F.lit(highest_rate))
-    for _ in range(most_steps):
-        moves = _look_up(shares, mixture.groups, ["column", "group"])
-        moves = moves.select("id", (step_length * relative_gap * F.col("share")).alias("rate"))
-        rates = store(rates.unionByName(moves).groupBy("id").agg(projected.alias("rate")), "rates")
-        mixture = mixture_of(memberships.drop("rate").join(rates.withColumnRenamed("id", id_column), id_column))
-        before = loss
-        unmet, loss = mixture.groups.agg(F.count_if(is_unmet), or_zero(F.sum(gap * relative_gap))).first()
-        if not unmet:
-            return mixture
-        if loss >= before * (1 - tolerance):
-            break
+    with ScratchScope() as scope:
+        for _ in range(most_steps):
+            moves = _look_up(shares, mixture.groups, ["column", "group"])
+            moves = moves.select("id", (step_length * relative_gap * F.col("share")).alias("rate"))
+            rates = store(rates.unionByName(moves).groupBy("id").agg(projected.alias("rate")), "rates")
+            mixture = mixture_of(memberships.drop("rate").join(rates.withColumnRenamed("id", id_column), id_column))
+            scope.keep_only(rates, mixture.groups)
+            before = loss
+            unmet, loss = mixture.groups.agg(F.count_if(is_unmet), or_zero(F.sum(gap * relative_gap))).first()
+            if not unmet:
+                return replace(mixture, converged=True)
+            if loss >= before * (1 - tolerance):
+                break
     warnings.warn("the targets are not met; see the mixture's wanted and expected tokens", stacklevel=2)
     return mixture
 
 
 def draw_copies(rates: DataFrame, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
-    """Add ``copies``: the whole number above or below the rate, by a hash of the id, so that it is right on average."""
+    """Add ``copies``: the whole number above or below the rate, by a hash of the id, so that it is right on average.
+
+    A null rate gives null copies, and rows of one id, null included, draw the same lot. Every row stays, so an empty
+    table stays empty, and so does every column but an earlier ``copies``.
+    """
     lot = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), F.lit(seed), id_column), 11) / 2.0**53
     return rates.withColumn("copies", F.floor(F.col("rate") + lot).cast("int"))
 
 
-def resample(documents: DataFrame, drawn: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row of each id, with all its columns, as many times as ``drawn`` has ``copies`` of it."""
+def resample(
+    documents: DataFrame,
+    drawn: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+) -> DataFrame:
+    """One row of each id, with all its columns, as many times as ``drawn`` has ``copies`` of it, null being none.
+
+    Of rows that share an id it is the one that was rated, with the greatest text and source, and among those the
+    greatest in its other columns.
+    """
     repeats = drawn.select(F.explode(F.array_repeat(id_column, F.col("copies"))).alias(id_column))
-    documents = one_row_per_id(documents, id_column, text_column)
+    rated_by = (name for name in (text_column, source_column) if name in documents.columns)
+    documents = one_row_per_id(documents, id_column, *rated_by)
     return documents.join(repeats, id_column).select(documents["*"])
 
 

@@ -19,7 +19,14 @@ from carequeue.llm.jaccard import JaccardRule, jaccard_components
 from carequeue.llm.language_model import count_vocabulary, train_language_model
 from carequeue.llm.license_templates import BASE_TEMPLATES
 from carequeue.llm.licenses import scan_licenses
-from carequeue.llm.mixing import draw_copies, fit_rates, tempered_weights, train_domain_classifier
+from carequeue.llm.mixing import (
+    Mixture,
+    compatible_weights,
+    draw_copies,
+    fit_rates,
+    tempered_weights,
+    train_domain_classifier,
+)
 from carequeue.llm.packing import Capacity, cut_pieces, pack_pieces
 from carequeue.llm.quality import train_quality_model
 from carequeue.llm.repair import repair_conversations, repair_digests
@@ -79,12 +86,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's source, likeliest language, rate and drawn copies in a mixture that evens both out."""
-    drawn = tempered_mixture(read_table(spark, folder, "documents"))
+    """Every document's source, likeliest language, rate and drawn copies in a mixture that evens both out.
+
+    Each row also has the wanted and expected tokens of its source and language, and whether all targets were met.
+    """
+    mixture = tempered_mixture(read_table(spark, folder, "documents"))
     entries = F.transform(F.map_entries("domains"), lambda entry: F.struct(*named(share=entry.value, name=entry.key)))
     likeliest = F.array_max(entries)
     groups = named(source=F.get(F.map_keys("sources"), 0), domain=likeliest["name"], posterior=likeliest["share"])
-    return drawn.select("doc_id", *groups, "n_tokens", "rate", "copies")
+    drawn = draw_copies(mixture.rates).select("doc_id", *groups, "n_tokens", "rate", "copies")
+    shown = mixture.with_tokens_of(mixture.with_tokens_of(drawn, "sources", "source"), "domains", "domain")
+    tokens = shown.drop(*drawn.columns).columns
+    return shown.select(*drawn.columns, *tokens, F.lit(mixture.converged).alias("converged"))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,11 +172,12 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train_toxicity_model(documents, labels.filter(is_toxic), prior)
 
 
-def tempered_mixture(documents: DataFrame) -> DataFrame:
-    """The rates and copies that keep the number of tokens but temper the weights of languages and of sources."""
+def tempered_mixture(documents: DataFrame) -> Mixture:
+    """The rates that keep the number of tokens but temper the weights of sources, and of the languages within them."""
     memberships = train_domain_classifier(documents, documents, "lang").memberships(documents)
-    targets = {column: tempered_weights(memberships, column, MIXING_EXPONENT) for column in ("domains", "sources")}
-    return draw_copies(fit_rates(memberships, targets).rates)
+    sources = tempered_weights(memberships, "sources", MIXING_EXPONENT)
+    domains = compatible_weights(memberships, sources, MIXING_EXPONENT)
+    return fit_rates(memberships, {"domains": domains, "sources": sources})
 
 
 def planned_pieces(documents: DataFrame) -> DataFrame:

@@ -78,11 +78,51 @@ def test_rates_equal_those_of_projected_descent_on_a_matrix(session):
     assert not re.search("Python|Arrow|Pandas", plan_of(mixture.rates))
 
 
+def test_two_columns_of_targets_are_met_as_by_descent_on_a_matrix_in_a_few_folders(session, scratch_folders):
+    random = np.random.default_rng(14)
+    shares, tokens, sources = random.beta(0.2, 0.2, 90), random.integers(1, 1000, 90), random.integers(0, 3, 90)
+    rows = [(n, int(tokens[n]), {"a": shares[n], "b": 1 - shares[n]}, {str(sources[n]): 1.0}) for n in range(90)]
+    targets = {"domains": {"a": 0.6, "b": 0.4}, "sources": {"0": 0.5, "1": 0.3, "2": 0.2}}
+    mixture = fit_rates(frame(session, f"{MEMBERSHIPS}, sources map<string, double>", rows), targets)
+
+    matrix, rates = np.array([shares, 1 - shares, *(sources == source for source in range(3))]), np.ones(90)
+    wanted = np.array([0.6, 0.4, 0.5, 0.3, 0.2]) * tokens.sum()
+    while np.abs(gaps := (wanted - matrix @ (rates * tokens)) / (matrix @ tokens)).max() > 1e-3:
+        rates = np.maximum(rates + 2 / 3 * gaps @ matrix, 0)
+    assert mixture.converged and [row.rate for row in mixture.rates.orderBy("doc_id").collect()] == pytest.approx(rates)
+    assert scratch_folders.made > 10 and scratch_folders.most == 5
+
+
+def test_a_source_that_holds_a_whole_language_still_meets_its_target(session, tmp_path):
+    chance, letters = random.Random(5), {"north": "abcd", "south": "wxyz"}
+    languages = ["south", *["north"] * 19] * 5
+    rows = [(n, prose(chance, 100, letters[language]), language, f"s{n % 20}") for n, language in enumerate(languages)]
+    for row in mixing_rates(session, write_table(tmp_path, "documents", COLUMNS, rows)).collect():
+        assert row.converged and (row.source_wanted, row.source_expected) == pytest.approx((500, 500), rel=1e-3)
+        assert row.domain_expected == pytest.approx(row.domain_wanted, rel=1e-3)
+
+
+def test_the_languages_of_unseen_documents_are_predicted(session):
+    documents = session.read.parquet(f"{data_folder('sf0.01')}/documents.parquet")
+    known, unseen = (documents.filter(f"doc_id % 2 = {half}") for half in (0, 1))
+    rows = train_domain_classifier(known, known, "lang").memberships(unseen).join(unseen, "doc_id").collect()
+    assert sum(max(row.domains, key=row.domains.get) == row.lang for row in rows) > 0.85 * len(rows)
+
+
+def test_of_rows_that_tie_in_id_and_text_the_rated_one_is_delivered_and_a_null_rate_gives_none(session):
+    rows = [(1, "same", "en", "b"), (1, "same", "fr", "a"), (1, "same", "de", "b"), (2, "other", "en", "a")]
+    drawn = draw_copies(frame(session, "doc_id long, rate double, copies string", [(1, 2.0, "clash"), (2, None, None)]))
+    for ordered in (rows, rows[::-1]):
+        assert resample(frame(session, COLUMNS, ordered), drawn).collect() == [rows[0]] * 2
+    assert draw_copies(drawn.limit(0)).collect() == []
+
+
 def test_targets_out_of_reach_get_the_nearest_rates_and_a_warning(session):
     memberships = memberships_of(session, [1.0, 0.0], [10, 90])
     with pytest.warns(UserWarning, match="not met"):
         mixture = fit_rates(memberships, {"domains": {"a": 0.5, "b": 0.45, "absent": 0.05}}, highest_rate=2)
     expected = tokens_of(mixture, "expected")
+    assert not mixture.converged
     assert expected == pytest.approx({("domains", "a"): 20, ("domains", "b"): 45, ("domains", "absent"): 0})
 
 
@@ -125,4 +165,4 @@ def test_the_sample_is_classified_by_language_and_its_sources_are_tempered(sessi
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
 def test_a_corpus_without_tokens_or_labels_stays_as_it_is(session, tmp_path, rows):
     found = mixing_rates(session, write_table(tmp_path, "documents", COLUMNS, rows)).collect()
-    assert found == [(1, None, None, None, 0, 1.0, 1)] * len(rows)
+    assert found == [(1, None, None, None, 0, 1.0, 1, None, None, None, None, True)] * len(rows)

@@ -17,6 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_tabl
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 CLEAN, TOXIC, JUNK, COPIES = range(400), range(400, 480), range(480, 560), range(560, 600)
+LONG = 2000
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def stages(session, tmp_path_factory) -> dict[str, list]:
     texts[JUNK.start : JUNK.stop] = [texts[number].replace(" ", "!!! ").upper() for number in JUNK]
     texts += [texts[number % 10] + " more" * (number % 3) for number in COPIES]
     rows = [(n, text, "x" if n % 4 else "y", "hot" if n % 10 < 7 else f"s{n % 10}") for n, text in enumerate(texts)]
-    rows += [*rows[20:25], *enumerate(ODD_TEXTS, 1000), (None, texts[0])]
+    rows += [*rows[20:25], *enumerate(ODD_TEXTS, 1000), (None, texts[0]), (LONG, prose(chance, 30_000), "x", None)]
     write_table(folder, "documents", COLUMNS, rows)
     write_table(folder, "labels", LABELS, [(n, int(n not in JUNK), int(n in TOXIC)) for n in range(600) if n % 3])
 
@@ -54,6 +55,18 @@ def test_repeated_rows_stay_once_after_copies_are_dropped(stages):
     assert_same_rows([row[:1] for row in stages["near_duplicates"] if row.doc_id < 1000], zip(CLEAN))
 
 
+def test_a_very_long_clean_text_passes_every_filter_whole(stages):
+    before, after = ([row for row in stages[stage] if row.doc_id == LONG] for stage in ("input", "near_duplicates"))
+    assert before == after != []
+
+
+def test_rows_that_tie_in_id_and_text_leave_the_same_one_in_any_order(session):
+    rows = [(1, "the same five words here", "x", source) for source in "bca"]
+    for ordered in (rows, rows[::-1]):
+        kept = corpus_pipeline.drop_copies(session, frame(session, COLUMNS, ordered), "")
+        assert [row.source for row in kept.collect()] == ["c"]
+
+
 def test_mixing_moves_rows_from_the_hot_source_to_the_others(stages):
     before, after = (Counter(row.source for row in stages[stage]) for stage in ("near_duplicates", "mixing"))
     assert set(stages["mixing"]) < set(stages["near_duplicates"])
@@ -80,7 +93,8 @@ def test_packed_sequences_hold_every_token_in_its_place(session):
         assert row.ids_crc32 == zlib.crc32(row.ids)
 
 
-def test_empty_tables_pass_through_all_stages(session, tmp_path):
+@pytest.mark.filterwarnings("ignore:nothing was learned", "ignore:too little")
+def test_empty_tables_pass_through_all_stages_and_only_the_result_stays(session, tmp_path, scratch_folders):
     write_table(tmp_path, "labels", LABELS, [])
     packed = corpus_pipeline.run(session, write_table(tmp_path, "documents", COLUMNS, []))
-    assert "sequence_id" in packed.columns and packed.collect() == []
+    assert "sequence_id" in packed.columns and packed.collect() == [] and scratch_folders.left == 1
