@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.llm.jaccard import drop_near_duplicates
-from carequeue.llm.mixing import resample
+from carequeue.llm.mixing import draw_copies, resample
 from carequeue.llm.quality import train_quality_model
 from carequeue.llm.queries import DECISION_SCORE, packed_pieces, read_table, tempered_mixture, toxicity_model
 from carequeue.llm.rows import store
+from carequeue.sources.scratch import ScratchScope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by sharing four fifths of their five-word shingles.
 
-    Texts without words are nobody's copies. Rows that repeat an id stay once, and rows without an id go.
+    Texts without words are nobody's copies. Rows without an id go. Of rows that repeat an id, the one with the greatest
+    text stays, and among those the greatest in its other columns.
     """
     return drop_near_duplicates(docs)
 
@@ -40,10 +42,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and languages and repeat documents of small ones, keeping the number of tokens.
 
-    A null language is predicted like any other, and a null source has no target. Rows that repeat an id count once,
-    and rows without an id go.
+    A null language is predicted like any other, and a null source has no target. Rows without an id go. Of rows that
+    repeat an id, the one with the greatest text and source counts, and among those the greatest in its other columns.
     """
-    return resample(docs, tempered_mixture(docs))
+    return resample(docs, draw_copies(tempered_mixture(docs).rates))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, writing each result as Parquet to the shared folder."""
+    """Take the folder's documents through all stages, writing each result as Parquet to the shared folder.
+
+    Once a result is written, its input and all that its stage stored on the way are freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    with ScratchScope() as scope:
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir), name)
+            scope.keep_only(docs)
     return docs
 
 
