@@ -13,17 +13,18 @@ large classes of anagrams are never paired with each other.
 
 from __future__ import annotations
 
-import operator
 import string
 import sys
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named, or_zero
+from carequeue.llm.expressions import constant
 from carequeue.llm.rows import store
+from carequeue.operators.filters import all_of
 from carequeue.operators.graphs import trace_roots
 from carequeue.operators.joins import fits_broadcast
 from carequeue.operators.tiles import TILE_PAIR, in_tile_pairs, tile_of
@@ -141,12 +142,11 @@ def letter_vectors(spelled: DataFrame) -> DataFrame:
     return store(dimensions.groupBy("letters", "words").agg(*sums, *vector), "letter-vectors")
 
 
-def signature_masks(parts: int) -> list[int]:
-    """For each way of leaving out two of the parts, the bits of the others as a signed number."""
+def part_masks(parts: int) -> list[int]:
+    """The bits of each part as a signed number. They are the same in every column of the vector."""
     if not _DISTANCE < parts <= _BITS:
         raise ValueError(f"a vector is cut into {_DISTANCE + 1} to {_BITS} parts")
-    choices = combinations(range(parts), _DISTANCE)
-    masks = (sum(1 << bit for bit in range(_BITS) if bit % parts not in left_out) for left_out in choices)
+    masks = (sum(1 << bit for bit in range(part, _BITS, parts)) for part in range(parts))
     return [mask - (mask >> (_BITS - 1) << _BITS) for mask in masks]
 
 
@@ -155,12 +155,19 @@ def near_multisets(vectors: DataFrame, parts: int) -> DataFrame:
 
     The bucket of a frequent signature is cut into tiles, and each pair of tiles is joined on its own.
     """
-    masks = [F.lit(mask).cast("long") for mask in signature_masks(parts)]
-    signed = vectors.withColumn("mask", F.explode(F.array(*masks)))
-    projection = (F.col(name).bitwiseAND(F.col("mask")) for name in _VECTOR)
-    signed = signed.withColumn("signature", F.xxhash64("mask", *projection))
+    masks = constant(part_masks(parts), "array<long>")
+    choices = constant(list(combinations(range(parts), _DISTANCE)), "array<array<int>>")
 
-    spark, meeting = vectors.sparkSession, ["signature", "mask", *TILE_PAIR]
+    def left_out(choice: str) -> list[Column]:
+        return [choices[F.col(choice)][place] for place in range(_DISTANCE)]
+
+    def projected(bits: Column, choice: str) -> Column:
+        return reduce(Column.bitwiseAND, (F.bitwise_not(masks[part]) for part in left_out(choice)), bits)
+
+    signed = vectors.withColumn("choice", F.explode(F.sequence(F.lit(0), F.size(choices) - 1)))
+    signed = signed.withColumn("signature", F.xxhash64("choice", *(projected(F.col(own), "choice") for own in _VECTOR)))
+
+    spark, meeting = vectors.sparkSession, ["signature", "choice", *TILE_PAIR]
     tiles = signed.groupBy("signature").agg(F.ceil(F.count("*") / TILE_ROWS.of(spark)).alias("tiles"))
     crowded = store(tiles.filter(F.col("tiles") > 1), "crowded-signatures")
     tiled = signed.join(F.broadcast(crowded) if fits_broadcast(crowded) else crowded, "signature", "left")
@@ -172,47 +179,50 @@ def near_multisets(vectors: DataFrame, parts: int) -> DataFrame:
 
     differences = [F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _VECTOR]
     anywhere = reduce(Column.bitwiseOR, differences)
-    first_shared = F.coalesce(*(F.when(anywhere.bitwiseAND(mask) == 0, mask) for mask in masks))
+    # A pair that differs in fewer than two parts shares several signatures, and counts where the lowest are left out.
+    places = enumerate(left_out("one.choice"))
+    is_needed = ((part == place) | (anywhere.bitwiseAND(masks[part]) != 0) for place, part in places)
     conditions = [
         *(F.col(f"one.{key}") == F.col(f"other.{key}") for key in meeting),
         sum(map(F.bit_count, differences)) <= _DISTANCE,
         F.col("one.tile") + F.col("other.tile") == sum(F.col(f"one.{tile}") for tile in TILE_PAIR),
-        first_shared == F.col("one.mask"),
+        projected(anywhere, "one.choice") == 0,
+        *is_needed,
         of("one", "length", "words", "letters") < of("other", "length", "words", "letters"),
     ]
-    pairs = tiled.alias("one").join(tiled.alias("other").hint("merge"), reduce(operator.and_, conditions))
+    pairs = tiled.alias("one").join(tiled.alias("other").hint("merge"), all_of(conditions))
     return pairs.select(*(of(side, *vectors.columns).alias(side) for side in ("one", "other")))
 
 
 def _as_edits(pairs: DataFrame) -> DataFrame:
     """For each pair that does differ by one edit, the ``letters`` of one side, which one ``goes`` and what ``comes``.
 
-    A letter is deleted from the longer side, or replaced on the side with fewer words. If x gives way to y, which is 0
-    for nothing, the sums differ by x - y and the sums of squares by (x - y)(x + y).
+    A letter is deleted from the longer side, or replaced on the side with fewer words. If one has x where the other has
+    y, x being 0 for nothing, the sums differ by x - y and the sums of squares by (x - y)(x + y).
     """
-    deletes = F.col("one.length") < F.col("other.length")
-
-    def of(side: str, if_deleting: str, name: str) -> Column:
-        return F.when(deletes, F.col(f"{if_deleting}.{name}")).otherwise(F.col(f"{side}.{name}"))
+    difference = F.col("one.sum") - F.col("other.sum")
+    total = or_zero(F.try_divide(F.col("one.squares") - F.col("other.squares"), difference))
+    sides = named(one="one.letters", other="other.letters", deletes=F.col("one.length") < F.col("other.length"))
+    # Stored first, because Spark would move all that follows into the join's innermost loop.
+    pairs = store(pairs.select(*sides, *named(difference=difference, total=total.cast("long"))), "near-multisets")
 
-    source, target = partial(of, "one", "other"), partial(of, "other", "one")
-    difference = source("sum") - target("sum")
-    total = or_zero(F.try_divide(source("squares") - target("squares"), difference))
-    goes, comes = _letter((total + difference) / 2), F.when(deletes, "").otherwise(_letter((total - difference) / 2))
-    # Stored first, because Spark would move the exact test into the join, where every candidate has to take it.
-    edits = pairs.select(*named(letters=source("letters"), goes=goes, result=target("letters"), comes=comes))
-    edits = store(edits, "letter-edits")
+    def letter(sign: int) -> Column:
+        return _letter(F.shiftright(F.col("total") + sign * F.col("difference"), 1))
 
     def without(letters: str, letter: str) -> Column:
         place = F.position(letter, letters)
         return F.when(place > 0, F.overlay(letters, F.lit(""), place, F.length(letter)))
 
-    return edits.filter(without("letters", "goes") == without("result", "comes")).drop("result")
+    # Unfolding an array of one result keeps Spark from decoding the letters again for each use.
+    letters = F.struct(*named(x=F.when(F.col("deletes"), "").otherwise(letter(1)), y=letter(-1)))
+    exact = pairs.select("*", F.inline_outer(F.array(letters))).filter(without("one", "x") == without("other", "y"))
+    deletion = F.struct(*named(letters="other", goes="y", comes="x"))
+    edit = F.when(F.col("deletes"), deletion).otherwise(F.struct(*named(letters="one", goes="x", comes="y")))
+    return exact.select(edit.alias("edit")).select("edit.*")
 
 
 def _letter(point: Column) -> Column:
     """The character with a code point, if there is one. It is decoded after a byte order mark, as it might be one."""
-    point = point.cast("long")
     is_character = point.between(0, sys.maxunicode) & ~point.between(0xD800, 0xDFFF)
     encoded = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(point), 8, "0")))
     return F.when(is_character, F.decode(encoded, "UTF-32"))

@@ -9,7 +9,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from carequeue.llm.spellings import group_spellings, letter_runs, letter_vectors, near_multisets, signature_masks
+from carequeue.llm.spellings import group_spellings, letter_runs, letter_vectors, near_multisets, part_masks
 from carequeue.session import BROADCAST_BYTES, TILE_ROWS
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -22,9 +22,8 @@ def occurrences(session, counts: dict):
 
 
 @pytest.mark.parametrize("parts", [3, 6, 9])
-def test_any_two_bits_lie_outside_some_signature(parts):
-    masks = signature_masks(parts)
-    assert all(any(not mask & (1 << one | 1 << other) for mask in masks) for one, other in combinations(range(64), 2))
+def test_every_bit_lies_in_exactly_one_part(parts):
+    assert all(sum(mask >> bit & 1 for mask in part_masks(parts)) == 1 for bit in range(64))
 
 
 @pytest.mark.parametrize(("parts", "limits"), [(6, {}), (3, {TILE_ROWS: 7, BROADCAST_BYTES: 0})])
