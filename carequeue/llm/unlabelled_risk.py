@@ -80,25 +80,27 @@ def risk_slopes(logits: np.ndarray, confirmed: np.ndarray, prior: float, convex:
     return negative_shares * as_negative + positive_shares * as_positive
 
 
-def chance_penalties(portions: Sequence[Hits], confirmed: np.ndarray, prior: float, size: int) -> np.ndarray:
-    """For each feature, about the standard error of its slope, and the share of one confirmed text on top."""
-    shares = np.where(confirmed, prior / confirmed.sum(), 1 / (~confirmed).sum())
-    frequencies = _by_feature(portions, np.zeros(size), lambda _: shares)[:-1]
-    return prior * (np.sqrt(frequencies / confirmed.sum()) + 1 / confirmed.sum())
-
-
 def minimize_risk(portions: Sequence[Hits], confirmed: np.ndarray, prior: float, size: int) -> tuple[np.ndarray, float]:
     """The weights of ``size`` features, none negative, and the bias. A text is judged by its heaviest passage.
 
     ``confirmed`` tells for each text of the portions whether it is known to be positive or is unlabelled.
     """
-    logistic_slopes = partial(risk_slopes, confirmed=confirmed, prior=prior, convex=True)
     sigmoid_slopes = partial(risk_slopes, confirmed=confirmed, prior=prior)
-    penalties, ridge = chance_penalties(portions, confirmed, prior, size), _RIDGE * prior / confirmed.sum()
+    logistic_slopes = partial(sigmoid_slopes, convex=True)
     weights, bias = np.zeros(size), np.log(prior / max(1 - prior, 1 / len(confirmed)))
+    moving = np.flatnonzero(weights)
+    hits = _only(portions, moving, size)
+
+    # A penalty is about the standard error of the feature's slope, and the share of one confirmed text on top.
+    one_text = prior / confirmed.sum()
+    shares = np.where(confirmed, one_text, 1 / (~confirmed).sum())
+    frequencies = _by_feature(portions, np.repeat(shares / hits.passages, hits.passages), size)
+    penalties = np.sqrt(prior * one_text * frequencies) + one_text
 
     for number in count():
-        pulls = -_by_feature(portions, weights, lambda sums: logistic_slopes(sums + bias))[:-1] / penalties
+        sums, heaviest = hits.heaviest(weights[moving])
+        gains = (np.repeat(own, hits.passages) * heaviest for own in _gains(sums + bias, confirmed, shares))
+        pulls = np.minimum(*(_by_feature(portions, own, size) for own in gains)) / penalties
         waiting = np.flatnonzero((pulls > 1) & (weights == 0))
         joining = waiting[np.argsort(-pulls[waiting], kind="stable")[: _FIRST_JOINING << number]]
         moving = np.union1d(np.flatnonzero(weights), joining)
@@ -108,19 +110,25 @@ def minimize_risk(portions: Sequence[Hits], confirmed: np.ndarray, prior: float,
             break
 
     chosen = np.flatnonzero(weights)
-    hits = _only(portions, chosen, size)
+    hits = _only([hits], np.flatnonzero(weights[moving]), len(moving))
     for _ in range(_REFITTING_ROUNDS if len(chosen) else 0):
-        weights[chosen], bias = _descend(hits, weights[chosen], bias, sigmoid_slopes, ridge=ridge)
+        weights[chosen], bias = _descend(hits, weights[chosen], bias, sigmoid_slopes, ridge=_RIDGE * one_text)
     return weights, bias
 
 
-def _by_feature(portions: Sequence[Hits], weights: np.ndarray, of_sums: _Slopes) -> np.ndarray:
-    """Give each text a value by its sum, and add those up for each feature of its heaviest passage, and then in all."""
-    sums, shares = zip(*(hits.heaviest(weights) for hits in portions))
-    values = of_sums(np.concatenate(sums))
-    parts = zip(portions, np.split(values, offsets_of(list(map(len, sums)))[1:-1]), shares)
-    totals = sum(hits.spread(np.repeat(own, hits.passages) * share, len(weights)) for hits, own, share in parts)
-    return np.append(totals, values.sum())
+def _gains(logits: np.ndarray, confirmed: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much a higher logit of each text lowers the positive loss, and the whole risk beyond what the bias can.
+
+    No weight can lower the true loss on negative text, so a feature is credited with the lesser of its two sums.
+    """
+    scores = logistic(logits)
+    whole, curvatures = shares * np.where(confirmed, 1, -scores), scores * (1 - scores) * ~confirmed
+    return shares * (1 - scores) * confirmed, whole - whole.sum() * curvatures / (curvatures.sum() or 1)
+
+
+def _by_feature(portions: Sequence[Hits], by_passage: np.ndarray, size: int) -> np.ndarray:
+    values = np.split(by_passage, offsets_of([len(hits.counts) for hits in portions])[1:-1])
+    return sum((hits.spread(own, size) for hits, own in zip(portions, values) if own.any()), np.zeros(size))
 
 
 def _only(portions: Sequence[Hits], features: np.ndarray, size: int) -> Hits:
@@ -136,7 +144,9 @@ def _descend(
     parameters = np.append(weights, bias)
     weights, optimizer = parameters[:-1], Adam(parameters, _LEARNING_RATE)
     for _ in range(_STEPS_PER_ROUND):
-        gradient = _by_feature([hits], weights, lambda sums: slopes(sums + parameters[-1]))
-        optimizer.step(gradient + np.append(penalties + ridge * weights, 0))
+        sums, heaviest = hits.heaviest(weights)
+        by_text = slopes(sums + parameters[-1])
+        by_weight = hits.spread(np.repeat(by_text, hits.passages) * heaviest, len(weights))
+        optimizer.step(np.append(by_weight + penalties + ridge * weights, by_text.sum()))
         np.maximum(weights, 0, out=weights)
     return weights, float(parameters[-1])
