@@ -4,29 +4,26 @@ from __future__ import annotations
 
 import csv
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from carequeue.functions.columns import holds, named
+from carequeue.functions.columns import named
 from carequeue.operators.filters import all_of
-from carequeue.sources.export import csv_reader
+from carequeue.sources.csv_records import LONGEST_HEADER, CsvFiles
+from carequeue.sources.export import csv_read_options, unused_text
 from carequeue.sources.flat import declared_columns, list_fields
 from carequeue.sources.layout import EVIDENCE, LOADED, MONTH, REJECTED, SourceTable
 from carequeue.sources.schemas import SCHEMAS, TEXT, SourceError, missing_columns, raise_on
+from carequeue.sources.scratch import ScratchScope
 from carequeue.sources.tables import StoredTable
 from carequeue.sources.warehouse import Warehouse
 
-_LONGEST_HEADER = 64 * 1024
 _FILES_NAMED = 5
-
-# How a line that begins with a record can end: between fields, or within a quoted one.
-_OPEN_FIELD = '"(?:[^"]++|"")*+'
-_FIELD = f'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
-_ENDS_OUTSIDE, _ENDS_INSIDE = (rf"\A(?:{_FIELD},)*+{last}\z" for last in (rf"{_FIELD}\r?", _OPEN_FIELD))
+# What from_csv takes for the end of a line, whatever it is told.
+_PARSER_LINE_END = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -38,62 +35,57 @@ class Load:
 
 
 @dataclass(frozen=True)
-class _Header:
+class _Layout:
+    """What the files with one header have in common: their columns, and whether lines end in a carriage return."""
+
+    number: int
     columns: tuple[str, ...]
-    line_end: str
-
-
-def _lines(spark: SparkSession, dump: str) -> DataFrame:
-    """Every ``line`` of every ``file``. They are in order by ``block`` and ``number``."""
-    place = named(file="_metadata.file_path", block="_metadata.file_block_start", line="value")
-    return spark.read.text(dump, lineSep="\n").select(*place, F.monotonically_increasing_id().alias("number"))
-
-
-def _files_by_header(lines: DataFrame, table: str) -> dict[_Header, list[str]]:
-    """Group the files by their first lines, and fail if any lacks a column, before a single record is parsed."""
-    line = F.when(F.octet_length("line") <= _LONGEST_HEADER, F.col("line"))
-    firsts = lines.filter(F.col("block") == 0).groupBy("file").agg(F.min_by(line, "number").alias("first"))
-    grouped: dict[_Header, list[str]] = {}
-    for first, files in firsts.groupBy("first").agg(F.sort_array(F.collect_list("file"))).collect():
-        if first is None:
-            raise SourceError(f"the header of {unquote(files[0])} is longer than {_LONGEST_HEADER} bytes")
-        header = _Header(tuple(next(csv.reader([first]))), "\r\n" if first.endswith("\r") else "\n")
-        raise_on([f"{complaint} in {unquote(files[0])}" for complaint in missing_columns(table, header.columns)])
-        grouped.setdefault(header, []).extend(map(unquote, files))
-    return grouped
-
-
-def _check_quoting(lines: DataFrame) -> None:
-    """Fail if a quoted field is never closed, or is closed in mid-field. It would swallow the records that follow."""
-
-    def ends_inside(line: Column) -> Column:
-        return F.when(line.rlike(_ENDS_OUTSIDE), False).when(line.rlike(_ENDS_INSIDE), True)
-
-    # Whether a line enters or leaves a quoted field if it begins outside or inside one; null if it cannot begin there.
-    enters, leaves = ends_inside(F.col("line")), ~ends_inside(F.concat(F.lit('"'), "line"))
-    # An odd number of quotes suggests a turn. Where each line begins follows from that, and must then bear it out.
-    is_odd = F.regexp_count("line", F.lit('"')) % 2 == 1
-    turns = named(enters=enters, leaves=leaves, turned=F.when(leaves.isNull(), enters).otherwise(is_odd))
-    quoted = lines.filter(F.col("line").contains('"')).select("file", "block", "number", *turns)
-    earlier = Window.partitionBy("file").orderBy("block", "number").rowsBetween(Window.unboundedPreceding, -1)
-    turned = F.col("turned")
-    really_turned = F.when(F.count_if(turned).over(earlier) % 2 == 1, F.col("leaves")).otherwise(F.col("enters"))
-    files = quoted.withColumn("fits", holds(really_turned == turned)).groupBy("file")
-    broken = files.agg((F.bool_and("fits") & (F.count_if(turned) % 2 == 0)).alias("sound")).filter(~F.col("sound"))
-    raise_on([f"{unquote(row.file)} has a stray quote" for row in broken.orderBy("file").take(_FILES_NAMED)])
-
-
-def _read_records(spark: SparkSession, table: str, header: _Header, files: list[str]) -> DataFrame:
-    """The declared columns of every record, with ``source_file`` and ``raw_record`` filled if it doesn't fit them."""
+    has_returns: bool
+
+
+def _layouts(files: CsvFiles, table: str) -> list[_Layout]:
+    """The distinct headers. This fails if any of them lacks a column, before a single record is read."""
+    layouts = []
+    for number, header, file in files.headers.groupBy("layout", "header").agg(F.min("file")).collect():
+        if header is None:
+            raise SourceError(f"the header of {unquote(file)} is longer than {LONGEST_HEADER} bytes")
+        columns = tuple(next(csv.reader([header])))
+        raise_on([f"{complaint} in {unquote(file)}" for complaint in missing_columns(table, columns)])
+        layouts.append(_Layout(number, columns, header.endswith("\r")))
+    return layouts
+
+
+def _parsed(table: str, layout: _Layout) -> Column:
+    """A list of one row: the fields of ``record`` in the table's order, and whether it ``is_unreadable``."""
     lists = list_fields(SCHEMAS[table])
-    types = {field.name: field.dataType for field in SCHEMAS[table] if field not in lists}
-    schema = StructType([StructField(name, types.get(name.lower(), TEXT)) for name in [*header.columns, "raw_record"]])
-    options = {"lineSep": header.line_end, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record"}
-    records = csv_reader(spark).schema(schema).options(**options).load(files)
+    types = {field.name: TEXT if field in lists else field.dataType for field in SCHEMAS[table]}
+    # A field is put in front, because the parser would take a first character U+FEFF for a byte order mark.
+    names = ["_front", *map(str.lower, layout.columns), "_unreadable"]
+    schema = StructType([StructField(f"field_{place}", types.get(name, TEXT)) for place, name in enumerate(names)])
+    options = csv_read_options() | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schema.names[-1]}
+    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit(unused_text())
+    line = F.concat(F.lit(","), F.replace("record", line_end, stand_in), line_end)
 
+    def in_declared_order(fields: Column) -> Column:
+        values = {name: fields[schema.names[names.index(name)]] for name in types}
+        texts = {name: F.replace(values[name], stand_in, line_end) for name in types if types[name] == TEXT}
+        return F.struct(*named(**values | texts, is_unreadable=fields[schema.names[-1]].isNotNull()))
+
+    return F.transform(F.array(F.from_csv(line, schema.simpleString(), options)), in_declared_order)
+
+
+def _typed_records(records: DataFrame, table: str, layouts: list[_Layout]) -> DataFrame:
+    """The declared columns of every record, with ``source_file`` and ``raw_record`` filled if it doesn't fit them."""
+    record, with_returns = F.col("record"), [layout.number for layout in layouts if layout.has_returns]
+    has_return = F.col("layout").isin(with_returns) & record.endswith("\r")
+    records = records.withColumn("record", F.when(has_return, F.left(record, F.length(record) - 1)).otherwise(record))
+    fields = F.coalesce(*(F.when(F.col("layout") == layout.number, _parsed(table, layout)) for layout in layouts))
+    records = records.filter(record != "").select("file", "record", F.inline_outer(fields))
+
+    lists = list_fields(SCHEMAS[table])
     lists_fit = all_of(F.isnull(field.name) | F.from_json(field.name, field.dataType).isNotNull() for field in lists)
-    raw_record = F.coalesce("raw_record", F.when(~lists_fit, F.to_csv(F.struct(*SCHEMAS[table].names))))
-    evidence = named(source_file=F.when(raw_record.isNotNull(), F.input_file_name()), raw_record=raw_record)
+    is_rejected = F.col("is_unreadable") | ~lists_fit
+    evidence = named(source_file=F.when(is_rejected, F.col("file")), raw_record=F.when(is_rejected, record))
     return records.select(*declared_columns(table, "PERMISSIVE"), *evidence)
 
 
@@ -101,17 +93,21 @@ def load_csv_dump(spark: SparkSession, table: str, dump: str, output: str) -> Lo
     """Load the files at ``dump`` into the stored table at ``output``, replacing an earlier load.
 
     Each file may have its own order of columns, and further ones are skipped. A record with a field that doesn't fit
-    its type is set aside whole. Loaded and rejected records are published together, and add up to the dump. A file with
-    a stray quote stops the load instead, because nobody can tell where its records end. Records may hold line breaks,
-    which makes each file one task: a large dump should come as many files.
+    its type is set aside whole. Loaded and rejected records are published together, and add up to the dump, whose empty
+    lines don't count. A file with a stray quote stops the load instead, because nobody can tell where its records end.
+
+    Records may hold line breaks, and a large file is still shared among many tasks. Only unpacking one that Spark
+    cannot split, such as a gzip file, falls to a single task. No scratch copy outlasts the load.
     """
-    lines = _lines(spark, dump)
-    layouts = _files_by_header(lines, table).items()
-    if not layouts:
-        raise SourceError(f"there are no files with a header in {dump}")
-    _check_quoting(lines)
-    rows = reduce(DataFrame.unionByName, (_read_records(spark, table, header, files) for header, files in layouts))
-    SourceTable(spark, output, table).store(rows)
+    with ScratchScope() as scope:
+        files = CsvFiles(spark, dump)
+        layouts = _layouts(files, table)
+        if not layouts:
+            raise SourceError(f"there are no files with a header in {dump}")
+        broken = files.with_stray_quotes().orderBy("file").take(_FILES_NAMED)
+        raise_on([f"{unquote(row.file)} has a stray quote" for row in broken])
+        SourceTable(spark, output, table).store(_typed_records(files.records(), table, layouts))
+        scope.keep_only()
     return read_load(spark, output)
 
 

@@ -76,15 +76,20 @@ def current_delivery(spark: SparkSession, place: str) -> str:
     raise FileNotFoundError(f"nothing has been delivered to {place}")
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for the CSV dialect that ``export`` writes."""
-    # Spark reads any field that equals nullValue as null, even a quoted one. A marker that no file holds leaves only
-    # unquoted empty fields to become null.
-    return spark.read.format("csv").options(**_CSV, multiLine=True, nullValue=uuid4().hex)
+def unused_text() -> str:
+    """A marker that no file holds."""
+    return uuid4().hex
+
+
+def csv_read_options() -> dict[str, str | bool]:
+    """The options for reading the CSV dialect that ``export`` writes."""
+    # Spark reads any field that equals nullValue as null, even a quoted one. An unused marker leaves only unquoted
+    # empty fields to become null.
+    return {**_CSV, "multiLine": True, "nullValue": unused_text()}
 
 
 def export_reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    return csv_reader(spark) if file_format == "csv" else spark.read.format(file_format)
+    return spark.read.format(file_format).options(**csv_read_options() if file_format == "csv" else {})
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
