@@ -30,6 +30,7 @@ from carequeue.operators.joins import fits_broadcast
 from carequeue.operators.tiles import TILE_PAIR, in_tile_pairs, tile_of
 from carequeue.session import TILE_ROWS, shuffle_partitions
 from carequeue.sources.scratch import frees_scratch
+
 LATIN_LETTER = "[A-Za-zÀ-ÿ]"
 
 _DISTANCE = 2
