@@ -11,11 +11,12 @@ already connected, so a large group of near copies costs work in proportion to i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, combinations, groupby, pairwise, product
 from operator import attrgetter
 from typing import NamedTuple, TypeVar
 
@@ -36,6 +37,8 @@ from carequeue.sources.scratch import frees_scratch
 
 # What a document weighs in a tile beyond its shingles. It bounds the number of short documents there.
 _DOCUMENT_WEIGHT = 1024
+# Tiles grow once a group has this many pairs of them for every task, and by this factor at most.
+_PAIRS_PER_TASK, _MOST_GROWTH = 4, 32
 
 _Size = TypeVar("_Size", np.ndarray, Column)
 
@@ -53,6 +56,11 @@ class JaccardRule:
         if not (0 < self.threshold <= 1 and min(self.shingle_words, self.orders, self.tile_shingles) >= 1):
             raise ValueError("the threshold must be above 0 and at most 1, and the other values at least 1")
 
+    @property
+    def heaviest_document(self) -> int:
+        """The most that a document weighs in a tile, however long it is."""
+        return (self.tile_shingles + 1) // 2
+
     def links(self, overlap: _Size, both_sizes: _Size) -> _Size:
         """Whether sets whose sizes add up to ``both_sizes`` link if they have ``overlap`` shingles in common."""
         return overlap * self.threshold.denominator >= (both_sizes - overlap) * self.threshold.numerator
@@ -64,6 +72,7 @@ class _Member(NamedTuple):
     size: int
     prefix: int
     shared: np.ndarray
+    tile: int = 0
 
 
 @frees_scratch
@@ -148,7 +157,7 @@ def _neighbourhoods(ordered: DataFrame, rule: JaccardRule) -> DataFrame:
     little of it follows the shingle to match even the smallest set there.
     """
     shared = F.size("shared").cast("long")
-    weight = F.least(shared + _DOCUMENT_WEIGHT, F.lit((rule.tile_shingles + 1) // 2))
+    weight = F.least(shared + _DOCUMENT_WEIGHT, F.lit(rule.heaviest_document))
     prefix = F.posexplode(F.slice("shared", 1, "prefix")).alias("place", "shingle")
     entries = ordered.select("id", "size", *named(n_shared=shared, weight=weight), prefix)
     hub = F.min(F.struct(F.col("size") - F.col("n_shared"), "id"))["id"]
@@ -168,16 +177,24 @@ def _against_first_tile(members: DataFrame, rule: JaccardRule) -> DataFrame:
 
 
 def _still_apart(members: DataFrame, components: DataFrame, rule: JaccardRule) -> DataFrame:
-    """In groups of several tiles, let the members outside the heaviest component meet all the others."""
+    """In groups of several tiles, let the members outside the heaviest component meet all the others.
+
+    A set is sent once for each tile that it meets, so where these members are many, their tiles grow.
+    """
     crowded = members.groupBy("hub").agg(F.sum("weight").alias("total")).filter(F.col("total") > rule.tile_shingles)
     members = with_component(join_summary(members, crowded, ["hub"]), components, "id")
     parts = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
     mains = parts.groupBy("hub").agg(*named(main=F.max(F.struct("weight", "component")), parts=F.count("*")))
     members = join_summary(members, mains.filter(F.col("parts") > 1), ["hub"])
 
-    inner = F.ceil(F.col("main.weight") / rule.tile_shingles)
-    outer = F.ceil((F.col("total") - F.col("main.weight")) / rule.tile_shingles)
-    is_inner = F.col("component") == F.col("main.component")
+    apart = F.greatest(F.col("total") - F.col("main.weight"), F.lit(1))
+    enough_tiles = math.sqrt(2 * _PAIRS_PER_TASK * shuffle_partitions(members.sparkSession))
+    growth = F.least(F.ceil(apart / rule.tile_shingles / enough_tiles), F.lit(_MOST_GROWTH))
+    weights = (F.col("total"), F.col("main.weight"), apart)
+    whole, main, outer = (F.ceil(weight / (growth * rule.tile_shingles)) for weight in weights)
+    # A main component that fits into the tiles of the others gets none of its own, which they would all have to meet.
+    inner = F.when(whole > outer, main).otherwise(0)
+    is_inner = (F.col("component") == F.col("main.component")) & (inner > 0)
     tile = F.when(is_inner, outer + tile_of("id", inner)).otherwise(tile_of("id", outer))
     return members.select("hub", "id", "component", *named(tile=tile, tiles=outer + inner, leading=outer))
 
@@ -189,21 +206,36 @@ def _compare(members: DataFrame, ordered: DataFrame, rule: JaccardRule) -> DataF
     # The tile pairs of one group go to consecutive tasks, where a hash would put several of them into one.
     tasks = shuffle_partitions(rows.sparkSession)
     task = F.pmod(F.hash("hub") + F.col("low_tile") * F.col("tiles") + F.col("high_tile"), F.lit(tasks)).cast("int")
-    dealt = rows.repartitionById(tasks, task).select(*meeting, "component", "size", "prefix", "shared")
-    return dealt.sortWithinPartitions(*meeting).mapInArrow(partial(_link_meetings, rule=rule), "a long, b long")
+    dealt = rows.repartitionById(tasks, task).select(*meeting, "component", "size", "prefix", "shared", "tile")
+    return dealt.sortWithinPartitions(*meeting, "tile").mapInArrow(partial(_link_meetings, rule=rule), "a long, b long")
 
 
 def _link_meetings(batches: Iterator[pa.RecordBatch], rule: JaccardRule) -> Iterator[pa.RecordBatch]:
     meetings = groupby((member for batch in batches for member in _members(batch)), attrgetter("meeting"))
-    links = np.fromiter((link for _, members in meetings for link in _link(list(members), rule)), (np.int64, 2))
+    groups = (group for _, members in meetings for group in _block_pairs(members, rule))
+    links = np.fromiter((link for group in groups for link in _link(group, rule)), (np.int64, 2))
     yield pa.record_batch({"a": links[:, 0], "b": links[:, 1]})
 
 
+def _block_pairs(members: Iterable[_Member], rule: JaccardRule) -> Iterator[list[_Member]]:
+    """Cut grown tiles into blocks of the original weight, and pair those of two tiles, or of one among themselves."""
+
+    def blocks(tile: list[_Member]) -> list[list[_Member]]:
+        weight = sum(min(len(member.shared) + _DOCUMENT_WEIGHT, rule.heaviest_document) for member in tile)
+        count = max(1, round(weight / rule.tile_shingles))
+        return [tile[start::count] for start in range(count)]
+
+    own, *other = (blocks(list(tile)) for _, tile in groupby(members, attrgetter("tile")))
+    pairs = product(own, *other) if other else combinations(own, min(2, len(own)))
+    return (list(chain(*pair)) for pair in pairs)
+
+
 def _members(batch: pa.RecordBatch) -> Iterator[_Member]:
     shingles = batch["shared"].values.to_numpy().view(np.uint64)
     sets = (shingles[start:end] for start, end in pairwise(batch["shared"].offsets.to_numpy()))
-    hubs, lows, highs, *values = (column.to_numpy().tolist() for column in batch.drop_columns(["shared"]).columns)
-    return map(_Member, zip(hubs, lows, highs), *values, sets)
+    numbers = batch.drop_columns(["shared"]).columns
+    hubs, lows, highs, *values, tiles = (column.to_numpy().tolist() for column in numbers)
+    return map(_Member, zip(hubs, lows, highs), *values, sets, tiles)
 
 
 def _link(members: list[_Member], rule: JaccardRule) -> Iterator[tuple[int, int]]:

@@ -74,6 +74,25 @@ def test_components_equal_those_of_all_pairs_however_the_work_is_cut(session, mo
     assert_same_rows(jaccard_components(documents, rule).collect(), expected)
 
 
+def test_a_crowd_of_templated_texts_is_sent_in_grown_tiles_and_loses_no_link(session, monkeypatch):
+    chance, rule, sent, in_tile_pairs = random.Random(4), JaccardRule(tile_shingles=9000), [], jaccard.in_tile_pairs
+    passages = [prose(chance, 30) for _ in range(16)]
+    texts = {number: " ".join(sorted(chance.sample(passages, 6))) + f" end{number}" for number in range(800)}
+    texts |= {-number: texts[number].partition(" ")[2] for number in range(1, 200)}
+
+    def counting(*arguments):
+        sent.append((paired := in_tile_pairs(*arguments)).count())
+        return paired
+
+    monkeypatch.setattr(jaccard, "in_tile_pairs", counting)
+    documents, expected = frame(session, DOCUMENTS, texts.items()), brute_force(texts, rule)
+    for most_growth in (jaccard._MOST_GROWTH, 1):
+        monkeypatch.setattr(jaccard, "_MOST_GROWTH", most_growth)
+        assert_same_rows(jaccard_components(documents, rule).collect(), expected)
+    _, grown, _, fixed = sent
+    assert grown < fixed / 5
+
+
 def test_no_documents_give_no_components(session):
     assert jaccard_components(frame(session, DOCUMENTS, [])).collect() == []
 
