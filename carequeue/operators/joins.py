@@ -54,15 +54,15 @@ def key_set(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*keys).filter(all_of(F.col(key).isNotNull() for key in keys)).distinct()
 
 
-def restrict_to(rows: DataFrame, others: DataFrame, *keys: str, unique: bool = False) -> DataFrame:
+def restrict_to(rows: DataFrame, others: DataFrame, *keys: str, unique: bool = False, wide: bool = False) -> DataFrame:
     """Keep the rows whose key occurs in ``others``, however often it occurs there.
 
-    A large table is sifted first, so that little more than the result is shuffled. If the key is ``unique`` in
-    ``rows``, no partition can need splitting, which saves a shuffle.
+    A large table, or a smaller one of ``wide`` rows, is sifted first, so that little more than the result is shuffled.
+    If the key is ``unique`` in ``rows``, no partition can need splitting, which saves a shuffle.
     """
     wanted = key_set(others, *keys)
-    if is_worth_sieving(rows):
-        sieve = Sieve(wanted)
+    if is_worth_sieving(rows, wide):
+        sieve = Sieve(wanted, wide)
         rows, wanted = sieve.sift(rows, *keys), sieve.keys
     return rows.join(wanted, list(keys), "left_semi") if unique else join_summary(rows, wanted, keys, "left_semi")
 

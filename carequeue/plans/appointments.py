@@ -121,4 +121,4 @@ def with_undated_appointments(referrals: DataFrame, appointments: DataFrame) ->
 
 def appointment_rows(db: Warehouse, cohort: DataFrame) -> DataFrame:
     """Every appointment row, of any status or version, whose ``referral_id`` occurs in ``cohort``."""
-    return restrict_to(named_appointments(db), cohort, "referral_id")
+    return restrict_to(named_appointments(db), cohort, "referral_id", wide=True)

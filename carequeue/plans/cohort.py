@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carequeue.functions.dates import day
 from carequeue.functions.lists import first_line, values_where
 from carequeue.operators.joins import restrict_to
+from carequeue.operators.sieves import Sieve
 from carequeue.plans import layouts, records
 from carequeue.plans.screening import eligible_referrals, open_referrals, with_living_patient
 from carequeue.settings import Settings
@@ -113,6 +114,7 @@ def cohort_coverage_ids(db: Warehouse, settings: Settings) -> DataFrame:
 def cohort_rows(db: Warehouse, settings: Settings) -> DataFrame:
     """One row for each order link and first coverage of an eligible referral, with the patient's details."""
     referrals, policies = open_referrals(db, settings), db.table("coverage").select("coverage_id", "payor_id")
+    db = db.sifting(Sieve(referrals.select("patient_id"), wide=True), patient="pat_id")
     db = db.serving(referrals, policies, records.patients(db))
     rows = records.with_first_coverages(db, referrals)
     rows = rows.join(policies, "coverage_id", "left").join(records.order_links(db), "referral_id")

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequeue.functions.columns import named
-from carequeue.operators.joins import attach_effective, join_summary, key_set
+from carequeue.operators.joins import attach_effective, join_summary, key_set, restrict_to
 from carequeue.operators.ranking import distinct_sorted
+from carequeue.operators.sieves import Sieve
 from carequeue.plans import layouts
 from carequeue.plans.appointments import appointment_rows, with_undated_appointments
 from carequeue.plans.cohort import cohort_coverage_ids, cohort_referral_ids, cohort_rows
@@ -26,7 +27,7 @@ from carequeue.plans.procedures import procedure_code_rows
 from carequeue.plans.screening import orders_in_scope
 from carequeue.plans.worklist import SORT_ORDER, to_worklist_layout
 from carequeue.settings import DEFAULTS, Settings
-from carequeue.sources.scratch import scratch_path
+from carequeue.sources.scratch import frees_scratch, materialize, scratch_path
 from carequeue.sources.stages import STAGES_FOLDER, StageStore
 from carequeue.sources.tables import StoredTable, store
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
@@ -44,25 +45,46 @@ class Stages:
 
 STAGE_NAMES = tuple(stage.name for stage in fields(Stages))
 
+# The shown columns of the cohort and of the orders that decide a row's insurance, appointments and diagnoses.
+_REFERRAL_KEYS = ["referral_id", "order_id", "patient_id"]
+_ORDER_KEYS = ["order_id", "order_date", "encounter_csn_id"]
+
 
 def assemble(stages: Stages, settings: Settings) -> DataFrame:
     """Join the stages into the worklist.
 
+    Which rows the worklist has is worked out from ids and dates. The wide rows of the cohort and the orders are sifted
+    for those and joined last, so that only the sort shuffles whole rows of the worklist.
+
     A pair's rows are reduced to those that the worklist can tell apart before its appointments and diagnoses multiply
     them. Above all, its coverages without a span in force become one row.
     """
-    cohort, spans = stages.referral_cohort, stages.ranked_coverage.filter(F.col("rn") == 1)
+    waiting = with_undated_appointments(key_set(stages.referral_cohort, "referral_id"), stages.referral_appointments)
+    links = restrict_to(stages.referral_cohort.select(*_REFERRAL_KEYS, "coverage_id"), waiting.once, "referral_id")
+    pairs = materialize(links.join(stages.scoped_orders.select(*_ORDER_KEYS), "order_id"), "listed-pairs")
+
+    def listed(stage: DataFrame, *keys: str) -> DataFrame:
+        return Sieve(pairs.select(*keys), wide=True).sift(stage, *keys)
+
+    spans = listed(stages.ranked_coverage.filter(F.col("rn") == 1), *MEMBERSHIP)
+    diagnoses = _shown(listed(stages.primary_diagnoses, "encounter_csn_id")).distinct()
+    orders = _shown(listed(stages.scoped_orders, "order_id"))
+    # The cohort repeats a pair's details under each of its coverages, so they can be joined without the coverage.
+    referrals = _shown(listed(stages.referral_cohort, "referral_id", "order_id")).distinct()
+
     in_force = ("order_date", "insurance_1_effective_date", "insurance_1_expiration_date")
-    pairs = attach_effective(cohort.join(stages.scoped_orders, "order_id"), spans, MEMBERSHIP, *in_force)
-    waiting = with_undated_appointments(key_set(cohort, "referral_id"), stages.referral_appointments).by_match
-    rows = (
-        join_summary(pairs.drop(*set(pairs.columns) - set(layouts.WORKLIST)).distinct(), waiting, ["referral_id"])
-        .join(stages.primary_diagnoses.distinct(), "encounter_csn_id", "left")
-        .join(stages.latest_procedure_codes, "procedure_id", "left")
-    )
+    rows = _shown(attach_effective(pairs, spans, MEMBERSHIP, *in_force)).distinct()
+    rows = join_summary(rows, waiting.by_match, ["referral_id"]).join(diagnoses, "encounter_csn_id", "left")
+    rows = join_summary(rows, orders, _ORDER_KEYS, match_nulls=True)
+    rows = join_summary(rows, referrals, _REFERRAL_KEYS, match_nulls=True)
+    rows = rows.join(stages.latest_procedure_codes, "procedure_id", "left")
     return distinct_sorted(to_worklist_layout(rows, settings), SORT_ORDER)
 
 
+def _shown(rows: DataFrame) -> DataFrame:
+    return rows.select(*(name for name in rows.columns if name in layouts.WORKLIST))
+
+
 def run_stamp(db: Warehouse, settings: Settings) -> dict[str, str]:
     """What a stage must have been made for, and from, to be of use to this run."""
     return {"run_date": str(settings.run_date), "settings": settings.fingerprint(), "sources": db.version}
@@ -99,6 +121,7 @@ class StagedExtract:
             ensure("ranked_coverage", lambda: coverage_rows(db, settings, cohort)),
         )
 
+    @frees_scratch
     def finish(self) -> DataFrame:
         """Store the worklist, drop the stages, and return the run date and row count of each stage and the result."""
         self.worklist.replace(assemble(self.all_stages(), self._settings), **self._stamp)
