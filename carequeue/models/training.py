@@ -78,6 +78,12 @@ def _encoders(features: DataFrame) -> list[Estimator | Transformer]:
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add a classifier's probability of true as ``score``."""
+    if model.stages[-1].hasSummary:
+        # A fit's summary holds its session, which cannot be sent to tasks once it has observed a write. A model that is
+        # read back has no summary.
+        path = f"{scratch_path(rows.sparkSession, 'model')}/fitted"
+        model.save(path)
+        model = PipelineModel.load(path)
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 

@@ -26,6 +26,7 @@ from carequeue.models.routing import (
     suggest_departments,
 )
 from carequeue.models.training import ModelStore, with_score
+from carequeue.sources.stages import StageStore
 from tests.brute_force import area_under_roc
 from tests.building import at, write_tables
 from tests.comparing import assert_same_rows, data_folder, query
@@ -240,6 +241,14 @@ def test_every_category_has_its_own_weight_and_an_unconverged_fit_is_reported(sp
     assert not converged()
 
 
+def test_a_model_that_was_just_fitted_scores_in_a_session_that_has_stored_a_stage(spark, tmp_path):
+    session = spark.newSession()
+    examples = StageStore(session, str(tmp_path)).put("examples", session.range(-20, 20).toDF("feature_number"))
+    model = training.fit_classifier(examples, F.col("feature_number") >= 0)
+    scores = [score for _, score in sorted(with_score(model, examples).collect())]
+    assert scores == sorted(scores) and scores[0] < 0.5 < scores[-1] and model.stages[-1].hasSummary
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_null_and_unseen_inputs_still_give_predictions(predictions, awkward, model):
     bounds = {"score": 1, "gain": 1, "predicted_days": 1e6, "forecast": 1e6, "suggested_department_id": 1e6}
