@@ -8,12 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequeue.functions.columns import named
 from carequeue.operators.joins import attach_effective, join_summary, key_set, restrict_to
 from carequeue.operators.ranking import distinct_sorted
 from carequeue.operators.sieves import Sieve
@@ -29,7 +27,7 @@ from carequeue.plans.worklist import SORT_ORDER, to_worklist_layout
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.scratch import frees_scratch, materialize, scratch_path
 from carequeue.sources.stages import STAGES_FOLDER, StageStore
-from carequeue.sources.tables import StoredTable, store
+from carequeue.sources.tables import StoredTable, few_rows, store
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
 
 
@@ -49,6 +47,8 @@ STAGE_NAMES = tuple(stage.name for stage in fields(Stages))
 _REFERRAL_KEYS = ["referral_id", "order_id", "patient_id"]
 _ORDER_KEYS = ["order_id", "order_date", "encounter_csn_id"]
 
+_REPORT_COLUMNS = "stage string, run_date date, row_count bigint"
+
 
 def assemble(stages: Stages, settings: Settings) -> DataFrame:
     """Join the stages into the worklist.
@@ -124,17 +124,16 @@ class StagedExtract:
     @frees_scratch
     def finish(self) -> DataFrame:
         """Store the worklist, drop the stages, and return the run date and row count of each stage and the result."""
-        self.worklist.replace(assemble(self.all_stages(), self._settings), **self._stamp)
+        self.worklist.publish(self.worklist.draft(assemble(self.all_stages(), self._settings)), **self._stamp)
         tables = {**{name: self.stages.table(name) for name in STAGE_NAMES}, "referral_worklist": self.worklist}
         lines = (_report_line(name, table) for name, table in tables.items())
-        report = store(reduce(DataFrame.unionByName, lines), f"{self._folder}/report")
+        report = store(few_rows(self._db.spark, _REPORT_COLUMNS, lines), f"{self._folder}/report")
         self.stages.drop_all()
         return report
 
 
-def _report_line(name: str, table: StoredTable) -> DataFrame:
-    made_for = date.fromisoformat(table.notes["run_date"])
-    return table.read().select(*named(stage=F.lit(name), run_date=F.lit(made_for), row_count=F.count("*")))
+def _report_line(name: str, table: StoredTable) -> tuple[str, date, int]:
+    return name, date.fromisoformat(table.notes["run_date"]), table.row_count()
 
 
 def staged_extract(
