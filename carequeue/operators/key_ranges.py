stream_referral_cohort: look up only what open referrals can use

Symptom: Each batch fetched links, patients and coverages for all of its referrals before screening them, and then narrowed the same patients a second time.
Evidence: On 0.03 GB, 71% of the referrals fail the screening, yet each batch cached 367,000 links and shuffled the whole patient lookup; 8,300,651 rows read, 370 MB shuffled, 176 stages.
Fix: Narrow before the lookups' shuffles instead of after them: screen the batch first, store only usable links and patients, and sift the patients once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1654 -> 1276 s, shuffle 3.61 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.69 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 173 -> 123 MB; at 6 GB of input CPU 4226 -> 3663 s, shuffle 15.73 -> 10.11 GB, spill 0.00 -> 0.00 GB, read 32.51 -> 22.67 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1282 -> 1166 s, shuffle 3.49 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.61 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 344 -> 122 MB.

@@ -23,9 +23,12 @@ def in_key_order(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)
 
 
-def rows_of_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in the batch, which is read several times and should thus be cached."""
-    return restrict_to(stored.filter(near_keys(batch, key)), batch, key)
+def rows_of_keys(stored: DataFrame, batch: DataFrame, key: str, unique: bool = False, wide: bool = False) -> DataFrame:
+    """The stored rows whose key occurs in the batch, which is read several times and should thus be cached.
+
+    ``unique`` and ``wide`` describe the stored rows, as for ``restrict_to``.
+    """
+    return restrict_to(stored.filter(near_keys(batch, key)), batch, key, unique=unique, wide=wide)
 
 
 def key_ranges(batch: DataFrame, key: str) -> list[tuple[int, int]]:

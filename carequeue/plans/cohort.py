@@ -111,10 +111,19 @@ def cohort_coverage_ids(db: Warehouse, settings: Settings) -> DataFrame:
     return links.select("coverage_id")
 
 
-def cohort_rows(db: Warehouse, settings: Settings) -> DataFrame:
-    """One row for each order link and first coverage of an eligible referral, with the patient's details."""
+def is_cohort_link() -> Column:
+    """Whether a link is of a kind that the cohort follows: to an order, or to a coverage on line 1."""
+    return (F.col("kind") == records.ORDER_LINK) | ((F.col("kind") == records.COVERAGE_LINK) & (F.col("line") == 1))
+
+
+def cohort_rows(db: Warehouse, settings: Settings, narrowed: bool = False) -> DataFrame:
+    """One row for each order link and first coverage of an eligible referral, with the patient's details.
+
+    A warehouse that is already ``narrowed`` to what its open referrals point at is not cut down again.
+    """
     referrals, policies = open_referrals(db, settings), db.table("coverage").select("coverage_id", "payor_id")
-    db = db.sifting(Sieve(referrals.select("patient_id"), wide=True), patient="pat_id")
+    if not narrowed:
+        db = db.sifting(Sieve(referrals.select("patient_id"), wide=True), patient="pat_id")
     db = db.serving(referrals, policies, records.patients(db))
     rows = records.with_first_coverages(db, referrals)
     rows = rows.join(policies, "coverage_id", "left").join(records.order_links(db), "referral_id")

@@ -84,12 +84,15 @@ class Warehouse:
         )
 
     def replacing(self, **tables: DataFrame) -> Warehouse:
-        """The same warehouse with other rows in some of its tables."""
-        return Warehouse(
+        """The same warehouse with other rows in some of its tables. Code names that still hold aren't read again."""
+        replaced = Warehouse(
             self.spark,
             lambda name: tables[name] if name in tables else self.as_stored(name),
             notes=lambda name: {} if name in tables else self._notes(name),
         )
+        if "code_name" not in tables and "_code_sets" in vars(self):
+            replaced._code_sets = self._code_sets
+        return replaced
 
     def sifting(self, sieve: Sieve, **keys: str) -> Warehouse:
         """The same warehouse with only those rows of some tables whose given key passes a sieve."""

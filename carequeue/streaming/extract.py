@@ -11,8 +11,8 @@ from carequeue.operators.filters import all_of
 from carequeue.operators.joins import join_summary
 from carequeue.operators.key_ranges import in_key_order, near_keys, rows_of_keys
 from carequeue.plans.appointments import booking_summary
-from carequeue.plans.cohort import cohort_rows
-from carequeue.plans.screening import eligible_referrals, order_rules, screenable_orders
+from carequeue.plans.cohort import cohort_rows, is_cohort_link
+from carequeue.plans.screening import eligible_referrals, open_referrals, order_rules, referral_rules, screenable_orders
 from carequeue.plans.staged import run_stamp
 from carequeue.plans.unscheduled import LIST_COLUMNS, PAIR, with_scoped_orders
 from carequeue.settings import Settings
@@ -39,28 +39,35 @@ def live_cohort(referrals: DataFrame, db: Warehouse, settings: Settings, folder:
     """The cohort table, to which referrals are added, screened and described, as they arrive.
 
     The links, patients and coverages are stored by key once for each version of the sources, so that a batch reads
-    little more of them than it points at. A restart with other settings, the run date included, is refused.
+    little more of them than its open referrals point at. Links and patients that cannot reach the cohort are left out.
+    A restart with other settings, the run date included, is refused.
     """
     _claim(db, settings, folder)
     sink = AppendSink(db.spark, folder)
+    usable = {
+        "referral_link": db.table("referral_link").filter(is_cohort_link()),
+        "patient": db.table("patient").filter(referral_rules(settings)["living"]),
+        "coverage": db.table("coverage"),
+    }
     lookups = {
-        table: _stored_by_key(db.table(table), key_column(table), f"{folder}/lookups/{table}", sources=db.version)
-        for table in ("referral_link", "patient", "coverage")
+        table: _stored_by_key(rows, key_column(table), f"{folder}/lookups/{table}", sources=db.version)
+        for table, rows in usable.items()
     }
 
-    def concerning(table: str, rows: DataFrame) -> DataFrame:
+    def concerning(table: str, rows: DataFrame, unique: bool = False, wide: bool = False) -> DataFrame:
         # After a rebalance Spark knows how little is left, and can broadcast it or split its joins.
-        return rows_of_keys(lookups[table], rows, key_column(table)).hint("rebalance")
+        return rows_of_keys(lookups[table], rows, key_column(table), unique, wide).hint("rebalance")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(concerning("referral_link", batch)) as links:
-            concerned = db.replacing(
-                referral=batch,
+        arrived = db.replacing(referral=batch)
+        screened = open_referrals(arrived, settings).withColumnRenamed("patient_id", "pat_id")
+        with cached(concerning("referral_link", screened)) as links:
+            concerned = arrived.replacing(
                 referral_link=links,
-                patient=concerning("patient", batch),
-                coverage=concerning("coverage", links.withColumnRenamed("cvg_id", "coverage_id")),
+                patient=concerning("patient", screened, unique=True, wide=True),
+                coverage=concerning("coverage", links.withColumnRenamed("cvg_id", "coverage_id"), unique=True),
             )
-            sink.append(cohort_rows(concerned, settings), batch_id)
+            sink.append(cohort_rows(concerned, settings, narrowed=True), batch_id)
 
     return LiveTable(referrals, "append", add, sink.read, folder)
 
