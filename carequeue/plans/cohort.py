@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from carequeue.functions.dates import day
 from carequeue.functions.lists import first_line, values_where
 from carequeue.operators.joins import restrict_to
-from carequeue.operators.sieves import Sieve
+from carequeue.operators.sieves import Sieve, is_worth_sieving
 from carequeue.plans import layouts, records
 from carequeue.plans.screening import eligible_referrals, open_referrals, with_living_patient
 from carequeue.settings import Settings
+from carequeue.sources.scratch import materialize
 from carequeue.sources.warehouse import Warehouse
 
 # Patient columns that reach the worklist unchanged, with their names there.
@@ -116,6 +117,18 @@ def is_cohort_link() -> Column:
     return (F.col("kind") == records.ORDER_LINK) | ((F.col("kind") == records.COVERAGE_LINK) & (F.col("line") == 1))
 
 
+def _narrow(db: Warehouse, referrals: DataFrame) -> tuple[Warehouse, DataFrame]:
+    """The warehouse with its large tables cut down to what the referrals point at, and the referrals to go with it.
+
+    The cohort reads referrals and links three times each. Of a long history it needs a small part, so that is stored.
+    """
+    if is_worth_sieving(referrals, wide=True):
+        referrals = materialize(referrals, "open-referrals")
+        links = restrict_to(db.table("referral_link").filter(is_cohort_link()), referrals, "referral_id", wide=True)
+        db = db.replacing(referral_link=materialize(links, "open-links"))
+    return db.sifting(Sieve(referrals.select("patient_id"), wide=True), patient="pat_id"), referrals
+
+
 def cohort_rows(db: Warehouse, settings: Settings, narrowed: bool = False) -> DataFrame:
     """One row for each order link and first coverage of an eligible referral, with the patient's details.
 
@@ -123,7 +136,7 @@ def cohort_rows(db: Warehouse, settings: Settings, narrowed: bool = False) -> Da
     """
     referrals, policies = open_referrals(db, settings), db.table("coverage").select("coverage_id", "payor_id")
     if not narrowed:
-        db = db.sifting(Sieve(referrals.select("patient_id"), wide=True), patient="pat_id")
+        db, referrals = _narrow(db, referrals)
     db = db.serving(referrals, policies, records.patients(db))
     rows = records.with_first_coverages(db, referrals)
     rows = rows.join(policies, "coverage_id", "left").join(records.order_links(db), "referral_id")

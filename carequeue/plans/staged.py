@@ -102,6 +102,7 @@ class StagedExtract:
         self.stages = StageStore(db.spark, f"{folder}/{STAGES_FOLDER}", self._stamp, keep_superseded)
         self.worklist = StoredTable(db.spark, f"{folder}/referral_worklist")
 
+    @frees_scratch
     def cohort(self) -> DataFrame:
         return self.stages.ensure("referral_cohort", lambda: cohort_rows(self._db, self._settings))
 
@@ -147,6 +148,7 @@ def _stages(spark: SparkSession, settings: Settings, output: str | None) -> Stag
     return StageStore(spark, output, {"run_date": str(settings.run_date)})
 
 
+@frees_scratch
 def referral_cohort(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:

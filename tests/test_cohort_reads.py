@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from carequeue import Warehouse
 from carequeue.plans.cohort import cohort_rows
+from carequeue.plans.staged import StagedExtract
+from carequeue.session import SIEVED_TABLE_BYTES
 from carequeue.settings import DEFAULTS, Settings
 from carequeue.sources.tables import StoredTable
 from carequeue.sql_text import statement
@@ -16,6 +18,7 @@ from carequeue.streaming import extract
 from carequeue.streaming.live import read_feed
 from tests.building import at, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.planning import plan_of, with_limits
 
 LONG_AGO, MAY = at("2015-01-01"), at("2024-05-01")
 
@@ -82,3 +85,21 @@ def test_code_names_are_read_again_only_if_they_were_replaced(spark, folder, mon
     assert names(db.replacing(code_name=db.table("code_name").filter("code = 1"))) == {"Waiting", None}
     monkeypatch.setattr(Warehouse, "code_names", lambda _: pytest.fail("the code names were read again"))
     assert names(db.replacing(referral=db.table("referral").filter("referral_id = 7"))) == {"Do Not Schedule"}
+
+
+def test_a_large_cohort_scans_referrals_and_links_once_and_leaves_no_copy(
+    spark, folder, tmp_path, monkeypatch, scratch_folders
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    db = Warehouse.from_folder(with_limits(spark, {SIEVED_TABLE_BYTES: 0}), folder)
+    cohort = StagedExtract(db, DEFAULTS, str(tmp_path)).cohort()
+
+    assert assert_matches_sql(cohort, statement("referral_cohort"), folder) == 34
+    assert ["".join(plans).count(f"/{table}.parquet") for table in ("referral", "referral_link")] == [1, 1]
+    assert scratch_folders.most > 0 and scratch_folders.left == 0
