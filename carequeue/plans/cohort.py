@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carequeue.functions.dates import day
 from carequeue.functions.lists import first_line, values_where
 from carequeue.operators.joins import restrict_to
-from carequeue.operators.sieves import Sieve, is_worth_sieving
+from carequeue.operators.sieves import Sieve, is_worth_sieving, materialize_with_sieves
 from carequeue.plans import layouts, records
 from carequeue.plans.screening import eligible_referrals, open_referrals, with_living_patient
 from carequeue.settings import Settings
@@ -123,10 +123,12 @@ def _narrow(db: Warehouse, referrals: DataFrame) -> tuple[Warehouse, DataFrame]:
     The cohort reads referrals and links three times each. Of a long history it needs a small part, so that is stored.
     """
     if is_worth_sieving(referrals, wide=True):
-        referrals = materialize(referrals, "open-referrals")
+        referrals, [by_patient] = materialize_with_sieves(referrals, "open-referrals", ["patient_id"])
         links = restrict_to(db.table("referral_link").filter(is_cohort_link()), referrals, "referral_id", wide=True)
         db = db.replacing(referral_link=materialize(links, "open-links"))
-    return db.sifting(Sieve(referrals.select("patient_id"), wide=True), patient="pat_id"), referrals
+    else:
+        by_patient = Sieve(referrals.select("patient_id"), wide=True)
+    return db.sifting(by_patient, patient="pat_id"), referrals
 
 
 def cohort_rows(db: Warehouse, settings: Settings, narrowed: bool = False) -> DataFrame:

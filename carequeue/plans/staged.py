@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carequeue.operators.joins import attach_effective, join_summary, key_set, restrict_to
 from carequeue.operators.ranking import distinct_sorted
-from carequeue.operators.sieves import Sieve
+from carequeue.operators.sieves import materialize_with_sieves
 from carequeue.plans import layouts
 from carequeue.plans.appointments import appointment_rows, with_undated_appointments
 from carequeue.plans.cohort import cohort_coverage_ids, cohort_referral_ids, cohort_rows
@@ -23,9 +23,10 @@ from carequeue.plans.diagnoses import diagnosis_rows
 from carequeue.plans.orders import order_rows
 from carequeue.plans.procedures import procedure_code_rows
 from carequeue.plans.screening import orders_in_scope
+from carequeue.plans.unscheduled import PAIR
 from carequeue.plans.worklist import SORT_ORDER, to_worklist_layout
 from carequeue.settings import DEFAULTS, Settings
-from carequeue.sources.scratch import frees_scratch, materialize, scratch_path
+from carequeue.sources.scratch import frees_scratch, scratch_path
 from carequeue.sources.stages import STAGES_FOLDER, StageStore
 from carequeue.sources.tables import StoredTable, few_rows, store
 from carequeue.sources.warehouse import Source, Warehouse, open_warehouse
@@ -61,16 +62,15 @@ def assemble(stages: Stages, settings: Settings) -> DataFrame:
     """
     waiting = with_undated_appointments(key_set(stages.referral_cohort, "referral_id"), stages.referral_appointments)
     links = restrict_to(stages.referral_cohort.select(*_REFERRAL_KEYS, "coverage_id"), waiting.once, "referral_id")
-    pairs = materialize(links.join(stages.scoped_orders.select(*_ORDER_KEYS), "order_id"), "listed-pairs")
+    pairs = links.join(stages.scoped_orders.select(*_ORDER_KEYS), "order_id")
+    pairs, sieves = materialize_with_sieves(pairs, "listed-pairs", MEMBERSHIP, ["encounter_csn_id"], ["order_id"], PAIR)
+    by_membership, by_encounter, by_order, by_pair = sieves
 
-    def listed(stage: DataFrame, *keys: str) -> DataFrame:
-        return Sieve(pairs.select(*keys), wide=True).sift(stage, *keys)
-
-    spans = listed(stages.ranked_coverage.filter(F.col("rn") == 1), *MEMBERSHIP)
-    diagnoses = _shown(listed(stages.primary_diagnoses, "encounter_csn_id")).distinct()
-    orders = _shown(listed(stages.scoped_orders, "order_id"))
+    spans = by_membership.sift(stages.ranked_coverage.filter(F.col("rn") == 1), *MEMBERSHIP)
+    diagnoses = _shown(by_encounter.sift(stages.primary_diagnoses, "encounter_csn_id")).distinct()
+    orders = _shown(by_order.sift(stages.scoped_orders, "order_id"))
     # The cohort repeats a pair's details under each of its coverages, so they can be joined without the coverage.
-    referrals = _shown(listed(stages.referral_cohort, "referral_id", "order_id")).distinct()
+    referrals = _shown(by_pair.sift(stages.referral_cohort, *PAIR)).distinct()
 
     in_force = ("order_date", "insurance_1_effective_date", "insurance_1_expiration_date")
     rows = _shown(attach_effective(pairs, spans, MEMBERSHIP, *in_force)).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carequeue import Warehouse
 from carequeue.operators.joins import join_salted_summary, restrict_to, unmatched_or_null
-from carequeue.operators.sieves import Sieve
+from carequeue.operators.sieves import Sieve, materialize_with_sieves
 from carequeue.plans.worklist import listed_records
 from carequeue.session import SIEVE_BYTES, SIEVED_TABLE_BYTES, apply_defaults
 from carequeue.settings import DEFAULTS
@@ -58,6 +58,22 @@ def test_keys_of_several_columns_of_other_types_or_of_no_rows(sifting):
     assert restrict_to(rows, others.limit(0), "a").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("keys", "of_a", "of_both"),
+    [([], [], []), ([(None, None)], [], []), ([("1", 1), ("1", 1), ("2", None)], [("1", 1), ("2", None)], [("1", 1)])],
+)
+def test_sieves_of_stored_rows_with_null_repeated_or_no_keys(sifting, keys, of_a, of_both):
+    rows = frame(sifting, "a string, b int", [("1", 1), ("2", None), (None, None)] * 2)
+    stored, (by_a, by_both) = materialize_with_sieves(frame(sifting, "a string, b int", keys), "ab", ["a"], ["a", "b"])
+    assert_same_rows(stored.collect(), keys)
+    assert_same_rows(by_a.sift(rows, "a").collect(), of_a * 2)
+    assert_same_rows(by_both.sift(rows, "a", "b").collect(), of_both * 2)
+
+
+def test_too_low_an_estimate_loses_no_key(sifting):
+    assert Sieve(sifting.range(5000), estimate=100).sift(sifting.range(5000), "id").count() == 5000
+
+
 def test_the_undated_matches_of_one_busy_key_spread_over_the_tasks(spark):
     session = with_limits(spark, {})
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):

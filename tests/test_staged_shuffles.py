@@ -85,6 +85,13 @@ def test_assembling_shuffles_only_listed_details_and_whole_rows_just_once(stages
         assert max(shuffled(worklist, detail)) < 1.5 * WAITING
 
 
+def test_assembling_sifts_without_storing_and_counting_the_keys(stages, monkeypatch, scratch_folders):
+    monkeypatch.setattr(type(stages.referral_cohort), "count", lambda _: pytest.fail("keys were read to count them"))
+    assert len(assemble(stages, DEFAULTS).collect()) == WAITING
+    stored = {path.name.rpartition("-")[0] for path in scratch_folders.shared.iterdir()}
+    assert "carequeue-sieve" in stored and "carequeue-sieve-keys" not in stored
+
+
 def test_repeated_and_null_keys_keep_their_own_insurance_and_diagnoses(db, tmp_path, scratch_folders):
     tables = history()
     orders, links = tables["order_proc"], tables["referral_link"]
